@@ -16,6 +16,8 @@ LINE_SCHEMA = (
     "line_text string"
 )
 _NO_TARGET = "none"
+# Spark's default format would cut the time of receipt down to milliseconds.
+_ARCHIVE_OPTIONS = {"encoding": "UTF-8", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 # One CSV field: wholly quoted with inner quotes doubled, or free of quotes. The possessive
 # quantifiers keep matching linear in time and flat on the stack, however long the line is.
@@ -73,7 +75,7 @@ def archive(lines: DataFrame, landing_dir: str) -> DataFrame:
     holds, and lets many tasks write one large file. There is a subfolder per feed, so that
     reading one feed skips the others.
     """
-    with_target(lines).write.partitionBy("target").json(landing_dir, encoding="UTF-8")
+    with_target(lines).write.options(**_ARCHIVE_OPTIONS).partitionBy("target").json(landing_dir)
     return lines.sparkSession.read.schema(f"{LINE_SCHEMA}, target string").json(landing_dir)
 
 
@@ -91,12 +93,13 @@ def records(lines: DataFrame, feed: Feed) -> DataFrame:
 
     Spark's CSV parser mends stray quotes silently, so the shape of a line is checked first.
     """
-    parsed = lines.where(~_is_header() & _is_record_of(feed)).withColumn(
-        "record", F.from_csv("line_text", feed.csv_schema, _RECORD_OPTIONS)
-    )
+    # An empty field in front keeps the parser from stripping a byte order mark off the first one.
+    padded = F.concat(F.lit(","), "line_text")
+    record = F.from_csv(padded, f"padding string, {feed.csv_schema}", _RECORD_OPTIONS)
+    parsed = lines.where(~_is_header() & _is_record_of(feed)).withColumn("record", record)
     return parsed.select(
         "record.*", F.col("received_at").alias(LOAD_DATE), F.col("file_name").alias(SOURCE_FILE)
-    )
+    ).drop("padding")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

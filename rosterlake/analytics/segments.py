@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,11 +50,12 @@ def team_engagement_segments(mart: Mart, segments: int = 4) -> DataFrame:
 
 def _best_centres(profiles: DataFrame, count: int) -> list[list[float]]:
     points = profiles.select(array_to_vector(F.array(*ENGAGEMENT_CATEGORIES)).alias("features"))
-    models = concurrently(
-        profiles.sparkSession,
-        lambda seed: KMeans(k=count, seed=seed, tol=_TOLERANCE, maxIter=100).fit(points),
-        _SEEDS,
-    )
+
+    def fit(seed: int) -> KMeansModel:
+        # Unlike the block solver, this one copes with fewer distinct points than clusters.
+        return KMeans(k=count, seed=seed, tol=_TOLERANCE, maxIter=100, solver="row").fit(points)
+
+    models = concurrently(profiles.sparkSession, fit, _SEEDS)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 

@@ -129,7 +129,11 @@ def _aggregate(
     rows = _sliced(rows, fact, day, by, filters)
     if fact is SNAPSHOT:
         rows = snapshot.sum_totals(rows.groupBy(*by, fact.date))
-    return rows.groupBy(*by).agg(*(item.column().alias(name) for name, item in aggregates.items()))
+    # Without grouping, even no rows give a result, in which counts would be 0 rather than null.
+    has_rows = F.count("*") > 0
+    return rows.groupBy(*by).agg(
+        *(F.when(has_rows, item.column()).alias(name) for name, item in aggregates.items())
+    )
 
 
 def _fact_rows(mart: Mart, fact: Fact, wanted: Collection[str]) -> DataFrame:

@@ -22,7 +22,8 @@ _ARCHIVE_OPTIONS = {"encoding": "UTF-8", "timestampNTZFormat": "yyyy-MM-dd'T'HH:
 # One CSV field: wholly quoted with inner quotes doubled, or free of quotes. The possessive
 # quantifiers keep matching linear in time and flat on the stack, however long the line is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_RECORD_OPTIONS = {"quote": '"', "escape": '"', "mode": "FAILFAST"}
+# Only the quote is special. By default, backslashes and NUL characters would escape it too.
+_RECORD_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "mode": "FAILFAST"}
 
 # With quoting off and a separator made of Unicode noncharacters, Spark's CSV reader yields whole
 # lines. Unlike the text reader it skips each file's header, while still splitting large files.

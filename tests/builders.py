@@ -1,13 +1,15 @@
 """Raw rows for tests. Every person, id and label here is made up."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rosterlake.model.mart import LiveMart
-from rosterlake.settings import DEFAULTS
+from rosterlake.settings import DEFAULTS, Settings
 from rosterlake.sources import feeds
 
 LOADED = datetime(2026, 1, 2)
@@ -111,6 +113,13 @@ def arrow_table(name, rows):
     return pa.Table.from_pylist(list(rows), schema)
 
 
+def frame(spark, schema, rows):
+    """A DataFrame of tuples. Going through Arrow spares the test starting Python workers."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns))
+
+
 def raw_frame(spark, name, rows):
     return spark.createDataFrame(arrow_table(name, rows))
 
@@ -121,6 +130,30 @@ def mart_of(spark, employees=(), requisitions=(), candidates=(), survey=(), sett
     return LiveMart(lambda feed: raw_frame(spark, feed.name, rows[feed]), settings)
 
 
+def sales_team(spark):
+    """The mart of one manager's team in mid-2024, with a special case in every row."""
+    team = [
+        employee("E1", "2024-01-15"),
+        leaver("E2", "2024-01-31", "2024-03-31"),
+        leaver("E3", "2024-02-05", "2024-02-20", reason="Involuntary - Layoff"),
+        leaver("E4", "2024-02-29", "2024-01-01"),
+        employee("E5", "2021-12-01"),
+        employee("E6", "not-a-date"),
+        employee("E7", "2024-01-10", department=" "),
+    ]
+    return mart_of(spark, team, settings=Settings(as_of=date(2024, 6, 30)))
+
+
+def sound_company():
+    """Source tables in which nothing is wrong."""
+    return {
+        "hris_employees": [employee("E1"), leaver("E2", "2024-01-01", "2024-02-10")],
+        "ats_requisitions": [requisition("R1", closed_date="2024-02-01")],
+        "ats_candidates": [candidate("C1", "Hired"), candidate("C2")],
+        "survey_engagement": [answer("S1", 4), answer("S2", 9, "eNPS (0-10)")],
+    }
+
+
 def write_sources(folder, tables):
     """Write a source folder. Tables that are not given are empty."""
     Path(folder).mkdir(exist_ok=True)

@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 "
+            "-XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m",
             "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -52,9 +54,25 @@ def empty_dir(tmp_path_factory):
     return write_sources(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(params=["sample", "messy", "empty"])
+def any_dir(request):
+    """Each of the three kinds of source folder in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+def _with_setting(spark, name, value):
+    spark.conf.set(name, value)
+    yield
+    spark.conf.unset(name)
+
+
 @pytest.fixture
 def without_broadcasts(spark):
     """Plan joins as for lookup tables that are too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    yield from _with_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def without_coalescing(spark):
+    """Keep small shuffle partitions apart, so that their balance can be seen."""
+    yield from _with_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -44,7 +44,7 @@ _STRANGE_LINES = [
     'S905,E1,"Sa\nles",2024-Q1,Growth,3',
     "S906,E1,Sales,2024-Q1,Growth,3,",
     '\ufeffS907,E1,"""",2024-Q1,"a\\",3',
-    '#S908,E1,"a"",""b",2024-Q1, ,\x00',
+    '#S908,E1,"a"",""b",2024-Q1,\u2028,\x00',
     "S909,E1,Sales,2024-Q1," + '"' + 'long ""text"", ' * 3000 + '",3',
 ]
 

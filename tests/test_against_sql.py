@@ -19,9 +19,7 @@ _PARTLY_STATED = {
 _STATED = [name for name in QUERIES if has_statement(name) or name in _PARTLY_STATED]
 
 
-@pytest.mark.parametrize("source", ["sample_dir", "messy_dir", "empty_dir"])
 @pytest.mark.parametrize("name", _STATED)
-def test_query_matches_its_statement(spark, request, name, source):
-    data_dir = request.getfixturevalue(source)
+def test_query_matches_its_statement(spark, any_dir, name):
     statement, unstated = _PARTLY_STATED.get(name, (name, []))
-    assert_matches_statement(QUERIES[name](spark, data_dir).drop(*unstated), data_dir, statement)
+    assert_matches_statement(QUERIES[name](spark, any_dir).drop(*unstated), any_dir, statement)

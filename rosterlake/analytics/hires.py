@@ -98,8 +98,10 @@ def source_quality_of_hire(mart: Mart) -> DataFrame:
         "avg_engagement": F.avg(Ratio.of_parts("engagement").value()),
         "enps": F.avg(Ratio.of_parts("enps").value()),
     }
+    # Unlinked hires are kept out of the join, where they would all meet under the null key.
+    links = materialize(link_hires(mart), "linked-hires")
     sources = (
-        lookup_join(link_hires(mart), people, "employee_id", "left", spread_by="candidate_id")
+        union_all([links.join(people, "employee_id"), links.where("link IS NULL")])
         .groupBy("source_name")
         .agg(
             F.count("*").alias("hires"),

@@ -171,17 +171,16 @@ def days_open() -> Column:
     return F.datediff("closed_date", "opened_date")
 
 
-def fill_times(requisitions: DataFrame) -> DataFrame:
-    """The time to fill of each closed requisition."""
-    return requisitions.select("req_id", days_open().alias("time_to_fill_days")).dropna()
+def with_time_to_fill(
+    rows: DataFrame, requisitions: DataFrame, keys_like: DataFrame | None = None
+) -> DataFrame:
+    """Give hired applications the fill time of their requisition, if it is known and closed.
 
-
-def with_time_to_fill(rows: DataFrame, requisitions: DataFrame) -> DataFrame:
-    """Give hired applications the fill time of their requisition, if it is known and closed."""
-    joined = lookup_join(rows, fill_times(requisitions), "req_id", "left", spread_by="candidate_id")
-    return joined.withColumn(
-        "time_to_fill_days", F.when(F.col("hired_flag") == 1, F.col("time_to_fill_days"))
-    )
+    A standing requisition can be a hot key; see `lookup_join` for `keys_like`.
+    """
+    days = requisitions.select("req_id", days_open().alias("time_to_fill_days")).dropna()
+    rows = lookup_join(rows, days, "req_id", "left", spread_by="candidate_id", keys_like=keys_like)
+    return rows.withColumn("time_to_fill_days", F.expr("if(hired_flag = 1, time_to_fill_days, NULL)"))
 
 
 def dated_answers(survey: DataFrame, settings: Settings) -> DataFrame:
@@ -189,7 +188,14 @@ def dated_answers(survey: DataFrame, settings: Settings) -> DataFrame:
     return SURVEY.admitted(survey, settings).withColumn("survey_date", survey_date(settings))
 
 
-def answers(survey: DataFrame, employees: DataFrame, settings: Settings) -> DataFrame:
-    """The dated answers of known employees, with all columns of `employees` attached."""
+def answers(
+    survey: DataFrame, employees: DataFrame, settings: Settings, keys_like: DataFrame | None = None
+) -> DataFrame:
+    """The dated answers of known employees, with all columns of `employees` attached.
+
+    A shared login can be a hot key; see `lookup_join` for `keys_like`.
+    """
     dated = dated_answers(survey, settings)
-    return lookup_join(dated, employees, "employee_id", "inner", spread_by="response_id")
+    return lookup_join(
+        dated, employees, "employee_id", "inner", spread_by="response_id", keys_like=keys_like
+    )

@@ -8,6 +8,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlake.functions.text import tidy
 from rosterlake.model import facts, silver, snapshot
 from rosterlake.settings import DEFAULTS, Settings
 from rosterlake.sources.feeds import CANDIDATES, EMPLOYEES, REQUISITIONS, SURVEY, Feed, read_feed
@@ -92,9 +93,15 @@ class LiveMart(Mart):
         return facts.applications(self.silver(CANDIDATES), self.settings)
 
     def with_time_to_fill(self, applications: DataFrame) -> DataFrame:
-        return facts.with_time_to_fill(applications, self.requisitions())
+        references = self._raw_references(CANDIDATES, "req_id")
+        return facts.with_time_to_fill(applications, self.requisitions(), references)
 
     def answers(self, *employee_attributes: str) -> DataFrame:
         columns = dict.fromkeys(("employee_id", *employee_attributes))
         employees = self.silver(EMPLOYEES).select(*columns)
-        return facts.answers(self.silver(SURVEY), employees, self.settings)
+        references = self._raw_references(SURVEY, "employee_id")
+        return facts.answers(self.silver(SURVEY), employees, self.settings, references)
+
+    def _raw_references(self, feed: Feed, column: str) -> DataFrame:
+        """One raw column, which shows the hot keys without the cost of deduplicating."""
+        return self.bronze(feed).select(tidy(column).alias(column))

@@ -15,6 +15,7 @@ from rosterlake.operators.dedup import keep_first
 from rosterlake.sources.feeds import CANDIDATES, EMPLOYEES, LOAD_DATE, REQUISITIONS, SURVEY, Feed
 
 RECORD_KEY = "record_key"
+ROW_ID = "row_id"
 
 
 def newest_first(feed: Feed) -> list[Column]:
@@ -27,6 +28,14 @@ def with_record_key(raw: DataFrame, feed: Feed) -> DataFrame:
     return raw.withColumn(RECORD_KEY, F.trim(feed.key)).where(F.col(RECORD_KEY) != "")
 
 
+def with_row_id(raw: DataFrame) -> DataFrame:
+    """Number rows as they are read, so that even exact copies can be spread over tasks.
+
+    Apply it before any shuffle: only there does a task that is run again repeat its numbers.
+    """
+    return raw.withColumn(ROW_ID, F.monotonically_increasing_id())
+
+
 def record_keys(raw: DataFrame, feed: Feed) -> DataFrame:
     """The distinct cleaned keys of raw rows."""
     return with_record_key(raw, feed).select(F.col(RECORD_KEY).alias(feed.key)).distinct()

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_HEATS_PER_TASK = 16
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each key in the given order.
@@ -19,17 +21,17 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
 
 
 def mark_first(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str, *, spread_by: str
 ) -> DataFrame:
     """All rows, with a boolean column `name` that is true for exactly one row of each key.
 
-    Since no row may be dropped, a plain window would send a hot key to one task. Instead rows
-    first compete within their input partition, and only those winners meet in one place.
+    Since no row may be dropped, a plain window would send a hot key to one task. Instead the rows
+    of a key first compete in heats, drawn by the hash of `spread_by`, and only the winners meet.
     """
-    heat = Window.partitionBy(*keys, "_heat").orderBy(*order)
-    leads = F.row_number().over(heat) == 1
+    heats = _HEATS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    leads = F.row_number().over(Window.partitionBy(*keys, "_heat").orderBy(*order)) == 1
     return (
-        rows.withColumn("_heat", F.spark_partition_id())
+        rows.withColumn("_heat", F.pmod(F.xxhash64(spread_by), F.lit(heats)))
         .withColumn("_heat", F.when(~leads, F.col("_heat")))
         .withColumn(name, F.col("_heat").isNull() & leads)
         .drop("_heat")

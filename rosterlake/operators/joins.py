@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A key is spread over one slice per this many rows.
-ROWS_PER_SLICE = 10_000
+ROWS_PER_SLICE = 1_000
 MAX_SLICES = 100_000
 # Bounds the broadcast list of hot keys. Every other key holds under a thousandth of the rows and
 # is joined in one piece.
@@ -25,40 +25,35 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str, *, spread_by: str
-) -> DataFrame:
-    """Join many rows to a lookup table that may be large, even if one key holds most rows.
-
-    The result is that of `rows.join(lookup, key, how)`. A lookup of checked size is broadcast;
-    beyond that size the join is salted by `spread_by`, a column that tells a key's rows apart.
-    """
-    if how not in _LOOKUP_JOIN_TYPES:
-        raise ValueError(f"how must be one of {_LOOKUP_JOIN_TYPES}, not {how!r}")
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, key, how, spread_by=spread_by)
-
-
-def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     key: str,
     how: str,
     *,
     spread_by: str,
-    rows_per_slice: int = ROWS_PER_SLICE,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """A shuffle join that cuts hot keys into slices and copies only their lookup rows.
+    """Join many rows to a lookup table that may be large, even if one key holds most rows.
 
-    The slice is a hash of the data, so a task that is run again sends each row to the same place.
+    The result is that of `rows.join(lookup, key, how)`. A lookup of checked size is broadcast.
+    Beyond that size, hot keys are cut into slices and only their lookup rows are copied.
+
+    Args:
+        rows: The large table.
+        lookup: The table to look the key up in.
+        key: The column that both have.
+        how: "inner", "left", "left_semi" or "left_anti".
+        spread_by: A column that tells the rows of one key apart. Its hash picks the slice, so a
+            task that is run again sends each row to the same place.
+        keys_like: A table that has much the same keys as `rows` and is cheaper to read. Hot keys
+            are then counted there, which can affect the balance but never the result.
     """
-    hot_keys = F.broadcast(
-        rows.groupBy(F.col(key).alias("_hot_key"))
-        .agg(F.least(F.ceil(F.count("*") / rows_per_slice), F.lit(MAX_SLICES)).alias("_slices"))
-        .where("_slices > 1")
-        .orderBy(F.desc("_slices"), "_hot_key")
-        .limit(MAX_HOT_KEYS)
-    )
+    if how not in _LOOKUP_JOIN_TYPES:
+        raise ValueError(f"how must be one of {_LOOKUP_JOIN_TYPES}, not {how!r}")
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+
+    hot_keys = F.broadcast(_hot_keys(rows if keys_like is None else keys_like, key))
     is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
     slices = F.coalesce("_slices", F.lit(1))
     sliced_rows = rows.join(hot_keys, is_hot, "left").select(
@@ -70,6 +65,17 @@ def salted_join(
     return sliced_rows.join(copied_lookup, [key, "_slice"], how).drop("_slice")
 
 
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    slices = F.least(F.ceil(F.count("*") / ROWS_PER_SLICE), F.lit(MAX_SLICES))
+    return (
+        rows.groupBy(F.col(key).alias("_hot_key"))
+        .agg(slices.alias("_slices"))
+        .where("_slices > 1")
+        .orderBy(F.desc("_slices"), "_hot_key")
+        .limit(MAX_HOT_KEYS)
+    )
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

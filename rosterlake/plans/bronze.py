@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.model.silver import ROW_ID, with_row_id
 from rosterlake.operators.joins import lookup_join
 from rosterlake.plans.warehouse import Warehouse
 from rosterlake.sources import deliveries
@@ -42,9 +43,7 @@ def ingest(warehouse: Warehouse, lines: DataFrame) -> None:
     """
     bronze = warehouse.bronze()
     if LANDED_FILES in bronze:
-        landed = bronze.read(LANDED_FILES)
-        named = lines.select("*", _file())
-        lines = lookup_join(named, landed, "file", "left_anti", spread_by="line_text").drop("file")
+        lines = _not_landed(lines, bronze.read(LANDED_FILES))
     lines = deliveries.archive(lines, f"{warehouse.folder}/landing/{uuid.uuid4().hex}")
     if LANDED_FILES in bronze and lines.isEmpty():
         return
@@ -58,5 +57,11 @@ def split_lines(lines: DataFrame) -> dict[str, DataFrame]:
     return {**tables, REJECTED_LINES: deliveries.rejected_lines(lines)}
 
 
+def _not_landed(lines: DataFrame, landed_files: DataFrame) -> DataFrame:
+    named = with_row_id(lines).select("*", _file())
+    new = lookup_join(named, landed_files, "file", "left_anti", spread_by=ROW_ID)
+    return new.select(lines.columns)
+
+
 def _file() -> Column:
     return F.concat_ws("/", "feed_name", "file_name").alias("file")

@@ -100,9 +100,12 @@ def _resolve_keys(rows: DataFrame, fact: Fact, gold: Store) -> tuple[DataFrame,
     }
     if fact.per_employee:
         lookups["employee_sk"] = gold.read(DIM_EMPLOYEE).select("employee_id", "employee_sk")
+    resolved = rows
     for lookup in lookups.values():
-        rows = lookup_join(rows, lookup, lookup.columns[0], "left", spread_by=fact.feed.key)
-    return rows, list(lookups)
+        resolved = lookup_join(
+            resolved, lookup, lookup.columns[0], "left", spread_by=fact.feed.key, keys_like=rows
+        )
+    return resolved, list(lookups)
 
 
 def _shape(rows: DataFrame, fact: Fact, silver: SilverReader, settings: Settings) -> DataFrame:

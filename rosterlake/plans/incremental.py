@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.arithmetic import any_of
-from rosterlake.model import facts, silver, snapshot
-from rosterlake.operators.joins import lookup_join, side_by_side, union_all
+from rosterlake.model import facts, snapshot
+from rosterlake.operators.joins import side_by_side, union_all
 from rosterlake.plans.silver_tables import SilverTables
+from rosterlake.plans.warehouse import Warehouse
 from rosterlake.session import concurrently
 from rosterlake.settings import Settings
-from rosterlake.sources.feeds import EMPLOYEES, SOURCE_FILE, Feed
+from rosterlake.sources.feeds import EMPLOYEES, FEEDS, Feed
 
 _RESTATED_TOTALS = ("headcount", "new_hires", "terminations")
 
@@ -30,29 +31,36 @@ def _outcome(*, added: str, removed: str, changed: str, absent: str) -> Column:
     )
 
 
-def merge_delivery(tables: SilverTables, delivery: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Merge newly landed rows into Silver, and report what happened to each of their keys.
+def can_merge(warehouse: Warehouse) -> bool:
+    """Whether Silver exists, and lags behind Bronze by nothing but landed deliveries."""
+    loaded = warehouse.silver().store.notes.get("bronze_version")
+    return loaded is not None and warehouse.bronze(loaded).notes == warehouse.bronze().notes
 
-    The tables end up as a full load would leave them, and merging the rows again changes nothing.
+
+def merge_deliveries(warehouse: Warehouse) -> DataFrame:
+    """Merge the rows landed since the last load into Silver, and report on each of their keys.
+
+    The tables end up as a full load would leave them, and rows that come again change nothing.
     """
+    if not can_merge(warehouse):
+        raise ValueError("Silver needs a full load: it is missing, or attached history has changed")
+    bronze, tables = warehouse.bronze(), warehouse.silver()
+    already_loaded = warehouse.bronze(tables.store.notes["bronze_version"])
     action = _outcome(added="insert", removed="delete", changed="update", absent="reject")
 
     def merge(feed: Feed) -> DataFrame:
-        keyed = silver.with_record_key(delivery[feed], feed)
-        landed = keyed.groupBy(F.col(silver.RECORD_KEY).alias(feed.key)).count()
-        return (
-            tables.merge(feed, delivery[feed])
-            .per_key(landed)
-            .select(
-                F.lit(feed.name).alias("table_name"),
-                F.col(feed.key).alias("record_key"),
-                action.alias("merge_action"),
-                F.col("count").alias("landed_rows"),
-            )
+        landed = bronze.read_appended(feed.name, since=already_loaded)
+        counts = landed.groupBy(F.trim(feed.key).alias(feed.key)).count()
+        changes = tables.merge(feed, landed).per_key()
+        return changes.join(counts, feed.key).select(
+            F.lit(feed.name).alias("table_name"),
+            F.col(feed.key).alias("record_key"),
+            action.alias("merge_action"),
+            F.col("count").alias("landed_rows"),
         )
 
-    reports = concurrently(tables.store.spark, merge, delivery)
-    tables.store.commit()
+    reports = concurrently(warehouse.spark, merge, FEEDS)
+    tables.store.commit(bronze_version=bronze.version)
     return union_all(reports)
 
 
@@ -64,16 +72,10 @@ def withdraw_files(
     Returns:
         For each key in those files the `outcome`, and the cleaned columns that it has now.
     """
-    from_files = any_of(F.col(SOURCE_FILE).startswith(prefix) for prefix in file_prefixes)
-    withdrawn = F.coalesce(from_files, F.lit(False))
-    keys = silver.record_keys(bronze.where(withdrawn), feed)
-    affected = keys.toDF(silver.RECORD_KEY)
-    others = silver.with_record_key(bronze.where(~withdrawn), feed)
-    remaining = lookup_join(others, affected, silver.RECORD_KEY, "left_semi", spread_by=SOURCE_FILE)
-    change = tables.reprocess(feed, keys, remaining)
+    change = tables.withdraw(feed, bronze, file_prefixes)
     tables.store.commit()
     outcome = _outcome(added="restored", removed="removed", changed="reverted", absent="unchanged")
-    return change.per_key(keys).select(
+    return change.per_key().select(
         feed.key, outcome.alias("outcome"), *(f"after.{column}" for column in feed.columns[1:])
     )
 
@@ -95,8 +97,8 @@ def refresh_snapshot(tables: SilverTables, delivered: DataFrame) -> DataFrame:
     store, name = tables.store, facts.SNAPSHOT.table
     settings = Settings.from_dict(store.notes["settings"])
     before = store.read(name)
-    employees = tables.merge(EMPLOYEES, delivered).after
-    store.upsert(name, silver.record_keys(delivered, EMPLOYEES), facts.snapshot_rows(employees, settings))
+    employees = tables.merge(EMPLOYEES, delivered)
+    store.upsert(name, employees.keys, facts.snapshot_rows(employees.after, settings))
     store.commit()
     return _restated_months({"before": before, "after": store.read(name)})
 

@@ -20,7 +20,6 @@ from rosterlake.sources.feeds import (
     FEEDS,
     LOAD_DATE,
     SOURCE_FILE,
-    Feed,
     read_feed,
     read_label_aliases,
 )
@@ -77,16 +76,17 @@ def standardize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Silver, merge the delivered files into it, and return what became of each key."""
-    tables = trial.silver_warehouse(spark, data_dir).silver()
-    delivery = {feed: _delivered(spark, data_dir, feed) for feed in FEEDS}
-    return incremental.merge_delivery(tables, delivery)
+    warehouse = trial.silver_warehouse(spark, data_dir)
+    bronze.ingest(warehouse, deliveries.read_delivery(spark, data_dir))
+    return incremental.merge_deliveries(warehouse)
 
 
 def snapshot_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the snapshot, apply the delivered employee files, and return the restated months."""
     tables = trial.empty_warehouse(spark).silver()
     incremental.load_snapshot(tables, read_feed(spark, data_dir, EMPLOYEES), DEFAULTS)
-    return incremental.refresh_snapshot(tables, _delivered(spark, data_dir, EMPLOYEES))
+    lines = deliveries.with_target(deliveries.read_delivery(spark, data_dir))
+    return incremental.refresh_snapshot(tables, deliveries.records(lines, EMPLOYEES))
 
 
 def silver_withdraw_files(
@@ -111,8 +111,3 @@ def employee_history_merge(
     store = Store(spark, scratch_folder(spark, "history"))
     history.merge_assignments(store, raw.where(~is_later))
     return history.merge_assignments(store, raw.where(is_later))
-
-
-def _delivered(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    lines = deliveries.with_target(deliveries.read_delivery(spark, data_dir))
-    return deliveries.records(lines, feed)

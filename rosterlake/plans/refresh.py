@@ -16,6 +16,7 @@ from rosterlake.operators.joins import union_all
 from rosterlake.plans import validation
 from rosterlake.plans.bronze import attach_history, ingest
 from rosterlake.plans.gold import GOLD_TABLES, Listener, gold_is_current, load_gold
+from rosterlake.plans.incremental import can_merge, merge_deliveries
 from rosterlake.plans.publish import publish_views
 from rosterlake.plans.silver import load_silver, silver_is_current
 from rosterlake.plans.warehouse import Warehouse
@@ -43,6 +44,7 @@ def refresh(
     *,
     settings: Settings = DEFAULTS,
     strict: bool = False,
+    incremental: bool = False,
     on_gold_written: Listener | None = None,
 ) -> DataFrame:
     """Land new files, rebuild Silver and Gold, publish the views and validate.
@@ -57,6 +59,7 @@ def refresh(
         as_of: The reporting date.
         settings: The calendar and thresholds.
         strict: Whether to refuse to publish if Silver breaks a declared constraint.
+        incremental: Whether to merge new files into Silver, where possible, instead of rebuilding.
         on_gold_written: Called with the name of each Gold table once it has been written.
 
     Returns:
@@ -71,8 +74,7 @@ def refresh(
         attach_history(warehouse, input_dir)
         ingest(warehouse, read_delivery(spark, input_dir))
     with _stage("silver"):
-        if not silver_is_current(warehouse):
-            load_silver(warehouse)
+        _update_silver(warehouse, incremental)
     if strict:
         with _stage("constraints"):
             validation.check_constraints(warehouse, settings, strict=True)
@@ -86,6 +88,15 @@ def refresh(
     return _manifest(warehouse)
 
 
+def _update_silver(warehouse: Warehouse, incremental: bool) -> None:
+    if silver_is_current(warehouse):
+        return
+    if incremental and can_merge(warehouse):
+        merge_deliveries(warehouse)
+    else:
+        load_silver(warehouse)
+
+
 @contextmanager
 def _stage(name: str) -> Iterator[None]:
     started = time.monotonic()

@@ -7,13 +7,17 @@ keeps the raw text of the few rows that cleaning changed. Readers see neither.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.arithmetic import any_of
 from rosterlake.model import silver
-from rosterlake.sources.feeds import LOAD_DATE, Feed
+from rosterlake.model.silver import RECORD_KEY, ROW_ID
+from rosterlake.operators.joins import lookup_join
+from rosterlake.sources.feeds import LOAD_DATE, SOURCE_FILE, Feed
 from rosterlake.sources.store import Store
 
 _BRONZE_LOAD_DATE = "dw_bronze_load_date"
@@ -23,18 +27,18 @@ _REJECTED = "dw_rejected"
 
 @dataclass(frozen=True)
 class Change:
-    """The Silver rows of the keys that a merge touched, before and after it."""
+    """The keys that a merge touched, and their Silver rows before and after it."""
 
-    feed: Feed
+    keys: DataFrame
     before: DataFrame
     after: DataFrame
 
-    def per_key(self, keys: DataFrame) -> DataFrame:
-        """`keys` with each one's row as the structs `before` and `after`; null where absent."""
-        key = self.feed.key
+    def per_key(self) -> DataFrame:
+        """Each key with its row as the structs `before` and `after`; null where it has none."""
+        (key,), result = self.keys.columns, self.keys
         for name, rows in (("before", self.before), ("after", self.after)):
-            keys = keys.join(rows.select(key, F.struct("*").alias(name)), key, "left")
-        return keys
+            result = result.join(rows.select(key, F.struct("*").alias(name)), key, "left")
+        return result
 
 
 class SilverTables:
@@ -49,24 +53,50 @@ class SilverTables:
 
     def rebuild(self, feed: Feed, raw: DataFrame) -> None:
         """Replace a table by the cleaned form of `raw`."""
-        self.store.replace(feed.name, _stored_form(raw, feed))
+        self.store.replace(feed.name, _stored_form(self._not_withdrawn(feed, raw), feed))
 
     def merge(self, feed: Feed, raw: DataFrame) -> Change:
         """Take in further raw rows, in any order and any number of times."""
         keys = silver.record_keys(raw, feed)
-        contenders = raw.select(*feed.columns, LOAD_DATE)
+        contenders = self._not_withdrawn(feed, raw).select(*feed.columns, LOAD_DATE)
         if feed.name in self.store:
             holders = self.store.read(feed.name).join(keys, feed.key, "left_semi")
             contenders = contenders.unionByName(_raw_form(holders, feed))
-        return self.reprocess(feed, keys, contenders)
-
-    def reprocess(self, feed: Feed, keys: DataFrame, raw: DataFrame) -> Change:
-        """Derive the distinct `keys` afresh from their rows in `raw`, and leave all others."""
+        return self._reprocess(feed, keys, contenders)
+
+    def withdraw(self, feed: Feed, bronze: DataFrame, file_prefixes: Sequence[str]) -> Change:
+        """Derive the keys in some files afresh from the rest of `bronze`.
+
+        The prefixes of their names are remembered, so later loads leave the files out as well.
+        """
+        note = _withdrawn_note(feed)
+        self.store.notes[note] = sorted({*self.store.notes.get(note, []), *file_prefixes})
+        keys = silver.record_keys(bronze.where(_is_from(file_prefixes)), feed)
+        others = silver.with_row_id(silver.with_record_key(self._not_withdrawn(feed, bronze), feed))
+        affected = keys.toDF(RECORD_KEY)
+        remaining = lookup_join(others, affected, RECORD_KEY, "left_semi", spread_by=ROW_ID)
+        return self._reprocess(feed, keys, remaining)
+
+    def _not_withdrawn(self, feed: Feed, raw: DataFrame) -> DataFrame:
+        prefixes = self.store.notes.get(_withdrawn_note(feed))
+        return raw.where(~_is_from(prefixes)) if prefixes else raw
+
+    def _reprocess(self, feed: Feed, keys: DataFrame, raw: DataFrame) -> Change:
+        """Derive the distinct `keys` from their rows in `raw`, and leave all other keys alone."""
         before = self.read(feed) if feed.name in self.store else None
         after = _visible(self.store.upsert(feed.name, keys, _stored_form(raw, feed)), feed)
         if before is None:
-            return Change(feed, after.where(F.lit(False)), after)
-        return Change(feed, before.join(keys, feed.key, "left_semi"), after)
+            return Change(keys, after.where(F.lit(False)), after)
+        return Change(keys, before.join(keys, feed.key, "left_semi"), after)
+
+
+def _withdrawn_note(feed: Feed) -> str:
+    return f"{feed.name}_withdrawn"
+
+
+def _is_from(file_prefixes: Sequence[str]) -> Column:
+    name = F.col(SOURCE_FILE)
+    return name.isNotNull() & any_of(map(name.startswith, file_prefixes))
 
 
 def _as_text(feed: Feed) -> Column:

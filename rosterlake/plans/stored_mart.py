@@ -8,6 +8,7 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.periods import date_key
 from rosterlake.model import snapshot
 from rosterlake.model.dimensions import (
     DIM_DATE,
@@ -40,56 +41,67 @@ class StoredMart(Mart):
 
     def employments(self) -> DataFrame:
         # An employee's first row is that of the hire month, or else opens the calendar.
-        opening = F.last_day(F.lit(self.settings.calendar_start))
-        first = self.snapshot().where(F.expr("new_hire_flag = 1") | (F.col(SNAPSHOT.date) == opening))
-        labels = first.select("employee_sk", *SNAPSHOT.label_names.values())
-        return labels.join(self._employees(EMPLOYEE_ATTRIBUTES), "employee_sk")
+        opening = date_key(F.last_day(F.lit(self.settings.calendar_start)))
+        is_first = (F.col("new_hire_flag") == 1) | (F.col("date_sk") == opening)
+        first_rows = self._table(SNAPSHOT.table).where(is_first).drop(*SNAPSHOT.values)
+        people = first_rows.join(self._employees(EMPLOYEE_ATTRIBUTES), "employee_sk")
+        return self._named(people, SNAPSHOT, spread_by="employee_sk").drop("year", "date_sk")
 
     def snapshot(self, *employee_attributes: str) -> DataFrame:
-        return self._named(self._snapshot_keys(employee_attributes), SNAPSHOT, SNAPSHOT.dimensions)
+        rows = self._dated(self._snapshot_with(employee_attributes), SNAPSHOT)
+        return self._named(rows, SNAPSHOT, spread_by="employee_sk")
 
     def monthly_workforce(self, *by: str) -> DataFrame:
         # Totals are taken over the keys, so that names are looked up for far fewer rows.
         attributes = [name for name in by if name in EMPLOYEE_ATTRIBUTES]
         dimensions = [dimension for dimension in SNAPSHOT.dimensions if dimension.label in by]
-        groups = self._snapshot_keys(attributes).groupBy(
+        groups = self._snapshot_with(attributes).groupBy(
             "year", "date_sk", *(dimension.key for dimension in dimensions), *attributes
         )
-        totals = self._named(snapshot.sum_flags(groups), SNAPSHOT, dimensions)
+        totals = self._dated(snapshot.sum_flags(groups), SNAPSHOT)
+        for dimension in dimensions:
+            totals = totals.join(self._table(dimension.table), dimension.key)
         return totals.select(*by, SNAPSHOT.date, *snapshot.MONTHLY_TOTALS)
 
     def requisitions(self) -> DataFrame:
         return self.silver.read(REQUISITIONS)
 
     def applications(self) -> DataFrame:
-        return self._named(self._table(RECRUITMENT.table), RECRUITMENT, RECRUITMENT.dimensions)
+        rows = self._dated(self._table(RECRUITMENT.table), RECRUITMENT)
+        return self._named(rows, RECRUITMENT, spread_by="candidate_id")
 
     def with_time_to_fill(self, applications: DataFrame) -> DataFrame:
         return applications
 
     def answers(self, *employee_attributes: str) -> DataFrame:
-        rows = self._table(SURVEY.table)
+        rows = self._dated(self._table(SURVEY.table), SURVEY)
         if employee_attributes:
             employees = self._employees(employee_attributes)
             rows = lookup_join(rows, employees, "employee_sk", "inner", spread_by="response_id")
-        return self._named(rows, SURVEY, SURVEY.dimensions)
+        return self._named(rows, SURVEY, spread_by="response_id")
 
     def _employees(self, attributes: Sequence[str]) -> DataFrame:
         return self._table(DIM_EMPLOYEE).select("employee_sk", *attributes)
 
-    def _snapshot_keys(self, attributes: Sequence[str]) -> DataFrame:
+    def _snapshot_with(self, attributes: Sequence[str]) -> DataFrame:
         # No key can be hot here, as an employee has one row per month at most.
         rows = self._table(SNAPSHOT.table)
         return rows.join(self._employees(attributes), "employee_sk") if attributes else rows
 
-    def _named(self, rows: DataFrame, fact: Fact, dimensions: Sequence[NameDimension]) -> DataFrame:
-        """Swap keys for dates and names.
+    def _dated(self, rows: DataFrame, fact: Fact) -> DataFrame:
+        """Swap the date key for the date. The calendar has a fixed, small size.
 
-        Joining the calendar on the year too lets a date filter skip the other years' partitions.
-        Only the calendar has a fixed size; Spark broadcasts the others if their files are small.
+        Joining on the year too lets a filter on the date skip the other years' partitions.
         """
         days = self._table(DIM_DATE).select("year", "date_sk", F.col("full_date").alias(fact.date))
-        rows = rows.join(F.broadcast(days), ["year", "date_sk"])
-        for dimension in dimensions:
-            rows = rows.join(self._table(dimension.table), dimension.key)
-        return rows.drop("year", "date_sk", *(dimension.key for dimension in dimensions))
+        return rows.join(F.broadcast(days), ["year", "date_sk"]).drop("year", "date_sk")
+
+    def _named(self, rows: DataFrame, fact: Fact, spread_by: str) -> DataFrame:
+        """Swap the keys of the name dimensions for the names."""
+        stored = self._table(fact.table)
+        for dimension in fact.dimensions:
+            names = self._table(dimension.table)
+            rows = lookup_join(
+                rows, names, dimension.key, "inner", spread_by=spread_by, keys_like=stored
+            )
+        return rows.drop(*(dimension.key for dimension in fact.dimensions))

@@ -25,11 +25,12 @@ def offenders(silver: Callable[[Feed], DataFrame], feed: Feed, settings: Setting
         "too_long": any_of(F.length(name) > width for name, width in feed.widths.items()),
         "null_required": any_of(map(F.isnull, (feed.key, feed.essential, *feed.required))),
     }
-    repeated = rows.groupBy(feed.key).count().where("count > 1")
-    found = [
-        with_broken_rules(rows, row_rules),
-        _breaking(rows.join(repeated, feed.key, "left_semi"), "repeated_key"),
-    ]
+    found = [with_broken_rules(rows, row_rules)]
+    # Looking at the keys first spares a sound table a shuffle of all its columns.
+    repeated = rows.groupBy(feed.key).count().where("count > 1").select(feed.key)
+    if not repeated.isEmpty():
+        sharing = lookup_join(rows, repeated, feed.key, "left_semi", spread_by=feed.essential)
+        found.append(_breaking(sharing, "repeated_key"))
     if feed is CANDIDATES:
         undated = rows.where(_misses_calendar(facts.RECRUITMENT, settings))
         found.append(_breaking(undated, "date_not_in_calendar"))

@@ -9,6 +9,7 @@ from rosterlake.functions.text import tidy
 from rosterlake.model import silver
 from rosterlake.model.facts import FACTS
 from rosterlake.model.mart import LiveMart
+from rosterlake.model.silver import RECORD_KEY, ROW_ID
 from rosterlake.operators.dedup import mark_first
 from rosterlake.operators.joins import lookup_join, union_all
 from rosterlake.settings import Settings
@@ -19,19 +20,22 @@ _FACT_OF = {fact.feed: fact for fact in FACTS}
 
 
 def excluded_rows(mart: LiveMart, feed: Feed) -> DataFrame:
-    """The raw rows of a feed that yield nothing, unchanged, with the first `reason` that applies."""
-    keyed = mart.bronze(feed).withColumn(silver.RECORD_KEY, tidy(feed.key))
-    ranked = mark_first(keyed, [silver.RECORD_KEY], silver.newest_first(feed), "won")
+    """A feed's raw rows that yield nothing, unchanged, with the first `reason` that applies."""
+    raw = mart.bronze(feed)
+    keyed = silver.with_row_id(raw).withColumn(RECORD_KEY, tidy(feed.key))
+    ranked = mark_first(keyed, [RECORD_KEY], silver.newest_first(feed), "won", spread_by=ROW_ID)
     rows = silver.conform(ranked.withColumn("raw", F.struct(*feed.bronze_columns)), feed)
     if feed is SURVEY:
         known = mart.silver(EMPLOYEES).select("employee_id", F.lit(True).alias("employee_known"))
-        rows = lookup_join(rows, known, "employee_id", "left", spread_by="raw")
-    return rows.select("raw.*", _reason(feed, mart.settings).alias("reason")).dropna(subset="reason")
+        senders = silver.conform(raw, feed)
+        rows = lookup_join(rows, known, "employee_id", "left", spread_by=ROW_ID, keys_like=senders)
+    judged = rows.select("raw.*", _reason(feed, mart.settings).alias("reason"))
+    return judged.dropna(subset="reason")
 
 
 def _reason(feed: Feed, settings: Settings) -> Column:
     reason = (
-        F.when(F.isnull(silver.RECORD_KEY), "no_key")
+        F.when(F.isnull(RECORD_KEY), "no_key")
         .when(~F.col("won"), "superseded")
         .when(~silver.is_usable(feed), "missing_required")
     )

@@ -70,6 +70,12 @@ class Store:
         untouched = rows.join(patch.where(_IS_KEY_ROW), table.key, "left_anti")
         return untouched.unionByName(_data_rows(patch)).select(rows.columns)
 
+    def read_appended(self, name: str, since: Store) -> DataFrame:
+        """The rows that were appended or attached to a table after an earlier version."""
+        table = self._tables[name]
+        added = [folder for folder in table.folders if folder not in since._folders(name)]
+        return self.spark.read.schema(StructType.fromJson(table.schema)).parquet(*added)
+
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole content of a table, and return the stored table."""
         folder = self._write(name, rows, partition_by)
@@ -78,13 +84,12 @@ class Store:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table that is neither partitioned nor upserted into."""
-        folders = self._tables[name].folders if name in self else []
-        self._tables[name] = _Table(rows.schema.jsonValue(), [*folders, self._write(name, rows)])
+        folders = [*self._folders(name), self._write(name, rows)]
+        self._tables[name] = _Table(rows.schema.jsonValue(), folders)
 
     def attach(self, name: str, path: str, schema: str) -> None:
         """Add existing Parquet data to a table without copying it, unless it is already there."""
-        folders = self._tables[name].folders if name in self else []
-        folder = str(Location(self.spark, path))
+        folders, folder = self._folders(name), str(Location(self.spark, path))
         if folder not in folders:
             self._tables[name] = _Table(StructType.fromDDL(schema).jsonValue(), [*folders, folder])
 
@@ -123,6 +128,9 @@ class Store:
         """Append to several tables at the same time."""
         concurrently(self.spark, lambda name: self.append(name, tables[name]), tables)
 
+    def _folders(self, name: str) -> list[str]:
+        return self._tables[name].folders if name in self else []
+
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"{self._root}/{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(folder, partitionBy=list(partition_by) or None)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from rosterlake.operators import joins
 from rosterlake.session import build_session
 from tests import messy_company
 from tests.builders import write_sources
@@ -72,6 +73,13 @@ def without_broadcasts(spark):
     yield from _with_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def with_salting(without_broadcasts, monkeypatch):
+    """Make the keys of small tables hot, and more of them than the list of hot keys can hold."""
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 5)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 10)
+
+
 @pytest.fixture
 def without_coalescing(spark):
     """Keep small shuffle partitions apart, so that their balance can be seen."""

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterlake.model import facts, silver
-from rosterlake.plans import incremental, trial
+from rosterlake.plans import bronze, incremental, trial
 from rosterlake.plans.history import merge_assignments
 from rosterlake.plans.silver_tables import SilverTables
 from rosterlake.settings import DEFAULTS
@@ -30,17 +30,26 @@ def delivery(spark, messy_dir):
 
 def test_a_merged_delivery_equals_a_full_load_and_can_be_repeated(spark, messy_dir, delivery):
     warehouse = trial.silver_warehouse(spark, messy_dir)
-    first, second = (
-        set(rows_of(incremental.merge_delivery(warehouse.silver(), delivery), "merge_action"))
-        for _ in range(2)
-    )
-    assert first == {("insert",), ("update",), ("delete",), ("unchanged",), ("reject",)}
-    assert second == {("unchanged",), ("reject",)}
+
+    def merged(lines):
+        bronze.ingest(warehouse, lines)
+        return {action for *_, action, _ in rows_of(incremental.merge_deliveries(warehouse))}
+
+    lines = deliveries.read_delivery(spark, messy_dir)
+    resent = lines.withColumn("file_name", F.concat(F.lit("again_"), "file_name"))
+    assert merged(lines) == {"insert", "update", "delete", "unchanged", "reject"}
+    assert merged(lines) == set()
+    assert merged(resent) == {"unchanged", "reject"}
     for feed in FEEDS:
         reloaded = silver.clean(read_feed(spark, messy_dir, feed).union(delivery[feed]), feed)
         assert rows_of(warehouse.silver().read(feed)) == rows_of(reloaded)
 
 
+def test_merging_needs_a_full_load_first(spark):
+    with pytest.raises(ValueError, match="needs a full load"):
+        incremental.merge_deliveries(trial.empty_warehouse(spark))
+
+
 def test_a_merge_does_not_touch_other_keys(spark, tables):
     tables.rebuild(EMPLOYEES, raw_frame(spark, EMPLOYEES.name, [employee("E1"), employee("E2")]))
     before = by_key(tables.read(EMPLOYEES, stamped=True), "employee_id", "dw_load_date")
@@ -57,15 +66,18 @@ def test_a_late_old_row_does_not_bring_back_a_removed_employee(spark, tables):
         assert tables.read(EMPLOYEES).count() == employees
 
 
-def test_withdrawing_files_equals_a_load_without_them(spark, tmp_path, messy_dir, tables):
+def test_withdrawn_files_leave_silver_and_stay_out(spark, tmp_path, messy_dir, tables):
     raw = read_feed(spark, messy_dir, EMPLOYEES)
     files = ["hris_employees_20250614.csv", "hris_employees_20260102.csv"]
     tables.rebuild(EMPLOYEES, raw)
     outcomes = rows_of(incremental.withdraw_files(tables, EMPLOYEES, raw, files), "outcome")
     assert set(outcomes) == {("removed",), ("restored",), ("reverted",), ("unchanged",)}
     kept = raw.where(F.isnull("dw_source_file") | ~F.col("dw_source_file").isin(files))
-    stored = SilverTables(Store(spark, tmp_path)).read(EMPLOYEES)
-    assert rows_of(stored) == rows_of(silver.clean(kept, EMPLOYEES))
+    expected = rows_of(silver.clean(kept, EMPLOYEES))
+    reopened = SilverTables(Store(spark, tmp_path))
+    assert rows_of(reopened.read(EMPLOYEES)) == expected
+    reopened.rebuild(EMPLOYEES, raw)
+    assert rows_of(reopened.read(EMPLOYEES)) == expected
 
 
 def test_a_refreshed_snapshot_equals_a_rebuilt_one(spark, tmp_path, messy_dir, tables, delivery):

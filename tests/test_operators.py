@@ -20,10 +20,10 @@ def _skewed(spark, rows):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_the_plain_join(spark, how):
+def test_a_salted_join_equals_the_plain_join(spark, how, with_salting):
     rows = _skewed(spark, 3000)
     lookup = frame(spark, "key bigint, name string", [(0, "a"), (0, "b"), (2, "c"), (None, "d")])
-    salted = joins.salted_join(rows, lookup, "key", how, spread_by="id", rows_per_slice=50)
+    salted = joins.lookup_join(rows, lookup, "key", how, spread_by="id")
     plain = rows.join(lookup, "key", how)
     assert salted.columns == plain.columns
     assert rows_of(salted) == rows_of(plain)
@@ -55,11 +55,11 @@ def test_side_by_side_matches_null_keys(spark):
     }
 
 
-def test_exactly_one_of_many_copies_is_marked_first(spark):
-    rows = _skewed(spark, 3000).withColumn("age", F.col("id") % 2).drop("id").repartition(5)
-    marked = dedup.mark_first(rows, ["key"], [F.col("age")], "first")
+def test_exactly_one_of_many_tied_rows_is_marked_first(spark):
+    rows = _skewed(spark, 3000).withColumn("age", F.col("id") % 7)
+    marked = dedup.mark_first(rows, ["key"], [F.col("age")], "first", spread_by="id")
     assert rows_of(marked.drop("first")) == rows_of(rows)
-    assert rows_of(marked.where("first").drop("first")) == rows_of(rows.groupBy("key").min("age"))
+    assert rows_of(marked.where("first"), "key", "age") == rows_of(rows.groupBy("key").min("age"))
 
 
 def test_surrogate_keys_are_unique_and_ignore_partitioning(spark):

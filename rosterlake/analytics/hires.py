@@ -48,7 +48,8 @@ def link_hires(mart: Mart, max_days_to_start: int = 90) -> DataFrame:
     events = materialize(union_all([hires, starts]), "hires-and-starts")
     hires, starts = events.where("source_name IS NOT NULL"), events.where("source_name IS NULL")
 
-    exact = materialize(match_to_latest_earlier(hires, starts, _POSITION, max_days_to_start), "links")
+    exact = match_to_latest_earlier(hires, starts, _POSITION, max_days_to_start)
+    exact = materialize(exact, "position-links")
     loose = match_to_latest_earlier(
         hires.join(exact, F.col("id") == F.col("earlier_id"), "left_anti"),
         starts.join(exact, F.col("id") == F.col("later_id"), "left_anti"),

@@ -8,7 +8,6 @@ always been different, is therefore no finding.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from rosterlake.functions.periods import end_of_quarter, quarter_name, quarter_n
 from rosterlake.functions.text import or_empty
 from rosterlake.measures import kpi
 from rosterlake.model.mart import Mart
+from rosterlake.operators.grouping import subsets
 from rosterlake.operators.joins import union_all
 from rosterlake.reports.workforce import months_to_date
 from rosterlake.sources.scratch import materialize
@@ -106,13 +106,12 @@ def _cube(rows: DataFrame, day: str, slices: Mapping[str, str], **sums: Column)
         *(F.sum(value).cast("double").alias(name) for name, value in sums.items())
     )
     conditions = [F.concat(F.lit(f"{name}="), or_empty(column)) for name, column in slices.items()]
-    segments = [
-        F.array(*chosen).cast("array<string>")
-        for count in range(len(conditions) + 1)
-        for chosen in combinations(conditions, count)
-    ]
-    groups = finest.withColumn("segment", F.explode(F.array(*segments))).groupBy("quarter", "segment")
-    return groups.agg(*(F.sum(name).alias(name) for name in sums))
+    segments = [F.array(*chosen).cast("array<string>") for chosen in subsets(conditions)]
+    return (
+        finest.withColumn("segment", F.explode(F.array(*segments)))
+        .groupBy("quarter", "segment")
+        .agg(*(F.sum(name).alias(name) for name in sums))
+    )
 
 
 def _with_baseline(cells: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ def attrition_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = LiveMart.open(spark, data_dir)
     answers = facts.dated_answers(mart.silver(SURVEY), mart.settings)
     folder = scratch_folder(spark, "risk")
-    scores = risk.back_test(mart.silver(EMPLOYEES), answers, mart.settings, folder).read(risk.SCORES)
+    results = risk.back_test(mart.silver(EMPLOYEES), answers, mart.settings, folder)
+    scores = results.read(risk.SCORES)
     return scores.select("employee_id", F.col("resigned").cast("boolean"), "risk")
 
 

@@ -127,7 +127,8 @@ def back_test(employees: DataFrame, answers: DataFrame, settings: Settings, fold
 
     engagement = Ratio.of_parts("engagement")
     company_mean = scored.select(engagement.summed().value()).scalar()
-    ranked = scored.withColumn("baseline", -F.coalesce(engagement.value(), company_mean, F.lit(0.0)))
+    baseline = -F.coalesce(engagement.value(), company_mean, F.lit(0.0))
+    ranked = scored.withColumn("baseline", baseline)
     model_area, baseline_area = concurrently(
         store.spark, lambda score: _area_under_roc(ranked, score), ["risk", "baseline"]
     )

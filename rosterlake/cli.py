@@ -7,40 +7,77 @@ import inspect
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.measures.catalogue import SLICES, catalogue
 from rosterlake.measures.query import query_measures
-from rosterlake.plans import validation
+from rosterlake.model.mart import LiveMart
+from rosterlake.plans import incremental, validation
 from rosterlake.plans.publish import publish_views
 from rosterlake.plans.refresh import RefreshError, refresh
 from rosterlake.plans.warehouse import Warehouse
 from rosterlake.registry import QUERIES
 from rosterlake.session import build_session
-from rosterlake.settings import DEFAULTS
+from rosterlake.settings import DEFAULTS, Settings
+from rosterlake.sources.feeds import EMPLOYEES, FEEDS
+from rosterlake.sources.store import Store
+from rosterlake.streaming import jobs, totals
+from rosterlake.streaming.runner import StreamJob
 
 log = logging.getLogger(__name__)
 
-Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
+Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
+
+_FEEDS = {feed.name: feed for feed in FEEDS}
+# Each job is built from the raw tables of its inbox, where it finds any that it does not stream.
+_STREAMS: dict[str, Callable[[LiveMart], StreamJob]] = {
+    "bronze_landing": lambda _: jobs.bronze_landing(),
+    "silver_employees": lambda _: jobs.silver_table(EMPLOYEES),
+    "survey_load_monitor": lambda _: jobs.survey_load_monitor(),
+    "engagement_alerts": lambda inbox: totals.engagement_alerts(inbox.silver(EMPLOYEES)),
+    "recruitment_funnel": lambda _: totals.recruitment_funnel(),
+}
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Land new files, rebuild and publish the warehouse, and validate it."""
-    first_year, last_year = args.calendar
-    settings = replace(DEFAULTS, as_of=args.as_of, first_year=first_year, last_year=last_year)
+    settings = Settings(
+        args.as_of,
+        *args.calendar,
+        aliases_dir=args.input if args.standard_names else None,
+        one_answer_per_period=args.one_answer_per_period,
+    )
     return refresh(
-        spark, args.input, args.warehouse, args.as_of, settings=settings, strict=args.strict
+        spark,
+        args.input,
+        args.warehouse,
+        args.as_of,
+        settings=settings,
+        strict=args.strict,
+        incremental=args.incremental,
     )
 
 
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Back bad files out of Silver. The next refresh publishes the result."""
+    warehouse, feed = Warehouse(spark, args.warehouse), _FEEDS[args.feed]
+    raw = warehouse.bronze().read(feed.name)
+    return incremental.withdraw_files(warehouse.silver(), feed, raw, args.prefixes)
+
+
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the checks on the published warehouse."""
     return validation.validate(Warehouse(spark, args.warehouse))
 
 
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders of old versions and failed loads, which may be deleted."""
+    for folder in Warehouse(spark, args.warehouse).unused_folders(args.keep):
+        print(folder)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run SQL over the published Gold tables and reporting views."""
     publish_views(Warehouse(spark, args.warehouse))
@@ -61,6 +98,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return QUERIES[args.name](spark, args.input)
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """Run a streaming job on the files that arrive in an inbox."""
+    job = _STREAMS[args.name](LiveMart.open(spark, args.inbox))
+    job.start(spark, args.inbox, args.state, args.every).awaitTermination()
+    store = Store(spark, args.state)
+    return job.result(store) if store.version else None
+
+
 def _condition(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -73,35 +118,54 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="Show the available queries, measures and slices.")
 
-    def add(name: str, run: Command, *folders: str) -> argparse.ArgumentParser:
+    def add(name: str, run: Command, *folders: str, table: bool = True) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for folder in folders:
             command.add_argument(f"--{folder}", required=True, metavar="DIR")
-        command.add_argument("--output", metavar="DIR", help="a new folder for the result (Parquet)")
-        command.add_argument("--show", type=int, default=50, help="rows to print without --output")
+        if table:
+            command.add_argument("--output", metavar="DIR", help="write the result as Parquet")
+            command.add_argument("--show", type=int, default=50, help="or print this many rows")
         return command
 
-    nightly = add("refresh", _refresh, "input", "warehouse")
-    nightly.add_argument("--as-of", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
-    nightly.add_argument("--strict", action="store_true", help="stop if a constraint is broken")
-    nightly.add_argument(
-        "--calendar",
-        nargs=2,
-        type=int,
-        default=(DEFAULTS.first_year, DEFAULTS.last_year),
-        metavar=("FIRST_YEAR", "LAST_YEAR"),
-    )
+    _add_refresh_options(add("refresh", _refresh, "input", "warehouse"))
+    withdraw = add("withdraw", _withdraw, "warehouse")
+    withdraw.add_argument("feed", choices=_FEEDS)
+    withdraw.add_argument("prefixes", nargs="+", metavar="FILE_PREFIX")
     add("validate", _validate, "warehouse")
+    unused = add("unused", _unused, "warehouse", table=False)
+    unused.add_argument("--keep", type=int, default=7, help="published versions to keep")
     add("sql", _sql, "warehouse").add_argument("statement")
     measures = add("measures", _measures, "warehouse")
     measures.add_argument("names", nargs="+", metavar="MEASURE")
     measures.add_argument("--by", nargs="+", default=[], metavar="SLICE")
     measures.add_argument("--where", nargs="+", default=[], type=_condition, metavar="SLICE=VALUE")
     add("query", _query, "input").add_argument("name", choices=QUERIES, metavar="NAME")
+    stream = add("stream", _stream, "inbox", "state")
+    stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("--every", help='keep running at an interval such as "5 minutes"')
     return parser
 
 
+def _add_refresh_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--as-of", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    command.add_argument(
+        "--calendar",
+        nargs=2,
+        type=int,
+        default=(DEFAULTS.first_year, DEFAULTS.last_year),
+        metavar=("FIRST_YEAR", "LAST_YEAR"),
+    )
+    switches = {
+        "--strict": "publish nothing if a constraint is broken",
+        "--incremental": "merge new files into Silver instead of rebuilding it",
+        "--standard-names": "map labels through the input's label_aliases table",
+        "--one-answer-per-period": "count only a person's last answer to a question",
+    }
+    for switch, meaning in switches.items():
+        command.add_argument(switch, action="store_true", help=meaning)
+
+
 def _print_names() -> None:
     print("Queries:")
     for name, query in QUERIES.items():
@@ -124,8 +188,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (RefreshError, LookupError, ValueError) as error:
         log.error("%s", error)
         return 1
-    if args.output:
+    if result is not None and args.output:
         result.write.parquet(args.output)
-    else:
+    elif result is not None:
         result.show(args.show, truncate=False)
     return 0

@@ -17,18 +17,18 @@ from rosterlake.functions.periods import DAYS_PER_YEAR
 from rosterlake.model.facts import STAGE_FLAGS
 from rosterlake.settings import Settings
 
-# The rate at which applications move into each stage from the one before.
-CONVERSIONS = dict(
-    zip(
-        ("applicant_to_phone", "phone_to_onsite", "onsite_to_offer", "offer_to_hire"),
-        words.STAGES[1:],
-        strict=True,
-    )
-)
-# The number of applications that got as far as each stage between applying and being hired.
-REACHED = dict(
-    zip(("reached_phone_screen", "reached_onsite", "reached_offer"), words.STAGES[1:-1], strict=True)
-)
+# The names of the funnel's conversion rates and middle counts, with the stage each is about.
+CONVERSIONS = {
+    "applicant_to_phone": words.PHONE_SCREEN,
+    "phone_to_onsite": words.ONSITE,
+    "onsite_to_offer": words.OFFER,
+    "offer_to_hire": words.HIRED,
+}
+REACHED = {
+    "reached_phone_screen": words.PHONE_SCREEN,
+    "reached_onsite": words.ONSITE,
+    "reached_offer": words.OFFER,
+}
 
 
 def employee_months() -> Column:

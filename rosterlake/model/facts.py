@@ -11,20 +11,27 @@ from pyspark.sql import functions as F
 from rosterlake import vocabulary as words
 from rosterlake.functions.arithmetic import all_of, flag
 from rosterlake.model import snapshot
-from rosterlake.model.dimensions import DEPARTMENT, JOB_LEVEL, LOCATION, SOURCE, NameDimension
+from rosterlake.model.dimensions import (
+    DEPARTMENT,
+    DIM_DATE,
+    DIM_EMPLOYEE,
+    JOB_LEVEL,
+    LOCATION,
+    SOURCE,
+    NameDimension,
+)
 from rosterlake.operators.joins import lookup_join
 from rosterlake.settings import Settings
 from rosterlake.sources import feeds
 from rosterlake.sources.feeds import Feed
 
 # The flag that says an application got at least as far as each stage after the first.
-STAGE_FLAGS = dict(
-    zip(
-        words.STAGES[1:],
-        ("reached_phone_screen_flag", "reached_onsite_flag", "reached_offer_flag", "hired_flag"),
-        strict=True,
-    )
-)
+STAGE_FLAGS = {
+    words.PHONE_SCREEN: "reached_phone_screen_flag",
+    words.ONSITE: "reached_onsite_flag",
+    words.OFFER: "reached_offer_flag",
+    words.HIRED: "hired_flag",
+}
 
 
 def survey_date(settings: Settings) -> Column:
@@ -63,6 +70,7 @@ class Fact:
         table: The table's name.
         feed: The Silver table from which it is built.
         date: The column that ties it to the calendar.
+        date_key: What the key of that date is called in the stored table.
         in_calendar: Whether a Silver row falls within the calendar.
         dimensions: Its name dimensions.
         per_employee: Whether it refers to the employee dimension.
@@ -73,6 +81,7 @@ class Fact:
     table: str
     feed: Feed
     date: str
+    date_key: str
     in_calendar: Callable[[Settings], Column]
     dimensions: tuple[NameDimension, ...]
     per_employee: bool
@@ -84,6 +93,13 @@ class Fact:
         """What the dimensions call the Silver columns that refer to them."""
         return {dimension.sources[self.feed]: dimension.label for dimension in self.dimensions}
 
+    @property
+    def foreign_keys(self) -> dict[str, str]:
+        """The column of the stored table that refers to each of its dimension tables."""
+        employee = {DIM_EMPLOYEE: "employee_sk"} if self.per_employee else {}
+        names = {dimension.table: dimension.key for dimension in self.dimensions}
+        return {**employee, **names, DIM_DATE: self.date_key}
+
     def has_labels(self) -> Column:
         """Whether a Silver row has every label that the fact needs."""
         return all_of(F.isnotnull(name) for name in (*self.label_names, *self.labels))
@@ -101,6 +117,7 @@ SNAPSHOT = Fact(
     table="fact_employee_snapshot",
     feed=feeds.EMPLOYEES,
     date="snapshot_date",
+    date_key="date_sk",
     in_calendar=_employed_in_calendar,
     dimensions=(DEPARTMENT, LOCATION, JOB_LEVEL),
     per_employee=True,
@@ -110,6 +127,7 @@ RECRUITMENT = Fact(
     table="fact_recruitment",
     feed=feeds.CANDIDATES,
     date="applied_date",
+    date_key="applied_date_sk",
     in_calendar=_applied_in_calendar,
     dimensions=(DEPARTMENT, SOURCE),
     per_employee=False,
@@ -128,6 +146,7 @@ SURVEY = Fact(
     table="fact_survey",
     feed=feeds.SURVEY,
     date="survey_date",
+    date_key="survey_date_sk",
     in_calendar=_surveyed_in_calendar,
     dimensions=(DEPARTMENT,),
     per_employee=True,
@@ -180,7 +199,8 @@ def with_time_to_fill(
     """
     days = requisitions.select("req_id", days_open().alias("time_to_fill_days")).dropna()
     rows = lookup_join(rows, days, "req_id", "left", spread_by="candidate_id", keys_like=keys_like)
-    return rows.withColumn("time_to_fill_days", F.expr("if(hired_flag = 1, time_to_fill_days, NULL)"))
+    is_hire = F.col("hired_flag") == 1
+    return rows.withColumn("time_to_fill_days", F.when(is_hire, F.col("time_to_fill_days")))
 
 
 def dated_answers(survey: DataFrame, settings: Settings) -> DataFrame:

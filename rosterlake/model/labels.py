@@ -19,50 +19,48 @@ def _label_columns(feed: Feed) -> list[str]:
     return [kind for kind in LABEL_KINDS if kind in feed.fields]
 
 
-def _standard_names(aliases: DataFrame) -> DataFrame:
-    """One name per kind and spelling, so that a repeated or conflicting alias multiplies no row."""
-    return aliases.groupBy("label_kind", F.lower(F.trim("raw_label")).alias("spelling")).agg(
-        F.min(tidy("standard_label")).alias("standard_label")
-    )
-
-
-def standardize(rows: DataFrame, kind: str, aliases: DataFrame, row_id: str) -> DataFrame:
+def standardize(rows: DataFrame, kind: str, aliases: DataFrame, *, spread_by: str) -> DataFrame:
     """Replace the cleaned labels in column `kind` by their standard names, ignoring case.
 
-    A label without an alias stays as it is, and a standard name is not mapped again.
+    A label without an alias stays as it is, and a standard name is not mapped again. The new
+    column `<kind>_mapped_from` keeps each label for which the sheet had an entry.
     """
-    names = _standard_names(aliases.where(F.col("label_kind") == kind)).drop("label_kind")
+    # One name per spelling, so that a repeated or conflicting alias multiplies no row.
+    names = (
+        aliases.where(F.col("label_kind") == kind)
+        .groupBy(F.lower(F.trim("raw_label")).alias("spelling"))
+        .agg(F.min(tidy("standard_label")).alias("standard_label"))
+    )
     spelled = rows.withColumn("spelling", F.lower(kind))
-    mapped = lookup_join(spelled, names, "spelling", "left", spread_by=row_id)
-    return mapped.withColumn(kind, F.coalesce("standard_label", kind)).select(rows.columns)
+    mapped = {
+        kind: F.coalesce("standard_label", kind),
+        f"{kind}_mapped_from": F.when(F.isnotnull("standard_label"), F.col(kind)),
+    }
+    return (
+        lookup_join(spelled, names, "spelling", "left", spread_by=spread_by)
+        .withColumns(mapped)
+        .drop(*names.columns)
+    )
 
 
 def standardize_table(rows: DataFrame, feed: Feed, aliases: DataFrame) -> DataFrame:
     """A Silver table with standard names in all its label columns."""
     for kind in _label_columns(feed):
-        rows = standardize(rows, kind, aliases, feed.key)
+        rows = standardize(rows, kind, aliases, spread_by=feed.key)
     return rows
 
 
-def label_usage(silver: Callable[[Feed], DataFrame], aliases: DataFrame) -> DataFrame:
-    """Every label in use, with its standard name and row count; shows what the sheet lacks."""
+def label_usage(standardized: Callable[[Feed], DataFrame]) -> DataFrame:
+    """How often each label occurred and what it became. The unmapped are what the sheet lacks."""
     labels = union_all(
-        silver(feed).unpivot(
+        standardized(feed).select(
             F.lit(feed.name).alias("table_name"),
-            _label_columns(feed),
-            "label_kind",
-            "original_label",
+            F.lit(kind).alias("label_kind"),
+            F.coalesce(f"{kind}_mapped_from", kind).alias("original_label"),
+            F.col(kind).alias("standard_label"),
+            F.isnotnull(f"{kind}_mapped_from").alias("mapped"),
         )
         for feed in FEEDS
+        for kind in _label_columns(feed)
     )
-    counts = labels.dropna().groupBy(labels.columns).agg(F.count("*").alias("row_count"))
-    return (
-        counts.withColumn("spelling", F.lower("original_label"))
-        .join(_standard_names(aliases), ["label_kind", "spelling"], "left")
-        .select(
-            *labels.columns,
-            F.coalesce("standard_label", "original_label").alias("standard_label"),
-            F.isnotnull("standard_label").alias("mapped"),
-            "row_count",
-        )
-    )
+    return labels.dropna().groupBy(labels.columns).agg(F.count("*").alias("row_count"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.functions.text import tidy
 from rosterlake.model import facts, silver, snapshot
+from rosterlake.model.optional_rules import apply_optional_rules
 from rosterlake.settings import DEFAULTS, Settings
 from rosterlake.sources.feeds import CANDIDATES, EMPLOYEES, REQUISITIONS, SURVEY, Feed, read_feed
 
@@ -61,13 +62,13 @@ class LiveMart(Mart):
 
     Attributes:
         bronze: Gives a feed's raw rows.
-        silver: Gives a feed's cleaned rows.
+        silver: Gives a feed's cleaned rows, after the optional rules that the settings ask for.
     """
 
     def __init__(self, bronze: Callable[[Feed], DataFrame], settings: Settings = DEFAULTS) -> None:
         super().__init__(settings)
         self.bronze = cache(bronze)
-        self.silver = cache(lambda feed: silver.clean(self.bronze(feed), feed))
+        self.silver = cache(self._cleaned)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> LiveMart:
@@ -102,6 +103,9 @@ class LiveMart(Mart):
         references = self._raw_references(SURVEY, "employee_id")
         return facts.answers(self.silver(SURVEY), employees, self.settings, references)
 
+    def _cleaned(self, feed: Feed) -> DataFrame:
+        return apply_optional_rules(silver.clean(self.bronze(feed), feed), feed, self.settings)
+
     def _raw_references(self, feed: Feed, column: str) -> DataFrame:
         """One raw column, which shows the hot keys without the cost of deduplicating."""
         return self.bronze(feed).select(tidy(column).alias(column))

@@ -83,9 +83,9 @@ def sum_flags(snapshot: GroupedData) -> DataFrame:
     )
 
 
-def sum_totals(totals: GroupedData) -> DataFrame:
-    """Coarser monthly totals from grouped finer ones."""
-    return totals.agg(*(F.sum(name).alias(name) for name in MONTHLY_TOTALS))
+def sum_totals(totals: GroupedData, *also: Column) -> DataFrame:
+    """Coarser monthly totals from grouped finer ones, after any further aggregates."""
+    return totals.agg(*also, *(F.sum(name).alias(name) for name in MONTHLY_TOTALS))
 
 
 def monthly_totals(employments: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@ SELECT employee_id, full_date AS snapshot_date,
     if(termination_date <= full_date, 0, 1) AS headcount_flag,
     if(last_day(hire_date) = full_date, 1, 0) AS new_hire_flag,
     if(last_day(termination_date) = full_date, 1, 0) AS termination_flag,
-    if(last_day(termination_date) = full_date AND starts_with(termination_reason, 'Voluntary'), 1, 0)
+    if(starts_with(termination_reason, 'Voluntary'), termination_flag, 0)
         AS voluntary_termination_flag,
     (least(termination_date, full_date) - hire_date)::INTEGER AS tenure_days
 FROM ${silver_employees}

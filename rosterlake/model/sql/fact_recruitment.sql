@@ -1,6 +1,7 @@
 WITH c AS (
-    SELECT *, coalesce(list_position(['Phone Screen', 'Onsite', 'Offer', 'Hired'], furthest_stage), 0)
-        AS steps
+    SELECT *,
+        coalesce(list_position(['Phone Screen', 'Onsite', 'Offer', 'Hired'], furthest_stage), 0)
+            AS steps
     FROM ${silver_candidates}
     WHERE department || source IS NOT NULL AND year(applied_date) BETWEEN 2022 AND 2026
 )

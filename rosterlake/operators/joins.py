@@ -92,14 +92,3 @@ def side_by_side(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     stacked = union_all(tables)
     values = [F.max(column).alias(column) for column in stacked.columns if column not in keys]
     return stacked.groupBy(*keys).agg(*values)
-
-
-def with_share(rows: DataFrame, count: str, within: Sequence[str], name: str) -> DataFrame:
-    """Add each row's share of its group's total. The group columns must not be null.
-
-    Totals are aggregated and joined back, because a window would put a whole group in one task.
-    """
-    totals = rows.groupBy(*within).agg(F.sum(count).alias("_total"))
-    return rows.join(totals, list(within)).select(
-        *rows.columns, F.try_divide(count, "_total").alias(name)
-    )

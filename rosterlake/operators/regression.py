@@ -47,9 +47,8 @@ def fit_per_group(
         **slopes,
         "r_squared": 1 - F.try_divide(_cell(last, last), f"variance_{last}"),
     }
-    return matrix.select(
-        *by, "observations", *(F.when(target_varies, part).alias(name) for name, part in fit.items())
-    )
+    results = [F.when(target_varies, value).alias(name) for name, value in fit.items()]
+    return matrix.select(*by, "observations", *results)
 
 
 def _cell(i: int, j: int) -> Column:

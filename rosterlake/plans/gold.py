@@ -15,7 +15,10 @@ from rosterlake.functions.periods import date_key
 from rosterlake.model import dimensions, facts, snapshot
 from rosterlake.model.dimensions import DIM_DATE, DIM_EMPLOYEE, NAME_DIMENSIONS
 from rosterlake.model.facts import FACTS, Fact
-from rosterlake.operators.joins import lookup_join, side_by_side, union_all
+from rosterlake.model.optional_rules import apply_optional_rules
+from rosterlake.operators.grouping import row_counts
+from rosterlake.operators.joins import lookup_join, side_by_side
+from rosterlake.plans.stored_mart import REQUISITIONS_TABLE
 from rosterlake.plans.warehouse import Warehouse
 from rosterlake.session import concurrently
 from rosterlake.settings import DEFAULTS, Settings
@@ -50,19 +53,21 @@ def load_gold(
     `on_written` is called with the name of each table as soon as it has been written.
     """
     spark, silver, gold = warehouse.spark, warehouse.silver(), warehouse.gold()
-    read_silver = cache(silver.read)
+    read_silver = cache(lambda feed: apply_optional_rules(silver.read(feed), feed, settings))
 
     def write_all(tables: Mapping[str, DataFrame]) -> None:
         concurrently(spark, lambda name: _write(gold, name, tables[name], on_written), tables)
 
-    members = gold.replace(_NAME_MEMBERS, dimensions.name_members(read_silver))
     write_all(
         {
             DIM_DATE: dimensions.dim_date(spark, settings),
             DIM_EMPLOYEE: dimensions.dim_employee(read_silver(EMPLOYEES)),
-            **{each.table: dimensions.name_dimension(members, each) for each in NAME_DIMENSIONS},
+            REQUISITIONS_TABLE: read_silver(REQUISITIONS),
+            _NAME_MEMBERS: dimensions.name_members(read_silver),
         }
     )
+    members = gold.read(_NAME_MEMBERS)
+    write_all({each.table: dimensions.name_dimension(members, each) for each in NAME_DIMENSIONS})
     concurrently(spark, lambda fact: write_all(_fact(fact, read_silver, gold, settings)), FACTS)
     gold.commit(silver_version=silver.store.version, settings=settings.to_dict())
 
@@ -82,10 +87,9 @@ def _fact(
     rows, keys = _resolve_keys(silver(fact.feed), fact, gold)
     arrives = F.coalesce(fact.admits(settings) & all_of(map(F.isnotnull, keys)), F.lit(False))
     shaped = _shape(rows.where(arrives), fact, silver, settings)
+    dated = shaped.withColumns({fact.date_key: date_key(fact.date), "year": F.year(fact.date)})
     return {
-        fact.table: shaped.select(
-            *keys, date_key(fact.date).alias("date_sk"), *fact.values, F.year(fact.date).alias("year")
-        ),
+        fact.table: dated.select(*fact.foreign_keys.values(), *fact.values, "year"),
         excluded_table(fact): rows.where(~arrives).select(fact.feed.columns),
     }
 
@@ -116,22 +120,10 @@ def _shape(rows: DataFrame, fact: Fact, silver: SilverReader, settings: Settings
     return facts.dated_answers(rows, settings)
 
 
-def gold_is_current(warehouse: Warehouse, settings: Settings) -> bool:
-    """Whether the published Gold tables already come from today's Silver and these settings."""
-    wanted = {"silver_version": warehouse.silver().store.version, "settings": settings.to_dict()}
-    return warehouse.gold().notes == wanted
-
-
 def gold_audit(warehouse: Warehouse) -> DataFrame:
     """Rows stored per Gold table, and the Silver rows that each fact set aside."""
     gold = warehouse.gold()
-
-    def counts(tables: Mapping[str, str], column: str) -> DataFrame:
-        return union_all(
-            gold.read(stored).agg(F.lit(name).alias("table_name"), F.count("*").alias(column))
-            for name, stored in tables.items()
-        )
-
-    loaded = counts({name: name for name in GOLD_TABLES}, "rows_loaded")
-    excluded = counts({fact.table: excluded_table(fact) for fact in FACTS}, "rows_excluded")
+    loaded = row_counts({name: gold.read(name) for name in GOLD_TABLES}, "rows_loaded")
+    set_aside = {fact.table: gold.read(excluded_table(fact)) for fact in FACTS}
+    excluded = row_counts(set_aside, "rows_excluded")
     return side_by_side([loaded, excluded], ["table_name"]).fillna(0, ["rows_excluded"])

@@ -16,7 +16,7 @@ def publish_views(warehouse: Warehouse) -> list[str]:
     """
     mart = warehouse.mart()
     for name in GOLD_TABLES:
-        mart.gold.read(name).createOrReplaceTempView(name)
+        mart.table(name).createOrReplaceTempView(name)
     for name, view in VIEWS.items():
         view.build(mart).createOrReplaceTempView(name)
     return [*GOLD_TABLES, *VIEWS]

@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.model import labels
 from rosterlake.model.dimensions import DIM_EMPLOYEE
+from rosterlake.model.mart import LiveMart
 from rosterlake.operators.joins import union_all
 from rosterlake.plans import bronze, gold, history, incremental, publish, silver, trial
 from rosterlake.plans.refresh import refresh
@@ -68,10 +68,9 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write Silver with standard names, and return how each label in use was mapped."""
-    warehouse = trial.silver_warehouse(spark, data_dir)
+    store = Store(spark, scratch_folder(spark, "standardized"))
     aliases = read_label_aliases(spark, data_dir)
-    silver.write_standardized(warehouse, aliases)
-    return labels.label_usage(warehouse.silver().read, aliases)
+    return silver.write_standardized(store, LiveMart.open(spark, data_dir).silver, aliases)
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +96,9 @@ def silver_withdraw_files(
     tables = trial.empty_warehouse(spark).silver()
     tables.rebuild(EMPLOYEES, raw)
     tables.store.commit()
-    return incremental.withdraw_files(tables, EMPLOYEES, raw, [file_prefix]).select(
-        "employee_id", "outcome", "department", "manager_id", "termination_date", "employment_status"
-    )
+    affected = incremental.withdraw_files(tables, EMPLOYEES, raw, [file_prefix])
+    shown = ["department", "manager_id", "termination_date", "employment_status"]
+    return affected.select("employee_id", "outcome", *shown)
 
 
 def employee_history_merge(

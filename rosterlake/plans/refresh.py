@@ -12,10 +12,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlake.operators.grouping import row_counts
 from rosterlake.operators.joins import union_all
 from rosterlake.plans import validation
 from rosterlake.plans.bronze import attach_history, ingest
-from rosterlake.plans.gold import GOLD_TABLES, Listener, gold_is_current, load_gold
+from rosterlake.plans.gold import GOLD_TABLES, Listener, load_gold
 from rosterlake.plans.incremental import can_merge, merge_deliveries
 from rosterlake.plans.publish import publish_views
 from rosterlake.plans.silver import load_silver, silver_is_current
@@ -49,8 +50,8 @@ def refresh(
 ) -> DataFrame:
     """Land new files, rebuild Silver and Gold, publish the views and validate.
 
-    After a failure, just run it again. Files that have landed are skipped, and so is a layer that
-    was already built from its present input. Until Gold is complete, readers keep the last one.
+    After a failure, just run it again. Files that have landed are skipped, and so is Silver if it
+    already reflects them. Until Gold is complete, readers keep the last one.
 
     Args:
         spark: The session.
@@ -79,8 +80,7 @@ def refresh(
         with _stage("constraints"):
             validation.check_constraints(warehouse, settings, strict=True)
     with _stage("gold"):
-        if not gold_is_current(warehouse, settings):
-            load_gold(warehouse, settings, on_gold_written)
+        load_gold(warehouse, settings, on_gold_written)
     with _stage("views"):
         publish_views(warehouse)
     with _stage("validation"):
@@ -115,10 +115,9 @@ def _manifest(warehouse: Warehouse) -> DataFrame:
         "gold": {name: layers.gold(name) for name in GOLD_TABLES},
         "view": {name: warehouse.spark.table(name) for name in VIEWS},
     }
-    counts = [
-        rows.agg(F.lit(layer), F.lit(name), F.count("*"))
-        for layer, tables in objects.items()
-        for name, rows in tables.items()
-    ]
-    checks = warehouse.findings().read(validation.SUMMARY).select(F.lit("validation"), "*")
-    return union_all(part.toDF("layer", "object_name", "row_count") for part in [*counts, checks])
+    counts = {layer: row_counts(tables, "row_count") for layer, tables in objects.items()}
+    counts["validation"] = warehouse.findings().read(validation.SUMMARY)
+    return union_all(
+        rows.select(F.lit(layer), "*").toDF("layer", "object_name", "row_count")
+        for layer, rows in counts.items()
+    )

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rosterlake.model import labels
-from rosterlake.operators.joins import side_by_side, union_all
+from rosterlake.operators.grouping import row_counts
+from rosterlake.operators.joins import side_by_side
 from rosterlake.plans.warehouse import Warehouse
 from rosterlake.session import concurrently
 from rosterlake.sources.feeds import FEEDS, SURVEY, Feed
@@ -26,8 +27,8 @@ def load_silver(warehouse: Warehouse) -> None:
         started = time.monotonic()
         silver.rebuild(feed, bronze.read(feed.name))
         if log.isEnabledFor(logging.INFO):
-            seconds = time.monotonic() - started
-            log.info("loaded %d rows into %s in %.1f s", silver.read(feed).count(), feed.name, seconds)
+            seconds, rows = time.monotonic() - started, silver.read(feed).count()
+            log.info("loaded %d rows into %s in %.1f s", rows, feed.name, seconds)
 
     concurrently(warehouse.spark, load, FEEDS)
     silver.store.commit(bronze_version=bronze.version)
@@ -42,23 +43,18 @@ def silver_audit(warehouse: Warehouse) -> DataFrame:
     """Rows read and rows stored per Silver table, and the survey answers left without a score."""
     silver = warehouse.silver()
     bronze = warehouse.bronze(silver.store.notes["bronze_version"])
+    read = row_counts({feed.name: bronze.read(feed.name) for feed in FEEDS}, "rows_read")
+    loaded = row_counts({feed.name: silver.read(feed) for feed in FEEDS}, "rows_loaded")
+    unscored = row_counts({SURVEY.name: silver.read(SURVEY).where("score IS NULL")}, "null_scores")
+    return side_by_side([read, loaded, unscored], ["table_name"])
 
-    def counted(rows: DataFrame, feed: Feed, name: str) -> DataFrame:
-        scores = [F.count_if(F.isnull("score")).alias("null_scores")]
-        extra = scores if feed is SURVEY and name == "rows_loaded" else []
-        return rows.agg(F.lit(feed.name).alias("table_name"), F.count("*").alias(name), *extra)
 
-    read = union_all(counted(bronze.read(feed.name), feed, "rows_read") for feed in FEEDS)
-    loaded = union_all(counted(silver.read(feed), feed, "rows_loaded") for feed in FEEDS)
-    return side_by_side([read, loaded], ["table_name"])
-
-
-def write_standardized(warehouse: Warehouse, aliases: DataFrame) -> Store:
-    """Write a copy of Silver in which departments, locations and reasons have standard names."""
-    silver = warehouse.silver()
-    store = Store(warehouse.spark, f"{warehouse.folder}/silver_standardized")
+def write_standardized(
+    store: Store, silver: Callable[[Feed], DataFrame], aliases: DataFrame
+) -> DataFrame:
+    """Store the Silver tables with standard names, and return how each label in use was mapped."""
     store.replace_all(
-        {feed.name: labels.standardize_table(silver.read(feed), feed, aliases) for feed in FEEDS}
+        {feed.name: labels.standardize_table(silver(feed), feed, aliases) for feed in FEEDS}
     )
-    store.commit(silver_version=silver.store.version)
-    return store
+    store.commit()
+    return labels.label_usage(lambda feed: store.read(feed.name))

@@ -10,40 +10,33 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.periods import date_key
 from rosterlake.model import snapshot
-from rosterlake.model.dimensions import (
-    DIM_DATE,
-    DIM_EMPLOYEE,
-    EMPLOYEE_ATTRIBUTES,
-    NameDimension,
-)
+from rosterlake.model.dimensions import DIM_DATE, DIM_EMPLOYEE, EMPLOYEE_ATTRIBUTES
 from rosterlake.model.facts import RECRUITMENT, SNAPSHOT, SURVEY, Fact
 from rosterlake.model.mart import Mart
 from rosterlake.operators.joins import lookup_join
-from rosterlake.plans.silver_tables import SilverTables
 from rosterlake.settings import Settings
-from rosterlake.sources.feeds import REQUISITIONS
 from rosterlake.sources.store import Store
 
+# Kept in Gold beside the star, because open positions need have no application in any fact.
+REQUISITIONS_TABLE = "requisitions"
+
 
 class StoredMart(Mart):
     """Facts read from one version of the Gold tables, however many refreshes follow.
 
     Attributes:
-        gold: The Gold tables.
-        silver: The Silver tables from which they were built.
+        table: Gives a Gold table by name.
     """
 
-    def __init__(self, gold: Store, silver: SilverTables, settings: Settings) -> None:
-        super().__init__(settings)
-        self.gold = gold
-        self.silver = silver
-        self._table = cache(gold.read)
+    def __init__(self, gold: Store) -> None:
+        super().__init__(Settings.from_dict(gold.notes["settings"]))
+        self.table = cache(gold.read)
 
     def employments(self) -> DataFrame:
         # An employee's first row is that of the hire month, or else opens the calendar.
         opening = date_key(F.last_day(F.lit(self.settings.calendar_start)))
         is_first = (F.col("new_hire_flag") == 1) | (F.col("date_sk") == opening)
-        first_rows = self._table(SNAPSHOT.table).where(is_first).drop(*SNAPSHOT.values)
+        first_rows = self.table(SNAPSHOT.table).where(is_first).drop(*SNAPSHOT.values)
         people = first_rows.join(self._employees(EMPLOYEE_ATTRIBUTES), "employee_sk")
         return self._named(people, SNAPSHOT, spread_by="employee_sk").drop("year", "date_sk")
 
@@ -60,32 +53,32 @@ class StoredMart(Mart):
         )
         totals = self._dated(snapshot.sum_flags(groups), SNAPSHOT)
         for dimension in dimensions:
-            totals = totals.join(self._table(dimension.table), dimension.key)
+            totals = totals.join(self.table(dimension.table), dimension.key)
         return totals.select(*by, SNAPSHOT.date, *snapshot.MONTHLY_TOTALS)
 
     def requisitions(self) -> DataFrame:
-        return self.silver.read(REQUISITIONS)
+        return self.table(REQUISITIONS_TABLE)
 
     def applications(self) -> DataFrame:
-        rows = self._dated(self._table(RECRUITMENT.table), RECRUITMENT)
+        rows = self._dated(self.table(RECRUITMENT.table), RECRUITMENT)
         return self._named(rows, RECRUITMENT, spread_by="candidate_id")
 
     def with_time_to_fill(self, applications: DataFrame) -> DataFrame:
         return applications
 
     def answers(self, *employee_attributes: str) -> DataFrame:
-        rows = self._dated(self._table(SURVEY.table), SURVEY)
+        rows = self._dated(self.table(SURVEY.table), SURVEY)
         if employee_attributes:
             employees = self._employees(employee_attributes)
             rows = lookup_join(rows, employees, "employee_sk", "inner", spread_by="response_id")
         return self._named(rows, SURVEY, spread_by="response_id")
 
     def _employees(self, attributes: Sequence[str]) -> DataFrame:
-        return self._table(DIM_EMPLOYEE).select("employee_sk", *attributes)
+        return self.table(DIM_EMPLOYEE).select("employee_sk", *attributes)
 
     def _snapshot_with(self, attributes: Sequence[str]) -> DataFrame:
         # No key can be hot here, as an employee has one row per month at most.
-        rows = self._table(SNAPSHOT.table)
+        rows = self.table(SNAPSHOT.table)
         return rows.join(self._employees(attributes), "employee_sk") if attributes else rows
 
     def _dated(self, rows: DataFrame, fact: Fact) -> DataFrame:
@@ -93,14 +86,15 @@ class StoredMart(Mart):
 
         Joining on the year too lets a filter on the date skip the other years' partitions.
         """
-        days = self._table(DIM_DATE).select("year", "date_sk", F.col("full_date").alias(fact.date))
-        return rows.join(F.broadcast(days), ["year", "date_sk"]).drop("year", "date_sk")
+        keys = ["year", fact.date_key]
+        days = self.table(DIM_DATE).select("year", "date_sk", "full_date").toDF(*keys, fact.date)
+        return rows.join(F.broadcast(days), keys).drop(*keys)
 
     def _named(self, rows: DataFrame, fact: Fact, spread_by: str) -> DataFrame:
         """Swap the keys of the name dimensions for the names."""
-        stored = self._table(fact.table)
+        stored = self.table(fact.table)
         for dimension in fact.dimensions:
-            names = self._table(dimension.table)
+            names = self.table(dimension.table)
             rows = lookup_join(
                 rows, names, dimension.key, "inner", spread_by=spread_by, keys_like=stored
             )

@@ -40,16 +40,32 @@ class Warehouse:
 
     def mart(self, version: int | None = None) -> StoredMart:
         """The published facts, or those of an earlier Gold version."""
-        gold = self.gold(version)
-        if not gold.version:
-            raise LookupError(f"nothing has been published in {self.folder}")
-        silver = self.silver(gold.notes["silver_version"])
-        return StoredMart(gold, silver, Settings.from_dict(gold.notes["settings"]))
+        return StoredMart(self._published_gold(version))
 
     def published_layers(self) -> Layers:
         """The published Gold tables, with the Silver and Bronze tables they came from."""
-        mart = self.mart()
-        bronze = self.bronze(mart.silver.store.notes["bronze_version"])
-        return Layers(
-            lambda feed: bronze.read(feed.name), mart.silver.read, mart.gold.read, mart.settings
-        )
+        gold = self._published_gold()
+        silver = self.silver(gold.notes["silver_version"])
+        bronze = self.bronze(silver.store.notes["bronze_version"])
+        settings = Settings.from_dict(gold.notes["settings"])
+        return Layers(lambda feed: bronze.read(feed.name), silver.read, gold.read, settings)
+
+    def unused_folders(self, keep: int) -> list[str]:
+        """The Silver and Gold folders that none of the last `keep` published versions needs.
+
+        Nothing is deleted here. Ask while no load is running, as its output would be listed too.
+        """
+        if keep < 1:
+            raise ValueError("keep at least the published version")
+        newest = self._published_gold()
+        oldest = self.gold(max(newest.version - keep + 1, 1))
+        return [
+            *self.silver().store.unused_folders(since_version=oldest.notes["silver_version"]),
+            *newest.unused_folders(since_version=oldest.version),
+        ]
+
+    def _published_gold(self, version: int | None = None) -> Store:
+        gold = self.gold(version)
+        if not gold.version:
+            raise LookupError(f"nothing has been published in {self.folder}")
+        return gold

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.arithmetic import all_of, any_of
 from rosterlake.model import facts
-from rosterlake.model.dimensions import DIM_DATE, DIM_EMPLOYEE
 from rosterlake.operators.joins import lookup_join, union_all
 from rosterlake.quality.rules import with_broken_rules
 from rosterlake.settings import Settings
@@ -69,30 +68,27 @@ def foreign_key_violations(gold: Callable[[str], DataFrame]) -> DataFrame:
 
     Facts are counted per key value first, so the join is small and has no hot key.
     """
-
-    def reference(fact: facts.Fact, dimension: str, key: str) -> DataFrame:
-        used = gold(fact.table).groupBy(key).agg(F.count("*").alias("uses"))
-        offered = gold(dimension).groupBy(key).agg(F.count("*").alias("matches"))
-        classes = {
-            "fact_rows": F.lit(True),
-            "unmatched_rows": F.isnull("matches"),
-            "ambiguous_rows": F.col("matches") > 1,
-        }
-        return used.join(offered, key, "left").agg(
-            F.lit(fact.table).alias("fact_table"),
-            F.lit(dimension).alias("dimension_table"),
-            *(
-                F.coalesce(F.sum(F.when(condition, F.col("uses"))), F.lit(0)).alias(name)
-                for name, condition in classes.items()
-            ),
+    return union_all(
+        _key_matches(gold(fact.table).select(key), gold(dimension)).select(
+            F.lit(fact.table).alias("fact_table"), F.lit(dimension).alias("dimension_table"), "*"
         )
+        for fact in facts.FACTS
+        for dimension, key in fact.foreign_keys.items()
+    )
 
-    def keys_of(fact: facts.Fact) -> dict[str, str]:
-        employee = {DIM_EMPLOYEE: "employee_sk"} if fact.per_employee else {}
-        return {DIM_DATE: "date_sk", **employee, **{each.table: each.key for each in fact.dimensions}}
 
-    return union_all(
-        reference(fact, dimension, key)
-        for fact in facts.FACTS
-        for dimension, key in keys_of(fact).items()
+def _key_matches(fact_keys: DataFrame, dimension: DataFrame) -> DataFrame:
+    """A dimension's key is its first column."""
+    used, offered = (
+        table.groupBy(F.col(table.columns[0]).alias("key")).agg(F.count("*").alias(name))
+        for table, name in ((fact_keys, "uses"), (dimension, "matches"))
+    )
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("uses"))), F.lit(0))
+
+    return used.join(offered, "key", "left").agg(
+        rows_where(F.lit(True)).alias("fact_rows"),
+        rows_where(F.isnull("matches")).alias("unmatched_rows"),
+        rows_where(F.col("matches") > 1).alias("ambiguous_rows"),
     )

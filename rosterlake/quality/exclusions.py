@@ -43,7 +43,8 @@ def _reason(feed: Feed, settings: Settings) -> Column:
         reason = reason.when(F.isnull("employee_known"), "unknown_employee")
     if fact := _FACT_OF.get(feed):
         is_dated = F.coalesce(fact.in_calendar(settings), F.lit(False))
-        reason = reason.when(~fact.has_labels(), "missing_label").when(~is_dated, "outside_calendar")
+        reason = reason.when(~fact.has_labels(), "missing_label")
+        reason = reason.when(~is_dated, "outside_calendar")
     return reason
 
 

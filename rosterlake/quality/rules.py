@@ -9,17 +9,10 @@ from pyspark.sql import functions as F
 
 from rosterlake import vocabulary as words
 from rosterlake.functions.arithmetic import any_of
-from rosterlake.model import silver
+from rosterlake.model.stages import stage_timelines
 from rosterlake.operators.joins import union_all
 from rosterlake.settings import Settings
-from rosterlake.sources.feeds import (
-    CANDIDATES,
-    EMPLOYEES,
-    FEEDS,
-    STAGE_EVENTS,
-    SURVEY,
-    Feed,
-)
+from rosterlake.sources.feeds import CANDIDATES, EMPLOYEES, FEEDS, SURVEY, Feed
 
 # Executives have no manager, and nothing in the data tells them from the others.
 _ONLY_WARN = ("missing_manager",)
@@ -68,13 +61,7 @@ def business_rule_violations(
 
 
 def skipped_stage_flags(candidates: DataFrame, raw_events: DataFrame) -> DataFrame:
-    """Silver candidates who lack a stage before their furthest, or whose stages are out of order."""
-    first_dates = [
-        F.min(F.when(F.col("stage") == stage, F.col("stage_date"))) for stage in words.STAGES
-    ]
-    events = silver.typed(raw_events, STAGE_EVENTS).groupBy("candidate_id")
-    timelines = events.agg(F.array(*first_dates).alias("dates"))
-
+    """Silver candidates who lack a stage before their furthest, or have stages out of order."""
     furthest = F.array_position(F.lit(list(words.STAGES)), F.col("furthest_stage")) - 1
     skipped = [
         F.when((index < furthest) & F.isnull(F.get("dates", index)), stage)
@@ -83,7 +70,7 @@ def skipped_stage_flags(candidates: DataFrame, raw_events: DataFrame) -> DataFra
     dated = F.array_compact("dates")
     return (
         candidates.where(F.col("furthest_stage") != words.UNKNOWN)
-        .join(timelines, "candidate_id", "left")
+        .join(stage_timelines(raw_events), "candidate_id", "left")
         .select(
             "candidate_id",
             "furthest_stage",

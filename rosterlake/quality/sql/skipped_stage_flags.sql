@@ -1,16 +1,6 @@
 WITH stages (stage, place) AS (
     VALUES ('Applied', 1), ('Phone Screen', 2), ('Onsite', 3), ('Offer', 4), ('Hired', 5)
-), events AS (
-    SELECT trim(candidate_id, ' ') AS candidate_id, trim(stage, ' ') AS stage,
-        try_cast(regexp_extract(trim(stage_date, ' '), '^\d{4}-\d\d-\d\d$') AS DATE) AS reached
-    FROM ats_stage_events
-), firsts AS (
-    SELECT candidate_id, place, min(reached) AS reached
-    FROM events
-    JOIN stages USING (stage)
-    WHERE year(reached) > 0
-    GROUP BY ALL
-), examined AS (
+), firsts AS ${stage_dates}, examined AS (
     SELECT candidate_id, furthest_stage,
         coalesce((
             SELECT string_agg(s.stage, ',' ORDER BY s.place) FROM stages s

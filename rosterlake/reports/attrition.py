@@ -14,7 +14,7 @@ from rosterlake.measures.query import Between, query_measures
 from rosterlake.model import snapshot
 from rosterlake.model.dimensions import calendar_columns
 from rosterlake.model.mart import Mart
-from rosterlake.operators.joins import with_share
+from rosterlake.operators.grouping import rollup_within, with_share
 from rosterlake.settings import Settings
 
 # The band of those who leave after 0, 1, 2, and 3 or more whole years of service.
@@ -28,8 +28,8 @@ def _leavers(mart: Mart) -> DataFrame:
 
 def attrition_rates(mart: Mart) -> DataFrame:
     """Overall, voluntary and involuntary attrition per quarter; a null department is the total."""
-    columns = ["snapshot_date", "department_name"]
-    levels = mart.monthly_workforce("department_name").groupingSets([columns, columns[:1]], *columns)
+    months = mart.monthly_workforce("department_name")
+    levels = rollup_within(months, "snapshot_date", "department_name")
     exits = {
         "overall": kpi.terminations(),
         "voluntary": kpi.voluntary_terminations(),
@@ -119,22 +119,22 @@ def retention_curve(
     hired = employees.dropna(subset="department").where(
         F.col("hire_date").between(settings.calendar_start, as_of)
     )
-    lengths = hired.groupBy(
-        "department", F.datediff(F.least("termination_date", as_of), "hire_date").alias("service")
-    ).agg(F.count("*").alias("people"), F.count_if(F.col("termination_date") <= as_of).alias("left"))
-    longest_first = Window.partitionBy("department").orderBy(F.desc("service"))
-    steps = lengths.withColumn("survival", 1 - F.col("left") / F.sum("people").over(longest_first))
-
-    service, milestone = F.col("service"), F.col("service_days")
+    observed_days = F.datediff(F.least("termination_date", as_of), "hire_date")
+    lengths = hired.groupBy("department", observed_days.alias("service")).agg(
+        F.count("*").alias("people"), F.count_if(F.col("termination_date") <= as_of).alias("left")
+    )
+    service, people, left = F.col("service"), F.col("people"), F.col("left")
+    at_risk = F.sum(people).over(Window.partitionBy("department").orderBy(service.desc()))
+    milestone = F.col("service_days")
+    passed = service <= milestone
     return (
-        steps.withColumn("service_days", F.explode(F.lit(list(milestones))))
+        lengths.withColumn("survival", 1 - left / at_risk)
+        .withColumn("service_days", F.explode(F.lit(list(milestones))))
         .groupBy("department", milestone)
         .agg(
-            F.sum("people").alias("hires"),
-            F.sum(F.when(service <= milestone, F.col("left")).otherwise(0)).alias("exits"),
-            F.sum(F.when(service >= milestone, F.col("people")).otherwise(0)).alias("at_risk"),
-            F.product(F.when(service <= milestone, F.col("survival")).otherwise(1)).alias(
-                "retention"
-            ),
+            F.sum(people).alias("hires"),
+            F.sum(F.when(passed, left).otherwise(0)).alias("exits"),
+            F.sum(F.when(service >= milestone, people).otherwise(0)).alias("at_risk"),
+            F.product(F.when(passed, F.col("survival")).otherwise(1)).alias("retention"),
         )
     )

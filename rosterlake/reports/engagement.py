@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,11 +14,18 @@ from rosterlake.functions.text import or_empty
 from rosterlake.measures import kpi
 from rosterlake.measures.query import query_measures
 from rosterlake.model.mart import Mart
+from rosterlake.operators.grouping import rollup_within
 from rosterlake.settings import Settings
 from rosterlake.vocabulary import ENGAGEMENT_CATEGORIES
 
 ALERT_GRAIN = ("survey_date", "department_name")
-ALERT_COLUMNS = ("quarter_name", "department_name", "scored_answers", "avg_engagement", "alert_flag")
+ALERT_COLUMNS = (
+    "quarter_name",
+    "department_name",
+    "scored_answers",
+    "avg_engagement",
+    "alert_flag",
+)
 
 
 def _survey_quarter() -> Column:
@@ -51,9 +59,8 @@ def engagement_alerts(mart: Mart) -> DataFrame:
 def declining_engagement_runs(mart: Mart, min_declines: int = 2) -> DataFrame:
     """Stretches of consecutive quarters in which a department's engagement kept falling."""
     now, before = Ratio.of_parts("engagement"), Ratio.of_parts("before")
-    last_quarter = Ratio(
-        *(in_period(-1, side, "quarter", ["department_name"]) for side in (now.numerator, now.denominator))
-    )
+    previous = partial(in_period, -1, period="quarter", by=["department_name"])
+    last_quarter = Ratio(previous(now.numerator), previous(now.denominator))
     declines = (
         engagement_totals(mart.answers())
         .where(now.denominator > 0)
@@ -170,12 +177,8 @@ def approx_distinct_respondents(mart: Mart, sketch_bits: int = 14) -> DataFrame:
     periods = F.array(
         quarter_name("survey_date"), F.year("survey_date").cast("string"), F.lit("all")
     )
-    columns = ["period", "department_name"]
-    return (
-        cells.withColumn("period", F.explode(periods))
-        .groupingSets([columns, columns[:1]], *columns)
-        .agg(
-            F.sum("answers").alias("answers"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("respondents"),
-        )
+    spread = cells.withColumn("period", F.explode(periods))
+    return rollup_within(spread, "period", "department_name").agg(
+        F.sum("answers").alias("answers"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("respondents"),
     )

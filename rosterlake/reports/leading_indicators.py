@@ -10,6 +10,7 @@ from rosterlake.functions.periods import end_of_quarter, quarter_name, quarter_n
 from rosterlake.measures import kpi
 from rosterlake.model import facts, snapshot
 from rosterlake.model.mart import Mart
+from rosterlake.operators.grouping import rollup_within
 from rosterlake.operators.joins import side_by_side
 from rosterlake.reports import views
 from rosterlake.reports.workforce import months_to_date
@@ -55,11 +56,11 @@ def lagged_correlation(mart: Mart) -> DataFrame:
     pairs = lags.withColumns(
         {name: F.when(is_pair, F.col(name)) for name in ("avg_engagement", "rate")}
     )
-    columns = ["department_name", "lag_quarters"]
-    return pairs.groupingSets([columns, columns[1:]], *columns).agg(
+    groups = rollup_within(pairs, "lag_quarters", "department_name").agg(
         F.count("rate").alias("pairs"),
         F.round(_pearson("avg_engagement", "rate"), 6).alias("correlation"),
     )
+    return groups.select("department_name", "lag_quarters", "pairs", "correlation")
 
 
 def _pearson(x: str, y: str) -> Column:

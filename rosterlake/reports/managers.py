@@ -10,6 +10,7 @@ from rosterlake.functions.periods import quarter_end, quarter_name
 from rosterlake.measures import kpi
 from rosterlake.measures.privacy import suppress_small_teams
 from rosterlake.model.mart import Mart
+from rosterlake.operators.grouping import rollup_within
 from rosterlake.reports import views
 from rosterlake.reports.workforce import current_staff
 from rosterlake.sources.scratch import materialize
@@ -20,7 +21,7 @@ _TEAM = ["manager_id", "department_name"]
 def span_of_control(mart: Mart) -> DataFrame:
     """Direct reports per manager today, for each department and the company (null)."""
     managed = current_staff(mart).dropna(subset="manager_id")
-    spans = managed.groupingSets([_TEAM, _TEAM[:1]], *_TEAM).agg(F.count("*").alias("span"))
+    spans = rollup_within(managed, "manager_id", "department_name").agg(F.count("*").alias("span"))
     return spans.groupBy("department_name").agg(
         F.count("*").alias("managers"),
         F.sum("span").alias("direct_reports"),

@@ -11,6 +11,7 @@ from rosterlake.measures.catalogue import catalogue
 from rosterlake.measures.query import query_measures
 from rosterlake.model import facts
 from rosterlake.model.mart import LiveMart
+from rosterlake.model.queries import snapshot_as_of_history
 from rosterlake.reports import (
     attrition,
     engagement,
@@ -23,7 +24,8 @@ from rosterlake.reports import (
     views,
     workforce,
 )
-from rosterlake.sources.feeds import EMPLOYEES, SURVEY, read_label_aliases
+from rosterlake.settings import DEFAULTS
+from rosterlake.sources.feeds import EMPLOYEES, STAGE_EVENTS, SURVEY, read_feed, read_label_aliases
 
 
 def headcount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,6 +256,22 @@ def kpi_as_archived(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements.kpi_as_archived(mart.bronze(EMPLOYEES), mart.settings)
 
 
+def headcount_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's monthly change in headcount, split into hires, transfers and exits."""
+    return workforce.headcount_bridge(snapshot_as_of_history(spark, data_dir), DEFAULTS)
+
+
+def time_between_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from one hiring stage to the next, per department."""
+    events = read_feed(spark, data_dir, STAGE_EVENTS)
+    return recruiting.time_between_stages(LiveMart.open(spark, data_dir), events)
+
+
+def manager_exits_counted_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exits per manager with each leaver counted once a month, to reconcile with older reports."""
+    return views.attrition_by_manager(LiveMart.open(spark, data_dir), count_exits_per_month=True)
+
+
 def reporting_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top and depth of every employee's reporting line."""
     return organization.reporting_chain(LiveMart.open(spark, data_dir).silver(EMPLOYEES))

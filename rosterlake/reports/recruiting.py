@@ -12,7 +12,8 @@ from rosterlake.measures import kpi
 from rosterlake.model import facts, labels
 from rosterlake.model.dimensions import calendar_columns
 from rosterlake.model.mart import Mart
-from rosterlake.operators.joins import with_share
+from rosterlake.model.stages import stage_timelines
+from rosterlake.operators.grouping import with_share
 
 
 def is_open() -> Column:
@@ -60,6 +61,11 @@ def requisition_measures(mart: Mart) -> DataFrame:
     )
 
 
+def _stage_columns(index: Column) -> list[Column]:
+    stage = F.get(F.lit(list(words.STAGES)), index)
+    return [(index + 1).alias("stage_order"), stage.alias("stage")]
+
+
 def funnel_stages(mart: Mart) -> DataFrame:
     """Each department's funnel as one row per stage, with the number who got no further."""
     counts = F.array(*map(kpi.reached, words.STAGES))
@@ -67,8 +73,7 @@ def funnel_stages(mart: Mart) -> DataFrame:
     index, candidates = F.col("index"), F.col("candidates")
     return funnels.select("*", F.posexplode("counts").alias("index", "candidates")).select(
         "department_name",
-        (index + 1).alias("stage_order"),
-        F.get(F.lit(list(words.STAGES)), index).alias("stage"),
+        *_stage_columns(index),
         candidates,
         (candidates - F.get("counts", index + 1)).alias("stopped_here"),
         (candidates / F.get("counts", 0)).alias("share_of_applicants"),
@@ -90,6 +95,25 @@ def time_to_hire(mart: Mart) -> DataFrame:
     )
 
 
+def time_between_stages(mart: Mart, raw_events: DataFrame) -> DataFrame:
+    """How long candidates waited for each stage after the one before, per department.
+
+    It shows at which step a slow department loses its time. Steps out of order are left out.
+    """
+    steps = (
+        mart.applications()
+        .join(stage_timelines(raw_events), "candidate_id")
+        .select("department_name", "dates", F.posexplode("dates").alias("index", "reached"))
+        .withColumn("days", F.datediff("reached", F.get("dates", F.col("index") - 1)))
+        .where("days >= 0")
+    )
+    return steps.groupBy("department_name", *_stage_columns(F.col("index"))).agg(
+        F.count("*").alias("candidates"),
+        F.avg("days").alias("avg_days_waited"),
+        F.max("days").alias("max_days_waited"),
+    )
+
+
 def time_to_fill_vs_org(mart: Mart) -> DataFrame:
     """Each department's mean time to fill beside the company's, which weighs every hire alike."""
     filled = mart.hires().dropna(subset="time_to_fill_days")
@@ -109,7 +133,7 @@ def rejection_reason_groups(mart: Mart, aliases: DataFrame) -> DataFrame:
     rejected = mart.applications().where(F.col("final_status") == words.REJECTED)
     as_written = rejected.groupBy(*stage, "rejection_reason").count()
     groups = (
-        labels.standardize(as_written, "rejection_reason", aliases, "department_name")
+        labels.standardize(as_written, "rejection_reason", aliases, spread_by="department_name")
         .groupBy(*stage, or_empty("rejection_reason").alias("reason_group"))
         .agg(F.sum("count").alias("rejections"))
     )

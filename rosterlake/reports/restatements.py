@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.periods import end_of_quarter, quarter_number
 from rosterlake.model import facts, silver, snapshot
+from rosterlake.model.silver import RECORD_KEY
 from rosterlake.operators.dedup import keep_first
 from rosterlake.settings import Settings
 from rosterlake.sources.feeds import EMPLOYEES, LOAD_DATE
@@ -26,12 +27,16 @@ def kpi_as_archived(raw_employees: DataFrame, settings: Settings, grace_days: in
     seen = silver.with_record_key(raw_employees, EMPLOYEES).withColumn(
         "seen_from", F.least(F.greatest(loaded_for, first_quarter), last_quarter + 1)
     )
-    newest = keep_first(seen, [silver.RECORD_KEY, "seen_from"], silver.newest_first(EMPLOYEES))
+    newest = keep_first(seen, [RECORD_KEY, "seen_from"], silver.newest_first(EMPLOYEES))
     # One row per employee and quarter at most is left for this window.
-    replaced_in = F.lead("seen_from").over(Window.partitionBy(silver.RECORD_KEY).orderBy("seen_from"))
-    versions = silver.conform(newest, EMPLOYEES).withColumn("replaced_in", replaced_in)
+    replaced_in = F.lead("seen_from").over(Window.partitionBy(RECORD_KEY).orderBy("seen_from"))
+    versions = (
+        silver.conform(newest, EMPLOYEES)
+        .withColumn("replaced_in", replaced_in)
+        .where(silver.is_usable(EMPLOYEES))
+    )
 
-    employed_in = F.sequence(*((F.col(end) / 3).cast("int") for end in ("first_month", "last_month")))
+    employed_in = F.expr("sequence(int(first_month / 3), int(last_month / 3))")
     quarter = F.col("quarter")
     is_final = F.isnull("replaced_in")
     is_reported = (quarter >= F.col("seen_from")) & (is_final | (quarter < F.col("replaced_in")))

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions import periods
 from rosterlake.functions.arithmetic import growth
+from rosterlake.functions.text import or_empty
 from rosterlake.measures import kpi
 from rosterlake.measures.query import Between, query_measures
 from rosterlake.model import snapshot
 from rosterlake.model.dimensions import calendar_columns
 from rosterlake.model.mart import Mart
-from rosterlake.operators.joins import with_share
+from rosterlake.operators.grouping import cube_within, rollup_within, with_share
+from rosterlake.settings import Settings
 
 _MONTHS_PER_GRAIN = {"month": 1, "quarter": 3}
 
@@ -36,13 +36,9 @@ def workforce_measures(mart: Mart) -> DataFrame:
     the group of people whose gender is not recorded.
     """
     slices = ("department_name", "location_name", "level_name", "gender")
-    subsets = [subset for size in range(len(slices) + 1) for subset in combinations(slices, size)]
     grain = F.concat(*((1 - F.grouping(name)).cast("string") for name in slices))
-    months = (
-        mart.monthly_workforce(*slices)
-        .groupingSets([["snapshot_date", *subset] for subset in subsets], "snapshot_date", *slices)
-        .agg(grain.alias("grain"), *(F.sum(name).alias(name) for name in snapshot.MONTHLY_TOTALS))
-    )
+    cells = cube_within(mart.monthly_workforce(*slices), "snapshot_date", *slices)
+    months = snapshot.sum_totals(cells, grain.alias("grain"))
     return months.groupBy(F.year("snapshot_date").alias("year"), "grain", *slices).agg(
         kpi.employee_months().alias("employee_months"),
         kpi.new_hires().alias("new_hires"),
@@ -58,11 +54,9 @@ def current_headcount(mart: Mart) -> DataFrame:
 
     Every group reports its own latest month, so one that has emptied still shows when it did.
     """
-    columns = ["snapshot_date", "department_name", "location_name"]
-    levels = months_to_date(mart, *columns[1:]).groupingSets(
-        [columns, columns[:2], columns[:1]], *columns
-    )
-    groups = snapshot.sum_totals(levels).groupBy(columns[1:])
+    places = ("department_name", "location_name")
+    levels = rollup_within(months_to_date(mart, *places), "snapshot_date", *places)
+    groups = snapshot.sum_totals(levels).groupBy(*places)
     return groups.agg(
         F.max("snapshot_date").alias("latest_snapshot"),
         kpi.current_headcount().alias("current_headcount"),
@@ -127,14 +121,48 @@ def recent_headcount_trend(mart: Mart, quarters: int = 8) -> DataFrame:
     )
 
 
+def headcount_bridge(historical_snapshot: DataFrame, settings: Settings) -> DataFrame:
+    """How each department got from one month-end to the next, by hires, moves and exits.
+
+    Takes the snapshot with the departments of the time, so a reorganisation shows as transfers
+    rather than as growth. A missing department is the empty string.
+    """
+    career = Window.partitionBy("employee_id").orderBy("snapshot_date")
+    months = (
+        historical_snapshot.where(F.col("snapshot_date") <= settings.month_end)
+        .withColumn("now", or_empty("department_name"))
+        .withColumn("before", F.coalesce(F.lag("now").over(career), "now"))
+    )
+    # A mover's month is booked twice: in the department they left, and in the one they joined.
+    departments = F.explode(F.array_distinct(F.array("now", "before")))
+    is_present = F.col("department_name") == F.col("now")
+    hires, exits, closing = (
+        F.count_if(is_present & (F.col(name) == 1))
+        for name in ("new_hire_flag", "termination_flag", "headcount_flag")
+    )
+    came, went = F.count_if(F.col("department_name") != F.col("before")), F.count_if(~is_present)
+    return (
+        months.withColumn("department_name", departments)
+        .groupBy("snapshot_date", "department_name")
+        .agg(
+            (closing - hires - came + went + exits).alias("opening_headcount"),
+            hires.alias("new_hires"),
+            came.alias("transfers_in"),
+            went.alias("transfers_out"),
+            exits.alias("terminations"),
+            closing.alias("closing_headcount"),
+        )
+    )
+
+
 def approx_tenure_percentiles(mart: Mart, accuracy: int = 1000) -> DataFrame:
     """Tenure quartiles and 90th percentile per month, for each department and the company.
 
     The sketches are merged across tasks and err by at most 1 / `accuracy` in rank.
     """
     percentiles = (25, 50, 75, 90)
-    columns = ["snapshot_date", "department_name"]
-    groups = mart.snapshot().where("headcount_flag = 1").groupingSets([columns, columns[:1]], *columns)
+    staff = mart.snapshot().where("headcount_flag = 1")
+    groups = rollup_within(staff, "snapshot_date", "department_name")
     estimates = F.percentile_approx("tenure_days", [p / 100 for p in percentiles], accuracy)
     return groups.agg(
         F.count("*").alias("headcount"),

@@ -26,6 +26,8 @@ class Settings:
         min_team_size: Figures about smaller teams are hidden.
         alert_threshold: A mean engagement score below this puts a group at risk.
         tolerance_pct: A load that keeps at least this share of its rows only warns.
+        aliases_dir: A source folder whose `label_aliases` table is to standardise labels.
+        one_answer_per_period: Whether only a person's last answer to a question counts.
     """
 
     as_of: date = date(2025, 12, 31)
@@ -34,6 +36,8 @@ class Settings:
     min_team_size: int = 5
     alert_threshold: float = 3.0
     tolerance_pct: int = 98
+    aliases_dir: str | None = None
+    one_answer_per_period: bool = False
 
     def __post_init__(self) -> None:
         if not self.first_year <= self.as_of.year <= self.last_year:

@@ -128,6 +128,18 @@ class Store:
         """Append to several tables at the same time."""
         concurrently(self.spark, lambda name: self.append(name, tables[name]), tables)
 
+    def unused_folders(self, since_version: int) -> list[str]:
+        """The folders that no commit from `since_version` on names, failed writes included."""
+        used = {
+            folder
+            for version in range(since_version, self.version + 1)
+            for table in Store(self.spark, str(self._root), version)._tables.values()
+            for folder in (*table.folders, table.patch)
+        }
+        parents = [self._root / name for name in self._tables]
+        written = (f"{parent}/{child}" for parent in parents for child in parent.names())
+        return [folder for folder in written if folder not in used]
+
     def _folders(self, name: str) -> list[str]:
         return self._tables[name].folders if name in self else []
 

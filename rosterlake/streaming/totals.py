@@ -108,4 +108,5 @@ def _touched_candidates(candidates: DataFrame, arrived: Mapping[Feed, DataFrame]
     hires = candidates.where(F.col("furthest_stage") == HIRED).select("candidate_id", "req_id")
     requisitions = silver.record_keys(arrived[REQUISITIONS], REQUISITIONS)
     refilled = lookup_join(hires, requisitions, "req_id", "left_semi", spread_by="candidate_id")
-    return silver.record_keys(arrived[CANDIDATES], CANDIDATES).union(refilled.select("candidate_id"))
+    updated = silver.record_keys(arrived[CANDIDATES], CANDIDATES)
+    return updated.union(refilled.select("candidate_id"))

@@ -12,10 +12,12 @@ VOLUNTARY_PREFIX = "Voluntary"
 OPEN = "Open"
 REQUISITION_STATUSES = (OPEN, "Filled")
 
-# The stages of the hiring funnel in order, and the outcomes of an application.
-HIRED = "Hired"
+# The stages of the hiring funnel, in order.
+STAGES = ("Applied", "Phone Screen", "Onsite", "Offer", "Hired")
+APPLIED, PHONE_SCREEN, ONSITE, OFFER, HIRED = STAGES
+
+# The outcomes of an application.
 REJECTED = "Rejected"
-STAGES = ("Applied", "Phone Screen", "Onsite", "Offer", HIRED)
 FINAL_STATUSES = (HIRED, REJECTED, "In Process")
 
 # The five engagement questions, by the column name that reports give them, and their scale.

@@ -109,8 +109,8 @@ def delivered_file(file_name, feed_name, texts, received_at=datetime(2026, 1, 3)
 
 
 def arrow_table(name, rows):
-    schema = pa.schema([(column, _SPECIAL_TYPES.get(column, pa.string())) for column in COLUMNS[name]])
-    return pa.Table.from_pylist(list(rows), schema)
+    types = {column: _SPECIAL_TYPES.get(column, pa.string()) for column in COLUMNS[name]}
+    return pa.Table.from_pylist(list(rows), pa.schema(types))
 
 
 def frame(spark, schema, rows):

@@ -47,10 +47,10 @@ def by_key(frame, key, *values):
 
 
 def in_order(rows):
-    def sortable(row):
-        return [(value is None, round(value, 7) if type(value) is float else value) for value in row]
+    def sortable(value):
+        return value is None, round(value, 7) if isinstance(value, float) else value
 
-    return sorted(map(tuple, rows), key=sortable)
+    return sorted(map(tuple, rows), key=lambda row: list(map(sortable, row)))
 
 
 def assert_same_rows(actual, expected):

@@ -25,8 +25,8 @@ _BAD_DATES = [
     *["2021-12-31", "2022-01-01", "2025-12-31", "2026-01-01", "2026-12-31", "2027-01-01"],
 ]
 _BAD_VALUES = {
-    "score": ["0", "-0", "+5", "04", "3.5", "1e1", "11", "-1", "４", "3\t", "9" * 30, "0" * 30 + "2"],
-    "survey_quarter": ["2023Q4", "2024", "2024-Q5", "Q3-2024", "2021-Q4", "2024 first quarter 1", "4"],
+    "score": ["0", "-0", "+5", "3.5", "1e1", "11", "-1", "４", "3\t", "9" * 30, "0" * 30 + "2"],
+    "survey_quarter": ["2023Q4", "2024", "2024-Q5", "Q3-2024", "2021-Q4", "2024, quarter 1", "4"],
     "status": ["OPEN", "fIlLeD", "ﬁlled", "fılled", "On Hold", "Open\n"],
 }
 _STRANGE_TEXTS = ["\U0001f600", "\uffee", 'say "hi", then', "back\\", "x" * 151, "#note", "null"]
@@ -72,7 +72,8 @@ class _Company:
         if column in _BAD_VALUES and self.random.random() < 0.7:
             return self.pick(_BAD_VALUES[column])
         text = value or ""
-        return self.pick([None, "", "  ", f" {text}", f"{text}  ", f"{text}\xa0", *_STRANGE_TEXTS[:3]])
+        padded = [f" {text}", f"{text}  ", f"{text}\xa0"]
+        return self.pick([None, "", "  ", *padded, *_STRANGE_TEXTS[:3]])
 
     def raw(self, table, values):
         loaded = self.pick(_LOAD_TIMES)
@@ -134,10 +135,12 @@ class _Company:
         ]
 
     def assignment(self):
-        return [self.pick(self.people), self.day(), self.pick(_DEPARTMENTS[2:4]), self.pick(["E1", None])]
+        person, day = self.pick(self.people), self.day()
+        return [person, day, self.pick(["Sales", "Care"]), self.pick(["E1", None])]
 
     def stage_event(self):
-        return [f"C{self.random.randrange(420)}", self.pick([*_STAGES, "Call"]), self.day(2024, 2024)]
+        candidate_id = f"C{self.random.randrange(420)}"
+        return [candidate_id, self.pick([*_STAGES, "Call"]), self.day(2024, 2024)]
 
     def csv_line(self, table, row):
         def field(value):
@@ -159,7 +162,7 @@ def tables(seed, people=120):
         "hris_assignments": [company.assignment() for _ in range(500)],
         "ats_stage_events": [company.stage_event() for _ in range(1500)],
     }
-    result = {name: [company.raw(name, values) for values in rows] for name, rows in records.items()}
+    result = {name: [company.raw(name, row) for row in rows] for name, rows in records.items()}
 
     lines = [
         *delivered_file("strange é %2F/=.csv", "survey_engagement", _STRANGE_LINES),

@@ -28,6 +28,11 @@ def _risk_inputs(mart):
     return mart.silver(EMPLOYEES), facts.dated_answers(mart.silver(SURVEY), DEFAULTS)
 
 
+def _risks(employees, answers, folder):
+    results = risk.back_test(employees, answers, DEFAULTS, folder)
+    return by_key(results.read(risk.SCORES), "employee_id", "risk")
+
+
 def _area_under_roc(scores, outcomes):
     ranks, positives = pd.Series(scores).rank().to_numpy(), outcomes.sum()
     return (ranks[outcomes].mean() - (positives + 1) / 2) / (len(outcomes) - positives)
@@ -45,7 +50,8 @@ def test_risk_beats_ranking_by_engagement_on_the_held_out_year(spark, large_samp
         WHERE year(hire_date) <= 2024 AND coalesce(year(termination_date) > 2024, true)""",
     )
     people, resigned, engagement = map(np.array, zip(*truth))
-    store = risk.back_test(*_risk_inputs(LiveMart.open(spark, large_sample_dir)), DEFAULTS, tmp_path)
+    inputs = _risk_inputs(LiveMart.open(spark, large_sample_dir))
+    store = risk.back_test(*inputs, DEFAULTS, tmp_path)
     scored = by_key(store.read(risk.SCORES), "employee_id", "resigned", "risk")
     outcomes, risks = np.array([scored[person] for person in people]).T
 
@@ -63,23 +69,18 @@ def test_risk_ignores_everything_after_the_cut_off(spark, messy_dir, tmp_path):
     employees, answers = _risk_inputs(LiveMart.open(spark, messy_dir))
     cutoff = date(2024, 12, 31)
     known = F.col("termination_date") <= cutoff
-    exits = {name: F.when(known, F.col(name)) for name in ("termination_date", "termination_reason")}
-    versions = {
-        "all": (employees, answers),
-        "known": (employees.withColumns(exits), answers.where(F.col("survey_date") <= cutoff)),
-    }
-    with_future, without = (
-        by_key(risk.back_test(*inputs, DEFAULTS, tmp_path / name).read(risk.SCORES), "employee_id", "risk")
-        for name, inputs in versions.items()
-    )
+    exit_columns = ("termination_date", "termination_reason")
+    at_the_time = employees.withColumns({name: F.when(known, F.col(name)) for name in exit_columns})
+
+    with_future = _risks(employees, answers, tmp_path / "all")
+    without = _risks(at_the_time, answers.where(F.col("survey_date") <= cutoff), tmp_path / "known")
     assert with_future == pytest.approx(without, abs=1e-9)
 
 
 @pytest.mark.parametrize("hire_date", ["2020-01-01", "2024-06-01"])
 def test_risk_is_given_even_with_nothing_to_learn_from(spark, tmp_path, hire_date):
     inputs = _risk_inputs(mart_of(spark, [employee("E1", hire_date, job_level=None)]))
-    scores = risk.back_test(*inputs, DEFAULTS, tmp_path).read(risk.SCORES)
-    assert by_key(scores, "employee_id", "risk") == {"E1": 0.0}
+    assert _risks(*inputs, tmp_path) == {"E1": 0.0}
 
 
 def test_enps_coefficients_equal_a_direct_fit(spark, any_dir):
@@ -116,7 +117,8 @@ def test_segments_cover_exactly_the_teams_that_may_be_shown(spark, any_dir):
 
 
 def test_segments_are_ordered_and_tighter_than_quartiles(spark, sample_dir):
-    teams = np.array([row[2:] for row in rows_of(queries.team_engagement_segments(spark, sample_dir))])
+    segmented = queries.team_engagement_segments(spark, sample_dir)
+    teams = np.array(rows_of(segmented, *ENGAGEMENT_CATEGORIES, "segment"))
     profiles, segment = teams[:, :-1], teams[:, -1].astype(int) - 1
     centres = np.array([profiles[segment == number].mean(axis=0) for number in range(4)])
     distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)
@@ -182,7 +184,8 @@ def test_the_source_whose_hires_stay_comes_out_best(spark):
             for day, source in sources.items()
         ],
     )
-    columns = ["linked_hires", "retention_90d", "retention_1y", "retention_1y_floor", "avg_engagement"]
+    retention = ["retention_90d", "retention_1y", "retention_1y_floor"]
+    columns = ["linked_hires", *retention, "avg_engagement"]
     quality = by_key(hires.source_quality_of_hire(mart), "source_name", *columns)
     assert quality == {
         "Referral": pytest.approx((6, 1.0, 1.0, 0.6097, 5.0), abs=1e-4),
@@ -201,29 +204,33 @@ def test_every_hire_is_counted_whether_linked_or_not(spark, any_dir):
     assert by_key(quality, "source_name", "hires") == dict(expected)
 
 
-def test_insights_find_planted_changes_and_nothing_else(spark):
+def _company_with_a_bad_quarter(spark):
     """In 2024-Q3 remote Care staff lose heart, level L2 resigns, and Agency stops delivering."""
     chance = random.Random(4)
     staff, survey, applications = [], [], []
     for number in range(800):
-        place = {
-            "department": chance.choice(["Sales", "Care", "Legal"]),
-            "location": chance.choice(["Remote", "North", "South"]),
-            "job_level": chance.choice(["L1", "L2", "L3"]),
-        }
-        resigns = place["job_level"] == "L2" and chance.random() < 0.3
-        staff.append(leaver(f"E{number}", "2020-01-01", "2024-08-15" if resigns else None, **place))
+        person = f"E{number}"
+        department = chance.choice(["Sales", "Care", "Legal"])
+        location = chance.choice(["Remote", "North", "South"])
+        level = chance.choice(["L1", "L2", "L3"])
+        left_on = "2024-08-15" if level == "L2" and chance.random() < 0.3 else None
+        place = {"department": department, "location": location, "job_level": level}
+        staff.append(leaver(person, "2020-01-01", left_on, **place))
         for quarter in (1, 2, 3):
-            unhappy = quarter == 3 and (place["department"], place["location"]) == ("Care", "Remote")
-            context = {"department": place["department"], "survey_quarter": f"2024-Q{quarter}"}
+            key = f"{number}-{quarter}"
+            unhappy = (quarter, department, location) == (3, "Care", "Remote")
             score = chance.randint(3, 5) - 2 * unhappy
-            survey.append(answer(f"S{number}-{quarter}", score, employee_id=f"E{number}", **context))
+            asked = {"department": department, "survey_quarter": f"2024-Q{quarter}"}
+            survey.append(answer(key, score, employee_id=person, **asked))
             source = chance.choice(["Agency", "Referral", "Fair"])
             hired = chance.random() < 0.4 and (quarter, source) != (3, "Agency")
             applied = {"source": source, "applied_date": f"2024-{3 * quarter:02}-01"}
-            applications.append(candidate(f"C{number}-{quarter}", "Hired" if hired else "Applied", **applied))
+            applications.append(candidate(key, "Hired" if hired else "Applied", **applied))
+    return mart_of(spark, staff, candidates=applications, survey=survey)
+
 
-    found = insights.workforce_insights(mart_of(spark, staff, candidates=applications, survey=survey))
+def test_insights_find_planted_changes_and_nothing_before_them(spark):
+    found = insights.workforce_insights(_company_with_a_bad_quarter(spark))
     leading = found.where("beyond_chance AND finding_rank = 1 AND quarter_name <= '2024-Q3'")
     assert rows_of(leading, "metric", "quarter_name", "segment", F.col("contribution") > 0) == [
         ("engagement", "2024-Q3", "department=Care, location=Remote", False),

@@ -60,7 +60,8 @@ def test_a_merge_does_not_touch_other_keys(spark, tables):
 
 
 def test_a_late_old_row_does_not_bring_back_a_removed_employee(spark, tables):
-    for year, hire_date, employees in [(2023, "2020-01-01", 1), (2025, "TBD", 0), (2024, "2020-01-01", 0)]:
+    arrivals = [(2023, "2020-01-01", 1), (2025, "TBD", 0), (2024, "2020-01-01", 0)]
+    for year, hire_date, employees in arrivals:
         row = employee("E1", hire_date, dw_load_date=datetime(year, 1, 1))
         tables.merge(EMPLOYEES, raw_frame(spark, EMPLOYEES.name, [row]))
         assert tables.read(EMPLOYEES).count() == employees
@@ -91,8 +92,9 @@ def test_a_refreshed_snapshot_equals_a_rebuilt_one(spark, tmp_path, messy_dir, t
 
 def test_a_back_dated_move_splits_history_and_surviving_versions_keep_their_key(spark, tmp_path):
     def merged(rows):
-        history = merge_assignments(Store(spark, tmp_path), raw_frame(spark, "hris_assignments", rows))
-        return by_key(history, "employee_sk", "employee_id", "department", "effective_from", "effective_to")
+        raw = raw_frame(spark, "hris_assignments", rows)
+        version = ["employee_id", "department", "effective_from", "effective_to"]
+        return by_key(merge_assignments(Store(spark, tmp_path), raw), "employee_sk", *version)
 
     january, february, march = (date(2024, month, 1) for month in (1, 2, 3))
     initial = merged(

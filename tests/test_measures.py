@@ -64,7 +64,8 @@ def test_grouping_by_manager_hides_small_teams(two_teams, also_by):
 
 
 @pytest.mark.parametrize(
-    ("chosen", "expected"), [("Large", (5, 0)), ("Small", (None, 1)), (["Large", "Small"], (None, 1))]
+    ("chosen", "expected"),
+    [("Large", (5, 0)), ("Small", (None, 1)), (["Large", "Small"], (None, 1))],
 )
 def test_filtering_by_manager_cannot_reveal_a_small_team(two_teams, chosen, expected):
     result = query_measures(two_teams, ["new_hires"], filters={"manager_id": chosen})
@@ -72,9 +73,10 @@ def test_filtering_by_manager_cannot_reveal_a_small_team(two_teams, chosen, expe
 
 
 def test_each_group_reports_its_own_latest_month(spark):
-    staff = [employee("E1", "2025-01-01"), leaver("E2", "2024-01-01", "2024-03-05", department="Gone")]
-    mart = mart_of(spark, staff)
-    result = query_measures(mart, ["current_headcount", "average_tenure_years"], ["department_name"])
+    gone = leaver("E2", "2024-01-01", "2024-03-05", department="Gone")
+    mart = mart_of(spark, [employee("E1", "2025-01-01"), gone])
+    measures = ["current_headcount", "average_tenure_years"]
+    result = query_measures(mart, measures, by=["department_name"])
     assert rows_of(result) == [("Gone", 0, None), ("Sales", 1, 364 / 365.25)]
 
 
@@ -88,17 +90,23 @@ def test_the_prior_year_is_found_although_the_date_filter_excludes_it(spark):
     assert rows_of(result) == [(date(2024, 2, 29), 4, 1, 3.0)]
 
 
-def test_measures_agree_with_the_views_up_to_rounding(spark, messy_dir):
+@pytest.mark.parametrize(
+    ("view", "shown", "measure"),
+    [
+        ("attrition_by_department", "quarterly_voluntary_attrition_pct", "voluntary_attrition"),
+        ("recruitment_funnel", "pct_onsite_to_offer", "onsite_to_offer"),
+        ("engagement_trend", "enps", "enps"),
+    ],
+)
+def test_measures_agree_with_the_views(spark, messy_dir, view, shown, measure):
     mart = LiveMart.open(spark, messy_dir)
-    for view, shown, measure, scale, period in [
-        (views.attrition_by_department, "quarterly_voluntary_attrition_pct", "voluntary_attrition", 100, "quarter_name"),
-        (views.recruitment_funnel, "pct_onsite_to_offer", "onsite_to_offer", 100, "quarter_name"),
-        (views.engagement_trend, "enps", "enps", 1, "survey_quarter"),
-    ]:
-        by = [period, "department_name"]
-        rounded = {row[:2]: row[2] for row in rows_of(view(mart).select(*by, shown).dropna())}
-        exact = rows_of(query_measures(mart, [measure], by).dropna())
-        assert rounded == pytest.approx({row[:2]: row[2] * scale for row in exact}, abs=0.0500001)
+    report = views.VIEWS[view].build(mart)
+    period = "quarter_name" if "quarter_name" in report.columns else "survey_quarter"
+    by = [period, "department_name"]
+    rounded = {row[:2]: row[2] for row in rows_of(report.select(*by, shown).dropna())}
+    exact = rows_of(query_measures(mart, [measure], by).dropna())
+    scale = 1 if measure == "enps" else 100
+    assert rounded == pytest.approx({row[:2]: row[2] * scale for row in exact}, abs=0.0500001)
 
 
 def test_suppression_agrees_with_the_manager_report(spark, messy_dir):

@@ -104,7 +104,8 @@ def test_dimension_keys_are_present_unique_and_repeatable(spark, messy_dir):
 
 
 def test_the_snapshot_of_a_small_team(spark):
-    months = rows_of(sales_team(spark).snapshot(), "employee_id", "snapshot_date", *facts.SNAPSHOT.values)
+    columns = ["employee_id", "snapshot_date", *facts.SNAPSHOT.values]
+    months = rows_of(sales_team(spark).snapshot(), *columns)
     of = {name: [row[1:] for row in months if row[0] == name] for name in ("E2", "E3", "E5", "E7")}
     assert len(months) == 45
     assert of["E2"] == [
@@ -142,7 +143,8 @@ def test_a_move_on_a_month_end_counts_for_that_month(spark):
         assignment("E1", "2024-04-01", "Briefly"),
         assignment("E1", "2024-04-02", None),
     ]
-    versions = history.versions(history.latest_assignments(raw_frame(spark, "hris_assignments", moves)))
+    raw = raw_frame(spark, "hris_assignments", moves)
+    versions = history.versions(history.latest_assignments(raw))
     months = history.snapshot_as_of_history(mart.employments(), versions, mart.settings)
     assert rows_of(months, "snapshot_date", "department_name", "from_history") == [
         (date(2024, 1, 31), "Today", False),
@@ -161,10 +163,12 @@ def test_aliases_map_once_and_never_multiply_rows(spark):
         [{"label_kind": "department", "raw_label": a, "standard_label": b} for a, b in sheet],
     )
     rows = [employee(str(name), department=name) for name in ("Care", "Sales", None)]
-    standardized = labels.standardize_table(mart_of(spark, rows).silver(EMPLOYEES), EMPLOYEES, aliases)
-    assert standardized.columns == EMPLOYEES.columns
-    assert by_key(standardized, "employee_id", "department") == {
-        "Care": "Support",
-        "Sales": "Sales",
-        "None": None,
+    cleaned = mart_of(spark, rows).silver(EMPLOYEES)
+    standardized = labels.standardize_table(cleaned, EMPLOYEES, aliases)
+    added = ["department_mapped_from", "location_mapped_from"]
+    assert standardized.columns == [*EMPLOYEES.columns, *added]
+    assert by_key(standardized, "employee_id", "department", "department_mapped_from") == {
+        "Care": ("Support", "Care"),
+        "Sales": ("Sales", None),
+        "None": (None, None),
     }

@@ -156,7 +156,8 @@ def test_matching_pairs_the_same_days_as_a_stack_would(spark):
             expected[(opened, block), (day, block)] += 1
 
     odd = [(1000, None, "a"), (1001, date(2024, 2, 1), None)]
-    rows = frame(spark, "id int, day date, block string", [(n, *e) for n, e in events.items()] + odd)
+    numbered = [(number, *event) for number, event in events.items()]
+    rows = frame(spark, "id int, day date, block string", numbered + odd)
     matched = matching.match_to_latest_earlier(
         rows.where("id % 2 = 0"), rows.where("id % 2 = 1"), ["block"], max_gap_days=5
     )

@@ -88,7 +88,8 @@ def test_a_row_is_quarantined_once_for_each_constraint_it_breaks(sound_layers):
         spoiled = {"job_title": F.repeat(F.lit("é"), 151), "hire_date": F.lit(None).cast("date")}
         return rows.union(rows.where("employee_id = 'E1'").withColumns(spoiled))
 
-    found = constraints.offenders(_damaged(sound_layers, EMPLOYEES, damage).silver, EMPLOYEES, DEFAULTS)
+    layers = _damaged(sound_layers, EMPLOYEES, damage)
+    found = constraints.offenders(layers.silver, EMPLOYEES, DEFAULTS)
     assert rows_of(found, "employee_id", "rule_name") == [
         ("E1", "null_required"),
         ("E1", "repeated_key"),
@@ -127,9 +128,8 @@ def test_excluded_rows_are_quarantined_as_they_were_delivered(spark, tmp_path):
 
 
 def test_the_profile_is_exact_or_within_its_bounds(spark, any_dir):
-    found = {
-        row[:2]: row[2:] for row in rows_of(profile.profile_sources(LiveMart.open(spark, any_dir).bronze))
-    }
+    profiles = profile.profile_sources(LiveMart.open(spark, any_dir).bronze)
+    found = {row[:2]: row[2:] for row in rows_of(profiles)}
     assert len(found) == 34
     for feed in FEEDS:
         table = pq.read_table(f"{any_dir}/{feed.name}.parquet")

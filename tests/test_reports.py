@@ -1,13 +1,11 @@
 """Reports on cases worked out by hand, and the error bounds of the approximate ones."""
 
 import math
-from datetime import date
-
-import pytest
+from datetime import date, datetime
 
 from rosterlake.model.mart import LiveMart
 from rosterlake.plain_sql import statement
-from rosterlake.reports import attrition, engagement, executive, views, workforce
+from rosterlake.reports import attrition, engagement, executive, restatements, views, workforce
 from rosterlake.settings import Settings
 from rosterlake.sources.feeds import EMPLOYEES
 from tests.builders import answer, candidate, employee, leaver, mart_of, requisition, sales_team
@@ -19,7 +17,8 @@ def _answers(scores, **values):
 
 
 def test_attrition_divides_by_the_unrounded_headcount(spark):
-    first_quarter = views.attrition_by_department(sales_team(spark)).where("quarter_name = '2024-Q1'")
+    quarters = views.attrition_by_department(sales_team(spark))
+    first_quarter = quarters.where("quarter_name = '2024-Q1'")
     assert rows_of(first_quarter) == [(2024, "2024-Q1", "Sales", 2, 1, 3.3, 30.0)]
 
 
@@ -102,6 +101,16 @@ def test_recent_hires_do_not_count_as_retained(spark):
     assert rows_of(curve) == [("Sales", 90, 3, 0, 2, 1.0), ("Sales", 180, 3, 1, 1, 0.5)]
 
 
+def test_an_archived_report_keeps_someone_whom_a_later_row_removes(spark):
+    rows = [
+        employee("E1", "2025-04-01", dw_load_date=datetime(2025, 7, 1, 23, 59)),
+        employee("E1", "TBD", dw_load_date=datetime(2025, 7, 2)),
+    ]
+    mart = mart_of(spark, rows)
+    archived = restatements.kpi_as_archived(mart.bronze(EMPLOYEES), mart.settings)
+    assert rows_of(archived) == [(date(2025, 6, 30), "Sales", 1, 0, 0, 0)]
+
+
 def test_the_scorecard_covers_the_quarter_so_far(spark):
     staff = [
         employee("E1", "2023-01-01"),

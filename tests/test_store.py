@@ -57,7 +57,8 @@ def test_upserts_behave_like_a_dictionary(spark, tmp_path):
         expected.update(changes)
         rows = [(key, value) for key, values in changes.items() for value in values]
         keys = frame(spark, "key int", zip(changes)).coalesce(1)
-        stored = store.upsert("table", keys, frame(spark, "key int, value double", rows).coalesce(1))
+        values = frame(spark, "key int, value double", rows).coalesce(1)
+        stored = store.upsert("table", keys, values)
         store.commit()
         assert rows_of(stored) == in_order(rows)
         assert rows_of(Store(spark, tmp_path).read("table")) == in_order(

@@ -82,7 +82,8 @@ def test_a_requisition_that_closes_later_gives_earlier_hires_their_fill_time(del
 def test_the_monitor_adds_late_rows_to_their_own_day(deliver):
     job = jobs.survey_load_monitor()
     old = datetime(2022, 1, 1)
-    deliver(job, survey_engagement=[answer("S1", 3, dw_load_date=old)] * 49 + [answer("S2", 3, dw_load_date=_LATER)])
+    on_time = [answer("S1", 3, dw_load_date=old)] * 49 + [answer("S2", 3, dw_load_date=_LATER)]
+    deliver(job, survey_engagement=on_time)
     assert deliver(job, survey_engagement=[answer(" ", 99, dw_load_date=old)]) == [
         (old.date(), 50, 1, 1, 1, "WARN"),
         (_LATER.date(), 1, 0, 0, 0, "PASS"),

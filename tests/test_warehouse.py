@@ -10,7 +10,7 @@ from rosterlake.measures.query import query_measures
 from rosterlake.model.facts import FACTS
 from rosterlake.model.mart import LiveMart
 from rosterlake.plans import trial, validation
-from rosterlake.plans.gold import GOLD_TABLES
+from rosterlake.plans.gold import GOLD_TABLES, load_gold
 from rosterlake.plans.publish import publish_views
 from rosterlake.plans.refresh import RefreshError, refresh
 from rosterlake.plans.silver import load_silver
@@ -18,9 +18,9 @@ from rosterlake.plans.warehouse import Warehouse
 from rosterlake.quality.constraints import foreign_key_violations
 from rosterlake.reports import attrition, engagement, executive, managers, recruiting, workforce
 from rosterlake.reports.views import VIEWS
-from rosterlake.settings import DEFAULTS
+from rosterlake.settings import DEFAULTS, Settings
 from rosterlake.sources.feeds import EMPLOYEES, FEEDS, SURVEY
-from tests.builders import candidate, delivered_file, sound_company, write_sources
+from tests.builders import answer, candidate, delivered_file, sound_company, write_sources
 from tests.comparing import assert_matches_statement, assert_same_rows, by_key, rows_of
 
 _NEW_HIRE = "E9,2025-03-01,,,Sales,Clerk,L1,Remote,,E1,Active"
@@ -41,7 +41,8 @@ def test_stored_silver_holds_the_cleaned_rows(spark, warehouse, messy_dir, feed)
 def test_every_fact_key_matches_exactly_one_dimension_row(warehouse):
     references = rows_of(foreign_key_violations(warehouse.gold().read))
     assert {row[0] for row in references} == {fact.table for fact in FACTS}
-    assert all(rows > 0 and unmatched == ambiguous == 0 for *_, rows, unmatched, ambiguous in references)
+    for *_, rows, unmatched, ambiguous in references:
+        assert rows > 0 and unmatched == ambiguous == 0
 
 
 def test_published_views_give_the_reports_through_sql(spark, warehouse, messy_dir):
@@ -126,6 +127,22 @@ def test_a_new_date_or_grown_history_is_picked_up(spark, tmp_path):
     assert stored.mart(version=1).snapshot().count() == 26
 
 
+def test_optional_rules_shape_the_facts_and_leave_silver_alone(spark, tmp_path):
+    company = sound_company()
+    company["survey_engagement"].append(answer("S3", 2, department="SALES TEAM"))
+    company["label_aliases"] = [
+        {"label_kind": "department", "raw_label": "Sales Team", "standard_label": "Sales"}
+    ]
+    input_dir = write_sources(tmp_path, company)
+    settings = Settings(aliases_dir=input_dir, one_answer_per_period=True)
+    stored = trial.silver_warehouse(spark, input_dir)
+    load_gold(stored, settings)
+    for mart in (stored.mart(), LiveMart.open(spark, input_dir, settings)):
+        counted = by_key(mart.answers(), "response_id", "department_name")
+        assert counted == {"S2": "Sales", "S3": "Sales"}
+    assert stored.silver().read(SURVEY).count() == 3
+
+
 def test_an_unreadable_table_stops_the_run_and_names_the_stage(spark, tmp_path):
     input_dir = write_sources(tmp_path / "input", sound_company())
     (tmp_path / "input" / f"{SURVEY.name}.parquet").write_text("corrupted for this test")

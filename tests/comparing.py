@@ -1,7 +1,6 @@
 """Comparing Spark results with plain SQL and with expected rows."""
 
 import math
-from functools import cache
 
 import duckdb
 
@@ -19,7 +18,6 @@ _SPARK_TYPES = {
 }
 
 
-@cache
 def _database(data_dir):
     connection = duckdb.connect()
     for name in COLUMNS:
@@ -32,6 +30,10 @@ def run_sql(data_dir, sql):
     return _database(data_dir).sql(sql).fetchall()
 
 
+def physical_plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(frame, *columns):
     """The rows as tuples, in an order that depends only on their values."""
     table = (frame.select(*columns) if columns else frame).toArrow()

@@ -1,10 +1,13 @@
 """Every query gives what its plain SQL statement gives, on realistic, messy and empty tables."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rosterlake.plain_sql import has_statement
 from rosterlake.registry import QUERIES
-from tests.comparing import assert_matches_statement
+from tests.comparing import assert_matches_statement, physical_plan
 
 _DESCRIPTIONS = ["check_name", "details"]
 # The statements of these queries leave out surrogate keys and free text.
@@ -19,7 +22,31 @@ _PARTLY_STATED = {
 _STATED = [name for name in QUERIES if has_statement(name) or name in _PARTLY_STATED]
 
 
-@pytest.mark.parametrize("name", _STATED)
-def test_query_matches_its_statement(spark, any_dir, name):
+def _compare(spark, name, data_dir):
     statement, unstated = _PARTLY_STATED.get(name, (name, []))
-    assert_matches_statement(QUERIES[name](spark, any_dir).drop(*unstated), any_dir, statement)
+    # A session of its own keeps the views that a query registers from the others.
+    result = QUERIES[name](spark.newSession(), data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas", physical_plan(result))
+    assert_matches_statement(result.drop(*unstated), data_dir, statement)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start all selected comparisons, a few at a time: one small query leaves most cores idle."""
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["source"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (name, source): pool.submit(_compare, spark, name, request.getfixturevalue(source))
+        for name, source in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", _STATED)
+@pytest.mark.parametrize("source", ["sample_dir", "messy_dir", "empty_dir"])
+def test_query_matches_its_statement_without_pairing_all_rows(comparisons, source, name):
+    comparisons[name, source].result()

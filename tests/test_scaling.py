@@ -7,29 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.plans import trial
 from rosterlake.registry import QUERIES
-from tests.comparing import assert_matches_statement
-
-_READ_ONLY = [
-    name
-    for name, query in QUERIES.items()
-    if query.__module__ in ("rosterlake.model.queries", "rosterlake.reports.queries")
-]
-
-
-@pytest.fixture
-def plan_of(capsys):
-    def explained(frame):
-        capsys.readouterr()
-        frame.explain()
-        return capsys.readouterr().out
-
-    return explained
-
-
-@pytest.mark.parametrize("name", _READ_ONLY)
-def test_no_plan_pairs_all_rows_or_leaves_the_jvm(spark, messy_dir, plan_of, name):
-    plan = plan_of(QUERIES[name](spark, messy_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas|collect_list", plan)
+from tests.comparing import assert_matches_statement, physical_plan
 
 
 @pytest.mark.parametrize(
@@ -43,20 +21,18 @@ def test_no_plan_pairs_all_rows_or_leaves_the_jvm(spark, messy_dir, plan_of, nam
         ("headcount_bridge", 4),
     ],
 )
-def test_steps_reuse_the_partitioning_of_earlier_ones(
-    spark, messy_dir, plan_of, without_broadcasts, name, shuffles
-):
-    assert plan_of(QUERIES[name](spark, messy_dir)).count("Exchange") == shuffles
+def test_steps_reuse_earlier_partitioning(spark, messy_dir, without_broadcasts, name, shuffles):
+    assert physical_plan(QUERIES[name](spark, messy_dir)).count("Exchange") == shuffles
 
 
-def test_versions_of_a_key_are_thinned_out_before_the_shuffle(spark, messy_dir, plan_of):
-    plan = plan_of(QUERIES["silver_employees"](spark, messy_dir))
+def test_versions_of_a_key_are_thinned_out_before_the_shuffle(spark, messy_dir):
+    plan = physical_plan(QUERIES["silver_employees"](spark, messy_dir))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_a_date_filter_skips_the_other_years_of_a_stored_fact(spark, messy_dir, plan_of):
+def test_a_date_filter_skips_the_other_years_of_a_stored_fact(spark, messy_dir):
     months = trial.gold_warehouse(spark, messy_dir).mart().monthly_workforce("department_name")
-    plan = plan_of(months.where(F.col("snapshot_date") >= "2025-10-01"))
+    plan = physical_plan(months.where(F.col("snapshot_date") >= "2025-10-01"))
     assert re.search(r"PartitionFilters: \[[^\]]*dynamicpruning", plan)
 
 

@@ -138,5 +138,5 @@ def back_test(employees: DataFrame, answers: DataFrame, settings: Settings, fold
 
 
 def _area_under_roc(scored: DataFrame, score: str) -> float:
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol="resigned")
-    return evaluator.evaluate(scored)
+    exact = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol="resigned", numBins=0)
+    return exact.evaluate(scored)

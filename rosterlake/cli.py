@@ -57,6 +57,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         settings=settings,
         strict=args.strict,
         incremental=args.incremental,
+        precompute=args.precompute,
     )
 
 
@@ -159,6 +160,7 @@ def _add_refresh_options(command: argparse.ArgumentParser) -> None:
     switches = {
         "--strict": "publish nothing if a constraint is broken",
         "--incremental": "merge new files into Silver instead of rebuilding it",
+        "--precompute": "store the rows of the views for quick dashboards",
         "--standard-names": "map labels through the input's label_aliases table",
         "--one-answer-per-period": "count only a person's last answer to a question",
     }

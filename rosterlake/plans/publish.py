@@ -9,16 +9,28 @@ from rosterlake.plans.warehouse import Warehouse
 from rosterlake.reports.views import VIEWS
 
 
+def precompute_views(warehouse: Warehouse) -> None:
+    """Store the rows of the views, so that dashboards need not scan the facts for every visual."""
+    version, store = warehouse.gold().version, warehouse.precomputed_views()
+    mart = warehouse.mart(version)
+    store.replace_all({name: view.build(mart) for name, view in VIEWS.items()})
+    store.commit(gold_version=version)
+
+
 def publish_views(warehouse: Warehouse) -> list[str]:
     """Register the published Gold tables and the reporting views in the session, by name.
 
-    They keep showing that version of the warehouse until this is called again.
+    They keep showing that version of Gold until this is called again. If the views have been
+    precomputed from that very version, those rows are used.
     """
-    mart = warehouse.mart()
+    version, precomputed = warehouse.gold().version, warehouse.precomputed_views()
+    mart = warehouse.mart(version)
+    is_current = precomputed.notes.get("gold_version") == version
     for name in GOLD_TABLES:
         mart.table(name).createOrReplaceTempView(name)
     for name, view in VIEWS.items():
-        view.build(mart).createOrReplaceTempView(name)
+        rows = precomputed.read(name) if is_current else view.build(mart)
+        rows.createOrReplaceTempView(name)
     return [*GOLD_TABLES, *VIEWS]
 
 

@@ -18,7 +18,7 @@ from rosterlake.plans import validation
 from rosterlake.plans.bronze import attach_history, ingest
 from rosterlake.plans.gold import GOLD_TABLES, Listener, load_gold
 from rosterlake.plans.incremental import can_merge, merge_deliveries
-from rosterlake.plans.publish import publish_views
+from rosterlake.plans.publish import precompute_views, publish_views
 from rosterlake.plans.silver import load_silver, silver_is_current
 from rosterlake.plans.warehouse import Warehouse
 from rosterlake.reports.views import VIEWS
@@ -46,6 +46,7 @@ def refresh(
     settings: Settings = DEFAULTS,
     strict: bool = False,
     incremental: bool = False,
+    precompute: bool = False,
     on_gold_written: Listener | None = None,
 ) -> DataFrame:
     """Land new files, rebuild Silver and Gold, publish the views and validate.
@@ -61,6 +62,7 @@ def refresh(
         settings: The calendar and thresholds.
         strict: Whether to refuse to publish if Silver breaks a declared constraint.
         incremental: Whether to merge new files into Silver, where possible, instead of rebuilding.
+        precompute: Whether to store the rows of the views, which makes reading them quick.
         on_gold_written: Called with the name of each Gold table once it has been written.
 
     Returns:
@@ -82,6 +84,8 @@ def refresh(
     with _stage("gold"):
         load_gold(warehouse, settings, on_gold_written)
     with _stage("views"):
+        if precompute:
+            precompute_views(warehouse)
         publish_views(warehouse)
     with _stage("validation"):
         validation.validate(warehouse)

@@ -34,6 +34,10 @@ class Warehouse:
         """The star schema."""
         return Store(self.spark, f"{self.folder}/gold", version)
 
+    def precomputed_views(self) -> Store:
+        """Stored copies of the reporting views, if any were asked for."""
+        return Store(self.spark, f"{self.folder}/views")
+
     def findings(self) -> Store:
         """Validation reports and quarantined rows."""
         return Store(self.spark, f"{self.folder}/findings")

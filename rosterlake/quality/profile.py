@@ -45,7 +45,7 @@ def profile_sources(bronze: Callable[[Feed], DataFrame], min_share: float = 0.04
 
 
 def _sketches(raw: DataFrame, feed: Feed) -> DataFrame:
-    rows = F.count("is_row")
+    rows = F.count("*")
 
     def sketch(column: str) -> Column:
         hashed = F.when(F.isnotnull(column), F.xxhash64(column))
@@ -60,12 +60,10 @@ def _sketches(raw: DataFrame, feed: Feed) -> DataFrame:
             frequent.alias("frequent"),
         )
 
-    # One uncounted row of nulls gives an empty table a profile too.
-    placeholder = raw.sparkSession.range(1, numPartitions=1).drop("id")
-    return (
-        union_all([raw.select(*feed.columns, F.lit(True).alias("is_row")), placeholder])
-        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("merge_group")
-        .agg(F.array(*map(sketch, feed.columns)).alias("columns"))
-        .select(F.lit(feed.name).alias("table_name"), F.inline("columns"))
+    sketches = F.array(*map(sketch, feed.columns)).alias("columns")
+    groups = raw.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("group")
+    # An aggregate over nothing gives one set of empty sketches, so an empty table has a profile.
+    nothing = raw.where(F.lit(False))
+    return union_all([groups.agg(sketches), nothing.agg(sketches)]).select(
+        F.lit(feed.name).alias("table_name"), F.inline("columns")
     )

@@ -104,8 +104,8 @@ def recent_headcount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_tenure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate tenure percentiles per month and department."""
-    return workforce.approx_tenure_percentiles(LiveMart.open(spark, data_dir))
+    """Tenure quartiles and 90th percentile per month and department."""
+    return workforce.tenure_percentiles(LiveMart.open(spark, data_dir))
 
 
 def attrition_rates(spark: SparkSession, data_dir: str) -> DataFrame:

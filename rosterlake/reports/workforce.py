@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -155,16 +157,23 @@ def headcount_bridge(historical_snapshot: DataFrame, settings: Settings) -> Data
     )
 
 
-def approx_tenure_percentiles(mart: Mart, accuracy: int = 1000) -> DataFrame:
-    """Tenure quartiles and 90th percentile per month, for each department and the company.
+def tenure_percentiles(mart: Mart, percents: Sequence[int] = (25, 50, 75, 90)) -> DataFrame:
+    """Percentiles of the staff's tenure per month, for each department and the company (null).
 
-    The sketches are merged across tasks and err by at most 1 / `accuracy` in rank.
+    People hired on the same day share a tenure, so headcount per hire date is a histogram whose
+    size depends on the calendar alone. That is cheaper than sketching every snapshot row, and
+    the percentiles come out exact.
     """
-    percentiles = (25, 50, 75, 90)
-    staff = mart.snapshot().where("headcount_flag = 1")
-    groups = rollup_within(staff, "snapshot_date", "department_name")
-    estimates = F.percentile_approx("tenure_days", [p / 100 for p in percentiles], accuracy)
-    return groups.agg(
-        F.count("*").alias("headcount"),
-        *(estimates[index].alias(f"p{p}_days") for index, p in enumerate(percentiles)),
+    group = ["snapshot_date", "department_name"]
+    cohorts = mart.monthly_workforce("department_name", "hire_date").where("headcount > 0")
+    histogram = cohorts.groupingSets(
+        [[*group, "hire_date"], ["snapshot_date", "hire_date"]], *group, "hire_date"
+    ).agg(F.sum("headcount").alias("people"))
+    everyone = Window.partitionBy(group)
+    up_to_here = F.sum("people").over(everyone.orderBy(F.desc("hire_date")))
+    ranked = histogram.withColumn("percent", 100 * up_to_here / F.sum("people").over(everyone))
+    tenure = F.datediff("snapshot_date", "hire_date")
+    return ranked.groupBy(group).agg(
+        F.sum("people").alias("headcount"),
+        *(F.min(F.when(F.col("percent") >= p, tenure)).alias(f"p{p}_days") for p in percents),
     )

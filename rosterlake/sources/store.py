@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,9 @@ from rosterlake.sources.files import Location
 
 # Upserts are kept beside a table until they exceed this share of its size, and then folded in.
 _MAX_PATCH_SHARE = 0.25
+# Columns that an upsert adds to its files: a row that only names a key, and a row it was given.
 _IS_KEY_ROW = "_is_key_row"
+_IS_NEW = "_is_new"
 
 
 @dataclass(frozen=True)
@@ -63,18 +65,18 @@ class Store:
         if name not in self:
             raise LookupError(f"{self._root} holds no table {name!r}")
         table = self._tables[name]
-        rows = self.spark.read.schema(StructType.fromJson(table.schema)).parquet(*table.folders)
+        rows = self._scan(table, table.folders)
         if table.patch is None:
             return rows
-        patch = self._read_patch(table)
+        patch = self._scan(table, [table.patch], _IS_KEY_ROW)
         untouched = rows.join(patch.where(_IS_KEY_ROW), table.key, "left_anti")
-        return untouched.unionByName(_data_rows(patch)).select(rows.columns)
+        return union_all([untouched, patch.where(F.isnull(_IS_KEY_ROW))]).select(rows.columns)
 
     def read_appended(self, name: str, since: Store) -> DataFrame:
         """The rows that were appended or attached to a table after an earlier version."""
-        table = self._tables[name]
-        added = [folder for folder in table.folders if folder not in since._folders(name)]
-        return self.spark.read.schema(StructType.fromJson(table.schema)).parquet(*added)
+        earlier = set(since._folders(name))
+        added = [folder for folder in self._folders(name) if folder not in earlier]
+        return self._scan(self._tables[name], added)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole content of a table, and return the stored table."""
@@ -99,18 +101,22 @@ class Store:
         A key may have any number of new rows; with none it is deleted. The rows of other keys
         stay in their files, so the write grows with the changes rather than with the table.
         """
-        key = keys.columns
         if name not in self:
             return self.replace(name, rows)
-        table = self._tables[name]
+        table, key = self._tables[name], keys.columns
+        new = rows.withColumn(_IS_NEW, F.lit(True))
         if self._patch_is_large(table):
             untouched = self.read(name).join(keys, key, "left_anti")
-            return self.replace(name, rows.unionByName(untouched)).join(keys, key, "left_semi")
-        parts = [rows, keys.withColumn(_IS_KEY_ROW, F.lit(True))]
-        if table.patch:
-            parts.append(self._read_patch(table).join(keys, key, "left_anti"))
-        self._tables[name] = replace(table, patch=self._write(name, union_all(parts)), key=key)
-        return _data_rows(self._read_patch(self._tables[name])).join(keys, key, "left_semi")
+            folder = self._write(name, union_all([new, untouched]))
+            self._tables[name] = _Table(table.schema, [folder])
+        else:
+            parts = [new, keys.withColumn(_IS_KEY_ROW, F.lit(True))]
+            if table.patch:
+                earlier = self._scan(table, [table.patch], _IS_KEY_ROW)
+                parts.append(earlier.join(keys, key, "left_anti"))
+            folder = self._write(name, union_all(parts))
+            self._tables[name] = _Table(table.schema, table.folders, folder, key)
+        return self._scan(table, [folder], _IS_NEW).where(_IS_NEW).drop(_IS_NEW)
 
     def commit(self, **notes: Any) -> None:
         """Publish all changes at once. Raises FileExistsError if another writer came first."""
@@ -148,9 +154,11 @@ class Store:
         rows.write.parquet(folder, partitionBy=list(partition_by) or None)
         return folder
 
-    def _read_patch(self, table: _Table) -> DataFrame:
-        schema = StructType.fromJson(table.schema).add(_IS_KEY_ROW, "boolean")
-        return self.spark.read.schema(schema).parquet(table.patch)
+    def _scan(self, table: _Table, folders: Sequence[str], marker: str | None = None) -> DataFrame:
+        schema = StructType.fromJson(table.schema)
+        if marker:
+            schema = schema.add(marker, "boolean")
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _patch_is_large(self, table: _Table) -> bool:
         if table.patch is None:
@@ -164,7 +172,3 @@ class Store:
     def _newest_version(self) -> int:
         names = [name for name in (self._root / "_commits").names() if name.endswith(".json")]
         return int(names[-1].removesuffix(".json")) if names else 0
-
-
-def _data_rows(patch: DataFrame) -> DataFrame:
-    return patch.where(F.col(_IS_KEY_ROW).isNull()).drop(_IS_KEY_ROW)

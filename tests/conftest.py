@@ -10,21 +10,22 @@ from rosterlake.session import build_session
 from tests import messy_company
 from tests.builders import write_sources
 
+# The tests run thousands of tiny jobs, so these options favour a quick start over peak speed.
+_OPTIONS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 "
+    "-XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 "
-            "-XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m",
-            "spark.buffer.pageSize": "1m",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    catalog = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))}
+    session = build_session("local[*]", {**_OPTIONS, **catalog})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -154,7 +154,7 @@ def test_tenure_percentiles_are_real_values_of_nearly_the_right_rank(spark, any_
         GROUP BY snapshot_date, ROLLUP (department_name)""",
     )
     tenures = {row[:2]: row[2] for row in exact}
-    estimates = rows_of(workforce.approx_tenure_percentiles(LiveMart.open(spark, any_dir)))
+    estimates = rows_of(workforce.tenure_percentiles(LiveMart.open(spark, any_dir)))
     assert len(estimates) == len(tenures)
     for day, department, headcount, *percentiles in estimates:
         values = tenures[day, department]

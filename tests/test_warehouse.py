@@ -11,7 +11,7 @@ from rosterlake.model.facts import FACTS
 from rosterlake.model.mart import LiveMart
 from rosterlake.plans import trial, validation
 from rosterlake.plans.gold import GOLD_TABLES, load_gold
-from rosterlake.plans.publish import publish_views
+from rosterlake.plans.publish import precompute_views, publish_views
 from rosterlake.plans.refresh import RefreshError, refresh
 from rosterlake.plans.silver import load_silver
 from rosterlake.plans.warehouse import Warehouse
@@ -127,6 +127,21 @@ def test_a_new_date_or_grown_history_is_picked_up(spark, tmp_path):
     assert stored.mart(version=1).snapshot().count() == 26
 
 
+def test_precomputed_views_are_used_until_gold_moves_on(spark, tmp_path):
+    stored = trial.gold_warehouse(spark, write_sources(tmp_path, sound_company()))
+
+    def published():
+        publish_views(stored)
+        view = spark.table("headcount_trend")
+        return rows_of(view), any("/gold/" in file for file in view.inputFiles())
+
+    rows, _ = published()
+    precompute_views(stored)
+    assert published() == (rows, False)
+    load_gold(stored, Settings(as_of=date(2024, 3, 31)))
+    assert published() == (rows[:3], True)
+
+
 def test_optional_rules_shape_the_facts_and_leave_silver_alone(spark, tmp_path):
     company = sound_company()
     company["survey_engagement"].append(answer("S3", 2, department="SALES TEAM"))

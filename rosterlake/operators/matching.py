@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # The events of one block and day are numbered in this many pieces.
-_SHARDS = 64
+_SHARDS = 512
 
 
 def match_to_latest_earlier(

@@ -105,14 +105,23 @@ def elevated_attrition_managers(mart: Mart, top: int = 10) -> DataFrame:
     departments = teams.groupBy("department_name").agg(
         *Ratio(F.col("voluntary_exits"), F.col("team_size_ever")).summed().parts("rate")
     )
+    # Among teams of one size, more exits always mean a larger surplus. So only the leaders of
+    # each size can make the list, and a huge department brings few rows to its final ranking.
+    same_size = Window.partitionBy("department_name", "team_size_ever")
+    place = F.row_number().over(same_size.orderBy(F.desc("voluntary_exits"), "manager_id"))
+    contenders = (
+        teams.where(F.col("team_size_ever") >= mart.settings.min_team_size)
+        .withColumn("place", place)
+        .where(F.col("place") <= top)
+    )
     rate = Ratio.of_parts("rate")
     # Both are in units of one over the department's size, which keeps the ranking exact.
     expected = exact(F.col("team_size_ever")) * rate.numerator
     excess = exact(F.col("voluntary_exits")) * rate.denominator - expected
     order = Window.partitionBy("department_name").orderBy(excess.desc(), "manager_id")
     return (
-        teams.join(departments, "department_name")
-        .where((F.col("team_size_ever") >= mart.settings.min_team_size) & (excess > 0))
+        contenders.join(departments, "department_name")
+        .where(excess > 0)
         .select(
             "department_name",
             "manager_id",

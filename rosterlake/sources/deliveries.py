@@ -30,11 +30,6 @@ _RECORD_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "mode": "FAI
 _WHOLE_LINE_OPTIONS = {"header": "true", "quote": "", "sep": "\uffff\ufffe\uffff"}
 
 
-def read_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files that were delivered as a table with one row per line."""
-    return spark.read.schema(LINE_SCHEMA).parquet(table_path(data_dir, EXTRACT_LINES))
-
-
 def read_csv_lines(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """The non-blank lines after the header of each *.csv file in a folder, without line numbers.
 
@@ -52,15 +47,17 @@ def read_csv_lines(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
 
 def read_delivery(spark: SparkSession, input_dir: str) -> DataFrame:
     """All lines waiting in an input folder, in its line table and in `<feed name>/*.csv`."""
+    if not Location(spark, input_dir).exists():
+        raise FileNotFoundError(f"there is no input folder {input_dir}")
     present = Location(spark, input_dir).names()
     parts = [
         read_csv_lines(spark, f"{input_dir}/{feed.name}", feed)
         for feed in FEEDS
         if feed.name in present
     ]
-    if Location(spark, table_path(input_dir, EXTRACT_LINES)).exists():
-        parts.append(read_extract_lines(spark, input_dir))
-    return union_all(parts) if parts else spark.createDataFrame([], LINE_SCHEMA)
+    line_table = table_path(input_dir, EXTRACT_LINES)
+    paths = [line_table] if Location(spark, line_table).exists() else []
+    return union_all([spark.read.schema(LINE_SCHEMA).parquet(*paths), *parts])
 
 
 def with_target(lines: DataFrame) -> DataFrame:

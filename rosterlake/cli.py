@@ -9,6 +9,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.measures.catalogue import SLICES, catalogue
@@ -187,7 +188,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("rosterlake").setLevel(logging.INFO)
     try:
         result = args.run(build_session(), args)
-    except (RefreshError, LookupError, ValueError) as error:
+    except (RefreshError, AnalysisException, LookupError, ValueError) as error:
         log.error("%s", error)
         return 1
     if result is not None and args.output:

@@ -66,14 +66,15 @@ class Ratio:
         return F.try_divide(self.numerator, self.denominator)
 
     def rounded(self, decimals: int) -> Column:
-        """The fraction rounded in integer arithmetic, halves away from zero."""
-        scale = 10**decimals
-        units = F.call_function(
-            "div",
-            exact(F.abs(self.numerator)) * (2 * scale) + self.denominator,
-            F.when(self.denominator != 0, self.denominator * 2),
+        """The fraction rounded with halves away from zero.
+
+        A double can land just short of a half, as 201 / 200 does. These decimals divide to 19
+        places, which tells a half from anything else that counts of rows can give.
+        """
+        quotient = F.try_divide(
+            self.numerator.cast("decimal(19, 0)"), self.denominator.cast("decimal(18, 0)")
         )
-        return F.when(self.numerator < 0, -units).otherwise(units) / scale
+        return F.round(quotient, decimals).cast("double")
 
     def is_below(self, other: Ratio) -> Column:
         """Whether this fraction is strictly smaller, compared without dividing."""

@@ -17,18 +17,18 @@ DAYS_PER_YEAR = 365.25
 _EPOCH = date(1970, 1, 1)
 
 
-def month_number(day: Column | str | date) -> Column:
-    """The consecutive number of the day's month."""
-    if isinstance(day, date):
-        return F.lit((day.year - _EPOCH.year) * 12 + day.month - 1)
-    return F.year(day) * 12 + F.month(day) - (_EPOCH.year * 12 + 1)
+def month_number(day: str | date) -> Column:
+    """The consecutive number of the month of a date, or of a date column."""
+    return F.expr(f"(year({_sql(day)}) - {_EPOCH.year}) * 12 + month({_sql(day)}) - 1")
 
 
-def quarter_number(day: Column | str | date) -> Column:
-    """The consecutive number of the day's quarter."""
-    if isinstance(day, date):
-        return F.lit((day.year - _EPOCH.year) * 4 + (day.month - 1) // 3)
-    return F.year(day) * 4 + F.quarter(day) - (_EPOCH.year * 4 + 1)
+def quarter_number(day: str | date) -> Column:
+    """The consecutive number of the quarter of a date, or of a date column."""
+    return F.expr(f"(year({_sql(day)}) - {_EPOCH.year}) * 4 + quarter({_sql(day)}) - 1")
+
+
+def _sql(day: str | date) -> str:
+    return f"DATE '{day}'" if isinstance(day, date) else f"`{day}`"
 
 
 def end_of_month(number: Column | str) -> Column:
@@ -41,7 +41,7 @@ def end_of_quarter(number: Column) -> Column:
     return end_of_month(number * 3 + 2)
 
 
-def quarter_end(day: Column | str) -> Column:
+def quarter_end(day: str) -> Column:
     """The last day of the day's quarter."""
     return end_of_quarter(quarter_number(day))
 

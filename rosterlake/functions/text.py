@@ -1,4 +1,4 @@
-"""Strict readers for source text. A value that does not fit becomes null and never raises."""
+"""Strict readers for text columns. A value that does not fit becomes null and never raises."""
 
 from __future__ import annotations
 
@@ -13,32 +13,36 @@ _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 
 
-def tidy(text: Column | str) -> Column:
+def tidy(column: str) -> Column:
     """The text without surrounding spaces, or null if nothing is left."""
-    return F.nullif(F.trim(text), F.lit(""))
+    return F.expr(f"nullif(trim(`{column}`), '')")
 
 
-def parse_date(text: Column | str) -> Column:
+def parse_date(column: str) -> Column:
     """The day written as yyyy-MM-dd, ignoring surrounding spaces."""
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(_ISO_DATE), trimmed.try_cast("date"))
+    return _cast_if_shaped(column, _ISO_DATE, "DATE")
 
 
-def is_integer(text: Column | str) -> Column:
-    """Whether the text is an optional sign and ASCII digits, of any length."""
-    return F.trim(text).rlike(_INTEGER)
+def parse_int(column: str) -> Column:
+    """The integer written in the text, if it fits 32 bits."""
+    return _cast_if_shaped(column, _INTEGER, "INT")
 
 
-def parse_int(text: Column | str) -> Column:
-    """The integer written in the text, if it fits 32 bits."""
-    return F.when(is_integer(text), F.trim(text).try_cast("int"))
+def is_integer(column: str) -> Column:
+    """Whether the text is an optional sign and ASCII digits, of any length."""
+    return F.trim(column).rlike(_INTEGER)
 
 
-def is_one_of_any_case(text: Column, values: Iterable[str]) -> Column:
+def is_one_of_any_case(column: str, values: Iterable[str]) -> Column:
     """Whether the text equals one of the values when ASCII case is ignored."""
-    return text.rlike(rf"(?i)\A(?:{'|'.join(map(re.escape, values))})\z")
+    return F.col(column).rlike(rf"(?i)\A(?:{'|'.join(map(re.escape, values))})\z")
 
 
-def or_empty(text: Column | str) -> Column:
+def or_empty(column: str) -> Column:
     """The text, with the empty string in place of null."""
-    return F.coalesce(text, F.lit(""))
+    return F.coalesce(column, F.lit(""))
+
+
+def _cast_if_shaped(column: str, pattern: str, sql_type: str) -> Column:
+    text = f"trim(`{column}`)"
+    return F.expr(f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({text} AS {sql_type}) END")

@@ -25,7 +25,7 @@ def newest_first(feed: Feed) -> list[Column]:
 
 def with_record_key(raw: DataFrame, feed: Feed) -> DataFrame:
     """The raw rows that have a key, with the trimmed key as a further column."""
-    return raw.withColumn(RECORD_KEY, F.trim(feed.key)).where(F.col(RECORD_KEY) != "")
+    return raw.withColumn(RECORD_KEY, F.trim(feed.key)).where(f"{RECORD_KEY} <> ''")
 
 
 def with_row_id(raw: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def clean(raw: DataFrame, feed: Feed) -> DataFrame:
     """The Silver table of a feed."""
     rows = conform(dedup_latest(raw, feed), feed).where(is_usable(feed))
     # Handing on the very column that was partitioned by saves later joins on the key a shuffle.
-    return rows.select(F.col(RECORD_KEY).alias(feed.key), *feed.columns[1:])
+    return rows.selectExpr(f"{RECORD_KEY} AS {feed.key}", *feed.columns[1:])
 
 
 def one_answer_per_period(survey: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ MONTHLY_TOTALS = ("headcount", *_MOVEMENTS, "active_tenure_days")
 
 def resigned() -> Column:
     """Whether an employee left, or is going to leave, of their own accord."""
-    return F.coalesce(F.col("termination_reason").startswith(VOLUNTARY_PREFIX), F.lit(False))
+    return F.expr(f"startswith(termination_reason, '{VOLUNTARY_PREFIX}') IS TRUE")
 
 
 def employed_on(day: Column) -> Column:
@@ -103,59 +103,56 @@ def monthly_totals(employments: DataFrame, by: Sequence[str]) -> DataFrame:
             "holds_until": F.coalesce(F.lead("month").over(series) - 1, "month"),
         }
     )
-    months = levels.withColumn("later", F.explode(F.sequence("month", "holds_until")))
-    day = end_of_month("later")
-    changed = F.col("later") == F.col("month")
-    totals = months.select(
+    months = levels.withColumn("later", F.expr("explode(sequence(month, holds_until))"))
+    totals = months.withColumn("snapshot_date", end_of_month("later")).selectExpr(
         *by,
-        day.alias("snapshot_date"),
+        "snapshot_date",
         "headcount",
-        *(F.when(changed, F.col(name)).otherwise(0).alias(name) for name in _MOVEMENTS),
-        (F.col("headcount") * F.unix_date(day) - F.col("hire_days")).alias("active_tenure_days"),
+        *(f"if(later = month, {name}, 0) AS {name}" for name in _MOVEMENTS),
+        "headcount * unix_date(snapshot_date) - hire_days AS active_tenure_days",
     )
     return totals.where("headcount + terminations > 0")
 
 
 def _headcount_changes(employments: DataFrame, by: Sequence[str]) -> DataFrame:
-    step = F.col("step")
-    starts = step == 1
-    leaves = ~starts & F.col("exit_month").eqNullSafe(F.col("last_month"))
-    month = (
-        F.when(starts, F.col("first_month"))
-        .when(leaves, F.col("last_month"))
-        .otherwise(F.col("last_month") + 1)
+    # A leaver is out of the headcount in their last month, anyone else only after it.
+    events = employments.withColumn("resigned", resigned()).selectExpr(
+        "*",
+        """stack(2,
+            1, first_month, hire_month = first_month, false,
+            -1, least(exit_month, last_month + 1), false, exit_month = last_month
+        ) AS (step, month, is_hire, is_exit)""",
     )
-    return (
-        employments.withColumn("step", F.explode(F.lit([1, -1])))
-        .groupBy(*by, month.alias("month"))
-        .agg(
-            F.sum(step).alias("staff"),
-            F.sum(step * F.unix_date("hire_date")).alias("hire_days"),
-            F.count_if(starts & (F.col("hire_month") == F.col("first_month"))).alias("new_hires"),
-            F.count_if(leaves).alias("terminations"),
-            F.count_if(leaves & resigned()).alias("voluntary_terminations"),
-        )
+    return events.groupBy(*by, "month").agg(
+        F.expr("sum(step) AS staff"),
+        F.expr("sum(step * unix_date(hire_date)) AS hire_days"),
+        F.expr("count_if(is_hire) AS new_hires"),
+        F.expr("count_if(is_exit) AS terminations"),
+        F.expr("count_if(is_exit AND resigned) AS voluntary_terminations"),
     )
 
 
 def daily_headcount(employees: DataFrame, calendar: DataFrame, settings: Settings) -> DataFrame:
     """The calendar with each day's closing headcount, hires and exits."""
     events = employees.unpivot([], ["hire_date", "termination_date"], "event", "day")
-    events = events.where(F.col("day") <= settings.calendar_end)
-    in_calendar = F.col("day") >= settings.calendar_start
-    is_hire = F.col("event") == "hire_date"
-    # Earlier events all go into the first day's balance.
-    day = F.greatest("day", F.lit(settings.calendar_start))
-    changes = events.groupBy(day.alias("full_date")).agg(
-        F.sum(F.when(is_hire, 1).otherwise(-1)).alias("change"),
-        F.count_if(in_calendar & is_hire).alias("new_hires"),
-        F.count_if(in_calendar & ~is_hire).alias("terminations"),
+    movements = events.groupBy("day").agg(
+        F.count_if(F.col("event") == "hire_date").alias("came"),
+        F.count_if(F.col("event") == "termination_date").alias("went"),
     )
-    # From here on there is at most one row per calendar day.
-    days = calendar.join(F.broadcast(changes), "full_date", "left").fillna(0, changes.columns[1:])
-    return days.select(
-        *calendar.columns,
-        F.sum("change").over(Window.orderBy("full_date")).alias("headcount"),
-        "new_hires",
-        "terminations",
+    # Each year has a running total of its own, whose first day takes all that happened before.
+    booked_on = F.greatest("day", F.make_date("year", F.lit(1), F.lit(1)))
+    in_year = F.year("day") == F.col("year")
+    changes = (
+        movements.withColumn("year", F.explode(F.lit(list(settings.years))))
+        .where(F.year("day") <= F.col("year"))
+        .groupBy(booked_on.alias("full_date"))
+        .agg(
+            F.sum(F.col("came") - F.col("went")).alias("change"),
+            F.sum(F.when(in_year, F.col("came"))).alias("new_hires"),
+            F.sum(F.when(in_year, F.col("went"))).alias("terminations"),
+        )
     )
+    # There is at most one row of changes per calendar day.
+    days = calendar.join(F.broadcast(changes), "full_date", "left").fillna(0, changes.columns[1:])
+    headcount = F.sum("change").over(Window.partitionBy("year").orderBy("full_date"))
+    return days.select(*calendar.columns, headcount.alias("headcount"), "new_hires", "terminations")

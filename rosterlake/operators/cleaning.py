@@ -38,7 +38,7 @@ def restrict_domain(
 ) -> DataFrame:
     """Replace null and values outside the list by "Unknown". Accepted values keep their casing."""
     value = F.col(column)
-    accepted = is_one_of_any_case(value, allowed) if ignore_case else value.isin(*allowed)
+    accepted = is_one_of_any_case(column, allowed) if ignore_case else value.isin(*allowed)
     return rows.withColumn(column, F.when(accepted, value).otherwise(UNKNOWN))
 
 

@@ -23,8 +23,7 @@ def validate(warehouse: Warehouse) -> DataFrame:
     A failed check is a finding, not an error.
     """
     findings = warehouse.findings()
-    results = checks.run_checks(warehouse.published_layers())
-    report = findings.replace(REPORT, checks.in_report_order(results))
+    report = findings.replace(REPORT, checks.report(warehouse.published_layers()))
     findings.replace(SUMMARY, checks.summary(report))
     findings.commit(gold_version=warehouse.gold().version)
     return report.orderBy("report_position")

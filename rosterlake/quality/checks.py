@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake import vocabulary as words
@@ -250,6 +250,35 @@ def status(expected: Column, actual: Column, tolerance_pct: int | None = None) -
 
 def run_checks(layers: Layers, groups: Sequence[str] = tuple(GROUPS)) -> DataFrame:
     """One row per check of the given groups."""
+    return _outcomes(layers, groups).select(F.inline("outcomes"))
+
+
+def report(layers: Layers) -> DataFrame:
+    """All checks, numbered with the worst first, each with the count of checks of its status."""
+
+    def ranked(outcome: Column) -> Column:
+        severity = F.array_position(F.lit(list(words.CHECK_STATUSES)), outcome["status"])
+        return F.struct(severity, outcome.alias("check"))
+
+    rows = _outcomes(layers, list(GROUPS)).select(
+        "outcomes", F.posexplode(F.sort_array(F.transform("outcomes", ranked))["check"])
+    )
+    same_status = F.filter("outcomes", lambda other: other["status"] == F.col("col.status"))
+    return rows.select(
+        "col.*",
+        (F.col("pos") + 1).alias("report_position"),
+        F.size(same_status).cast("bigint").alias("status_checks"),
+    )
+
+
+def summary(results: DataFrame) -> DataFrame:
+    """The number of checks with each status, including statuses that none has."""
+    counts = [F.count_if(F.col("status") == name).alias(name) for name in words.CHECK_STATUSES]
+    return results.agg(*counts).unpivot([], None, "status", "checks")
+
+
+def _outcomes(layers: Layers, groups: Sequence[str]) -> DataFrame:
+    """One row with the array of all `outcomes`. Figures on the same table share its scan."""
     figures: dict[DataFrame, list[Column]] = defaultdict(list)
 
     def measured(figure: Figure | int, name: str) -> Column:
@@ -274,21 +303,4 @@ def run_checks(layers: Layers, groups: Sequence[str] = tuple(GROUPS)) -> DataFra
 
     outcomes = [outcome(check, group) for group in groups for check in GROUPS[group](layers)]
     all_figures = side_by_side([table.agg(*values) for table, values in figures.items()], keys=[])
-    return all_figures.select(F.inline(F.array(*outcomes)))
-
-
-def in_report_order(results: DataFrame) -> DataFrame:
-    """Number the few rows of `run_checks`, worst first, and count the checks of each status."""
-    severity = F.array_position(F.lit(list(words.CHECK_STATUSES)), F.col("status"))
-    return results.withColumns(
-        {
-            "report_position": F.row_number().over(Window.orderBy(severity, "check_id")),
-            "status_checks": F.count("*").over(Window.partitionBy("status")),
-        }
-    )
-
-
-def summary(results: DataFrame) -> DataFrame:
-    """The number of checks with each status, including statuses that none has."""
-    counts = [F.count_if(F.col("status") == name).alias(name) for name in words.CHECK_STATUSES]
-    return results.agg(*counts).unpivot([], None, "status", "checks")
+    return all_figures.select(F.array(*outcomes).alias("outcomes"))

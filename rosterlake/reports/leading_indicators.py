@@ -49,9 +49,11 @@ def lagged_correlation(mart: Mart) -> DataFrame:
     """
     rates = F.array(*(f"attrition_pct_{name}" for name in views.LAG_NAMES))
     lags = views.engagement_vs_attrition(mart).select(
-        "*", F.posexplode(rates).alias("lag_quarters", "rate")
+        "*",
+        facts.survey_date(mart.settings).alias("survey_date"),
+        F.posexplode(rates).alias("lag_quarters", "rate"),
     )
-    exit_quarter = quarter_number(facts.survey_date(mart.settings)) + F.col("lag_quarters")
+    exit_quarter = quarter_number("survey_date") + F.col("lag_quarters")
     is_pair = F.isnotnull("rate") & (exit_quarter <= quarter_number(mart.settings.as_of))
     pairs = lags.withColumns(
         {name: F.when(is_pair, F.col(name)) for name in ("avg_engagement", "rate")}

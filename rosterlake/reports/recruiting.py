@@ -18,7 +18,7 @@ from rosterlake.operators.grouping import with_share
 
 def is_open() -> Column:
     """Whether a requisition's status says that it is open, whatever its dates say."""
-    return is_one_of_any_case(F.col("status"), [words.OPEN])
+    return is_one_of_any_case("status", [words.OPEN])
 
 
 def open_requisitions(mart: Mart) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,11 +23,13 @@ def kpi_as_archived(raw_employees: DataFrame, settings: Settings, grace_days: in
     newest of its employee, so the table is read once.
     """
     first_quarter = quarter_number(settings.calendar_start)
-    last_quarter = quarter_number(F.date_add(F.lit(settings.month_end), 1)) - 1
+    last_quarter = quarter_number(settings.month_end + timedelta(days=1)) - 1
 
-    loaded_for = quarter_number(F.date_sub(F.col(LOAD_DATE).cast("date"), grace_days))
-    seen = silver.with_record_key(raw_employees, EMPLOYEES).withColumn(
-        "seen_from", F.least(F.greatest(loaded_for, first_quarter), last_quarter + 1)
+    first_report = F.greatest(quarter_number("loaded_for"), first_quarter)
+    seen = (
+        silver.with_record_key(raw_employees, EMPLOYEES)
+        .withColumn("loaded_for", F.date_sub(F.col(LOAD_DATE).cast("date"), grace_days))
+        .withColumn("seen_from", F.least(first_report, last_quarter + 1))
     )
     newest = keep_first(seen, [RECORD_KEY, "seen_from"], silver.newest_first(EMPLOYEES))
     # One row per employee and quarter at most is left for this window.

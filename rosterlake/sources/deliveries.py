@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rosterlake.functions.arithmetic import any_of
 from rosterlake.operators.joins import union_all
@@ -22,8 +23,6 @@ _ARCHIVE_OPTIONS = {"encoding": "UTF-8", "timestampNTZFormat": "yyyy-MM-dd'T'HH:
 # One CSV field: wholly quoted with inner quotes doubled, or free of quotes. The possessive
 # quantifiers keep matching linear in time and flat on the stack, however long the line is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-# Only the quote is special. By default, backslashes and NUL characters would escape it too.
-_RECORD_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "mode": "FAILFAST"}
 
 # With quoting off and a separator made of Unicode noncharacters, Spark's CSV reader yields whole
 # lines. Unlike the text reader it skips each file's header, while still splitting large files.
@@ -87,17 +86,25 @@ def _is_record_of(feed: Feed) -> Column:
 
 
 def records(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The Bronze rows of a feed: its well-formed lines, split into fields and otherwise unchanged.
+    """Read a feed's well-formed lines into its declared all-text schema, unquoted but unchanged.
 
-    Spark's CSV parser mends stray quotes silently, so the shape of a line is checked first.
+    The fields are cut out by the pattern that vetted the line. `from_csv` would not do: it mends
+    stray quotes silently, and drops or trips over some unusual characters.
     """
-    # An empty field in front keeps the parser from stripping a byte order mark off the first one.
-    padded = F.concat(F.lit(","), "line_text")
-    record = F.from_csv(padded, f"padding string, {feed.csv_schema}", _RECORD_OPTIONS)
-    parsed = lines.where(~_is_header() & _is_record_of(feed)).withColumn("record", record)
-    return parsed.select(
-        "record.*", F.col("received_at").alias(LOAD_DATE), F.col("file_name").alias(SOURCE_FILE)
-    ).drop("padding")
+    fields = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(f"({_FIELD}),"))
+    values = [_unquoted(f"fields[{position}]") for position in range(len(feed.columns))]
+    return (
+        lines.where(~_is_header() & _is_record_of(feed))
+        .withColumn("fields", fields)
+        .withColumn("record", F.struct(*values).cast(StructType.fromDDL(feed.csv_schema)))
+        .selectExpr("record.*", f"received_at AS {LOAD_DATE}", f"file_name AS {SOURCE_FILE}")
+    )
+
+
+def _unquoted(field: str) -> Column:
+    """The value of a CSV field. An empty one is null, whether it was quoted or not."""
+    inside_quotes = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return F.expr(f"""nullif(if(startswith({field}, '"'), {inside_quotes}, {field}), '')""")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

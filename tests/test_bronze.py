@@ -20,7 +20,7 @@ def _lines(spark, *files):
 
 def test_any_record_survives_the_round_trip_through_csv(spark, tmp_path):
     chance = random.Random(2)
-    alphabet = '"",\\ \t#aé\ufeff\0\u2028\U0001f600'
+    alphabet = '"",\\ \t#aé\ufeff\uffff\0\u2028\U0001f600'
     records = [
         ["".join(chance.choices(alphabet, k=chance.randrange(5))) for _ in SURVEY.columns]
         for _ in range(5000)

@@ -17,7 +17,7 @@ from tests.comparing import by_key, rows_of
 
 def _applied(spark, function, texts):
     rows = frame(spark, "text string", [(value,) for value in texts])
-    return by_key(rows.withColumn("result", function(F.col("text"))), "text", "result")
+    return by_key(rows.withColumn("result", function("text")), "text", "result")
 
 
 def test_only_spaces_are_trimmed(spark):

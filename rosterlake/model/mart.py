@@ -94,18 +94,18 @@ class LiveMart(Mart):
         return facts.applications(self.silver(CANDIDATES), self.settings)
 
     def with_time_to_fill(self, applications: DataFrame) -> DataFrame:
-        references = self._raw_references(CANDIDATES, "req_id")
-        return facts.with_time_to_fill(applications, self.requisitions(), references)
+        keys_like = self._raw_keys(CANDIDATES, "req_id")
+        return facts.with_time_to_fill(applications, self.requisitions(), keys_like)
 
     def answers(self, *employee_attributes: str) -> DataFrame:
         columns = dict.fromkeys(("employee_id", *employee_attributes))
         employees = self.silver(EMPLOYEES).select(*columns)
-        references = self._raw_references(SURVEY, "employee_id")
-        return facts.answers(self.silver(SURVEY), employees, self.settings, references)
+        keys_like = self._raw_keys(SURVEY, "employee_id")
+        return facts.answers(self.silver(SURVEY), employees, self.settings, keys_like)
 
     def _cleaned(self, feed: Feed) -> DataFrame:
         return apply_optional_rules(silver.clean(self.bronze(feed), feed), feed, self.settings)
 
-    def _raw_references(self, feed: Feed, column: str) -> DataFrame:
+    def _raw_keys(self, feed: Feed, column: str) -> DataFrame:
         """One raw column, which shows the hot keys without the cost of deduplicating."""
         return self.bronze(feed).select(tidy(column).alias(column))

@@ -58,11 +58,15 @@ class SilverTables:
     def merge(self, feed: Feed, raw: DataFrame) -> Change:
         """Take in further raw rows, in any order and any number of times."""
         keys = silver.record_keys(raw, feed)
-        contenders = self._not_withdrawn(feed, raw).select(*feed.columns, LOAD_DATE)
-        if feed.name in self.store:
-            holders = self.store.read(feed.name).join(keys, feed.key, "left_semi")
-            contenders = contenders.unionByName(_raw_form(holders, feed))
-        return self._reprocess(feed, keys, contenders)
+        if feed.name not in self.store:
+            self.rebuild(feed, raw)
+            first_rows = self.read(feed)
+            return Change(keys, first_rows.where(F.lit(False)), first_rows)
+        # Setting the touched rows aside means that the table is scanned for them only once.
+        held = self.store.replace(f"{feed.name}_before_merge", self._stored_rows(feed, keys))
+        arrived = self._not_withdrawn(feed, raw).select(*feed.columns, LOAD_DATE)
+        after = self._reprocess(feed, keys, arrived.unionByName(_raw_form(held, feed)))
+        return Change(keys, _visible(held, feed), after)
 
     def withdraw(self, feed: Feed, bronze: DataFrame, file_prefixes: Sequence[str]) -> Change:
         """Derive the keys in some files afresh from the rest of `bronze`.
@@ -75,19 +79,19 @@ class SilverTables:
         others = silver.with_row_id(silver.with_record_key(self._not_withdrawn(feed, bronze), feed))
         affected = keys.toDF(RECORD_KEY)
         remaining = lookup_join(others, affected, RECORD_KEY, "left_semi", spread_by=ROW_ID)
-        return self._reprocess(feed, keys, remaining)
+        before = _visible(self._stored_rows(feed, keys), feed)
+        return Change(keys, before, self._reprocess(feed, keys, remaining))
 
     def _not_withdrawn(self, feed: Feed, raw: DataFrame) -> DataFrame:
         prefixes = self.store.notes.get(_withdrawn_note(feed))
         return raw.where(~_is_from(prefixes)) if prefixes else raw
 
-    def _reprocess(self, feed: Feed, keys: DataFrame, raw: DataFrame) -> Change:
-        """Derive the distinct `keys` from their rows in `raw`, and leave all other keys alone."""
-        before = self.read(feed) if feed.name in self.store else None
-        after = _visible(self.store.upsert(feed.name, keys, _stored_form(raw, feed)), feed)
-        if before is None:
-            return Change(keys, after.where(F.lit(False)), after)
-        return Change(keys, before.join(keys, feed.key, "left_semi"), after)
+    def _stored_rows(self, feed: Feed, keys: DataFrame) -> DataFrame:
+        return self.store.read(feed.name).join(keys, feed.key, "left_semi")
+
+    def _reprocess(self, feed: Feed, keys: DataFrame, raw: DataFrame) -> DataFrame:
+        """Derive only the distinct `keys` from their rows in `raw`, and return their new rows."""
+        return _visible(self.store.upsert(feed.name, keys, _stored_form(raw, feed)), feed)
 
 
 def _withdrawn_note(feed: Feed) -> str:

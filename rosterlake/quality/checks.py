@@ -151,7 +151,7 @@ def _business_rules(layers: Layers) -> list[Check]:
         Check(
             8,
             "Nobody leaves before being hired",
-            "Counts Silver employees whose dates are the wrong way round.",
+            "Counts Silver employees whose dates are reversed.",
             _rows(employees, F.col("termination_date") < F.col("hire_date")),
         ),
         Check(
@@ -169,7 +169,7 @@ def _business_rules(layers: Layers) -> list[Check]:
         Check(
             11,
             "No requisition closes before it opens",
-            "Counts Silver requisitions whose dates are the wrong way round.",
+            "Counts Silver requisitions whose dates are reversed.",
             _rows(layers.silver(REQUISITIONS), F.col("closed_date") < F.col("opened_date")),
         ),
     ]

@@ -8,7 +8,8 @@ WITH months AS (
         count(*) FILTER (closes) AS current_headcount,
         avg(tenure_days) FILTER (closes) / 365.25 AS average_tenure_years,
         sum(headcount_flag) / count(DISTINCT snapshot_date) AS avg_monthly_headcount,
-        nullif(avg_monthly_headcount, 0) AS heads,
+        nullif(headcount, 0) AS heads,
+        count(DISTINCT snapshot_date) AS dates,
         sum(new_hire_flag)::BIGINT AS new_hires,
         sum(termination_flag)::BIGINT AS terminations,
         sum(voluntary_termination_flag)::BIGINT AS voluntary_terminations
@@ -16,7 +17,7 @@ WITH months AS (
     GROUP BY 1, 2
 ), staff_before AS (
     SELECT quarter_no + 4 AS quarter_no, department_name, current_headcount AS prior_headcount,
-        voluntary_terminations / heads AS attrition_prior_year
+        voluntary_terminations * dates / heads AS attrition_prior_year
     FROM staff
 ), hiring AS (
     SELECT year * 4 + quarter(a.applied_date) - 1 AS quarter_no, department_name,
@@ -44,11 +45,11 @@ WITH months AS (
 )
 SELECT quarter_no // 4 || '-Q' || quarter_no % 4 + 1 AS quarter_name, department_name,
     headcount, current_headcount, prior_headcount,
-    current_headcount / nullif(prior_headcount, 0) - 1 AS headcount_growth,
+    (current_headcount - prior_headcount) / nullif(prior_headcount, 0) AS headcount_growth,
     average_tenure_years, avg_monthly_headcount, new_hires, terminations, voluntary_terminations,
-    terminations / heads AS overall_attrition,
-    (terminations - voluntary_terminations) / heads AS involuntary_attrition,
-    voluntary_terminations / heads AS voluntary_attrition,
+    terminations * dates / heads AS overall_attrition,
+    (terminations - voluntary_terminations) * dates / heads AS involuntary_attrition,
+    voluntary_terminations * dates / heads AS voluntary_attrition,
     attrition_prior_year,
     100 * (voluntary_attrition - attrition_prior_year) AS attrition_change_pp,
     applicants, reached_phone_screen, reached_onsite, reached_offer, hires,
@@ -61,7 +62,8 @@ SELECT quarter_no // 4 || '-Q' || quarter_no % 4 + 1 AS quarter_name, department
     avg_time_to_fill_days, avg_time_to_hire_days, avg_engagement, engagement_2q_ago,
     CASE WHEN avg_engagement < 3 THEN '⚠ At Risk' WHEN avg_engagement >= 3 THEN 'Healthy' END
         AS alert_flag,
-    manager_effectiveness, enps, respondents, respondents / heads AS response_rate
+    manager_effectiveness, enps, respondents,
+    respondents / nullif(avg_monthly_headcount, 0) AS response_rate
 FROM staff
 FULL JOIN staff_before USING (quarter_no, department_name)
 FULL JOIN hiring USING (quarter_no, department_name)

@@ -8,6 +8,6 @@ WITH months AS (
 )
 SELECT department_name, quarter_no, arg_max(heads, snapshot_date)::BIGINT AS closing,
     avg(heads) AS average, sum(resigned)::BIGINT AS resignations,
-    sum(resigned) / nullif(avg(heads), 0) AS rate
+    sum(resigned) * count(*) / nullif(sum(heads), 0) AS rate
 FROM months
 GROUP BY ALL

@@ -6,7 +6,7 @@ WITH teams AS (
 )
 SELECT department_name, manager_id, team_size_ever, voluntary_exits,
     team_size_ever * lost / staff AS expected_exits,
-    voluntary_exits - expected_exits AS excess_exits,
+    (voluntary_exits * staff - team_size_ever * lost) / staff AS excess_exits,
     row_number() OVER (
         PARTITION BY department_name
         ORDER BY voluntary_exits * staff - team_size_ever * lost DESC, manager_id

@@ -1,7 +1,8 @@
 WITH staff AS (
     SELECT quarter_name, department_name,
         sum(headcount_flag) / count(DISTINCT snapshot_date) AS avg_monthly_headcount,
-        sum(voluntary_termination_flag) / nullif(avg_monthly_headcount, 0) AS voluntary_attrition
+        sum(voluntary_termination_flag) * count(DISTINCT snapshot_date)
+            / nullif(sum(headcount_flag), 0) AS voluntary_attrition
     FROM ${dated_snapshot}
     WHERE year IN (2024, 2025) AND gender = 'Female' AND location_name = 'Remote'
     GROUP BY 1, 2

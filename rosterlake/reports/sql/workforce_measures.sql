@@ -6,6 +6,7 @@ SELECT year,
     sum(termination_flag)::BIGINT AS terminations,
     sum(voluntary_termination_flag)::BIGINT AS voluntary_terminations,
     employee_months / count(DISTINCT snapshot_date) AS avg_monthly_headcount,
-    voluntary_terminations / nullif(avg_monthly_headcount, 0) AS voluntary_attrition
+    voluntary_terminations * count(DISTINCT snapshot_date) / nullif(employee_months, 0)
+        AS voluntary_attrition
 FROM ${dated_snapshot}
 GROUP BY year, CUBE (department_name, location_name, level_name, gender)

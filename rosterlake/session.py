@@ -17,6 +17,8 @@ _OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Ids and labels compress very well, so file sizes alone would let too much be broadcast.
+    "spark.sql.sources.fileCompressionFactor": "5",
     # Sketches are small, so many groups of them can stay in memory before Spark turns to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Reports share most of their steps, so generated code is worth keeping and reusing.

@@ -39,9 +39,9 @@ def test_stored_silver_holds_the_cleaned_rows(spark, warehouse, messy_dir, feed)
 
 
 def test_every_fact_key_matches_exactly_one_dimension_row(warehouse):
-    references = rows_of(foreign_key_violations(warehouse.gold().read))
-    assert {row[0] for row in references} == {fact.table for fact in FACTS}
-    for *_, rows, unmatched, ambiguous in references:
+    keys = rows_of(foreign_key_violations(warehouse.gold().read))
+    assert {row[0] for row in keys} == {fact.table for fact in FACTS}
+    for *_, rows, unmatched, ambiguous in keys:
         assert rows > 0 and unmatched == ambiguous == 0
 
 

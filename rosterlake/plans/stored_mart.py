@@ -17,7 +17,7 @@ from rosterlake.operators.joins import lookup_join
 from rosterlake.settings import Settings
 from rosterlake.sources.store import Store
 
-# Kept in Gold beside the star, because open positions need have no application in any fact.
+# Kept in Gold beside the star, because a position that nobody applied for appears in no fact.
 REQUISITIONS_TABLE = "requisitions"
 
 

@@ -1,14 +1,17 @@
 """The stored warehouse and its nightly refresh."""
 
+import inspect
 import logging
 from datetime import date
 
 import pytest
 
+from rosterlake.analytics import enps, forecast, hires, insights
 from rosterlake.measures.catalogue import catalogue
 from rosterlake.measures.query import query_measures
 from rosterlake.model.facts import FACTS
 from rosterlake.model.mart import LiveMart
+from rosterlake.plain_sql import has_statement
 from rosterlake.plans import trial, validation
 from rosterlake.plans.gold import GOLD_TABLES, load_gold
 from rosterlake.plans.publish import precompute_views, publish_views
@@ -16,8 +19,17 @@ from rosterlake.plans.refresh import RefreshError, refresh
 from rosterlake.plans.silver import load_silver
 from rosterlake.plans.warehouse import Warehouse
 from rosterlake.quality.constraints import foreign_key_violations
-from rosterlake.reports import attrition, engagement, executive, managers, recruiting, workforce
+from rosterlake.reports import (
+    attrition,
+    engagement,
+    executive,
+    leading_indicators,
+    managers,
+    recruiting,
+    workforce,
+)
 from rosterlake.reports.views import VIEWS
+from rosterlake.session import concurrently
 from rosterlake.settings import DEFAULTS, Settings
 from rosterlake.sources.feeds import EMPLOYEES, FEEDS, SURVEY
 from tests.builders import answer, candidate, delivered_file, sound_company, write_sources
@@ -31,6 +43,12 @@ def warehouse(spark, messy_dir):
     return trial.gold_warehouse(spark, messy_dir)
 
 
+@pytest.fixture(scope="module")
+def sample_marts(spark, sample_dir):
+    """The stored and the live mart of a company large enough to fit models to."""
+    return trial.gold_warehouse(spark, sample_dir).mart(), LiveMart.open(spark, sample_dir)
+
+
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
 def test_stored_silver_holds_the_cleaned_rows(spark, warehouse, messy_dir, feed):
     stored, cleaned = warehouse.silver().read(feed), LiveMart.open(spark, messy_dir).silver(feed)
@@ -52,24 +70,38 @@ def test_published_views_give_the_reports_through_sql(spark, warehouse, messy_di
         assert all("/gold/" in file for file in spark.table(name).inputFiles())
 
 
+def test_every_report_of_a_mart_gives_the_same_from_the_stored_star(spark, warehouse, messy_dir):
+    areas = (attrition, engagement, executive, leading_indicators, managers, recruiting, workforce)
+    reports = {
+        name: report
+        for area in areas
+        for name, report in vars(area).items()
+        if has_statement(name) and _required_arguments(report) == ["mart"]
+    }
+    reports["approx_tenure_percentiles"] = workforce.tenure_percentiles
+    reports["attrition_forecast"] = forecast.attrition_forecast
+    assert len(reports) > 30
+
+    def compare(name):
+        assert_matches_statement(reports[name](warehouse.mart()), messy_dir, name)
+
+    concurrently(spark, compare, reports)
+
+
+def _required_arguments(function):
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+
+
 @pytest.mark.parametrize(
-    "report",
-    [
-        attrition.termination_reasons,
-        engagement.engagement_measures,
-        executive.executive_scorecard,
-        managers.manager_quarter_measures,
-        managers.manager_scorecard,
-        managers.span_of_control,
-        recruiting.recruitment_measures,
-        recruiting.requisition_measures,
-        workforce.current_headcount,
-        workforce.workforce_measures,
-    ],
-    ids=lambda report: report.__name__,
+    "analysis",
+    [enps.enps_drivers, hires.source_quality_of_hire, insights.workforce_insights],
+    ids=lambda analysis: analysis.__name__,
 )
-def test_reports_give_the_same_from_the_stored_star(warehouse, messy_dir, report):
-    assert_matches_statement(report(warehouse.mart()), messy_dir, report.__name__)
+def test_analyses_give_the_same_from_the_stored_star(spark, sample_marts, analysis):
+    stored, live = concurrently(spark, lambda mart: rows_of(analysis(mart)), sample_marts)
+    assert stored
+    assert_same_rows(stored, live)
 
 
 @pytest.mark.parametrize("filters", [{}, {"gender": "Female", "year": 2024}, {"manager_id": "E3"}])

@@ -18,10 +18,15 @@ MAX_HOT_KEYS = 1_000
 _LOOKUP_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size. For a stored table it follows from the files."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(table) <= limit
 
 
 def lookup_join(

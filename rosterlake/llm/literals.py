@@ -1,0 +1,21 @@
+"""Small tables of parameters."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Mapping], columns: str) -> DataFrame:
+    """A table of the given rows that is part of the plan, and so starts no Python worker.
+
+    Args:
+        spark: The session.
+        rows: Mappings from column names to strings, numbers or None.
+        columns: Names and types, like `"name: string, size: long"`.
+    """
+    parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{columns}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))

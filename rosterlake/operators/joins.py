@@ -37,6 +37,7 @@ def lookup_join(
     *,
     spread_by: str,
     keys_like: DataFrame | None = None,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join many rows to a lookup table that may be large, even if one key holds most rows.
 
@@ -52,13 +53,19 @@ def lookup_join(
             task that is run again sends each row to the same place.
         keys_like: A table that has much the same keys as `rows` and is cheaper to read. Hot keys
             are then counted there, which can affect the balance but never the result.
+        counted_in: A column of `lookup` that already says how many rows have each key, which
+            saves counting them.
     """
     if how not in _LOOKUP_JOIN_TYPES:
         raise ValueError(f"how must be one of {_LOOKUP_JOIN_TYPES}, not {how!r}")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
 
-    hot_keys = F.broadcast(_hot_keys(rows if keys_like is None else keys_like, key))
+    if counted_in:
+        counts = lookup.select(key, F.col(counted_in).alias("count"))
+    else:
+        counts = (rows if keys_like is None else keys_like).groupBy(key).count()
+    hot_keys = F.broadcast(_hot_keys(counts, key))
     is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
     slices = F.coalesce("_slices", F.lit(1))
     sliced_rows = rows.join(hot_keys, is_hot, "left").select(
@@ -70,11 +77,10 @@ def lookup_join(
     return sliced_rows.join(copied_lookup, [key, "_slice"], how).drop("_slice")
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    slices = F.least(F.ceil(F.count("*") / ROWS_PER_SLICE), F.lit(MAX_SLICES))
+def _hot_keys(counts: DataFrame, key: str) -> DataFrame:
+    slices = F.least(F.ceil(F.col("count") / ROWS_PER_SLICE), F.lit(MAX_SLICES))
     return (
-        rows.groupBy(F.col(key).alias("_hot_key"))
-        .agg(slices.alias("_slices"))
+        counts.select(F.col(key).alias("_hot_key"), slices.alias("_slices"))
         .where("_slices > 1")
         .orderBy(F.desc("_slices"), "_hot_key")
         .limit(MAX_HOT_KEYS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,17 @@ from pyspark.sql import functions as F
 
 from rosterlake.llm.boilerplate import remove_boilerplate
 from rosterlake.llm.decontamination import contamination
+from rosterlake.llm.jaccard_join import similarity_components
+from rosterlake.llm.kneser_ney import LanguageModel, train_language_model
 from rosterlake.llm.licenses import license_matches, licenses_by_document
 from rosterlake.llm.mixing import Mix, Source, mix_sources, tokens_taken
+from rosterlake.llm.parity_sketch import Similarity
 from rosterlake.llm.pseudonyms import substituted
+from rosterlake.llm.quality import judge_quality
+from rosterlake.llm.repeated_spans import kept_bytes
+from rosterlake.llm.side_tables import only_documents, side_table
+from rosterlake.llm.toxicity import score_toxicity, train_toxicity
+from rosterlake.llm.vector_index import nearest_neighbours
 from rosterlake.llm.web_pages import host_of, visible_text
 
 PSEUDONYM_KEY_SETTING = "spark.rosterlake.pseudonym.secret"
@@ -25,6 +34,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def trusted_text_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """A language model of all documents that are labelled as good."""
+    good = read_table(spark, folder, "labels").where("quality = 1")
+    return train_language_model(only_documents(read_table(spark, folder, "documents"), good))
+
+
 def standard_mix(docs: DataFrame) -> Mix:
     """Half as much again as the corpus, in at most two epochs. Sources weigh 3, 1, 2 in turn."""
 
@@ -50,6 +65,11 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def perplexity_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its perplexity under a model of trusted text, and whether to keep it."""
+    return judge_quality(read_table(spark, sf_dir, "documents"), trusted_text_model(spark, sf_dir))
+
+
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the licenses whose notices it holds."""
     docs = read_table(spark, sf_dir, "documents")
@@ -89,6 +109,39 @@ def pseudonymized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its group under a Jaccard similarity of 0.85 between four-word shingles."""
+    similarity = Similarity(shingle_words=4, threshold=Fraction(85, 100))
+    return similarity_components(read_table(spark, sf_dir, "documents"), similarity)
+
+
+def repeated_span_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, how much goes with the 200-byte strings that repeat, and a digest of the rest."""
+    return kept_bytes(read_table(spark, sf_dir, "documents"), min_bytes=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest embeddings by inner product, for every id that is divisible by 20."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the words that the standard mix takes, beside its source's size and target."""
     return tokens_taken(standard_mix(read_table(spark, sf_dir, "documents")))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its toxicity under a model that never saw the labels of a held-out fifth."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, sf_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    model = train_toxicity(docs.join(side_table(labels, "labels"), "doc_id"))
+    scores = score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")

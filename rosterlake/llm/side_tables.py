@@ -18,13 +18,17 @@ def is_small(stored: DataFrame) -> bool:
     return estimated_bytes(stored) <= MAX_BROADCAST_BYTES and stored.count() <= MAX_BROADCAST_ROWS
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a table that was read from files for a broadcast, if it is within the bounds."""
+    return F.broadcast(stored) if is_small(stored) else stored
+
+
 def side_table(table: DataFrame, label: str) -> DataFrame:
     """Store a table that has one row per document, ready to be joined on `doc_id`.
 
     It is broadcast if it turns out small. Otherwise the join shuffles by id, which has no skew.
     """
-    stored = materialize(table, label)
-    return F.broadcast(stored) if is_small(stored) else stored
+    return broadcast_if_small(materialize(table, label))
 
 
 def only_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 A feature says whether a text holds a character n-gram, and is scaled by the log of the ratio of the
 n-gram's frequencies in toxic and in other texts. Those frequencies are counted over all labelled
 texts. The n-grams that tell the classes apart most surely become the features, and their weights are
-fitted on a sample of bounded size under an L1 penalty, which the scaling makes cheap for telling
-n-grams and dear for the others. A score depends on the text alone.
+fitted on a sample of bounded size under an elastic-net penalty, which the scaling makes cheap for
+telling n-grams and dear for the others. Both classes weigh the same, so that a score of one half is
+the border between them however rare toxic texts are. A score depends on the text alone.
 
 Odd rows: a null or empty text gets the score of a text without features. Rows whose label is not 0
 or 1 are not learned from, and without any labels every score is one half. Texts are scored whole at
@@ -30,6 +31,7 @@ from rosterlake.llm.sampling import bounded_sample, roughly
 MAX_FEATURES = 4_096
 MAX_FITTED_ROWS = 50_000
 L1_PENALTY = 1.0
+L2_PENALTY = 10.0
 
 _FULL_SWEEPS, _SWEEPS_OVER_USED = 4, 8
 
@@ -49,6 +51,7 @@ def train_toxicity(
     max_features: int = MAX_FEATURES,
     max_fitted_rows: int = MAX_FITTED_ROWS,
     l1_penalty: float = L1_PENALTY,
+    l2_penalty: float = L2_PENALTY,
 ) -> ToxicityModel:
     """Learn from rows that have a `doc_id`, a `text` and a label `toxic`.
 
@@ -58,6 +61,8 @@ def train_toxicity(
         max_fitted_rows: The weights are fitted on at most this many rows, chosen by a hash of the
             id. One bit per feature is collected of each.
         l1_penalty: The cost of a unit of weight, against the summed log loss.
+        l2_penalty: The cost of half its square. It spreads weight over all n-grams that tell the
+            same, instead of the fewest that explain the examples.
     """
     examples = labelled.where(F.col("toxic").cast("int").isin(0, 1)).select(
         F.col("doc_id").cast("long"), _lowered_text(), F.col("toxic").cast("boolean")
@@ -81,7 +86,8 @@ def train_toxicity(
     sample = bounded_sample(featured, "doc_id", max_fitted_rows).collect()
     bits = np.frombuffer(b"".join(row.bits for row in sample), np.uint8).reshape(-1, row_bytes)
     labels = np.array([row.toxic for row in sample], float)
-    return ToxicityModel(ngrams, ratios, *_fit(bits.T.copy(), ratios, labels, l1_penalty))
+    weights, bias = _fit(bits.T.copy(), ratios, labels, l1_penalty, l2_penalty)
+    return ToxicityModel(ngrams, ratios, weights, bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -145,16 +151,18 @@ def _telling_ngrams(
 
 
 def _fit(
-    bits: np.ndarray, ratios: np.ndarray, labels: np.ndarray, penalty: float
+    bits: np.ndarray, ratios: np.ndarray, labels: np.ndarray, l1_penalty: float, l2_penalty: float
 ) -> tuple[np.ndarray, float]:
-    """Coordinate descent with bounded Newton steps. `bits` has a row per eight features."""
-    weights = np.zeros(len(ratios))
-    bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
-    log_odds = np.full(len(labels), bias)
+    """Coordinate descent with bounded Newton steps. `bits` has a row per eight features.
+
+    No weight is negative, so an n-gram never counts against the class that it is frequent in.
+    """
+    weights, bias, log_odds = np.zeros(len(ratios)), 0.0, np.zeros(len(labels))
+    importance = len(labels) / (2 * np.where(labels == 1, labels.sum(), (1 - labels).sum()))
 
     def slope_and_curvature(rows: np.ndarray | slice) -> tuple[float, float]:
-        chance = _logistic(log_odds[rows])
-        return (chance - labels[rows]).sum(), chance @ (1 - chance) + 1e-9
+        chance, counts_as = _logistic(log_odds[rows]), importance[rows]
+        return counts_as @ (chance - labels[rows]), counts_as @ (chance * (1 - chance)) + 1e-9
 
     for sweep in range(_FULL_SWEEPS * _SWEEPS_OVER_USED):
         is_full = sweep % _SWEEPS_OVER_USED == 0
@@ -162,8 +170,8 @@ def _fit(
             rows = np.flatnonzero(bits[feature // 8] & (1 << feature % 8) != 0)
             slope, curvature = slope_and_curvature(rows)
             scale = ratios[feature]
-            free = weights[feature] - slope / (scale * curvature)
-            shrunk = np.sign(free) * max(abs(free) - penalty / (scale**2 * curvature), 0)
+            pull = scale**2 * curvature * weights[feature] - scale * slope
+            shrunk = max(pull - l1_penalty, 0) / (scale**2 * curvature + l2_penalty)
             step = np.clip(shrunk - weights[feature], -1 / abs(scale), 1 / abs(scale))
             weights[feature] += step
             log_odds[rows] += step * scale

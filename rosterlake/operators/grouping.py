@@ -9,7 +9,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from rosterlake.operators.joins import union_all
+from rosterlake.operators.joins import lookup_join, union_all
 
 Item = TypeVar("Item")
 
@@ -36,11 +36,22 @@ def with_share(rows: DataFrame, count: str, within: Sequence[str], name: str) ->
     Totals are aggregated and joined back, because a window would put a whole group in one task.
     """
     totals = rows.groupBy(*within).agg(F.sum(count).alias("_total"))
-    return rows.join(totals, list(within)).select(
+    spread = rows.withColumn("_row", F.xxhash64(*rows.columns))
+    return lookup_join(spread, totals, within, "inner", spread_by="_row").select(
         *rows.columns, F.try_divide(count, "_total").alias(name)
     )
 
 
+def adjusted(
+    totals: DataFrame | None, grain: Sequence[str], *, plus: DataFrame, minus: DataFrame
+) -> DataFrame:
+    """Totals, if there are any yet, with the amounts of `plus` added and of `minus` taken off."""
+    amounts = [column for column in plus.columns if column not in grain]
+    negated = minus.withColumns({name: -F.col(name) for name in amounts})
+    rows = union_all([plus, negated] if totals is None else [totals, plus, negated])
+    return rows.groupBy(*grain).agg(*(F.sum(name).alias(name) for name in amounts))
+
+
 def row_counts(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
     """One row per table, even an empty one: its `table_name`, and its number of rows as `name`."""
     return union_all(

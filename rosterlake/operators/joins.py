@@ -32,7 +32,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     how: str,
     *,
     spread_by: str,
@@ -47,7 +47,7 @@ def lookup_join(
     Args:
         rows: The large table.
         lookup: The table to look the key up in.
-        key: The column that both have.
+        key: The column that both have, or several, whose nulls then match each other.
         how: "inner", "left", "left_semi" or "left_anti".
         spread_by: A column that tells the rows of one key apart. Its hash picks the slice, so a
             task that is run again sends each row to the same place.
@@ -58,6 +58,13 @@ def lookup_join(
     """
     if how not in _LOOKUP_JOIN_TYPES:
         raise ValueError(f"how must be one of {_LOOKUP_JOIN_TYPES}, not {how!r}")
+    if not isinstance(key, str):
+        rows, lookup, keys_like = (
+            None if table is None else table.withColumn("_key", F.struct(*key))
+            for table in (rows, lookup, keys_like)
+        )
+        options = {"spread_by": spread_by, "keys_like": keys_like, "counted_in": counted_in}
+        return lookup_join(rows, lookup.drop(*key), "_key", how, **options).drop("_key")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
 

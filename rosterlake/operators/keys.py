@@ -38,3 +38,15 @@ def assign_surrogate_keys(
         .withColumn("_rank", rank)
         .select(key.alias(name), *rows.columns)
     )
+
+
+def keep_surrogate_keys(
+    rows: DataFrame, earlier: DataFrame, natural_key: Sequence[str], name: str
+) -> DataFrame:
+    """Give the rows whose natural key is in `earlier` the surrogate key that they have there."""
+    known = earlier.select(*natural_key, F.col(name).alias("_earlier_key"))
+    return (
+        rows.join(known, list(natural_key), "left")
+        .withColumn(name, F.coalesce("_earlier_key", name))
+        .select(rows.columns)
+    )

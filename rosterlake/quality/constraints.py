@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.arithmetic import all_of, any_of
 from rosterlake.model import facts
+from rosterlake.model.silver import ROW_ID, with_row_id
 from rosterlake.operators.joins import lookup_join, union_all
 from rosterlake.quality.rules import with_broken_rules
 from rosterlake.settings import Settings
@@ -28,8 +29,8 @@ def offenders(silver: Callable[[Feed], DataFrame], feed: Feed, settings: Setting
     # Looking at the keys first spares a sound table a shuffle of all its columns.
     repeated = rows.groupBy(feed.key).count().where("count > 1").select(feed.key)
     if not repeated.isEmpty():
-        sharing = lookup_join(rows, repeated, feed.key, "left_semi", spread_by=feed.essential)
-        found.append(_breaking(sharing, "repeated_key"))
+        sharing = lookup_join(with_row_id(rows), repeated, feed.key, "left_semi", spread_by=ROW_ID)
+        found.append(_breaking(sharing.drop(ROW_ID), "repeated_key"))
     if feed is CANDIDATES:
         undated = rows.where(_misses_calendar(facts.RECRUITMENT, settings))
         found.append(_breaking(undated, "date_not_in_calendar"))

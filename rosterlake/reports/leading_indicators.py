@@ -11,7 +11,7 @@ from rosterlake.measures import kpi
 from rosterlake.model import facts, snapshot
 from rosterlake.model.mart import Mart
 from rosterlake.operators.grouping import rollup_within
-from rosterlake.operators.joins import side_by_side
+from rosterlake.operators.joins import lookup_join, side_by_side
 from rosterlake.reports import views
 from rosterlake.reports.workforce import months_to_date
 from rosterlake.sources.scratch import materialize
@@ -95,9 +95,9 @@ def engagement_before_exit(mart: Mart, quarters: int = 4) -> DataFrame:
     scores = materialize(scores.where(score.denominator > 0), "scores-before-exit")
     benchmarks = scores.where("leaver_id IS NULL").select(*survey, score.value().alias("benchmark"))
     answers = F.sum(score.denominator)
+    leavers = scores.dropna(subset="leaver_id")
     return (
-        scores.dropna(subset="leaver_id")
-        .join(benchmarks, survey)
+        lookup_join(leavers, benchmarks, survey, "inner", spread_by="leaver_id")
         .groupBy("department_name", "quarters_before")
         .agg(
             F.count_distinct("leaver_id").alias("leavers"),

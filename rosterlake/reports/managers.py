@@ -11,6 +11,7 @@ from rosterlake.measures import kpi
 from rosterlake.measures.privacy import suppress_small_teams
 from rosterlake.model.mart import Mart
 from rosterlake.operators.grouping import rollup_within
+from rosterlake.operators.joins import lookup_join
 from rosterlake.reports import views
 from rosterlake.reports.workforce import current_staff
 from rosterlake.sources.scratch import materialize
@@ -77,10 +78,10 @@ def manager_scorecard(mart: Mart) -> DataFrame:
         .groupBy(_TEAM)
         .agg(engagement.value().alias("team_engagement"), enps.value().alias("team_enps"))
     )
+    exits = views.attrition_by_manager(mart)
     rows = (
-        views.attrition_by_manager(mart)
+        lookup_join(exits, departments, "department_name", "left", spread_by="manager_id")
         .join(teams, _TEAM, "left")
-        .join(departments, "department_name", "left")
         .select(
             *_TEAM,
             "team_size_ever",

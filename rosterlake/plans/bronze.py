@@ -2,52 +2,62 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlake.model.silver import ROW_ID, with_row_id
 from rosterlake.operators.joins import lookup_join
 from rosterlake.plans.warehouse import Warehouse
 from rosterlake.sources import deliveries
-from rosterlake.sources.feeds import FEEDS, table_path
+from rosterlake.sources.feeds import ASSIGNMENTS, FEEDS, table_path
 from rosterlake.sources.files import Location
+from rosterlake.sources.scratch import materialize
 
 LANDED_FILES = "landed_files"
 REJECTED_LINES = "rejected_lines"
 
+_FILE = ["feed_name", "file_name"]
+
 
 def attach_history(warehouse: Warehouse, data_dir: str) -> None:
     """Make the raw tables of a folder part of Bronze where they lie, without copying them.
 
-    If one has grown since the last call, Bronze gets a new version, so that Silver is rebuilt.
+    If the path, length or modification time of any of their files has changed since the last call,
+    Bronze gets a new version, which no merge will accept.
     """
     bronze = warehouse.bronze()
-    known = bronze.notes.get("history_bytes", {})
-    sizes = dict(known)
-    for feed in FEEDS:
+    known = bronze.notes.get("history_listings", {})
+    listings = dict(known)
+    for feed in (*FEEDS, ASSIGNMENTS):
         table = Location(warehouse.spark, table_path(data_dir, feed.name))
         if table.exists():
             bronze.attach(feed.name, str(table), feed.bronze_schema)
-            sizes[str(table)] = table.size()
-    if sizes != known:
-        bronze.commit(history_bytes=sizes)
+            listings[str(table)] = hashlib.sha256(repr(table.files()).encode()).hexdigest()
+    if listings != known:
+        bronze.commit(history_listings=listings)
 
 
 def ingest(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Land the lines of delivered files, unless a file of that feed and name has landed before.
+    """Land the lines of delivered files, unless a file has landed before with the same lines.
+
+    Sources may reuse a file name every night. A file is new if its content differs from the last
+    that landed under its name, and it is not an earlier delivery that is being offered again.
 
     The list of landed files is committed together with their rows, so a run that fails at any
     point can be repeated without doubling or losing a file.
     """
     bronze = warehouse.bronze()
+    lines = lines.withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
     if LANDED_FILES in bronze:
-        lines = _not_landed(lines, bronze.read(LANDED_FILES))
+        new_files = materialize(_not_landed(_files(lines), bronze.read(LANDED_FILES)), "new-files")
+        if new_files.isEmpty():
+            return
+        lines = lookup_join(lines, new_files, _FILE, "left_semi", spread_by="line_no")
     lines = deliveries.archive(lines, f"{warehouse.folder}/landing/{uuid.uuid4().hex}")
-    if LANDED_FILES in bronze and lines.isEmpty():
-        return
-    bronze.append_all({**split_lines(lines), LANDED_FILES: lines.select(_file()).distinct()})
+    files = _files(lines).withColumn("bronze_version", F.lit(bronze.version + 1))
+    bronze.append_all({**split_lines(lines), LANDED_FILES: files})
     bronze.commit()
 
 
@@ -57,11 +67,16 @@ def split_lines(lines: DataFrame) -> dict[str, DataFrame]:
     return {**tables, REJECTED_LINES: deliveries.rejected_lines(lines)}
 
 
-def _not_landed(lines: DataFrame, landed_files: DataFrame) -> DataFrame:
-    named = with_row_id(lines).select("*", _file())
-    new = lookup_join(named, landed_files, "file", "left_anti", spread_by=ROW_ID)
-    return new.select(lines.columns)
+def _files(lines: DataFrame) -> DataFrame:
+    """Each file with a fingerprint of its numbered lines. It is a sum, to which tasks add."""
+    line_hash = F.xxhash64("line_no", "line_text").cast("decimal(20, 0)")
+    return lines.groupBy(_FILE).agg(
+        F.sum(line_hash).alias("fingerprint"), F.max("received_at").alias("received_at")
+    )
 
 
-def _file() -> Column:
-    return F.concat_ws("/", "feed_name", "file_name").alias("file")
+def _not_landed(files: DataFrame, landed: DataFrame) -> DataFrame:
+    last_version = F.max("bronze_version").over(Window.partitionBy(_FILE))
+    latest = landed.withColumn("last", last_version).where("bronze_version = last")
+    changed = files.join(latest, [*_FILE, "fingerprint"], "left_anti")
+    return changed.join(landed, files.columns, "left_anti").select(_FILE)

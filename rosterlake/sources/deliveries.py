@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+from urllib.parse import unquote, urlparse
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterlake.functions.arithmetic import any_of
-from rosterlake.operators.joins import union_all
+from rosterlake.operators.joins import lookup_join, union_all
 from rosterlake.sources.feeds import FEEDS, LOAD_DATE, SOURCE_FILE, Feed, table_path
-from rosterlake.sources.files import Location
+from rosterlake.sources.files import FileStatus, Location
+from rosterlake.sources.literals import literal_table
+from rosterlake.sources.scratch import materialize
 
 EXTRACT_LINES = "extract_lines"
 LINE_SCHEMA = (
@@ -23,42 +28,86 @@ _ARCHIVE_OPTIONS = {"encoding": "UTF-8", "timestampNTZFormat": "yyyy-MM-dd'T'HH:
 # One CSV field: wholly quoted with inner quotes doubled, or free of quotes. The possessive
 # quantifiers keep matching linear in time and flat on the stack, however long the line is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-
-# With quoting off and a separator made of Unicode noncharacters, Spark's CSV reader yields whole
-# lines. Unlike the text reader it skips each file's header, while still splitting large files.
-_WHOLE_LINE_OPTIONS = {"header": "true", "quote": "", "sep": "\uffff\ufffe\uffff"}
+_CSV_IN_ANY_CASE = "*.[cC][sS][vV]"
 
 
 def read_csv_lines(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """The non-blank lines after the header of each *.csv file in a folder, without line numbers.
+    """Every line of the CSV files in and below a folder, blank ones and headers included.
 
-    A file counts as received when it was last modified.
+    A file counts as received when it was last modified. Any other file, and an empty or hidden
+    one, gives a single row without number and text, so that the quarantine records it.
     """
-    reader = spark.read.schema("line_text string").options(**_WHOLE_LINE_OPTIONS)
-    return reader.csv(folder, pathGlobFilter="*.csv").select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.lit(None).cast("bigint").alias("line_no"),
+    text = spark.read.text(folder, pathGlobFilter=_CSV_IN_ANY_CASE, recursiveFileLookup=True)
+    lines = _numbered(text).select(
+        F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        "line_no",
         F.lit(feed.name).alias("feed_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-        "line_text",
+        F.col("file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.col("value").alias("line_text"),
     )
+    read = {unquote(urlparse(file).path) for file in text.inputFiles()}
+    listed = Location(spark, folder).files()
+    unread = [file for file in listed if file.path not in read or not file.length]
+    return union_all([lines, _passed_over(spark, unread, feed.name)])
 
 
 def read_delivery(spark: SparkSession, input_dir: str) -> DataFrame:
-    """All lines waiting in an input folder, in its line table and in `<feed name>/*.csv`."""
-    if not Location(spark, input_dir).exists():
+    """All lines waiting in an input folder, in its line table and in a folder per feed.
+
+    A CSV file that lies in the input folder itself belongs to no feed, and is only recorded.
+    """
+    folder = Location(spark, input_dir)
+    if not folder.exists():
         raise FileNotFoundError(f"there is no input folder {input_dir}")
-    present = Location(spark, input_dir).names()
+    present = folder.names()
     parts = [
         read_csv_lines(spark, f"{input_dir}/{feed.name}", feed)
         for feed in FEEDS
         if feed.name in present
     ]
+    if stray := [name for name in present if name.lower().endswith(".csv")]:
+        files = [file for name in stray for file in (folder / name).files()]
+        parts.append(_passed_over(spark, files, feed_name=""))
     line_table = table_path(input_dir, EXTRACT_LINES)
     paths = [line_table] if Location(spark, line_table).exists() else []
     return union_all([spark.read.schema(LINE_SCHEMA).parquet(*paths), *parts])
 
 
+def _numbered(text: DataFrame) -> DataFrame:
+    """Number the lines of each file from 1, although many tasks read parts of it.
+
+    Within a part, lines get consecutive positions as they are read. The parts' sizes give the rest.
+    """
+    part = ["file_path", "file_block_start"]
+    details = [f"_metadata.{name}" for name in (*part, "file_name", "file_modification_time")]
+    positioned = text.select("value", *details, F.monotonically_increasing_id().alias("position"))
+    lines = materialize(positioned, "delivered-lines")
+    so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    parts = (
+        lines.groupBy(part)
+        .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
+        .withColumn("shift", so_far - F.col("last_position"))
+    )
+    shifted = lookup_join(
+        lines,
+        materialize(parts, "file-parts"),
+        part,
+        "inner",
+        spread_by="position",
+        counted_in="lines",
+    )
+    return shifted.withColumn("line_no", F.col("position") + F.col("shift"))
+
+
+def _passed_over(spark: SparkSession, files: Sequence[FileStatus], feed_name: str) -> DataFrame:
+    listed = literal_table(spark, map(FileStatus._asdict, files), "path: string, modified_ms: long")
+    return listed.select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.lit(feed_name).alias("feed_name"),
+        F.timestamp_millis("modified_ms").cast("timestamp_ntz").alias("received_at"),
+    )
+
+
 def with_target(lines: DataFrame) -> DataFrame:
     """Add the Bronze table that each line is meant for, which the functions below go by."""
     is_known = F.col("feed_name").isin([feed.name for feed in FEEDS])
@@ -110,11 +159,13 @@ def _unquoted(field: str) -> Column:
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines, headers aside, that give no Bronze row, each with the reason."""
     reason = (
-        F.when(F.col("target") == _NO_TARGET, "unknown_feed")
+        F.when(F.isnull("line_text"), "file_passed_over")
+        .when(F.col("target") == _NO_TARGET, "unknown_feed")
         .when(F.col("line_text") == "", "empty")
         .otherwise("malformed")
     )
-    rejected = lines.where(~_is_header() & ~any_of(_is_record_of(feed) for feed in FEEDS))
+    lands = F.isnotnull("line_text") & any_of(_is_record_of(feed) for feed in FEEDS)
+    rejected = lines.where(~_is_header() & ~lands)
     return rejected.select(
         "feed_name", "file_name", "line_no", "received_at", "line_text", reason.alias("reason")
     )

@@ -3,10 +3,19 @@
 from __future__ import annotations
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class FileStatus(NamedTuple):
+    """What a listing tells about a file. `path` is absolute, without scheme or host."""
+
+    path: str
+    length: int
+    modified_ms: int
+
+
 class Location:
     """A file or folder on local disk, HDFS or an object store."""
 
@@ -31,6 +40,18 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def files(self) -> list[FileStatus]:
+        """This file, or all files in and below this folder, sorted by path."""
+        found, waiting = [], [self._path]
+        while waiting:
+            for entry in self._fs.listStatus(waiting.pop()):
+                if entry.isDirectory():
+                    waiting.append(entry.getPath())
+                else:
+                    path = entry.getPath().toUri().getPath()
+                    found.append(FileStatus(path, entry.getLen(), entry.getModificationTime()))
+        return sorted(found)
+
     def size(self) -> int:
         """The bytes stored here and below."""
         return self._fs.getContentSummary(self._path).getLength()

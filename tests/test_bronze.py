@@ -87,4 +87,44 @@ def test_csv_files_in_a_feed_folder_are_a_delivery(spark, tmp_path):
     assert rows_of(tables.read(SURVEY.name)) == [
         (" S1 ", None, 'Café, "Bar"', "2024-Q1", "Growth", "3", received, "week 1+2.csv")
     ]
-    assert rows_of(tables.read(bronze.REJECTED_LINES), "line_text") == [("cut",)]
+    assert rows_of(tables.read(bronze.REJECTED_LINES), "file_name", "line_text") == [
+        ("notes.txt", None),
+        ("week 1+2.csv", "cut"),
+    ]
+
+
+def test_a_changed_file_lands_under_its_old_name_and_an_identical_one_does_not(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+
+    def rows_after(score, day):
+        file = delivered_file("a.csv", SURVEY.name, [_GOOD[:-1] + score], datetime(2026, 1, day))
+        bronze.ingest(warehouse, _lines(spark, file))
+        return warehouse.bronze().read(SURVEY.name).count()
+
+    nights = [("3", 1), ("3", 2), ("4", 3), ("3", 1), ("3", 4)]
+    assert [rows_after(*night) for night in nights] == [1, 1, 2, 2, 3]
+
+
+def test_no_line_and_no_file_is_passed_over_unrecorded(spark, tmp_path):
+    folder = tmp_path / "input" / SURVEY.name
+    (folder / "late").mkdir(parents=True)
+    (folder / "b.CSV").write_text("\n".join(["header", *[_GOOD] * 200, "", " ", _GOOD]))
+    (folder / "late" / "c.csv").write_text(f"\n{_GOOD}\n")
+    (folder / "_hidden.csv").write_text(f"header\n{_GOOD}")
+    (folder / "nothing.csv").touch()
+    (folder.parent / "stray.csv").write_text(f"header\n{_GOOD}")
+
+    in_parts = spark.newSession()
+    in_parts.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    warehouse = Warehouse(in_parts, tmp_path / "warehouse")
+    bronze.ingest(warehouse, deliveries.read_delivery(in_parts, folder.parent))
+    tables = warehouse.bronze()
+    landed = tables.read(SURVEY.name).groupBy("dw_source_file").count()
+    assert rows_of(landed) == [("b.CSV", 201), ("c.csv", 1)]
+    assert rows_of(tables.read(bronze.REJECTED_LINES), "file_name", "line_no", "reason") == [
+        ("_hidden.csv", None, "file_passed_over"),
+        ("b.CSV", 202, "empty"),
+        ("b.CSV", 203, "malformed"),
+        ("nothing.csv", None, "file_passed_over"),
+        ("stray.csv", None, "file_passed_over"),
+    ]

@@ -88,8 +88,11 @@ def dim_date(spark: SparkSession, settings: Settings) -> DataFrame:
     )
 
 
-def name_members(silver: Callable[[Feed], DataFrame]) -> DataFrame:
-    """The keyed members of all name dimensions, from one pass over each Silver table."""
+def name_uses(silver: Callable[[Feed], DataFrame], versions: DataFrame | None = None) -> DataFrame:
+    """How often each name of each dimension occurs, from one pass over each Silver table.
+
+    Employees' `versions`, if given, add the departments that only history knows.
+    """
 
     def names_in(feed: Feed) -> DataFrame:
         columns = [
@@ -97,11 +100,23 @@ def name_members(silver: Callable[[Feed], DataFrame]) -> DataFrame:
             for dimension in NAME_DIMENSIONS
             if feed in dimension.sources
         ]
-        return silver(feed).select(columns).unpivot([], None, "dimension", "member_name")
+        return silver(feed).select(columns)
+
+    tables = list(map(names_in, FEEDS))
+    if versions is not None:
+        tables.append(versions.select(F.col("department").alias(DEPARTMENT.table)))
+    names = union_all(table.unpivot([], None, "dimension", "member_name") for table in tables)
+    return names.dropna().groupBy(names.columns).agg(F.count("*").alias("uses"))
 
-    members = union_all(map(names_in, FEEDS)).dropna().distinct()
-    keyed = assign_surrogate_keys(members, members.columns, "member_sk")
-    return keyed.select("dimension", "member_name", "member_sk")
+
+def keyed_names(uses: DataFrame, generation: int = 0) -> DataFrame:
+    """The result of `name_uses` with a `member_sk`."""
+    return assign_surrogate_keys(uses, ["dimension", "member_name"], "member_sk", generation)
+
+
+def name_members(silver: Callable[[Feed], DataFrame]) -> DataFrame:
+    """The keyed members of all name dimensions."""
+    return keyed_names(name_uses(silver)).select("dimension", "member_name", "member_sk")
 
 
 def name_dimension(members: DataFrame, dimension: NameDimension) -> DataFrame:
@@ -111,12 +126,17 @@ def name_dimension(members: DataFrame, dimension: NameDimension) -> DataFrame:
     )
 
 
-def dim_employee(employees: DataFrame) -> DataFrame:
-    """One current, keyed version of each Silver employee, valid from the hire date."""
-    versions = employees.select(
+def dim_employee(
+    employees: DataFrame, versions: DataFrame | None = None, generation: int = 0
+) -> DataFrame:
+    """The keyed `versions`, or else one current version of each employee from the hire date on."""
+    if versions is not None:
+        natural_key = ["employee_id", "effective_from"]
+        return assign_surrogate_keys(versions, natural_key, "employee_sk", generation)
+    current = employees.select(
         *EMPLOYEE_ATTRIBUTES,
         F.col("hire_date").alias("effective_from"),
         F.lit(None).cast("date").alias("effective_to"),
         F.lit(True).alias("is_current"),
     )
-    return assign_surrogate_keys(versions, ["employee_id"], "employee_sk")
+    return assign_surrogate_keys(current, ["employee_id"], "employee_sk", generation)

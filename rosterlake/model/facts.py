@@ -100,6 +100,11 @@ class Fact:
         names = {dimension.table: dimension.key for dimension in self.dimensions}
         return {**employee, **names, DIM_DATE: self.date_key}
 
+    @property
+    def stored_columns(self) -> list[str]:
+        """The columns of the stored table, which is partitioned by the last."""
+        return [*self.foreign_keys.values(), *self.values, "year"]
+
     def has_labels(self) -> Column:
         """Whether a Silver row has every label that the fact needs."""
         return all_of(F.isnotnull(name) for name in (*self.label_names, *self.labels))
@@ -170,7 +175,12 @@ def snapshot_rows(employees: DataFrame, settings: Settings) -> DataFrame:
 
 
 def applications(candidates: DataFrame, settings: Settings) -> DataFrame:
-    """Admitted Silver candidates with cumulative funnel flags and the days it took to hire them.
+    """The admitted Silver candidates, with what `with_funnel` adds."""
+    return with_funnel(RECRUITMENT.admitted(candidates, settings))
+
+
+def with_funnel(candidates: DataFrame) -> DataFrame:
+    """Add cumulative funnel flags, and the days that it took to hire a candidate.
 
     The furthest stage alone decides who counts as hired, since the final status may lag behind.
     """
@@ -180,7 +190,7 @@ def applications(candidates: DataFrame, settings: Settings) -> DataFrame:
         for reached, name in STAGE_FLAGS.items()
     }
     days = F.datediff("furthest_stage_date", "applied_date")
-    return RECRUITMENT.admitted(candidates, settings).withColumns(
+    return candidates.withColumns(
         {**flags, "time_to_hire_days": F.when((stage == words.HIRED) & (days >= 0), days)}
     )
 

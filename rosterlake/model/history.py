@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rosterlake.functions.periods import month_number
 from rosterlake.functions.text import parse_date
 from rosterlake.model import silver, snapshot
+from rosterlake.model.dimensions import EMPLOYEE_ATTRIBUTES
 from rosterlake.operators.dedup import keep_first
 from rosterlake.settings import Settings
 from rosterlake.sources.feeds import ASSIGNMENTS
@@ -22,19 +23,21 @@ def latest_assignments(raw: DataFrame) -> DataFrame:
     return keep_first(dated.dropna(subset="day"), [silver.RECORD_KEY, "day"], order).drop("day")
 
 
+def cleaned(latest: DataFrame) -> DataFrame:
+    """The result of `latest_assignments`, trimmed and typed."""
+    return silver.typed(latest, ASSIGNMENTS).select(ASSIGNMENTS.columns)
+
+
 def versions(assignments: DataFrame) -> DataFrame:
-    """Turn `latest_assignments` into gapless versions; a confirmation opens none.
+    """Turn `cleaned` assignments into gapless versions; a confirmation opens none.
 
     A version holds from `effective_from` up to, but not on, `effective_to`. The input has one row
     per employee and day at most, which bounds the windows.
     """
     timeline = Window.partitionBy("employee_id").orderBy("effective_date")
     placement = F.struct("department", "manager_id")
-    changes = (
-        silver.typed(assignments, ASSIGNMENTS)
-        .withColumn("changed", ~placement.eqNullSafe(F.lag(placement).over(timeline)))
-        .where("changed")
-    )
+    changed = ~placement.eqNullSafe(F.lag(placement).over(timeline))
+    changes = assignments.withColumn("changed", changed).where("changed")
     return changes.select(
         "employee_id",
         "department",
@@ -44,6 +47,35 @@ def versions(assignments: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.isnull("effective_to"))
 
 
+def employee_versions(employees: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Versions of the Silver employees that cover every date, exactly one of them current.
+
+    The dates before an employee's first assignment, or all if there is none, share a fallback
+    version. It has no `effective_from`, and the department and manager of today.
+    """
+    recorded = versions(assignments)
+    first = recorded.groupBy("employee_id").agg(F.min("effective_from").alias("effective_to"))
+    fallbacks = employees.join(first, "employee_id", "left")
+    past = recorded.join(employees.drop("department", "manager_id"), "employee_id")
+    return past.unionByName(fallbacks, allowMissingColumns=True).select(
+        *EMPLOYEE_ATTRIBUTES,
+        "department",
+        "effective_from",
+        "effective_to",
+        F.isnull("effective_to").alias("is_current"),
+    )
+
+
+def versions_by_month(dim_employee: DataFrame, settings: Settings) -> DataFrame:
+    """Per employee, the keyed `versions` that hold at a month-end. The calendar bounds them."""
+    version = F.struct("employee_sk", "department", "valid_from", "valid_until")
+    return (
+        _with_valid_months(dim_employee, settings)
+        .groupBy("employee_id")
+        .agg(F.collect_list(version).alias("versions"))
+    )
+
+
 def snapshot_as_of_history(
     employments: DataFrame, history: DataFrame, settings: Settings
 ) -> DataFrame:
@@ -77,13 +109,23 @@ def _month_ranges(history: DataFrame, settings: Settings) -> DataFrame:
 
     The first of them has no `piece_from`, so that its piece also takes the months before it.
     """
-    start, end = month_number(settings.calendar_start), month_number(settings.calendar_end)
-    ranges = history.select(
+    ranges = _with_valid_months(history, settings).select(
         "employee_id",
         F.col("department").alias("past_department_name"),
         F.col("manager_id").alias("past_manager_id"),
-        F.greatest(month_number("effective_from"), start).alias("valid_from"),
-        F.least(month_number("effective_to") - 1, end).alias("valid_until"),
-    ).where("valid_from <= valid_until")
+        "valid_from",
+        "valid_until",
+    )
     timeline = Window.partitionBy("employee_id").orderBy("valid_from")
     return ranges.withColumn("piece_from", F.lag("valid_until").over(timeline) + 1)
+
+
+def _with_valid_months(history: DataFrame, settings: Settings) -> DataFrame:
+    """The versions that cover month-ends of the calendar, with the first and last such month."""
+    start, end = month_number(settings.calendar_start), month_number(settings.calendar_end)
+    return history.withColumns(
+        {
+            "valid_from": F.greatest(month_number("effective_from"), start),
+            "valid_until": F.least(month_number("effective_to") - 1, end),
+        }
+    ).where("valid_from <= valid_until")

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlake.functions.arithmetic import Ratio
 from rosterlake.functions.text import tidy
 from rosterlake.model import facts, silver, snapshot
+from rosterlake.model.dimensions import EMPLOYEE_ATTRIBUTES
 from rosterlake.model.optional_rules import apply_optional_rules
+from rosterlake.operators.joins import fits_broadcast
 from rosterlake.settings import DEFAULTS, Settings
 from rosterlake.sources.feeds import CANDIDATES, EMPLOYEES, REQUISITIONS, SURVEY, Feed, read_feed
 
@@ -25,8 +28,12 @@ class Mart(ABC):
         self.settings = settings
 
     @abstractmethod
+    def employees(self) -> DataFrame:
+        """One cleaned row per employee, whether or not they appear in the snapshot."""
+
     def employments(self) -> DataFrame:
-        """One row per employee in the snapshot, with labels and all employee attributes."""
+        """One row per employee in the snapshot, with today's labels and all attributes."""
+        return facts.employments(self.employees(), self.settings)
 
     @abstractmethod
     def snapshot(self, *employee_attributes: str) -> DataFrame:
@@ -52,6 +59,15 @@ class Mart(ABC):
     def answers(self, *employee_attributes: str) -> DataFrame:
         """One row per survey answer."""
 
+    def answers_for(
+        self, ratios: Mapping[str, Ratio], columns: Sequence[str]
+    ) -> tuple[DataFrame, Mapping[str, Ratio]]:
+        """Rows with these `columns` of answers and employees, and the `ratios` as they apply there.
+
+        The rows may be sums of several answers, where that makes them cheaper to get.
+        """
+        return self.answers(*(name for name in columns if name in EMPLOYEE_ATTRIBUTES)), ratios
+
     def hires(self) -> DataFrame:
         """The applications that ended in a hire, with their time to fill."""
         return self.with_time_to_fill(self.applications().where("hired_flag = 1"))
@@ -75,8 +91,8 @@ class LiveMart(Mart):
         """The mart over a folder of raw Parquet tables."""
         return cls(lambda feed: read_feed(spark, data_dir, feed), settings)
 
-    def employments(self) -> DataFrame:
-        return facts.employments(self.silver(EMPLOYEES), self.settings)
+    def employees(self) -> DataFrame:
+        return self.silver(EMPLOYEES)
 
     def snapshot(self, *employee_attributes: str) -> DataFrame:
         return snapshot.expand_months(self.employments())
@@ -103,6 +119,22 @@ class LiveMart(Mart):
         keys_like = self._raw_keys(SURVEY, "employee_id")
         return facts.answers(self.silver(SURVEY), employees, self.settings, keys_like)
 
+    def answers_for(
+        self, ratios: Mapping[str, Ratio], columns: Sequence[str]
+    ) -> tuple[DataFrame, Mapping[str, Ratio]]:
+        attributes = [name for name in columns if name in EMPLOYEE_ATTRIBUTES]
+        employees = self.silver(EMPLOYEES).select("employee_id", *attributes)
+        if fits_broadcast(employees):
+            return super().answers_for(ratios, columns)
+        # Summing first leaves the join a row per form, not per answer, and no hot shared login.
+        forms = (
+            facts.dated_answers(self.silver(SURVEY), self.settings)
+            .groupBy("employee_id", *(name for name in columns if name not in attributes))
+            .agg(*(part for name, ratio in ratios.items() for part in ratio.parts(name)))
+        )
+        summed = {name: Ratio.of_parts(name).summed() for name in ratios}
+        return forms.join(employees, "employee_id"), summed
+
     def _cleaned(self, feed: Feed) -> DataFrame:
         return apply_optional_rules(silver.clean(self.bronze(feed), feed), feed, self.settings)
 

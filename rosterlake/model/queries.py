@@ -103,5 +103,5 @@ def snapshot_as_of_history(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = LiveMart.open(spark, data_dir)
     assignments = history.latest_assignments(read_feed(spark, data_dir, ASSIGNMENTS))
     return history.snapshot_as_of_history(
-        mart.employments(), history.versions(assignments), mart.settings
+        mart.employments(), history.versions(history.cleaned(assignments)), mart.settings
     )

@@ -4,26 +4,25 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.arithmetic import all_of
-from rosterlake.functions.periods import date_key
-from rosterlake.model import dimensions, facts, snapshot
+from rosterlake.model import dimensions, history
 from rosterlake.model.dimensions import DIM_DATE, DIM_EMPLOYEE, NAME_DIMENSIONS
 from rosterlake.model.facts import FACTS, Fact
+from rosterlake.model.keyed_facts import ARRIVES, keyed_rows
 from rosterlake.model.optional_rules import apply_optional_rules
 from rosterlake.operators.grouping import row_counts
-from rosterlake.operators.joins import lookup_join, side_by_side
-from rosterlake.plans.stored_mart import REQUISITIONS_TABLE
+from rosterlake.operators.joins import side_by_side
+from rosterlake.plans.stored_mart import SILVER_COPIES
 from rosterlake.plans.warehouse import Warehouse
 from rosterlake.session import concurrently
 from rosterlake.settings import DEFAULTS, Settings
-from rosterlake.sources.feeds import EMPLOYEES, REQUISITIONS, Feed
-from rosterlake.sources.store import Store
+from rosterlake.sources.feeds import ASSIGNMENTS, EMPLOYEES
 
 log = logging.getLogger(__name__)
 
@@ -34,9 +33,8 @@ GOLD_TABLES = (
     DIM_EMPLOYEE,
     *FACT_TABLES,
 )
-_NAME_MEMBERS = "name_members"
+NAME_MEMBERS = "name_members"
 
-SilverReader = Callable[[Feed], DataFrame]
 Listener = Callable[[str], None]
 
 
@@ -56,70 +54,47 @@ def load_gold(
     read_silver = cache(lambda feed: apply_optional_rules(silver.read(feed), feed, settings))
 
     def write_all(tables: Mapping[str, DataFrame]) -> None:
-        concurrently(spark, lambda name: _write(gold, name, tables[name], on_written), tables)
-
+        def write(name: str) -> None:
+            with _writing(name, on_written):
+                gold.replace(name, tables[name])
+
+        concurrently(spark, write, tables)
+
+    def write_fact(fact: Fact) -> None:
+        """Keys are resolved once, and one write parts the fact's rows from those set aside."""
+        columns = {fact.table: fact.stored_columns, excluded_table(fact): fact.feed.columns}
+        table = F.when(F.col(ARRIVES), fact.table).otherwise(excluded_table(fact))
+        with _writing(fact.table, on_written):
+            rows = keyed_rows(fact, read_silver(fact.feed), gold.read, settings)
+            gold.replace_split(rows, table, columns, partition_by=["year"])
+
+    versions = None
+    if settings.history:
+        assignments = apply_optional_rules(silver.assignments(), ASSIGNMENTS, settings)
+        versions = history.employee_versions(read_silver(EMPLOYEES), assignments)
     write_all(
         {
             DIM_DATE: dimensions.dim_date(spark, settings),
-            DIM_EMPLOYEE: dimensions.dim_employee(read_silver(EMPLOYEES)),
-            REQUISITIONS_TABLE: read_silver(REQUISITIONS),
-            _NAME_MEMBERS: dimensions.name_members(read_silver),
+            DIM_EMPLOYEE: dimensions.dim_employee(read_silver(EMPLOYEES), versions),
+            NAME_MEMBERS: dimensions.keyed_names(dimensions.name_uses(read_silver, versions)),
+            **{table: read_silver(feed) for feed, table in SILVER_COPIES.items()},
         }
     )
-    members = gold.read(_NAME_MEMBERS)
+    members = gold.read(NAME_MEMBERS)
     write_all({each.table: dimensions.name_dimension(members, each) for each in NAME_DIMENSIONS})
-    concurrently(spark, lambda fact: write_all(_fact(fact, read_silver, gold, settings)), FACTS)
+    concurrently(spark, write_fact, FACTS)
     gold.commit(silver_version=silver.store.version, settings=settings.to_dict())
 
 
-def _write(gold: Store, name: str, rows: DataFrame, on_written: Listener | None) -> None:
+@contextmanager
+def _writing(name: str, on_written: Listener | None) -> Iterator[None]:
     started = time.monotonic()
-    gold.replace(name, rows, partition_by=["year"] if name in FACT_TABLES else [])
+    yield
     log.info("wrote %s in %.1f s", name, time.monotonic() - started)
     if on_written:
         on_written(name)
 
 
-def _fact(
-    fact: Fact, silver: SilverReader, gold: Store, settings: Settings
-) -> dict[str, DataFrame]:
-    """A fact table, and the table of the Silver rows that it sets aside."""
-    rows, keys = _resolve_keys(silver(fact.feed), fact, gold)
-    arrives = F.coalesce(fact.admits(settings) & all_of(map(F.isnotnull, keys)), F.lit(False))
-    shaped = _shape(rows.where(arrives), fact, silver, settings)
-    dated = shaped.withColumns({fact.date_key: date_key(fact.date), "year": F.year(fact.date)})
-    return {
-        fact.table: dated.select(*fact.foreign_keys.values(), *fact.values, "year"),
-        excluded_table(fact): rows.where(~arrives).select(fact.feed.columns),
-    }
-
-
-def _resolve_keys(rows: DataFrame, fact: Fact, gold: Store) -> tuple[DataFrame, list[str]]:
-    """Silver rows with the surrogate keys of a fact, null where none matches, and their names."""
-    lookups = {
-        dimension.key: gold.read(dimension.table).select(
-            F.col(dimension.label).alias(dimension.sources[fact.feed]), dimension.key
-        )
-        for dimension in fact.dimensions
-    }
-    if fact.per_employee:
-        lookups["employee_sk"] = gold.read(DIM_EMPLOYEE).select("employee_id", "employee_sk")
-    resolved = rows
-    for lookup in lookups.values():
-        resolved = lookup_join(
-            resolved, lookup, lookup.columns[0], "left", spread_by=fact.feed.key, keys_like=rows
-        )
-    return resolved, list(lookups)
-
-
-def _shape(rows: DataFrame, fact: Fact, silver: SilverReader, settings: Settings) -> DataFrame:
-    if fact is facts.SNAPSHOT:
-        return snapshot.expand_months(facts.employments(rows, settings))
-    if fact is facts.RECRUITMENT:
-        return facts.with_time_to_fill(facts.applications(rows, settings), silver(REQUISITIONS))
-    return facts.dated_answers(rows, settings)
-
-
 def gold_audit(warehouse: Warehouse) -> DataFrame:
     """Rows stored per Gold table, and the Silver rows that each fact set aside."""
     gold = warehouse.gold()

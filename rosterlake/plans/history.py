@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rosterlake.model import history, silver
-from rosterlake.operators.keys import assign_surrogate_keys
+from rosterlake.operators.keys import assign_surrogate_keys, keep_surrogate_keys
 from rosterlake.sources.feeds import ASSIGNMENTS
 from rosterlake.sources.store import Store
 
@@ -24,25 +23,15 @@ def merge_assignments(store: Store, raw: DataFrame) -> DataFrame:
     employees = silver.record_keys(raw, ASSIGNMENTS)
     record_keys = employees.toDF(silver.RECORD_KEY)
     if ASSIGNMENTS.name in store:
-        held = store.read(ASSIGNMENTS.name).join(record_keys, silver.RECORD_KEY, "left_semi")
+        held = store.read_keys(ASSIGNMENTS.name, record_keys)
         raw = raw.unionByName(held.select(raw.columns))
     assignments = store.upsert(ASSIGNMENTS.name, record_keys, history.latest_assignments(raw))
 
-    versions = assign_surrogate_keys(
-        history.versions(assignments), history.VERSION_KEY, "employee_sk", generation=store.version
-    )
+    versions = history.versions(history.cleaned(assignments))
+    versions = assign_surrogate_keys(versions, history.VERSION_KEY, "employee_sk", store.version)
     if HISTORY in store:
-        earlier = store.read(HISTORY).join(employees, "employee_id", "left_semi")
-        versions = _with_earlier_keys(versions, earlier)
+        earlier = store.read_keys(HISTORY, employees)
+        versions = keep_surrogate_keys(versions, earlier, history.VERSION_KEY, "employee_sk")
     store.upsert(HISTORY, employees, versions)
     store.commit()
     return store.read(HISTORY)
-
-
-def _with_earlier_keys(versions: DataFrame, earlier: DataFrame) -> DataFrame:
-    keys = earlier.select(*history.VERSION_KEY, F.col("employee_sk").alias("earlier_sk"))
-    return (
-        versions.join(keys, history.VERSION_KEY, "left")
-        .withColumn("employee_sk", F.coalesce("earlier_sk", "employee_sk"))
-        .select(versions.columns)
-    )

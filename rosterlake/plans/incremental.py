@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.arithmetic import any_of
 from rosterlake.model import facts, snapshot
+from rosterlake.operators.grouping import adjusted
 from rosterlake.operators.joins import side_by_side, union_all
 from rosterlake.plans.silver_tables import SilverTables
 from rosterlake.plans.warehouse import Warehouse
@@ -16,6 +17,8 @@ from rosterlake.session import concurrently
 from rosterlake.settings import Settings
 from rosterlake.sources.feeds import EMPLOYEES, FEEDS, Feed
 
+_MONTHLY_TOTALS = "monthly_totals"
+_MONTH = ("snapshot_date", "department_name")
 _RESTATED_TOTALS = ("headcount", "new_hires", "terminations")
 
 
@@ -81,36 +84,54 @@ def withdraw_files(
 
 
 def load_snapshot(tables: SilverTables, raw_employees: DataFrame, settings: Settings) -> None:
-    """Store Silver employees and their snapshot side by side, for `refresh_snapshot` to keep up."""
+    """Store Silver employees, their snapshot and its totals, for `refresh_snapshot` to keep up."""
     tables.rebuild(EMPLOYEES, raw_employees)
-    rows = facts.snapshot_rows(tables.read(EMPLOYEES), settings)
-    tables.store.replace(facts.SNAPSHOT.table, rows)
+    employees = tables.read(EMPLOYEES)
+    tables.store.replace_all(
+        {
+            facts.SNAPSHOT.table: facts.snapshot_rows(employees, settings),
+            _MONTHLY_TOTALS: _monthly_totals(employees, settings),
+        }
+    )
     tables.store.commit(settings=settings.to_dict())
 
 
 def refresh_snapshot(tables: SilverTables, delivered: DataFrame) -> DataFrame:
     """Recompute the stored snapshot rows of the employees in a delivery.
 
+    The totals are adjusted by what those employees added before and add now, so the snapshot itself
+    is not read.
+
     Returns:
         The months and departments whose headcount, hires or exits changed, with both versions.
     """
-    store, name = tables.store, facts.SNAPSHOT.table
+    store = tables.store
     settings = Settings.from_dict(store.notes["settings"])
-    before = store.read(name)
     employees = tables.merge(EMPLOYEES, delivered)
-    store.upsert(name, employees.keys, facts.snapshot_rows(employees.after, settings))
+    rows = facts.snapshot_rows(employees.after, settings)
+    store.upsert(facts.SNAPSHOT.table, employees.keys, rows)
+    before = store.read(_MONTHLY_TOTALS)
+    totals = adjusted(
+        before,
+        _MONTH,
+        plus=_monthly_totals(employees.after, settings),
+        minus=_monthly_totals(employees.before, settings),
+    )
+    after = store.replace(_MONTHLY_TOTALS, totals)
     store.commit()
-    return _restated_months({"before": before, "after": store.read(name)})
+    return _restated_months({"before": before, "after": after})
+
+
+def _monthly_totals(employees: DataFrame, settings: Settings) -> DataFrame:
+    totals = snapshot.monthly_totals(facts.employments(employees, settings), ["department_name"])
+    return totals.select(*_MONTH, *_RESTATED_TOTALS)
 
 
 def _restated_months(versions: Mapping[str, DataFrame]) -> DataFrame:
-    grain = ["snapshot_date", "department_name"]
     totals = [
-        snapshot.sum_flags(rows.groupBy(grain)).select(
-            *grain, *(F.col(total).alias(f"{total}_{version}") for total in _RESTATED_TOTALS)
-        )
+        rows.withColumnsRenamed({total: f"{total}_{version}" for total in _RESTATED_TOTALS})
         for version, rows in versions.items()
     ]
     columns = [f"{total}_{version}" for total in _RESTATED_TOTALS for version in versions]
     differs = any_of(F.col(f"{name}_before") != F.col(f"{name}_after") for name in _RESTATED_TOTALS)
-    return side_by_side(totals, grain).fillna(0, columns).where(differs).select(*grain, *columns)
+    return side_by_side(totals, _MONTH).fillna(0, columns).where(differs).select(*_MONTH, *columns)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlake.plans.gold import GOLD_TABLES
 from rosterlake.plans.warehouse import Warehouse
 from rosterlake.reports.views import VIEWS
+from rosterlake.sources.files import Location
+from rosterlake.sources.store import Store
 
 
 def precompute_views(warehouse: Warehouse) -> None:
@@ -34,6 +36,67 @@ def publish_views(warehouse: Warehouse) -> list[str]:
     return [*GOLD_TABLES, *VIEWS]
 
 
+def publish_to_catalog(warehouse: Warehouse, database: str) -> None:
+    """Give the Gold tables and the precomputed views names in a database of Spark's catalog.
+
+    Other sessions can read them, for as long as the catalog lasts: until the application ends with
+    Spark's built-in one, and for good with a metastore. Each name is a view of one stored folder,
+    and publishing again points it to the new one.
+    """
+    spark, gold = warehouse.spark, warehouse.gold()
+    if warehouse.precomputed_views().notes.get("gold_version") != gold.version:
+        precompute_views(warehouse)
+    copies = warehouse.precomputed_views()
+    scattered = {name: gold.read(name) for name in GOLD_TABLES if not gold.sole_folder(name)}
+    if scattered:
+        copies.replace_all(scattered)
+        copies.commit()
+
+    home = str(Location(spark, f"{warehouse.folder}/catalog"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {{home}}", home=home)
+    for name in (*GOLD_TABLES, *VIEWS):
+        rows = _selection(copies if name in (*VIEWS, *scattered) else gold, name)
+        spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{name} AS {rows}")
+
+
+def _selection(store: Store, name: str) -> str:
+    columns = ", ".join(map(_quoted, store.read(name).columns))
+    return f"SELECT {columns} FROM parquet.{_quoted(store.sole_folder(name))}"
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
+
+
+def attrition_with_versions(spark: SparkSession, database: str) -> DataFrame:
+    """The published attrition view, read by its catalog name, with what stands behind each row.
+
+    `versions` counts the employee versions in the row's quarter and department, and `answers` the
+    survey answers that those versions gave in that quarter.
+    """
+    prefix = _quoted(database)
+    return spark.sql(
+        f"""
+        WITH present AS (
+            SELECT DISTINCT quarter_name, department_sk, employee_sk
+            FROM {prefix}.fact_employee_snapshot JOIN {prefix}.dim_date USING (date_sk)
+        ), answered AS (
+            SELECT quarter_name, employee_sk, count(*) AS answers
+            FROM {prefix}.fact_survey JOIN {prefix}.dim_date ON survey_date_sk = date_sk
+            GROUP BY ALL
+        ), behind AS (
+            SELECT quarter_name, department_sk, count(*) AS versions,
+                coalesce(sum(answers), 0) AS answers
+            FROM present LEFT JOIN answered USING (quarter_name, employee_sk)
+            GROUP BY ALL
+        )
+        SELECT report.*, versions, answers
+        FROM behind JOIN {prefix}.dim_department USING (department_sk)
+        JOIN {prefix}.attrition_by_department report USING (quarter_name, department_name)
+        """
+    ).select(*spark.table(f"{prefix}.attrition_by_department").columns, "versions", "answers")
+
+
 def read_views_back(spark: SparkSession) -> DataFrame:
     """The row count and a control total of each registered view, as a SQL user gets them."""
     return spark.sql(

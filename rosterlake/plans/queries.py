@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,9 @@ from rosterlake.model.dimensions import DIM_EMPLOYEE
 from rosterlake.model.mart import LiveMart
 from rosterlake.operators.joins import union_all
 from rosterlake.plans import bronze, gold, history, incremental, publish, silver, trial
+from rosterlake.plans.gold_merge import merge_gold
 from rosterlake.plans.refresh import refresh
-from rosterlake.settings import DEFAULTS
+from rosterlake.settings import DEFAULTS, Settings
 from rosterlake.sources import deliveries
 from rosterlake.sources.feeds import (
     ASSIGNMENTS,
@@ -32,6 +34,19 @@ def warehouse_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh(spark, data_dir, trial.empty_warehouse(spark).folder, DEFAULTS.as_of)
 
 
+def warehouse_history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the nightly refresh with history, and read its attrition from another session."""
+    folder, database = trial.empty_warehouse(spark).folder, f"trial_{uuid.uuid4().hex}"
+    settings = Settings(history=True)
+    refresh(spark, data_dir, folder, settings.as_of, settings=settings, database=database)
+    reader = spark.newSession()
+    partitions = "spark.sql.shuffle.partitions"
+    reader.conf.set(partitions, spark.conf.get(partitions))
+    read_back = f"{scratch_folder(spark, 'read-back')}/rows"
+    publish.attrition_with_versions(reader, database).write.parquet(read_back)
+    return spark.read.parquet(read_back)
+
+
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the headline view while a refresh lies broken off in Gold, and after its restart."""
     warehouse = trial.gold_warehouse(spark, data_dir)
@@ -80,6 +95,14 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.merge_deliveries(warehouse)
 
 
+def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, carry the delivered files through it, and return the changed rows."""
+    warehouse = trial.gold_warehouse(spark, data_dir)
+    bronze.ingest(warehouse, deliveries.read_delivery(spark, data_dir))
+    incremental.merge_deliveries(warehouse)
+    return merge_gold(warehouse)
+
+
 def snapshot_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the snapshot, apply the delivered employee files, and return the restated months."""
     tables = trial.empty_warehouse(spark).silver()

@@ -17,9 +17,10 @@ from rosterlake.operators.joins import union_all
 from rosterlake.plans import validation
 from rosterlake.plans.bronze import attach_history, ingest
 from rosterlake.plans.gold import GOLD_TABLES, Listener, load_gold
+from rosterlake.plans.gold_merge import can_merge_gold, merge_gold
 from rosterlake.plans.incremental import can_merge, merge_deliveries
-from rosterlake.plans.publish import precompute_views, publish_views
-from rosterlake.plans.silver import load_silver, silver_is_current
+from rosterlake.plans.publish import precompute_views, publish_to_catalog, publish_views
+from rosterlake.plans.silver import load_assignments, load_silver, silver_is_current
 from rosterlake.plans.warehouse import Warehouse
 from rosterlake.reports.views import VIEWS
 from rosterlake.settings import DEFAULTS, Settings
@@ -47,22 +48,24 @@ def refresh(
     strict: bool = False,
     incremental: bool = False,
     precompute: bool = False,
+    database: str | None = None,
     on_gold_written: Listener | None = None,
 ) -> DataFrame:
     """Land new files, rebuild Silver and Gold, publish the views and validate.
 
-    After a failure, just run it again. Files that have landed are skipped, and so is Silver if it
-    already reflects them. Until Gold is complete, readers keep the last one.
+    After a failure, just run it again. Files that have landed are skipped. Until Gold is
+    complete, readers keep the last one.
 
     Args:
         spark: The session.
         input_dir: Holds delivered files, and perhaps raw tables from earlier loads.
         warehouse_dir: Where the warehouse is, or is to be created.
         as_of: The reporting date.
-        settings: The calendar and thresholds.
+        settings: The calendar, thresholds and optional rules, and whether to keep history.
         strict: Whether to refuse to publish if Silver breaks a declared constraint.
-        incremental: Whether to merge new files into Silver, where possible, instead of rebuilding.
+        incremental: Whether to merge new files into Silver and Gold where possible.
         precompute: Whether to store the rows of the views, which makes reading them quick.
+        database: A catalog database in which the names are to outlast this session.
         on_gold_written: Called with the name of each Gold table once it has been written.
 
     Returns:
@@ -78,14 +81,20 @@ def refresh(
         ingest(warehouse, read_delivery(spark, input_dir))
     with _stage("silver"):
         _update_silver(warehouse, incremental)
-    if strict:
-        with _stage("constraints"):
-            validation.check_constraints(warehouse, settings, strict=True)
+        if settings.history:
+            load_assignments(warehouse)
+    with _stage("constraints"):
+        validation.check_constraints(warehouse, settings, strict=strict)
     with _stage("gold"):
-        load_gold(warehouse, settings, on_gold_written)
+        if incremental and can_merge_gold(warehouse, settings):
+            merge_gold(warehouse, settings)
+        else:
+            load_gold(warehouse, settings, on_gold_written)
     with _stage("views"):
         if precompute:
             precompute_views(warehouse)
+        if database:
+            publish_to_catalog(warehouse, database)
         publish_views(warehouse)
     with _stage("validation"):
         validation.validate(warehouse)
@@ -93,12 +102,10 @@ def refresh(
 
 
 def _update_silver(warehouse: Warehouse, incremental: bool) -> None:
-    if silver_is_current(warehouse):
-        return
-    if incremental and can_merge(warehouse):
-        merge_deliveries(warehouse)
-    else:
+    if not (incremental and can_merge(warehouse)):
         load_silver(warehouse)
+    elif not silver_is_current(warehouse):
+        merge_deliveries(warehouse)
 
 
 @contextmanager

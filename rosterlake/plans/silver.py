@@ -13,7 +13,7 @@ from rosterlake.operators.grouping import row_counts
 from rosterlake.operators.joins import side_by_side
 from rosterlake.plans.warehouse import Warehouse
 from rosterlake.session import concurrently
-from rosterlake.sources.feeds import FEEDS, SURVEY, Feed
+from rosterlake.sources.feeds import ASSIGNMENTS, FEEDS, SURVEY, Feed
 from rosterlake.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -34,6 +34,13 @@ def load_silver(warehouse: Warehouse) -> None:
     silver.store.commit(bronze_version=bronze.version)
 
 
+def load_assignments(warehouse: Warehouse) -> None:
+    """Rebuild the Silver assignments from Bronze, for a Gold with history."""
+    silver = warehouse.silver()
+    silver.rebuild_assignments(warehouse.bronze().read(ASSIGNMENTS.name))
+    silver.store.commit()
+
+
 def silver_is_current(warehouse: Warehouse) -> bool:
     """Whether Silver already reflects all of Bronze."""
     return warehouse.silver().store.notes.get("bronze_version") == warehouse.bronze().version

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.arithmetic import any_of
-from rosterlake.model import silver
+from rosterlake.model import history, silver
 from rosterlake.model.silver import RECORD_KEY, ROW_ID
 from rosterlake.operators.joins import lookup_join
-from rosterlake.sources.feeds import LOAD_DATE, SOURCE_FILE, Feed
+from rosterlake.sources.feeds import ASSIGNMENTS, LOAD_DATE, SOURCE_FILE, Feed
 from rosterlake.sources.store import Store
 
 _BRONZE_LOAD_DATE = "dw_bronze_load_date"
@@ -51,6 +51,18 @@ class SilverTables:
         """The cleaned rows; if `stamped`, with the time at which each was loaded into Silver."""
         return _visible(self.store.read(feed.name), feed, stamped)
 
+    def read_keys(self, feed: Feed, keys: DataFrame) -> DataFrame:
+        """The cleaned rows of some keys, without reading the buckets that hold none of them."""
+        return _visible(self.store.read_keys(feed.name, keys), feed)
+
+    def assignments(self) -> DataFrame:
+        """The cleaned assignments, one per employee and day. Only a load with history has them."""
+        return self.store.read(ASSIGNMENTS.name)
+
+    def rebuild_assignments(self, raw: DataFrame) -> None:
+        """Replace the assignments by the cleaned form of `raw`."""
+        self.store.replace(ASSIGNMENTS.name, history.cleaned(history.latest_assignments(raw)))
+
     def rebuild(self, feed: Feed, raw: DataFrame) -> None:
         """Replace a table by the cleaned form of `raw`."""
         self.store.replace(feed.name, _stored_form(self._not_withdrawn(feed, raw), feed))
@@ -62,8 +74,9 @@ class SilverTables:
             self.rebuild(feed, raw)
             first_rows = self.read(feed)
             return Change(keys, first_rows.where(F.lit(False)), first_rows)
-        # Setting the touched rows aside means that the table is scanned for them only once.
-        held = self.store.replace(f"{feed.name}_before_merge", self._stored_rows(feed, keys))
+        # Setting the touched rows aside means that their buckets are read only once.
+        stored = self.store.read_keys(feed.name, keys)
+        held = self.store.replace(f"{feed.name}_before_merge", stored)
         arrived = self._not_withdrawn(feed, raw).select(*feed.columns, LOAD_DATE)
         after = self._reprocess(feed, keys, arrived.unionByName(_raw_form(held, feed)))
         return Change(keys, _visible(held, feed), after)
@@ -79,16 +92,13 @@ class SilverTables:
         others = silver.with_row_id(silver.with_record_key(self._not_withdrawn(feed, bronze), feed))
         affected = keys.toDF(RECORD_KEY)
         remaining = lookup_join(others, affected, RECORD_KEY, "left_semi", spread_by=ROW_ID)
-        before = _visible(self._stored_rows(feed, keys), feed)
+        before = self.read_keys(feed, keys)
         return Change(keys, before, self._reprocess(feed, keys, remaining))
 
     def _not_withdrawn(self, feed: Feed, raw: DataFrame) -> DataFrame:
         prefixes = self.store.notes.get(_withdrawn_note(feed))
         return raw.where(~_is_from(prefixes)) if prefixes else raw
 
-    def _stored_rows(self, feed: Feed, keys: DataFrame) -> DataFrame:
-        return self.store.read(feed.name).join(keys, feed.key, "left_semi")
-
     def _reprocess(self, feed: Feed, keys: DataFrame, raw: DataFrame) -> DataFrame:
         """Derive only the distinct `keys` from their rows in `raw`, and return their new rows."""
         return _visible(self.store.upsert(feed.name, keys, _stored_form(raw, feed)), feed)

@@ -8,17 +8,19 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.periods import date_key
 from rosterlake.model import snapshot
 from rosterlake.model.dimensions import DIM_DATE, DIM_EMPLOYEE, EMPLOYEE_ATTRIBUTES
 from rosterlake.model.facts import RECRUITMENT, SNAPSHOT, SURVEY, Fact
+from rosterlake.model.keyed_facts import REQUISITIONS_TABLE
 from rosterlake.model.mart import Mart
 from rosterlake.operators.joins import lookup_join
 from rosterlake.settings import Settings
+from rosterlake.sources.feeds import EMPLOYEES, REQUISITIONS
 from rosterlake.sources.store import Store
 
-# Kept in Gold beside the star, because a position that nobody applied for appears in no fact.
-REQUISITIONS_TABLE = "requisitions"
+# Kept in Gold beside the star: a position that nobody applied for appears in no fact, and finding
+# one row per employee in the snapshot would mean reading all their months.
+SILVER_COPIES = {REQUISITIONS: REQUISITIONS_TABLE, EMPLOYEES: "employees"}
 
 
 class StoredMart(Mart):
@@ -32,13 +34,8 @@ class StoredMart(Mart):
         super().__init__(Settings.from_dict(gold.notes["settings"]))
         self.table = cache(gold.read)
 
-    def employments(self) -> DataFrame:
-        # An employee's first row is that of the hire month, or else opens the calendar.
-        opening = date_key(F.last_day(F.lit(self.settings.calendar_start)))
-        is_first = (F.col("new_hire_flag") == 1) | (F.col("date_sk") == opening)
-        first_rows = self.table(SNAPSHOT.table).where(is_first).drop(*SNAPSHOT.values)
-        people = first_rows.join(self._employees(EMPLOYEE_ATTRIBUTES), "employee_sk")
-        return self._named(people, SNAPSHOT, spread_by="employee_sk").drop("year", "date_sk")
+    def employees(self) -> DataFrame:
+        return self.table(SILVER_COPIES[EMPLOYEES])
 
     def snapshot(self, *employee_attributes: str) -> DataFrame:
         rows = self._dated(self._snapshot_with(employee_attributes), SNAPSHOT)

@@ -38,6 +38,10 @@ class Warehouse:
         """Stored copies of the reporting views, if any were asked for."""
         return Store(self.spark, f"{self.folder}/views")
 
+    def extracts(self) -> Store:
+        """Tables prepared for dashboards."""
+        return Store(self.spark, f"{self.folder}/extracts")
+
     def findings(self) -> Store:
         """Validation reports and quarantined rows."""
         return Store(self.spark, f"{self.folder}/findings")

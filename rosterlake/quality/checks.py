@@ -93,8 +93,8 @@ def _row_counts(layers: Layers) -> list[Check]:
         Check(
             2,
             "Every Silver employee is in the dimension",
-            "The dimension holds one version of each employee.",
-            actual=_rows(layers.gold(DIM_EMPLOYEE)),
+            "The dimension holds one current version of each employee.",
+            actual=_rows(layers.gold(DIM_EMPLOYEE), F.col("is_current")),
             expected=employees,
         ),
         Check(

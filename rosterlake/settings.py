@@ -28,6 +28,8 @@ class Settings:
         tolerance_pct: A load that keeps at least this share of its rows only warns.
         aliases_dir: A source folder whose `label_aliases` table is to standardise labels.
         one_answer_per_period: Whether only a person's last answer to a question counts.
+        history: Whether Gold keeps each employee's past departments and managers, and credits every
+            month to those of its time. Reports straight from raw tables use today's in any case.
     """
 
     as_of: date = date(2025, 12, 31)
@@ -38,6 +40,7 @@ class Settings:
     tolerance_pct: int = 98
     aliases_dir: str | None = None
     one_answer_per_period: bool = False
+    history: bool = False
 
     def __post_init__(self) -> None:
         if not self.first_year <= self.as_of.year <= self.last_year:

@@ -3,17 +3,20 @@
 Every write goes to a new folder, and a small numbered JSON file then names the folders that make
 up each table. Readers follow the newest such file. So they never see half a load, a job that
 dies leaves nothing to repair, and nothing is ever overwritten or deleted.
+
+A large table that is changed by key is laid out in hash buckets of that key, a folder each. A
+change then reads and writes only the buckets of its keys.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,8 +24,15 @@ from rosterlake.operators.joins import union_all
 from rosterlake.session import concurrently
 from rosterlake.sources.files import Location
 
-# Upserts are kept beside a table until they exceed this share of its size, and then folded in.
+# Buckets are made this large, and are made anew once they have grown several times as large.
+BUCKET_BYTES = 64 << 20
+_MAX_BUCKET_GROWTH = 4
+# Upserts are kept beside their buckets until they exceed this share of them, and then folded in.
 _MAX_PATCH_SHARE = 0.25
+MAX_APPENDED_FOLDERS = 64
+
+_BUCKET = "key_bucket"
+_PART = "table_part"
 # Columns that an upsert adds to its files: a row that only names a key, and a row it was given.
 _IS_KEY_ROW = "_is_key_row"
 _IS_NEW = "_is_new"
@@ -30,12 +40,31 @@ _IS_NEW = "_is_new"
 
 @dataclass(frozen=True)
 class _Table:
-    """Where a table's rows lie. Keys that occur in `patch` take their rows from there."""
+    """Where a table's rows lie. Keys that occur in `patches` take their rows from there."""
 
     schema: dict[str, Any]
     folders: list[str]
-    patch: str | None = None
+    patches: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    buckets: int = 1
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets))
+
+    def only(self, wanted: Callable[[str], bool]) -> _Table:
+        folders, patches = (list(filter(wanted, each)) for each in (self.folders, self.patches))
+        return replace(self, folders=folders, patches=patches)
+
+    def split(self, keys: DataFrame) -> tuple[_Table, _Table]:
+        """The buckets in which these keys belong, and the others."""
+        if self.buckets == 1:
+            return self, self.only(lambda _: False)
+        names = {f"{_BUCKET}={row[0]}" for row in keys.select(self.bucket()).distinct().collect()}
+
+        def is_touched(folder: str) -> bool:
+            return folder.rpartition("/")[2] in names
+
+        return self.only(is_touched), self.only(lambda folder: not is_touched(folder))
 
 
 class Store:
@@ -62,33 +91,61 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now. Later changes do not affect the returned DataFrame."""
-        if name not in self:
-            raise LookupError(f"{self._root} holds no table {name!r}")
-        table = self._tables[name]
-        rows = self._scan(table, table.folders)
-        if table.patch is None:
-            return rows
-        patch = self._scan(table, [table.patch], _IS_KEY_ROW)
-        untouched = rows.join(patch.where(_IS_KEY_ROW), table.key, "left_anti")
-        return union_all([untouched, patch.where(F.isnull(_IS_KEY_ROW))]).select(rows.columns)
+        return self._rows(self._table(name))
+
+    def read_keys(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of some keys, from their buckets alone. Upserts must use the same key."""
+        touched, _ = self._table(name).split(keys)
+        rows = self._rows(touched)
+        return rows.join(keys, keys.columns, "left_semi").select(rows.columns)
 
     def read_appended(self, name: str, since: Store) -> DataFrame:
         """The rows that were appended or attached to a table after an earlier version."""
         earlier = set(since._folders(name))
         added = [folder for folder in self._folders(name) if folder not in earlier]
-        return self._scan(self._tables[name], added)
+        return self._scan(self._table(name), added)
+
+    def sole_folder(self, name: str) -> str | None:
+        """The folder that holds exactly a table's rows, if there is one."""
+        table = self._table(name)
+        return table.folders[0] if len(table.folders) == 1 and not table.patches else None
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of a table, and return the stored table."""
-        folder = self._write(name, rows, partition_by)
-        self._tables[name] = _Table(rows.schema.jsonValue(), [folder])
+        self._tables[name] = _Table(rows.schema.jsonValue(), [self._write(name, rows)])
         return self.read(name)
 
+    def replace_split(
+        self,
+        rows: DataFrame,
+        table_name: Column,
+        columns: Mapping[str, Sequence[str]],
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        """Replace several tables in one pass. Each gets its `columns` of the rows that name it."""
+        named = rows.withColumn(_PART, table_name)
+        folder = self._write(next(iter(columns)), named, [_PART, *partition_by])
+        for name, own in columns.items():
+            part = [each for each in self._subfolders(folder) if each.endswith(f"={name}")]
+            self._tables[name] = _Table(rows.select(*own).schema.jsonValue(), part)
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table that is neither partitioned nor upserted into."""
         folders = [*self._folders(name), self._write(name, rows)]
         self._tables[name] = _Table(rows.schema.jsonValue(), folders)
 
+    def compact(self, name: str) -> None:
+        """Merge the smaller half of an appended table's folders, once they are too many.
+
+        `read_appended` would then see the merged rows as new.
+        """
+        table = self._table(name)
+        if len(table.folders) > MAX_APPENDED_FOLDERS:
+            by_size = sorted(table.folders, key=lambda folder: self._size([folder]))
+            half = len(by_size) // 2 + 1
+            merged = self._write(name, self._scan(table, by_size[:half]).hint("rebalance"))
+            self._tables[name] = replace(table, folders=[*by_size[half:], merged])
+
     def attach(self, name: str, path: str, schema: str) -> None:
         """Add existing Parquet data to a table without copying it, unless it is already there."""
         folders, folder = self._folders(name), str(Location(self.spark, path))
@@ -98,25 +155,26 @@ class Store:
     def upsert(self, name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Give the distinct `keys` the new `rows`, and return those as stored.
 
-        A key may have any number of new rows; with none it is deleted. The rows of other keys
-        stay in their files, so the write grows with the changes rather than with the table.
+        A key may have any number of new rows; with none it is deleted. Other buckets are neither
+        read nor written, except when the table has outgrown its buckets and is laid out anew.
         """
         if name not in self:
             return self.replace(name, rows)
-        table, key = self._tables[name], keys.columns
+        touched, others = self._split_into_small_buckets(name, keys)
         new = rows.withColumn(_IS_NEW, F.lit(True))
-        if self._patch_is_large(table):
-            untouched = self.read(name).join(keys, key, "left_anti")
-            folder = self._write(name, union_all([new, untouched]))
-            self._tables[name] = _Table(table.schema, [folder])
+        if self._size(touched.patches) > _MAX_PATCH_SHARE * self._size(touched.folders):
+            staying = self._rows(touched).join(keys, touched.key, "left_anti")
+            written = self._write_buckets(name, touched, union_all([new, staying]))
+            self._tables[name] = replace(others, folders=others.folders + written)
         else:
             parts = [new, keys.withColumn(_IS_KEY_ROW, F.lit(True))]
-            if table.patch:
-                earlier = self._scan(table, [table.patch], _IS_KEY_ROW)
-                parts.append(earlier.join(keys, key, "left_anti"))
-            folder = self._write(name, union_all(parts))
-            self._tables[name] = _Table(table.schema, table.folders, folder, key)
-        return self._scan(table, [folder], _IS_NEW).where(_IS_NEW).drop(_IS_NEW)
+            if touched.patches:
+                earlier = self._scan(touched, touched.patches, _IS_KEY_ROW)
+                parts.append(earlier.join(keys, touched.key, "left_anti"))
+            written = self._write_buckets(name, touched, union_all(parts))
+            folders = others.folders + touched.folders
+            self._tables[name] = replace(others, folders=folders, patches=others.patches + written)
+        return self._scan(touched, written, _IS_NEW).where(_IS_NEW).drop(_IS_NEW)
 
     def commit(self, **notes: Any) -> None:
         """Publish all changes at once. Raises FileExistsError if another writer came first."""
@@ -135,36 +193,67 @@ class Store:
         concurrently(self.spark, lambda name: self.append(name, tables[name]), tables)
 
     def unused_folders(self, since_version: int) -> list[str]:
-        """The folders that no commit from `since_version` on names, failed writes included."""
+        """The folders that no commit from `since_version` on needs, failed writes included."""
         used = {
             folder
             for version in range(since_version, self.version + 1)
             for table in Store(self.spark, str(self._root), version)._tables.values()
-            for folder in (*table.folders, table.patch)
+            for folder in (*table.folders, *table.patches)
         }
+        partly_used = {folder.rpartition("/")[0] for folder in used}
         parents = [self._root / name for name in self._tables]
         written = (f"{parent}/{child}" for parent in parents for child in parent.names())
-        return [folder for folder in written if folder not in used]
+        parts = (self._subfolders(each) if each in partly_used else [each] for each in written)
+        return [folder for folders in parts for folder in folders if folder not in used]
+
+    def _table(self, name: str) -> _Table:
+        if name not in self:
+            raise LookupError(f"{self._root} holds no table {name!r}")
+        return self._tables[name]
 
     def _folders(self, name: str) -> list[str]:
         return self._tables[name].folders if name in self else []
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"{self._root}/{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-        return folder
+    def _rows(self, table: _Table) -> DataFrame:
+        rows = self._scan(table, table.folders)
+        if not table.patches:
+            return rows
+        patch = self._scan(table, table.patches, _IS_KEY_ROW)
+        untouched = rows.join(patch.where(_IS_KEY_ROW), table.key, "left_anti")
+        return union_all([untouched, patch.where(F.isnull(_IS_KEY_ROW))]).select(rows.columns)
 
     def _scan(self, table: _Table, folders: Sequence[str], marker: str | None = None) -> DataFrame:
         schema = StructType.fromJson(table.schema)
         if marker:
             schema = schema.add(marker, "boolean")
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*folders).select(schema.names)
+
+    def _split_into_small_buckets(self, name: str, keys: DataFrame) -> tuple[_Table, _Table]:
+        table = replace(self._table(name), key=keys.columns)
+        touched, others = table.split(keys)
+        mean_size = self._size(touched.folders) // max(len(touched.folders), 1)
+        if mean_size <= _MAX_BUCKET_GROWTH * BUCKET_BYTES:
+            return touched, others
+        finer = replace(table, patches=[], buckets=table.buckets * mean_size // BUCKET_BYTES)
+        folders = self._write_buckets(name, finer, self._rows(table))
+        return replace(finer, folders=folders).split(keys)
+
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        folder = f"{self._root}/{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+        return folder
+
+    def _write_buckets(self, name: str, layout: _Table, rows: DataFrame) -> list[str]:
+        if layout.buckets == 1:
+            return [self._write(name, rows)]
+        bucketed = rows.withColumn(_BUCKET, layout.bucket()).hint("rebalance", _BUCKET)
+        return self._subfolders(self._write(name, bucketed, [_BUCKET]))
+
+    def _subfolders(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in Location(self.spark, folder).names() if "=" in name]
 
-    def _patch_is_large(self, table: _Table) -> bool:
-        if table.patch is None:
-            return False
-        table_size = sum(Location(self.spark, folder).size() for folder in table.folders)
-        return Location(self.spark, table.patch).size() > _MAX_PATCH_SHARE * table_size
+    def _size(self, folders: Sequence[str]) -> int:
+        return sum(Location(self.spark, folder).size() for folder in folders)
 
     def _commit_file(self, version: int) -> Location:
         return self._root / f"_commits/{version:08d}.json"

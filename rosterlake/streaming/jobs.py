@@ -26,7 +26,10 @@ def bronze_landing() -> StreamJob:
     def update(store: Store, lines: DataFrame) -> None:
         # A file that holds only its header would otherwise leave no trace.
         files = lines.select("feed_name", "file_name").distinct()
-        store.append_all({**bronze.split_lines(deliveries.with_target(lines)), _FILES_SEEN: files})
+        tables = {**bronze.split_lines(deliveries.with_target(lines)), _FILES_SEEN: files}
+        store.append_all(tables)
+        for name in tables:
+            store.compact(name)
 
     return StreamJob({deliveries.EXTRACT_LINES: deliveries.LINE_SCHEMA}, update, _lines_per_file)
 

@@ -18,6 +18,7 @@ from rosterlake.sources.store import Store
 
 # Says which table a streamed row came from.
 SOURCE_TABLE = "source_table"
+MAX_BATCH_BYTES = 64 << 30
 
 
 def feed_inputs(*feeds: Feed) -> dict[str, str]:
@@ -43,7 +44,12 @@ class StreamJob:
     aggregate: Callable[[DataFrame], DataFrame] | None = None
 
     def start(
-        self, spark: SparkSession, inbox_dir: str, output_dir: str, every: str | None = None
+        self,
+        spark: SparkSession,
+        inbox_dir: str,
+        output_dir: str,
+        every: str | None = None,
+        max_batch_bytes: int = MAX_BATCH_BYTES,
     ) -> StreamingQuery:
         """Start the job, or resume it from where it stopped.
 
@@ -53,9 +59,11 @@ class StreamJob:
             output_dir: Where the job keeps its tables and its checkpoint.
             every: An interval such as "5 minutes". Without one, the job stops once it has
                 processed the files that are there.
+            max_batch_bytes: A backlog is worked off in batches of about this much per input.
         """
         rows = union_all(
             spark.readStream.schema(schema)
+            .option("maxBytesPerTrigger", max_batch_bytes)
             .parquet(table_path(inbox_dir, name), recursiveFileLookup=True)
             .withColumn(SOURCE_TABLE, F.lit(name))
             for name, schema in self.inputs.items()

@@ -6,40 +6,30 @@ totals lose what the touched rows contributed before and gain what they contribu
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.arithmetic import Ratio
 from rosterlake.measures import kpi
-from rosterlake.model import facts, silver
+from rosterlake.model import facts
 from rosterlake.model.dimensions import calendar_columns
-from rosterlake.operators.joins import lookup_join, union_all
-from rosterlake.plans.silver_tables import SilverTables
+from rosterlake.operators.grouping import adjusted
+from rosterlake.operators.joins import union_all
+from rosterlake.plans.silver_tables import Change, SilverTables
 from rosterlake.reports import engagement
 from rosterlake.session import concurrently
 from rosterlake.settings import DEFAULTS, Settings
-from rosterlake.sources.feeds import CANDIDATES, REQUISITIONS, SURVEY, Feed
+from rosterlake.sources.feeds import CANDIDATES, REQUISITIONS, SURVEY
 from rosterlake.sources.store import Store
 from rosterlake.streaming.runner import SOURCE_TABLE, StreamJob, feed_inputs
-from rosterlake.vocabulary import HIRED
 
 _ALERTS = "engagement_alerts"
 _FUNNEL = "recruitment_funnel"
+_FILLS = "hires_per_requisition"
 _FUNNEL_FEEDS = (CANDIDATES, REQUISITIONS)
 _FUNNEL_GRAIN = ("quarter_name", "department_name")
 
 
-def _adjusted(
-    totals: DataFrame, grain: Sequence[str], *, plus: DataFrame, minus: DataFrame
-) -> DataFrame:
-    amounts = [column for column in plus.columns if column not in grain]
-    negated = minus.withColumns({name: -F.col(name) for name in amounts})
-    groups = union_all([totals, plus, negated]).groupBy(*grain)
-    return groups.agg(*(F.sum(name).alias(name) for name in amounts))
-
-
 def engagement_alerts(employees: DataFrame, settings: Settings = DEFAULTS) -> StreamJob:
     """Keep each department's engagement and alert current, for fixed Silver `employees`."""
     known = employees.select("employee_id")
@@ -51,7 +41,7 @@ def engagement_alerts(employees: DataFrame, settings: Settings = DEFAULTS) -> St
         change = SilverTables(store).merge(SURVEY, rows)
         current = totals(change.after)
         if _ALERTS in store:
-            current = _adjusted(
+            current = adjusted(
                 store.read(_ALERTS),
                 engagement.ALERT_GRAIN,
                 plus=current,
@@ -66,34 +56,31 @@ def engagement_alerts(employees: DataFrame, settings: Settings = DEFAULTS) -> St
 
 
 def recruitment_funnel(settings: Settings = DEFAULTS) -> StreamJob:
-    """Keep funnel counts and time to fill current from candidate and requisition updates."""
-
-    def totals(tables: Mapping[Feed, DataFrame], only: DataFrame | None = None) -> DataFrame:
-        rows = facts.applications(tables[CANDIDATES], settings)
-        if only is not None:
-            rows = rows.join(only, "candidate_id", "left_semi")
-        return (
-            facts.with_time_to_fill(rows, tables[REQUISITIONS])
-            .groupBy(*calendar_columns("applied_date", "quarter_name"), "department_name")
-            .agg(*kpi.funnel_counts(hires_as="hired"), *kpi.avg_time_to_fill().parts("days"))
-        )
+    """Keep funnel counts and time to fill current from candidate and requisition updates.
+
+    Hires are also counted per requisition. When one closes, that count says by how much the fill
+    times change, so no candidate outside the batch is read.
+    """
+
+    def applications(candidates: DataFrame) -> DataFrame:
+        rows = facts.applications(candidates, settings)
+        return rows.select("*", *calendar_columns("applied_date", "quarter_name"))
 
     def update(store: Store, rows: DataFrame) -> None:
         tables = SilverTables(store)
-        arrived = {feed: rows.where(F.col(SOURCE_TABLE) == feed.name) for feed in _FUNNEL_FEEDS}
-        before = {feed: tables.read(feed) for feed in arrived if feed.name in store}
-        concurrently(store.spark, lambda feed: tables.merge(feed, arrived[feed]), arrived)
-        after = {feed: tables.read(feed) for feed in arrived}
-        if before:
-            touched = _touched_candidates(before[CANDIDATES], arrived)
-            current = _adjusted(
-                store.read(_FUNNEL),
-                _FUNNEL_GRAIN,
-                plus=totals(after, only=touched),
-                minus=totals(before, only=touched),
-            ).where("applicants > 0")
-        else:
-            current = totals(after)
+        candidates, requisitions = concurrently(
+            store.spark,
+            lambda feed: tables.merge(feed, rows.where(F.col(SOURCE_TABLE) == feed.name)),
+            _FUNNEL_FEEDS,
+        )
+        before, after = applications(candidates.before), applications(candidates.after)
+        fills = _update_fills(tables, requisitions.keys, _hires(before), _hires(after))
+        current = adjusted(
+            store.read(_FUNNEL) if _FUNNEL in store else None,
+            _FUNNEL_GRAIN,
+            plus=_funnel_amounts(after, fills.after),
+            minus=_funnel_amounts(before, fills.before),
+        ).where("applicants > 0")
         days = Ratio.of_parts("days").value()
         store.replace(_FUNNEL, current.withColumn("avg_time_to_fill_days", days))
 
@@ -103,10 +90,25 @@ def recruitment_funnel(settings: Settings = DEFAULTS) -> StreamJob:
     return StreamJob(feed_inputs(*_FUNNEL_FEEDS), update, result)
 
 
-def _touched_candidates(candidates: DataFrame, arrived: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The ids of candidates with a new row, and of stored hires whose requisition has one."""
-    hires = candidates.where(F.col("furthest_stage") == HIRED).select("candidate_id", "req_id")
-    requisitions = silver.record_keys(arrived[REQUISITIONS], REQUISITIONS)
-    refilled = lookup_join(hires, requisitions, "req_id", "left_semi", spread_by="candidate_id")
-    updated = silver.record_keys(arrived[CANDIDATES], CANDIDATES)
-    return updated.union(refilled.select("candidate_id"))
+def _hires(applications: DataFrame) -> DataFrame:
+    hired = applications.where("hired_flag = 1 AND req_id IS NOT NULL")
+    return hired.select("req_id", *_FUNNEL_GRAIN, F.lit(1).cast("long").alias("hires"))
+
+
+def _update_fills(
+    tables: SilverTables, requisitions: DataFrame, before: DataFrame, after: DataFrame
+) -> Change:
+    """Update the hires and the fill time of the requisitions that a batch touches in any way."""
+    store = tables.store
+    keys = union_all([requisitions, before, after]).select("req_id").distinct()
+    days = tables.read_keys(REQUISITIONS, keys).select("req_id", facts.days_open().alias("days"))
+    held = store.read_keys(_FILLS, keys) if _FILLS in store else None
+    hires = adjusted(held, ["req_id", *_FUNNEL_GRAIN], plus=after, minus=before).where("hires > 0")
+    updated = store.upsert(_FILLS, keys, hires.join(days, "req_id", "left"))
+    return Change(keys, updated.where(F.lit(False)) if held is None else held, updated)
+
+
+def _funnel_amounts(applications: DataFrame, fills: DataFrame) -> DataFrame:
+    counts = applications.groupBy(*_FUNNEL_GRAIN).agg(*kpi.funnel_counts(hires_as="hired"))
+    days = Ratio(F.col("hires") * F.col("days"), F.col("hires")).parts("days")
+    return union_all([counts, fills.dropna(subset="days").select(*_FUNNEL_GRAIN, *days)])

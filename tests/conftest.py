@@ -7,6 +7,7 @@ import pytest
 
 from rosterlake.operators import joins
 from rosterlake.session import build_session
+from rosterlake.sources import store
 from tests import messy_company
 from tests.builders import write_sources
 
@@ -31,16 +32,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic raw tables of a company of about 2,000 people."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
     """The same for about 20,000 people, which is enough to judge a model by."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -80,6 +87,12 @@ def with_salting(without_broadcasts, monkeypatch):
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 10)
 
 
+@pytest.fixture
+def with_small_buckets(monkeypatch):
+    """Lay even small stored tables out in several buckets."""
+    monkeypatch.setattr(store, "BUCKET_BYTES", 4_000)
+
+
 @pytest.fixture
 def without_coalescing(spark):
     """Keep small shuffle partitions apart, so that their balance can be seen."""

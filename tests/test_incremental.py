@@ -6,14 +6,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterlake.model import facts, silver
+from rosterlake.model.dimensions import NAME_DIMENSIONS
 from rosterlake.plans import bronze, incremental, trial
+from rosterlake.plans.gold import excluded_table, load_gold
+from rosterlake.plans.gold_merge import can_merge_gold, merge_gold
 from rosterlake.plans.history import merge_assignments
 from rosterlake.plans.silver_tables import SilverTables
+from rosterlake.quality.constraints import foreign_key_violations
+from rosterlake.session import concurrently
 from rosterlake.settings import DEFAULTS
 from rosterlake.sources import deliveries
 from rosterlake.sources.feeds import EMPLOYEES, FEEDS, read_feed
 from rosterlake.sources.store import Store
-from tests.builders import assignment, employee, raw_frame
+from tests.builders import (
+    answer,
+    assignment,
+    delivered_file,
+    employee,
+    raw_frame,
+    sound_company,
+    write_sources,
+)
 from tests.comparing import by_key, rows_of
 
 
@@ -90,6 +103,78 @@ def test_a_refreshed_snapshot_equals_a_rebuilt_one(spark, tmp_path, messy_dir, t
     assert rows_of(Store(spark, tmp_path).read(facts.SNAPSHOT.table)) == rows_of(rebuilt)
 
 
+def _gold_contents(spark, warehouse):
+    """Every Gold table, with names in place of surrogate keys."""
+    mart, gold = warehouse.mart(), warehouse.gold()
+    tables = [
+        *(gold.read(each.table).select(each.label) for each in NAME_DIMENSIONS),
+        *(gold.read(excluded_table(fact)) for fact in facts.FACTS),
+        gold.read("dim_employee"),
+        mart.snapshot("employee_id"),
+        mart.answers("employee_id"),
+        mart.applications(),
+        mart.requisitions(),
+        mart.employees(),
+    ]
+    return concurrently(
+        spark, lambda table: rows_of(table, *sorted(set(table.columns) - {"employee_sk"})), tables
+    )
+
+
+def test_merged_gold_equals_a_rebuilt_one_and_keeps_its_keys(spark, messy_dir, with_small_buckets):
+    def keys():
+        gold = warehouse.gold()
+        people = by_key(gold.read("dim_employee"), "employee_id", "employee_sk")
+        return people | by_key(gold.read("dim_department"), "department_name", "department_sk")
+
+    warehouse = trial.gold_warehouse(spark, messy_dir)
+    before = keys()
+    bronze.ingest(warehouse, deliveries.read_delivery(spark, messy_dir))
+    incremental.merge_deliveries(warehouse)
+    assert not merge_gold(warehouse).isEmpty()
+    assert merge_gold(warehouse).isEmpty()
+    assert all(before.get(member, key) == key for member, key in keys().items())
+    assert all(row[-2:] == (0, 0) for row in rows_of(foreign_key_violations(warehouse.gold().read)))
+    merged = _gold_contents(spark, warehouse)
+    load_gold(warehouse)
+    assert merged == _gold_contents(spark, warehouse)
+
+
+def test_a_delivery_changes_gold_rows_that_it_does_not_name(spark, tmp_path):
+    company = sound_company()
+    company["survey_engagement"].append(answer("S3", 5, employee_id="E3"))
+    company["hris_employees"][0]["location"] = "Only E1's"
+    company["extract_lines"] = [
+        *delivered_file(
+            "people.csv",
+            "hris_employees",
+            ["E1,TBD,,,Sales,,L1,Remote,,,", "E3,2025-12-01,,,Sales,,L1,Remote,,,"],
+        ),
+        *delivered_file(
+            "jobs.csv", "ats_requisitions", ["R1,Sales,L1,Remote,2024-01-01,2024-03-01,,Filled"]
+        ),
+    ]
+    warehouse = trial.gold_warehouse(spark, write_sources(tmp_path, company))
+    bronze.ingest(warehouse, deliveries.read_delivery(spark, tmp_path))
+    incremental.merge_deliveries(warehouse)
+    changes = merge_gold(warehouse)
+    assert rows_of(changes.where("snapshot_date IS NULL").drop("snapshot_date")) == [
+        ("dim_employee", "E1", "delete"),
+        ("dim_employee", "E3", "insert"),
+        ("dim_location", "Only E1's", "delete"),
+        ("fact_recruitment", "C1", "update"),
+        ("fact_survey", "S1", "delete"),
+        ("fact_survey", "S2", "delete"),
+        ("fact_survey", "S3", "insert"),
+    ]
+    months = changes.dropna().groupBy("record_key", "merge_action").count()
+    assert rows_of(months) == [("E1", "delete", 24), ("E3", "insert", 1)]
+
+    raw = warehouse.bronze().read(EMPLOYEES.name)
+    incremental.withdraw_files(warehouse.silver(), EMPLOYEES, raw, ["people"])
+    assert not can_merge_gold(warehouse)
+
+
 def test_a_back_dated_move_splits_history_and_surviving_versions_keep_their_key(spark, tmp_path):
     def merged(rows):
         raw = raw_frame(spark, "hris_assignments", rows)

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from rosterlake.sources import store as store_module
 from rosterlake.sources.scratch import materialize
 from rosterlake.sources.store import Store
 from tests.builders import frame
@@ -45,7 +46,10 @@ def test_a_missing_table_is_named(spark, tmp_path):
         Store(spark, tmp_path).read("absent")
 
 
-def test_upserts_behave_like_a_dictionary(spark, tmp_path):
+@pytest.mark.parametrize("in_buckets", [False, True])
+def test_upserts_behave_like_a_dictionary(spark, tmp_path, request, in_buckets):
+    if in_buckets:
+        request.getfixturevalue("with_small_buckets")
     chance = random.Random(1)
     store, expected = Store(spark, tmp_path), {}
     # The small upserts pile up beside the table, and the one after the large one folds them in.
@@ -74,6 +78,40 @@ def test_a_small_upsert_leaves_the_existing_files_in_use(spark, tmp_path):
     assert set(numbers.inputFiles()) < set(store.read("table").inputFiles())
 
 
+def test_a_small_change_reads_and_writes_a_small_share_of_the_buckets(
+    spark, tmp_path, with_small_buckets
+):
+    def change(*ids):
+        keys = frame(spark, "id long", zip(ids))
+        store.upsert("table", keys, keys)
+        store.commit()
+        return keys
+
+    store = Store(spark, tmp_path)
+    store.replace("table", spark.range(40_000))
+    change(*range(500))
+    before = set(store.read("table").inputFiles())
+    keys = change(7, 50_000)
+    after = set(store.read("table").inputFiles())
+    assert len(before) > 60
+    assert len(after - before) <= 2 and len(store.read_keys("table", keys).inputFiles()) <= 4
+    assert store.read("table").count() == 40_001
+    unused = [urlparse(folder).path for folder in store.unused_folders(store.version)]
+    assert {file for file in before | after if any(f"{each}/" in file for each in unused)} == (
+        before - after
+    )
+
+
+def test_compaction_bounds_the_folders_of_an_appended_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_APPENDED_FOLDERS", 3)
+    store = Store(spark, tmp_path)
+    for number in range(7):
+        store.append("table", spark.range(number, number + 1, numPartitions=1))
+        store.compact("table")
+        assert len({Path(file).parent for file in store.read("table").inputFiles()}) <= 3
+    assert rows_of(store.read("table")) == list(zip(range(7)))
+
+
 def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
     stored = materialize(spark.range(3), "numbers")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -79,6 +79,17 @@ def test_a_requisition_that_closes_later_gives_earlier_hires_their_fill_time(del
     ]
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
+    folder = tmp_path / "inbox" / "survey_engagement.parquet"
+    folder.mkdir(parents=True)
+    for name in ("S1", "S2", "S3"):
+        pq.write_table(arrow_table("survey_engagement", [answer(name, 3)]), folder / name)
+    job, output = jobs.survey_load_monitor(), f"{tmp_path}/output"
+    job.start(spark, str(folder.parent), output, max_batch_bytes=1).awaitTermination()
+    assert Store(spark, output).version == 3
+    assert rows_of(job.result(Store(spark, output)), "rows_received") == [(3,)]
+
+
 def test_the_monitor_adds_late_rows_to_their_own_day(deliver):
     job = jobs.survey_load_monitor()
     old = datetime(2022, 1, 1)

@@ -32,7 +32,14 @@ from rosterlake.reports.views import VIEWS
 from rosterlake.session import concurrently
 from rosterlake.settings import DEFAULTS, Settings
 from rosterlake.sources.feeds import EMPLOYEES, FEEDS, SURVEY
-from tests.builders import answer, candidate, delivered_file, sound_company, write_sources
+from tests.builders import (
+    answer,
+    assignment,
+    candidate,
+    delivered_file,
+    sound_company,
+    write_sources,
+)
 from tests.comparing import assert_matches_statement, assert_same_rows, by_key, rows_of
 
 _NEW_HIRE = "E9,2025-03-01,,,Sales,Clerk,L1,Remote,,E1,Active"
@@ -140,10 +147,10 @@ def test_a_broken_off_refresh_publishes_nothing_and_resumes(spark, tmp_path):
     assert published.silver(EMPLOYEES).count() == published.gold("dim_employee").count() == 2
     assert validation.REPORT not in stored.findings()
 
-    silver_version = stored.silver().store.version
+    bronze_version = stored.bronze().version
     manifest = rows_of(refresh(spark, input_dir, stored.folder, DEFAULTS.as_of))
     assert {("bronze", "hris_employees", 3), ("gold", "dim_employee", 3)} < set(manifest)
-    assert stored.silver().store.version == silver_version
+    assert stored.bronze().version == bronze_version
     assert reader.employments().count() == 2
     assert rows_of(refresh(spark, input_dir, stored.folder, DEFAULTS.as_of)) == manifest
 
@@ -159,6 +166,59 @@ def test_a_new_date_or_grown_history_is_picked_up(spark, tmp_path):
     assert stored.mart(version=1).snapshot().count() == 26
 
 
+@pytest.mark.parametrize("incremental", [False, True])
+def test_a_correction_that_keeps_the_size_of_a_table_reaches_gold(spark, tmp_path, incremental):
+    company, file = sound_company(), tmp_path / f"{SURVEY.name}.parquet"
+    stored = trial.gold_warehouse(spark, write_sources(tmp_path, company))
+    size = file.stat().st_size
+    company[SURVEY.name][0]["score"] = "2"
+    input_dir = write_sources(tmp_path, company)
+    assert file.stat().st_size == size
+    refresh(spark, input_dir, stored.folder, DEFAULTS.as_of, incremental=incremental)
+    assert by_key(stored.mart().answers(), "response_id", "score") == {"S1": 2, "S2": 9}
+    assert validation.offenders_table(SURVEY) in stored.findings()
+
+
+def test_with_history_a_transfer_leaves_earlier_months_alone(spark, tmp_path):
+    company = sound_company()
+    company["hris_assignments"] = [
+        assignment("E1", "2024-02-29", "Closed down", "M0"),
+        assignment("E1", "2024-04-01", None),
+        assignment("E1", "2024-05-02", "Never at a month-end"),
+        assignment("E1", "2024-05-20", "Care"),
+        assignment("unknown", "2024-01-01", "Nobody's"),
+    ]
+    stored, input_dir = Warehouse(spark, tmp_path / "dw"), write_sources(
+        tmp_path / "input", company
+    )
+    options = {"settings": Settings(history=True), "database": "with_history"}
+    refresh(spark, input_dir, stored.folder, date(2024, 5, 31), **options)
+
+    months = stored.mart().snapshot("employee_id", "manager_id").where("employee_id = 'E1'")
+    assert [
+        row[1:] for row in rows_of(months, "snapshot_date", "department_name", "manager_id")
+    ] == [
+        ("Sales", "M1"),
+        ("Closed down", "M0"),
+        ("Closed down", "M0"),
+        ("Sales", "M1"),
+        ("Care", "M1"),
+    ]
+    assert set(rows_of(stored.mart().answers("manager_id"), "department_name", "manager_id")) == {
+        ("Sales", "M0")
+    }
+    assert all(row[-2:] == (0, 0) for row in rows_of(foreign_key_violations(stored.gold().read)))
+    statuses = by_key(stored.findings().read(validation.REPORT), "check_id", "status")
+    assert {statuses[check] for check in (2, 6, 7, 12)} == {"PASS"}
+
+    reader = spark.newSession()
+    for name in (*GOLD_TABLES, *VIEWS):
+        assert rows_of(reader.table(f"with_history.{name}")) == rows_of(spark.table(name))
+    current = reader.table("with_history.dim_employee").where("is_current")
+    assert by_key(current, "employee_id", "department") == {"E1": "Care", "E2": "Sales"}
+    assert rows_of(reader.table("with_history.attrition_by_manager"), "total_exits") == [(1,)]
+
+
 def test_precomputed_views_are_used_until_gold_moves_on(spark, tmp_path):
     stored = trial.gold_warehouse(spark, write_sources(tmp_path, sound_company()))
 

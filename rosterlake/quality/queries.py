@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlake.model import history
 from rosterlake.model.mart import LiveMart
 from rosterlake.plans import trial, validation
-from rosterlake.quality import checks, constraints, exclusions, profile, rules, sources
+from rosterlake.quality import checks, conflicts, constraints, exclusions, profile, rules, sources
 from rosterlake.reports import views
-from rosterlake.sources.feeds import CANDIDATES, STAGE_EVENTS, read_feed
+from rosterlake.sources.feeds import ASSIGNMENTS, CANDIDATES, STAGE_EVENTS, read_feed
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +65,13 @@ def business_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.business_rule_violations(mart.silver, views.engagement_trend(mart), mart.settings)
 
 
+def cross_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned records that another feed contradicts."""
+    mart = LiveMart.open(spark, data_dir)
+    latest = history.latest_assignments(read_feed(spark, data_dir, ASSIGNMENTS))
+    return conflicts.cross_source_conflicts(mart.silver, history.cleaned(latest), mart.settings)
+
+
 def skipped_stage_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates who skipped a hiring stage or went through the stages out of order."""
     candidates = LiveMart.open(spark, data_dir).silver(CANDIDATES)

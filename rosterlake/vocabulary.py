@@ -10,7 +10,8 @@ VOLUNTARY_PREFIX = "Voluntary"
 
 # Requisition statuses. They are recognised in any casing.
 OPEN = "Open"
-REQUISITION_STATUSES = (OPEN, "Filled")
+FILLED = "Filled"
+REQUISITION_STATUSES = (OPEN, FILLED)
 
 # The stages of the hiring funnel, in order.
 STAGES = ("Applied", "Phone Screen", "Onsite", "Offer", "Hired")

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.measures.catalogue import SLICES, catalogue
+from rosterlake.measures.catalogue import SUBJECTS, catalogue
 from rosterlake.measures.query import query_measures
 from rosterlake.model.mart import LiveMart
 from rosterlake.plans import incremental, validation
@@ -20,6 +20,7 @@ from rosterlake.plans.publish import publish_views
 from rosterlake.plans.refresh import RefreshError, refresh
 from rosterlake.plans.warehouse import Warehouse
 from rosterlake.registry import QUERIES
+from rosterlake.reports import dashboard
 from rosterlake.session import build_session
 from rosterlake.settings import DEFAULTS, Settings
 from rosterlake.sources.feeds import EMPLOYEES, FEEDS
@@ -49,6 +50,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         *args.calendar,
         aliases_dir=args.input if args.standard_names else None,
         one_answer_per_period=args.one_answer_per_period,
+        history=args.history,
     )
     return refresh(
         spark,
@@ -59,6 +61,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         strict=args.strict,
         incremental=args.incremental,
         precompute=args.precompute,
+        database=args.database,
     )
 
 
@@ -95,6 +98,16 @@ def _measures(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return result.orderBy(args.by) if args.by else result
 
 
+def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the dashboard for one selection, preparing its extract if Gold has moved on."""
+    warehouse = Warehouse(spark, args.warehouse)
+    extracts, version = warehouse.extracts(), warehouse.gold().version
+    if extracts.notes.get("gold_version") != version:
+        dashboard.store_extract(extracts, warehouse.mart(version), gold_version=version)
+    visuals = dashboard.visuals_for(extracts, args.period, args.department, args.location)
+    return visuals.orderBy("visual", "item")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query straight on a folder of raw tables."""
     return QUERIES[args.name](spark, args.input)
@@ -142,6 +155,10 @@ def _parser() -> argparse.ArgumentParser:
     measures.add_argument("names", nargs="+", metavar="MEASURE")
     measures.add_argument("--by", nargs="+", default=[], metavar="SLICE")
     measures.add_argument("--where", nargs="+", default=[], type=_condition, metavar="SLICE=VALUE")
+    visuals = add("dashboard", _dashboard, "warehouse")
+    visuals.add_argument("--period", default=dashboard.ALL_TIME, help="all, 2024 or 2024-Q3")
+    visuals.add_argument("--department")
+    visuals.add_argument("--location")
     add("query", _query, "input").add_argument("name", choices=QUERIES, metavar="NAME")
     stream = add("stream", _stream, "inbox", "state")
     stream.add_argument("name", choices=_STREAMS)
@@ -158,9 +175,11 @@ def _add_refresh_options(command: argparse.ArgumentParser) -> None:
         default=(DEFAULTS.first_year, DEFAULTS.last_year),
         metavar=("FIRST_YEAR", "LAST_YEAR"),
     )
+    command.add_argument("--database", help="publish the names in this database of the catalog")
     switches = {
         "--strict": "publish nothing if a constraint is broken",
-        "--incremental": "merge new files into Silver instead of rebuilding it",
+        "--incremental": "merge new files into Silver and Gold instead of rebuilding them",
+        "--history": "credit each month to the department and manager of its time",
         "--precompute": "store the rows of the views for quick dashboards",
         "--standard-names": "map labels through the input's label_aliases table",
         "--one-answer-per-period": "count only a person's last answer to a question",
@@ -174,8 +193,8 @@ def _print_names() -> None:
     for name, query in QUERIES.items():
         print(f"  {name}: {inspect.getdoc(query)}")
     print("Measures:", ", ".join(catalogue(DEFAULTS)))
-    for fact, slices in SLICES.items():
-        print(f"Slices of {fact.table}:", ", ".join(sorted(slices)))
+    for subject in SUBJECTS:
+        print(f"Slices of {subject.name}:", ", ".join(sorted(subject.slices)))
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -11,48 +11,58 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.arithmetic import Ratio, growth
 from rosterlake.measures import kpi
-from rosterlake.model.dimensions import CALENDAR_ATTRIBUTES
+from rosterlake.measures.slicing import PERIOD_SLICES
+from rosterlake.model import positions
 from rosterlake.model.facts import RECRUITMENT, SNAPSHOT, SURVEY, Fact
 from rosterlake.settings import Settings
 from rosterlake.vocabulary import HIRED
 
-DATE = "date"
 MANAGER = "manager_id"
 EMPLOYEE_SLICES = ("gender", "employment_status", "job_title", MANAGER)
 
 
-def _slices(fact: Fact, *own: str) -> frozenset[str]:
-    employee = EMPLOYEE_SLICES if fact.per_employee else ()
-    return frozenset((DATE, *CALENDAR_ATTRIBUTES, *fact.label_names.values(), *employee, *own))
+@dataclass(frozen=True, eq=False)
+class Subject:
+    """What measures are about: its date column, and what it can be grouped and filtered by."""
 
+    name: str
+    date: str
+    slices: frozenset[str]
 
-# What each fact can be grouped and filtered by.
-SLICES = {
-    SNAPSHOT: _slices(SNAPSHOT),
-    RECRUITMENT: _slices(RECRUITMENT, "req_id"),
-    SURVEY: _slices(SURVEY, "survey_quarter"),
-}
+    @classmethod
+    def of_fact(cls, name: str, fact: Fact, *own: str) -> Subject:
+        employee = EMPLOYEE_SLICES if fact.per_employee else ()
+        return cls(name, fact.date, PERIOD_SLICES.union(fact.label_names.values(), employee, own))
+
+
+WORKFORCE = Subject.of_fact("the workforce", SNAPSHOT)
+TEAMS = Subject.of_fact("teams", SNAPSHOT)
+APPLICATIONS = Subject.of_fact("applications", RECRUITMENT, "req_id")
+ANSWERS = Subject.of_fact("survey answers", SURVEY, "survey_quarter")
+POSITIONS = Subject(
+    "requisitions", SNAPSHOT.date, PERIOD_SLICES.union(positions.LABEL_NAMES.values())
+)
+SUBJECTS = (WORKFORCE, TEAMS, APPLICATIONS, ANSWERS, POSITIONS)
 
 
 @dataclass(frozen=True)
 class Aggregate:
-    """A measure that aggregates one fact.
+    """A measure that aggregates one subject.
 
     Attributes:
-        fact: The fact.
+        subject: The subject.
         definition: The KPI.
         months_back: How many months before the reported period it is measured.
-        needs: Columns that it reads and that cost the fact a join.
+        needs: Columns that it reads and that cost a join or a finer grain.
+        to_date: Whether it is a state at the period's end, which is never after the reporting
+            month.
     """
 
-    fact: Fact
+    subject: Subject
     definition: Callable[[], Column | Ratio]
     months_back: int = 0
     needs: tuple[str, ...] = ()
-
-    def column(self) -> Column:
-        value = self.definition()
-        return value.value() if isinstance(value, Ratio) else value
+    to_date: bool = False
 
 
 @dataclass(frozen=True)
@@ -65,17 +75,19 @@ class Formula:
 
 def catalogue(settings: Settings) -> dict[str, Aggregate | Formula]:
     """All measures by name. Rates are unrounded fractions; eNPS and `_pp` are in points."""
-    workforce = partial(Aggregate, SNAPSHOT)
-    recruiting = partial(Aggregate, RECRUITMENT)
-    survey = partial(Aggregate, SURVEY)
+    workforce = partial(Aggregate, WORKFORCE)
+    current = partial(workforce, to_date=True)
+    teams = partial(Aggregate, TEAMS, needs=(MANAGER,), to_date=True)
+    recruiting = partial(Aggregate, APPLICATIONS)
+    survey = partial(Aggregate, ANSWERS)
     return {
         "headcount": workforce(kpi.employee_months),
-        "current_headcount": workforce(kpi.current_headcount),
-        "prior_headcount": workforce(kpi.current_headcount, months_back=12),
+        "current_headcount": current(kpi.current_headcount),
+        "prior_headcount": current(kpi.current_headcount, months_back=12),
         "headcount_growth": Formula(
             ("current_headcount", "prior_headcount"), lambda now, then: growth(now, then).value()
         ),
-        "average_tenure_years": workforce(kpi.average_tenure_years),
+        "average_tenure_years": current(kpi.average_tenure_years),
         "avg_monthly_headcount": workforce(kpi.avg_monthly_headcount),
         "new_hires": workforce(kpi.new_hires),
         "terminations": workforce(kpi.terminations),
@@ -87,6 +99,9 @@ def catalogue(settings: Settings) -> dict[str, Aggregate | Formula]:
         "attrition_change_pp": Formula(
             ("voluntary_attrition", "attrition_prior_year"), lambda now, then: (now - then) * 100
         ),
+        "managers": teams(partial(kpi.at_close, "managers")),
+        "span_of_control": teams(lambda: kpi.at_close(kpi.span_of_control().value())),
+        "open_requisitions": Aggregate(POSITIONS, partial(kpi.at_close, "open_requisitions")),
         "applicants": recruiting(kpi.applicants),
         **{name: recruiting(partial(kpi.reached, to)) for name, to in kpi.REACHED.items()},
         "hires": recruiting(kpi.hires),

@@ -36,14 +36,19 @@ def employee_months() -> Column:
     return F.sum("headcount")
 
 
+def at_close(monthly: Column | str) -> Column:
+    """A monthly figure at the group's own latest month-end."""
+    return F.max_by(monthly, "snapshot_date")
+
+
 def current_headcount() -> Column:
     """Headcount at the group's own latest month-end."""
-    return F.max_by("headcount", "snapshot_date")
+    return at_close("headcount")
 
 
 def average_tenure_years() -> Column:
     """Mean service of the staff counted in `current_headcount`."""
-    days = Ratio(F.max_by("active_tenure_days", "snapshot_date"), current_headcount())
+    days = Ratio(at_close("active_tenure_days"), current_headcount())
     return days.value() / DAYS_PER_YEAR
 
 
@@ -83,6 +88,25 @@ def voluntary_attrition() -> Ratio:
     return attrition(voluntary_terminations())
 
 
+def team_counts() -> list[Column]:
+    """One month-end's `direct_reports` and distinct `managers`, from its totals per manager."""
+    is_team = F.isnotnull("manager_id") & (F.col("headcount") > 0)
+    return [
+        F.sum(F.when(is_team, F.col("headcount")).otherwise(0)).alias("direct_reports"),
+        F.count_distinct(F.when(is_team, F.col("manager_id"))).alias("managers"),
+    ]
+
+
+def span_of_control() -> Ratio:
+    """Direct reports per manager, from the columns of `team_counts`."""
+    return Ratio(F.col("direct_reports"), F.col("managers"))
+
+
+def open_position_count() -> Column:
+    """One month-end's `open_requisitions`, from its rows of monthly openings."""
+    return F.coalesce(F.sum("open_requisitions"), F.lit(0)).alias("open_requisitions")
+
+
 def applicants() -> Column:
     """All applications, including those whose stage is unknown."""
     return F.count("*")

@@ -5,47 +5,48 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.arithmetic import all_of
+from rosterlake.functions.arithmetic import Ratio
+from rosterlake.functions.periods import quarter_end
 from rosterlake.measures import kpi
 from rosterlake.measures.catalogue import (
-    DATE,
+    ANSWERS,
+    APPLICATIONS,
     EMPLOYEE_SLICES,
     MANAGER,
-    SLICES,
+    POSITIONS,
+    SUBJECTS,
+    TEAMS,
+    WORKFORCE,
     Aggregate,
     Formula,
+    Subject,
     catalogue,
 )
-from rosterlake.measures.privacy import suppress_small_teams
-from rosterlake.model import snapshot
-from rosterlake.model.dimensions import CALENDAR_ATTRIBUTES
-from rosterlake.model.facts import SNAPSHOT, SURVEY, Fact
+from rosterlake.measures.privacy import SUPPRESSED_FLAG, suppress_small_teams
+from rosterlake.measures.slicing import PERIOD_SLICES, Filters, sliced
+from rosterlake.model import positions, snapshot
+from rosterlake.model.facts import SNAPSHOT
 from rosterlake.model.mart import Mart
-from rosterlake.operators.joins import side_by_side
-
-Filters = Mapping[str, Any]
-
-
-@dataclass(frozen=True)
-class Between:
-    """A filter on an inclusive range."""
-
-    lowest: Any
-    highest: Any
+from rosterlake.operators.joins import lookup_join, side_by_side
 
 
 def query_measures(
-    mart: Mart, measures: Sequence[str], by: Sequence[str] = (), filters: Filters | None = None
+    mart: Mart,
+    measures: Sequence[str],
+    by: Sequence[str] = (),
+    filters: Filters | None = None,
+    *,
+    to_date: bool = False,
 ) -> DataFrame:
     """Compute measures side by side, with one row per group that has rows in any of their facts.
 
-    Each fact is filtered and aggregated on its own, and only the aggregates are lined up. When
-    the manager is grouped or filtered, small teams are hidden and a flag column is added.
+    Each fact is filtered and aggregated on its own, and only the aggregates are lined up. When the
+    manager is grouped or filtered, a measure is hidden if a team behind it was small in the period
+    that it covers, and a flag column says where that happened.
 
     Args:
         mart: Where the facts come from.
@@ -53,6 +54,8 @@ def query_measures(
         by: The slices to group by. Each must apply to the facts of all the measures.
         filters: For each slice a value, a list of values or a `Between`. A filter reaches only
             the facts that it applies to: a location narrows headcount, but not applicants.
+        to_date: Whether all workforce measures end with the reporting month, as those that say
+            "current" always do. Later months hold only the people who have given notice.
 
     Raises:
         ValueError: If a name is unknown, or a measure cannot be grouped as asked.
@@ -62,19 +65,23 @@ def query_measures(
     aggregates = _required_aggregates(measures, known)
     _check_slices(aggregates, by, filters)
 
-    scans: dict[tuple[Fact, int], dict[str, Aggregate]] = defaultdict(dict)
-    for name, aggregate in aggregates.items():
-        scans[aggregate.fact, aggregate.months_back][name] = aggregate
-    parts = [_aggregate(mart, *scan, group, by, filters) for scan, group in scans.items()]
+    scans: dict[_Scan, dict[str, Aggregate]] = defaultdict(dict)
+    for name, each in aggregates.items():
+        is_bounded = each.to_date or (to_date and each.subject is WORKFORCE)
+        scans[_Scan(each.subject, each.months_back, is_bounded)][name] = each
+    request, parts, flags = _Request(mart, by, filters), [], []
+    for scan, group in scans.items():
+        part = request.aggregate(scan, group)
+        if MANAGER in (*by, *filters) and MANAGER in scan.subject.slices:
+            flags.append(f"_hidden_{len(flags)}")
+            part = request.hide_small_teams(scan, part).withColumnRenamed(
+                SUPPRESSED_FLAG, flags[-1]
+            )
+        parts.append(part)
     values = [_value(name, known[name]) for name in measures]
-
-    reveals_teams = MANAGER in (*by, *filters) and any(fact.per_employee for fact, _ in scans)
-    if not reveals_teams:
-        return side_by_side(parts, by).select(*by, *values)
-    parts = [part.withColumn("_measured", F.lit(True)) for part in parts]
-    sized = side_by_side([*parts, _smallest_team(mart, by, filters)], by).where("_measured")
-    result = sized.select(*by, *values, "_team_size")
-    return suppress_small_teams(result, "_team_size", measures, mart.settings).drop("_team_size")
+    if flags:
+        values.append(F.greatest(F.lit(0), *flags).alias(SUPPRESSED_FLAG))
+    return side_by_side(parts, by).select(*by, *values)
 
 
 def _required_aggregates(
@@ -92,93 +99,122 @@ def _required_aggregates(
 
 
 def _check_slices(aggregates: Mapping[str, Aggregate], by: Sequence[str], filters: Filters) -> None:
-    slices = frozenset().union(*SLICES.values())
+    slices = frozenset().union(*(subject.slices for subject in SUBJECTS))
     for name in (*by, *filters):
         if name not in slices:
             raise ValueError(f"unknown slice {name!r}; choose from {', '.join(sorted(slices))}")
     for measure, aggregate in aggregates.items():
         for name in by:
-            if name not in SLICES[aggregate.fact]:
+            if name not in aggregate.subject.slices:
                 raise ValueError(
                     f"cannot group {measure} by {name}: "
-                    f"{aggregate.fact.table} is not related to that slice"
+                    f"that slice is not related to {aggregate.subject.name}"
                 )
 
 
 def _value(name: str, measure: Aggregate | Formula) -> Column:
+    """A formula is null, and so hidden, wherever one of its inputs is."""
     if isinstance(measure, Formula):
         return measure.compute(*map(F.col, measure.inputs)).alias(name)
     return F.col(name)
 
 
-def _aggregate(
-    mart: Mart,
-    fact: Fact,
-    months_back: int,
-    aggregates: Mapping[str, Aggregate],
-    by: Sequence[str],
-    filters: Filters,
-) -> DataFrame:
-    needs = {column for aggregate in aggregates.values() for column in aggregate.needs}
-    rows = _fact_rows(mart, fact, {*by, *filters, *needs})
-    day = F.col(fact.date)
-    if months_back:
-        # Moving the rows forward lets date filters and groups mean the reported period.
-        day = F.last_day(F.add_months(day, months_back))
-        rows = rows.where(day <= mart.settings.calendar_end)
-    rows = _sliced(rows, fact, day, by, filters)
-    if fact is SNAPSHOT:
-        rows = snapshot.sum_totals(rows.groupBy(*by, fact.date))
-    # Without grouping, even no rows give a result, in which counts would be 0 rather than null.
-    has_rows = F.count("*") > 0
-    return rows.groupBy(*by).agg(
-        *(F.when(has_rows, item.column()).alias(name) for name, item in aggregates.items())
-    )
-
-
-def _fact_rows(mart: Mart, fact: Fact, wanted: Collection[str]) -> DataFrame:
-    """The rows that a fact's KPIs aggregate, with those of the wanted columns that it has."""
-    attributes = [name for name in EMPLOYEE_SLICES if name in wanted]
-    if fact is SNAPSHOT:
-        labels = [name for name in fact.label_names.values() if name in wanted]
-        return mart.monthly_workforce(*labels, *attributes)
-    if fact is SURVEY:
-        return mart.answers(*attributes, *({"employee_id"} & set(wanted)))
-    rows = mart.applications()
-    return mart.with_time_to_fill(rows) if "time_to_fill_days" in wanted else rows
-
-
-def _sliced(
-    rows: DataFrame, fact: Fact, day: Column, by: Sequence[str], filters: Filters
-) -> DataFrame:
-    """The rows that pass the filters of their fact, with the calendar columns in use."""
-    calendar = {
-        name: derive(day) for name, derive in CALENDAR_ATTRIBUTES.items() if name in (*by, *filters)
-    }
-    conditions = [_passes(name, value) for name, value in filters.items() if name in SLICES[fact]]
-    return rows.withColumns({DATE: day, **calendar}).where(all_of(conditions))
-
+@dataclass(frozen=True)
+class _Scan:
+    """One pass over a subject, shared by the measures that cover the same period of it."""
 
-def _passes(name: str, wanted: Any) -> Column:
-    column = F.col(name)
-    if isinstance(wanted, Between):
-        return column.between(wanted.lowest, wanted.highest)
-    values = list(wanted) if isinstance(wanted, list | tuple | set | range) else [wanted]
-    matches = column.isin([value for value in values if value is not None])
-    return matches | column.isNull() if None in values else matches
+    subject: Subject
+    months_back: int
+    to_date: bool
 
 
-def _smallest_team(mart: Mart, by: Sequence[str], filters: Filters) -> DataFrame:
-    """The number of people in the smallest team behind each group.
+@dataclass(frozen=True)
+class _Request:
+    mart: Mart
+    by: Sequence[str]
+    filters: Filters
+
+    def aggregate(self, scan: _Scan, aggregates: Mapping[str, Aggregate]) -> DataFrame:
+        subject = scan.subject
+        needs = {column for aggregate in aggregates.values() for column in aggregate.needs}
+        kpis = {name: aggregate.definition() for name, aggregate in aggregates.items()}
+        if subject is ANSWERS and all(isinstance(each, Ratio) for each in kpis.values()):
+            in_use = (subject.slices - PERIOD_SLICES) & {*self.by, *self.filters}
+            rows, kpis = self.mart.answers_for(kpis, [subject.date, *sorted(in_use)])
+        else:
+            rows = self._rows(subject, needs)
+        rows = self._covered(rows, scan)
+        if subject is WORKFORCE:
+            rows = snapshot.sum_totals(rows.groupBy(*self.by, subject.date))
+        elif subject is TEAMS:
+            rows = rows.groupBy(*self.by, subject.date).agg(*kpi.team_counts())
+        elif subject is POSITIONS:
+            rows = rows.groupBy(*self.by, subject.date).agg(kpi.open_position_count())
+        # Without grouping, even no rows give a result, in which counts would be 0 rather than null.
+        has_rows = F.count("*") > 0
+        values = (each.value() if isinstance(each, Ratio) else each for each in kpis.values())
+        return rows.groupBy(*self.by).agg(
+            *(F.when(has_rows, value).alias(name) for name, value in zip(kpis, values))
+        )
+
+    def hide_small_teams(self, scan: _Scan, measured: DataFrame) -> DataFrame:
+        """Clear the groups whose smallest team is too small.
+
+        The smallest counts because a total over two teams, less the larger one, would reveal it.
+        """
+        team = list(dict.fromkeys((*self.by, MANAGER)))
+        staff = self.mart.snapshot("employee_id", *self._attributes())
+        if scan.subject is ANSWERS:
+            people = self._staff_in_surveyed_quarters(staff, scan, team)
+        else:
+            people = self._covered(staff, scan)
+        teams = people.groupBy(team).agg(F.count_distinct("employee_id").alias("people"))
+        smallest = teams.groupBy(*self.by).agg(F.min("people").alias("_team_size"))
+        sized = side_by_side([measured.withColumn("_measured", F.lit(True)), smallest], self.by)
+        metrics = measured.columns[len(self.by) :]
+        hidden = suppress_small_teams(sized, "_team_size", metrics, self.mart.settings)
+        return hidden.where("_measured").drop("_measured", "_team_size")
+
+    def _staff_in_surveyed_quarters(
+        self, staff: DataFrame, scan: _Scan, team: Sequence[str]
+    ) -> DataFrame:
+        """The people on each team in the quarters that its measured answers come from."""
+        surveyed = self._covered(self._rows(ANSWERS), scan).select(*team, ANSWERS.date).distinct()
+        about_people = (ANSWERS.slices & WORKFORCE.slices) - PERIOD_SLICES
+        key = [*(name for name in team if name in about_people), ANSWERS.date]
+        people = (
+            sliced(staff, F.col(WORKFORCE.date), self.filters, about_people)
+            .withColumn(ANSWERS.date, quarter_end(WORKFORCE.date))
+            .select(*key, "employee_id")
+        )
+        staffed = lookup_join(people, surveyed, key, "inner", spread_by="employee_id")
+        return staffed.unionByName(surveyed, allowMissingColumns=True)
+
+    def _attributes(self, needs: Collection[str] = ()) -> list[str]:
+        return [name for name in EMPLOYEE_SLICES if name in (*self.by, *self.filters, *needs)]
+
+    def _rows(self, subject: Subject, needs: Collection[str] = ()) -> DataFrame:
+        """The rows that a subject's KPIs aggregate, with the columns in use."""
+        mart, attributes = self.mart, self._attributes(needs)
+        labels = [
+            name for name in SNAPSHOT.label_names.values() if name in (*self.by, *self.filters)
+        ]
+        if subject is POSITIONS:
+            return positions.monthly_openings(mart.requisitions(), mart.settings)
+        if subject is ANSWERS:
+            return mart.answers(*attributes, *({"employee_id"} & set(needs)))
+        if subject is APPLICATIONS:
+            rows = mart.applications()
+            return mart.with_time_to_fill(rows) if "time_to_fill_days" in needs else rows
+        return mart.monthly_workforce(*labels, *attributes)
 
-    The smallest counts because a total over two teams, less the larger one, would reveal the
-    smaller. People are counted in the snapshot, or among respondents if only that can be grouped.
-    """
-    attributes = [name for name in EMPLOYEE_SLICES if name in (*by, *filters)]
-    if SLICES[SNAPSHOT].issuperset(by):
-        fact, rows = SNAPSHOT, mart.snapshot("employee_id", *attributes)
-    else:
-        fact, rows = SURVEY, mart.answers("employee_id", *attributes)
-    people = _sliced(rows, fact, F.col(fact.date), by, filters)
-    teams = people.groupBy(*dict.fromkeys((*by, MANAGER))).agg(kpi.respondents().alias("people"))
-    return teams.groupBy(*by).agg(F.min("people").alias("_team_size"))
+    def _covered(self, rows: DataFrame, scan: _Scan) -> DataFrame:
+        """The rows that a scan measures."""
+        settings, day = self.mart.settings, F.col(scan.subject.date)
+        if scan.months_back:
+            # Moving the rows forward lets date filters and groups mean the reported period.
+            day = F.last_day(F.add_months(day, scan.months_back))
+            rows = rows.where(day <= settings.calendar_end)
+        if scan.to_date:
+            rows = rows.where(day <= settings.month_end)
+        return sliced(rows, day, self.filters, scan.subject.slices, self.by)

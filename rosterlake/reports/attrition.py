@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.periods import DAYS_PER_YEAR
 from rosterlake.functions.text import or_empty
 from rosterlake.measures import kpi
-from rosterlake.measures.query import Between, query_measures
+from rosterlake.measures.query import query_measures
+from rosterlake.measures.slicing import Between, Filters, selected
 from rosterlake.model import snapshot
 from rosterlake.model.dimensions import calendar_columns
 from rosterlake.model.mart import Mart
@@ -22,8 +23,23 @@ TENURE_BANDS = ("<1yr", "1-2yr", "2-3yr", "3yr+")
 RETENTION_MILESTONES = (90, 180, 365, 730, 1095)
 
 
-def _leavers(mart: Mart) -> DataFrame:
-    return mart.employments().where(F.col("termination_date") <= mart.settings.calendar_end)
+def leavers(mart: Mart, filters: Filters | None = None) -> DataFrame:
+    """The employments that end within the calendar. A period filter goes by the month of exit."""
+    left = mart.employments().where(F.col("termination_date") <= mart.settings.calendar_end)
+    return selected(left, F.last_day("termination_date"), filters)
+
+
+def tenure_band(day: Column | str) -> tuple[Column, Column]:
+    """The band of an employee's length of service on a day, and the band's order from 1."""
+    years = F.floor(F.datediff(day, "hire_date") / DAYS_PER_YEAR)
+    order = F.greatest(F.least(years + 1, F.lit(len(TENURE_BANDS))), F.lit(1)).cast("int")
+    return F.element_at(F.lit(list(TENURE_BANDS)), order), order
+
+
+def tenure_at_exit() -> list[Column]:
+    """A leaver's `tenure_band` and its `band_order`."""
+    band, order = tenure_band("termination_date")
+    return [band.alias("tenure_band"), order.alias("band_order")]
 
 
 def attrition_rates(mart: Mart) -> DataFrame:
@@ -81,9 +97,9 @@ def department_attrition_ranking(mart: Mart) -> DataFrame:
     return years.withColumn("attrition_rank", F.when(F.isnotnull("voluntary_attrition"), rank))
 
 
-def termination_reasons(mart: Mart) -> DataFrame:
+def termination_reasons(mart: Mart, filters: Filters | None = None) -> DataFrame:
     """Exits per department and stated reason, with each reason's share of the department's."""
-    reasons = _leavers(mart).groupBy(
+    reasons = leavers(mart, filters).groupBy(
         "department_name",
         or_empty("termination_reason").alias("termination_reason"),
         snapshot.resigned().alias("is_voluntary"),
@@ -92,15 +108,9 @@ def termination_reasons(mart: Mart) -> DataFrame:
     return with_share(exits, "exits", ["department_name"], "department_share")
 
 
-def attrition_by_tenure_band(mart: Mart) -> DataFrame:
+def attrition_by_tenure_band(mart: Mart, filters: Filters | None = None) -> DataFrame:
     """Exits per department and length of service."""
-    years = F.floor(F.datediff("termination_date", "hire_date") / DAYS_PER_YEAR)
-    order = F.least(years + 1, F.lit(len(TENURE_BANDS))).cast("int")
-    bands = _leavers(mart).groupBy(
-        "department_name",
-        F.element_at(F.lit(list(TENURE_BANDS)), order).alias("tenure_band"),
-        order.alias("band_order"),
-    )
+    bands = leavers(mart, filters).groupBy("department_name", *tenure_at_exit())
     return bands.agg(
         F.count("*").alias("exits"), F.count_if(snapshot.resigned()).alias("voluntary_exits")
     )

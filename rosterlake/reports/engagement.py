@@ -13,6 +13,7 @@ from rosterlake.functions.periods import end_of_quarter, in_period, quarter_name
 from rosterlake.functions.text import or_empty
 from rosterlake.measures import kpi
 from rosterlake.measures.query import query_measures
+from rosterlake.measures.slicing import Filters, selected
 from rosterlake.model.mart import Mart
 from rosterlake.operators.grouping import rollup_within
 from rosterlake.settings import Settings
@@ -141,10 +142,13 @@ def engagement_category_change(mart: Mart) -> DataFrame:
 
 
 def engagement_heatmap(
-    mart: Mart, categories: Mapping[str, str] = ENGAGEMENT_CATEGORIES
+    mart: Mart,
+    categories: Mapping[str, str] = ENGAGEMENT_CATEGORIES,
+    filters: Filters | None = None,
 ) -> DataFrame:
     """Mean scores per quarter and department, with one column for each category."""
-    cells = mart.answers().groupBy("survey_date", "department_name")
+    answers = selected(mart.answers(), F.col("survey_date"), filters)
+    cells = answers.groupBy("survey_date", "department_name")
     scores = cells.agg(*kpi.category_scores(categories)).dropna(how="all", subset=list(categories))
     return scores.select(_survey_quarter(), "department_name", *categories)
 

@@ -2,39 +2,78 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.arithmetic import Ratio
 from rosterlake.measures import kpi
+from rosterlake.measures.slicing import Filters, selected, selects_period
+from rosterlake.model import positions, snapshot
 from rosterlake.model.mart import Mart
 from rosterlake.operators.joins import side_by_side
-from rosterlake.reports.recruiting import is_open
+from rosterlake.reports.workforce import months_to_date
+
+PLACES = ("department_name", "location_name")
+
+
+def workforce_cards() -> dict[str, Column]:
+    """The scorecard's figures that aggregate monthly workforce totals."""
+    return {
+        "total_headcount": kpi.current_headcount(),
+        "new_hires": kpi.new_hires(),
+        "employee_exits": kpi.terminations(),
+        "overall_attrition_pct": kpi.attrition(kpi.terminations()).percent().value(),
+        "voluntary_attrition_pct": kpi.voluntary_attrition().percent().value(),
+    }
+
+
+def survey_cards() -> dict[str, Ratio]:
+    """The scorecard's figures that aggregate answers."""
+    return {"avg_engagement": kpi.avg_engagement(), "enps": kpi.enps()}
 
 
-def executive_scorecard(mart: Mart) -> DataFrame:
-    """The ten executive KPIs for the reporting quarter to date, always as exactly one row."""
+def recruiting_cards() -> dict[str, Ratio]:
+    """The scorecard's figures that aggregate applications."""
+    return {
+        "avg_time_to_fill_days": kpi.avg_time_to_fill(),
+        "hiring_conversion_pct": kpi.hire_rate().percent(),
+    }
+
+
+def executive_scorecard(mart: Mart, filters: Filters | None = None) -> DataFrame:
+    """The ten executive KPIs, always as exactly one row.
+
+    They cover the reporting quarter to date, unless `filters` choose a period. A location narrows
+    staff and requisitions only, and requisitions are those open now whatever the period.
+    """
     settings = mart.settings
 
-    def this_quarter(rows: DataFrame, day: str) -> DataFrame:
-        return rows.where(F.col(day).between(settings.quarter_start(), settings.month_end))
-
-    closing = F.when(F.col("snapshot_date") == settings.month_end, F.col("headcount"))
-    workforce = this_quarter(mart.monthly_workforce(), "snapshot_date").agg(
-        F.sum(closing).alias("total_headcount"),
-        kpi.new_hires().alias("new_hires"),
-        kpi.terminations().alias("employee_exits"),
-        kpi.attrition(kpi.terminations()).percent().value().alias("overall_attrition_pct"),
-        kpi.voluntary_attrition().percent().value().alias("voluntary_attrition_pct"),
-    )
+    def chosen(rows: DataFrame, day: str, until: date = settings.month_end) -> DataFrame:
+        if not selects_period(filters):
+            rows = rows.where(F.col(day).between(settings.quarter_start(), until))
+        return selected(rows, F.col(day), filters)
+
+    def values(rows: DataFrame, cards: Mapping[str, Ratio]) -> DataFrame:
+        return rows.agg(*(ratio.value().alias(name) for name, ratio in cards.items()))
+
+    places = [name for name in PLACES if name in (filters or ())]
+    months = chosen(months_to_date(mart, *places), "snapshot_date")
+    if places:
+        months = snapshot.sum_totals(months.groupBy("snapshot_date"))
+    answers, scores = mart.answers_for(survey_cards(), ["survey_date", "department_name"])
     # Answers are dated at the end of their quarter, even while it is still running.
-    answers = mart.answers().where(F.col("survey_date") == settings.quarter_end)
-    survey = answers.agg(
-        kpi.avg_engagement().value().alias("avg_engagement"), kpi.enps().value().alias("enps")
-    )
-    recruiting = mart.with_time_to_fill(this_quarter(mart.applications(), "applied_date")).agg(
-        kpi.avg_time_to_fill().value().alias("avg_time_to_fill_days"),
-        kpi.hire_rate().percent().value().alias("hiring_conversion_pct"),
-    )
-    positions = mart.requisitions().agg(F.count_if(is_open()).alias("open_requisitions"))
-    scorecard = side_by_side([workforce, survey, recruiting, positions], keys=[])
-    return scorecard.fillna(0, ["total_headcount", "new_hires", "employee_exits"])
+    answers = chosen(answers, "survey_date", until=settings.quarter_end)
+    applications = mart.with_time_to_fill(chosen(mart.applications(), "applied_date"))
+    requisitions = mart.requisitions().withColumnsRenamed(positions.LABEL_NAMES)
+    parts = [
+        months.agg(*(value.alias(name) for name, value in workforce_cards().items())),
+        values(answers, scores),
+        values(applications, recruiting_cards()),
+        selected(requisitions, None, filters).agg(
+            F.count_if(positions.is_open()).alias("open_requisitions")
+        ),
+    ]
+    return side_by_side(parts, []).fillna(0, ["total_headcount", "new_hires", "employee_exits"])

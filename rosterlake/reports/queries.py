@@ -14,6 +14,7 @@ from rosterlake.model.mart import LiveMart
 from rosterlake.model.queries import snapshot_as_of_history
 from rosterlake.reports import (
     attrition,
+    dashboard,
     engagement,
     executive,
     leading_indicators,
@@ -26,6 +27,8 @@ from rosterlake.reports import (
 )
 from rosterlake.settings import DEFAULTS
 from rosterlake.sources.feeds import EMPLOYEES, STAGE_EVENTS, SURVEY, read_feed, read_label_aliases
+from rosterlake.sources.scratch import scratch_folder
+from rosterlake.sources.store import Store
 
 
 def headcount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,6 +310,17 @@ def measure_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def department_kpi_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every measure of the catalogue, per quarter and department."""
-    mart = LiveMart.open(spark, data_dir)
-    return query_measures(mart, list(catalogue(mart.settings)), ["quarter_name", "department_name"])
+    """Every measure per quarter and department. Workforce figures end with the reporting month."""
+    mart, by = LiveMart.open(spark, data_dir), ["quarter_name", "department_name"]
+    return query_measures(mart, list(catalogue(mart.settings)), by, to_date=True)
+
+
+def workforce_planning_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount, open positions and span of control per month, for every choice of slicers."""
+    return workforce.workforce_planning_measures(LiveMart.open(spark, data_dir))
+
+
+def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the dashboard's visuals for every period, department and location, and return them."""
+    store = Store(spark, scratch_folder(spark, "dashboard"))
+    return dashboard.store_extract(store, LiveMart.open(spark, data_dir))

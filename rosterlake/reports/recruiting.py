@@ -7,20 +7,17 @@ from pyspark.sql import functions as F
 
 from rosterlake import vocabulary as words
 from rosterlake.functions.arithmetic import Ratio
-from rosterlake.functions.text import is_one_of_any_case, or_empty
+from rosterlake.functions.text import or_empty
 from rosterlake.measures import kpi
+from rosterlake.measures.slicing import Filters, selected
 from rosterlake.model import facts, labels
 from rosterlake.model.dimensions import calendar_columns
 from rosterlake.model.mart import Mart
+from rosterlake.model.positions import is_open
 from rosterlake.model.stages import stage_timelines
 from rosterlake.operators.grouping import with_share
 
 
-def is_open() -> Column:
-    """Whether a requisition's status says that it is open, whatever its dates say."""
-    return is_one_of_any_case("status", [words.OPEN])
-
-
 def open_requisitions(mart: Mart) -> DataFrame:
     """Open positions per department and location. Missing labels are empty, so none is lost."""
     places = (
@@ -66,10 +63,11 @@ def _stage_columns(index: Column) -> list[Column]:
     return [(index + 1).alias("stage_order"), stage.alias("stage")]
 
 
-def funnel_stages(mart: Mart) -> DataFrame:
+def funnel_stages(mart: Mart, filters: Filters | None = None) -> DataFrame:
     """Each department's funnel as one row per stage, with the number who got no further."""
     counts = F.array(*map(kpi.reached, words.STAGES))
-    funnels = mart.applications().groupBy("department_name").agg(counts.alias("counts"))
+    applications = selected(mart.applications(), F.col("applied_date"), filters)
+    funnels = applications.groupBy("department_name").agg(counts.alias("counts"))
     index, candidates = F.col("index"), F.col("candidates")
     return funnels.select("*", F.posexplode("counts").alias("index", "candidates")).select(
         "department_name",

@@ -2,10 +2,13 @@ WITH months AS (
     SELECT *, snapshot_date = max(snapshot_date) OVER (PARTITION BY quarter_no, department_name)
         AND headcount_flag = 1 AS closes
     FROM ${dated_snapshot}
+    WHERE year <= 2025
 ), staff AS (
     SELECT quarter_no, department_name,
         sum(headcount_flag)::BIGINT AS headcount,
         count(*) FILTER (closes) AS current_headcount,
+        count(DISTINCT manager_id) FILTER (closes) AS managers,
+        count(manager_id) FILTER (closes) / nullif(managers, 0) AS span_of_control,
         avg(tenure_days) FILTER (closes) / 365.25 AS average_tenure_years,
         sum(headcount_flag) / count(DISTINCT snapshot_date) AS avg_monthly_headcount,
         nullif(headcount, 0) AS heads,
@@ -19,6 +22,15 @@ WITH months AS (
     SELECT quarter_no + 4 AS quarter_no, department_name, current_headcount AS prior_headcount,
         voluntary_terminations * dates / heads AS attrition_prior_year
     FROM staff
+    WHERE quarter_no // 4 < 2025
+), openings AS (
+    SELECT year * 4 + quarter - 1 AS quarter_no, coalesce(department, '') AS department_name,
+        count(*) FILTER (lower(status) = 'open' OR closed_date > full_date) AS open_requisitions
+    FROM ${silver_requisitions}
+    JOIN ${dim_date} ON opened_date <= full_date
+        AND (lower(status) = 'open' OR closed_date >= date_trunc('quarter', full_date))
+    WHERE is_month_end AND month % 3 = 0 AND year <= 2025
+    GROUP BY 1, 2
 ), hiring AS (
     SELECT year * 4 + quarter(a.applied_date) - 1 AS quarter_no, department_name,
         count(*) AS applicants,
@@ -52,6 +64,7 @@ SELECT quarter_no // 4 || '-Q' || quarter_no % 4 + 1 AS quarter_name, department
     voluntary_terminations * dates / heads AS voluntary_attrition,
     attrition_prior_year,
     100 * (voluntary_attrition - attrition_prior_year) AS attrition_change_pp,
+    managers, span_of_control, open_requisitions,
     applicants, reached_phone_screen, reached_onsite, reached_offer, hires,
     reached_phone_screen / applicants AS applicant_to_phone,
     reached_onsite / nullif(reached_phone_screen, 0) AS phone_to_onsite,
@@ -66,6 +79,7 @@ SELECT quarter_no // 4 || '-Q' || quarter_no % 4 + 1 AS quarter_name, department
     respondents / nullif(avg_monthly_headcount, 0) AS response_rate
 FROM staff
 FULL JOIN staff_before USING (quarter_no, department_name)
+FULL JOIN openings USING (quarter_no, department_name)
 FULL JOIN hiring USING (quarter_no, department_name)
 FULL JOIN mood USING (quarter_no, department_name)
 FULL JOIN mood_before USING (quarter_no, department_name)

@@ -120,13 +120,15 @@ def engagement_vs_attrition(mart: Mart) -> DataFrame:
 
     If engagement is an early warning, low scores line up with high attrition at the later lags.
     """
+    grain = ["survey_quarter", "survey_date", "department_name"]
+    means = {
+        "avg_engagement": kpi.avg_engagement(),
+        "avg_manager_effectiveness": kpi.manager_effectiveness(),
+    }
+    answers, means = mart.answers_for(means, grain)
     engagement = (
-        mart.answers()
-        .groupBy("survey_quarter", "survey_date", "department_name")
-        .agg(
-            kpi.avg_engagement().rounded(2).alias("avg_engagement"),
-            kpi.manager_effectiveness().rounded(2).alias("avg_manager_effectiveness"),
-        )
+        answers.groupBy(grain)
+        .agg(*(mean.rounded(2).alias(name) for name, mean in means.items()))
         .dropna(subset="avg_engagement")
         .withColumn("quarter", quarter_number("survey_date"))
     )

@@ -11,13 +11,20 @@ from rosterlake.functions import periods
 from rosterlake.functions.arithmetic import growth
 from rosterlake.functions.text import or_empty
 from rosterlake.measures import kpi
-from rosterlake.measures.query import Between, query_measures
-from rosterlake.model import snapshot
+from rosterlake.measures.query import query_measures
+from rosterlake.measures.slicing import Between, Filters, selected, selects_period
+from rosterlake.model import positions, snapshot
 from rosterlake.model.dimensions import calendar_columns
 from rosterlake.model.mart import Mart
 from rosterlake.operators.grouping import cube_within, rollup_within, with_share
+from rosterlake.operators.joins import union_all
 from rosterlake.settings import Settings
 
+DISTRIBUTION_LABELS = {
+    "department": "department_name",
+    "location": "location_name",
+    "job_level": "level_name",
+}
 _MONTHS_PER_GRAIN = {"month": 1, "quarter": 3}
 
 
@@ -51,6 +58,25 @@ def workforce_measures(mart: Mart) -> DataFrame:
     )
 
 
+def workforce_planning_measures(mart: Mart) -> DataFrame:
+    """Headcount, open positions and span of control at each month-end to date.
+
+    There is a row for every subset of department, location and level, with null for those that it
+    leaves out. A manager counts in every group that holds one of their reports, but once in a
+    total.
+    """
+    labels = list(positions.LABEL_NAMES.values())
+    staff = months_to_date(mart, *labels, "manager_id").where("headcount > 0")
+    openings = positions.monthly_openings(mart.requisitions(), mart.settings)
+    rows = union_all([staff, openings.where("open_requisitions > 0")])
+    groups = cube_within(rows, "snapshot_date", *labels).agg(
+        F.coalesce(kpi.employee_months(), F.lit(0)).alias("headcount"),
+        kpi.open_position_count(),
+        *kpi.team_counts(),
+    )
+    return groups.withColumn("avg_span", kpi.span_of_control().value())
+
+
 def current_headcount(mart: Mart) -> DataFrame:
     """Headcount and mean tenure by department and location, with subtotals.
 
@@ -97,15 +123,22 @@ def organizational_growth_rate(mart: Mart) -> DataFrame:
     )
 
 
-def headcount_distribution(mart: Mart) -> DataFrame:
-    """Today's headcount and its share by department, by location and by job level."""
-    labels = current_staff(mart).select(
-        F.col("department_name").alias("department"),
-        F.col("location_name").alias("location"),
-        F.col("level_name").alias("job_level"),
+def headcount_distribution(mart: Mart, filters: Filters | None = None) -> DataFrame:
+    """Headcount and its share by department, by location and by job level.
+
+    It is today's, or that at the end of the period that `filters` choose.
+    """
+    if selects_period(filters):
+        months = months_to_date(mart, *DISTRIBUTION_LABELS.values())
+        months = selected(months, F.col("snapshot_date"), filters)
+        staff = months.where(F.col("snapshot_date") == months.agg(F.max("snapshot_date")).scalar())
+    else:
+        staff = selected(current_staff(mart), None, filters).withColumn("headcount", F.lit(1))
+    labels = staff.where("headcount > 0").select(
+        "headcount", *(F.col(label).alias(name) for name, label in DISTRIBUTION_LABELS.items())
     )
-    members = labels.unpivot([], None, "dimension", "member_name")
-    counts = members.groupBy(members.columns).agg(F.count("*").alias("headcount"))
+    members = labels.unpivot("headcount", None, "dimension", "member_name")
+    counts = members.groupBy("dimension", "member_name").agg(F.sum("headcount").alias("headcount"))
     return with_share(counts, "headcount", ["dimension"], "headcount_share")
 
 

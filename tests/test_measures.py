@@ -4,10 +4,22 @@ from datetime import date
 
 import pytest
 
-from rosterlake.measures.query import Between, query_measures
+from rosterlake.measures.query import query_measures
+from rosterlake.measures.slicing import Between
 from rosterlake.model.mart import LiveMart
-from rosterlake.reports import managers, views
-from tests.builders import answer, candidate, employee, leaver, mart_of, sales_team
+from rosterlake.plans import trial
+from rosterlake.reports import managers, queries, views, workforce
+from rosterlake.session import concurrently
+from tests.builders import (
+    answer,
+    candidate,
+    employee,
+    leaver,
+    mart_of,
+    requisition,
+    sales_team,
+    write_sources,
+)
 from tests.comparing import assert_same_rows, by_key, rows_of
 
 
@@ -72,6 +84,81 @@ def test_filtering_by_manager_cannot_reveal_a_small_team(two_teams, chosen, expe
     assert rows_of(result) == [expected]
 
 
+@pytest.mark.parametrize("stored", [False, True])
+def test_a_team_is_sized_in_the_period_that_a_measure_covers(spark, tmp_path, stored):
+    """The team has two people until July 2024, and six from then on."""
+    hired = {f"E{n}": "2023-01-01" if n < 2 else "2024-07-01" for n in range(6)}
+    survey = [answer(f"1{name}", 1, employee_id=name) for name in ("E0", "E1")]
+    survey += [answer(f"3{name}", 5, employee_id=name, survey_quarter="2024-Q3") for name in hired]
+    tables = {
+        "hris_employees": [employee(*each) for each in hired.items()], "survey_engagement": survey
+    }
+    folder = write_sources(tmp_path, tables)
+    mart = trial.gold_warehouse(spark, folder).mart() if stored else LiveMart.open(spark, folder)
+    third = {"quarter_name": "2024-Q3"}
+    cases = [
+        (["avg_engagement"], {"quarter_name": "2024-Q1"}, (None, 1)),
+        (["avg_engagement"], {"survey_quarter": "2024-Q1"}, (None, 1)),
+        (["avg_engagement"], {"survey_quarter": "2024-Q1", "year": 2024}, (None, 1)),
+        (["avg_engagement"], {"date": Between(date(2024, 1, 1), date(2024, 8, 31))}, (None, 1)),
+        (["avg_engagement"], {"survey_quarter": "2024-Q3"}, (5.0, 0)),
+        (["avg_engagement", "engagement_2q_ago"], third, (5.0, None, 1)),
+        (["current_headcount", "prior_headcount", "headcount_growth"], third, (6, None, None, 1)),
+        (["voluntary_attrition", "attrition_prior_year"], third, (0.0, None, 1)),
+        (["span_of_control"], {"quarter_name": "2024-Q1"}, (None, 1)),
+    ]
+
+    def check(case):
+        measures, filters, expected = case
+        assert rows_of(query_measures(mart, measures, ["manager_id"], filters)) == [
+            ("M1", *expected)
+        ]
+        assert rows_of(
+            query_measures(mart, measures, [], {**filters, "manager_id": "M1"})
+        ) == [expected]
+
+    concurrently(spark, check, cases)
+
+
+def test_current_means_the_reporting_month_although_someone_leaves_later(spark, tmp_path):
+    staff = [employee(f"E{n}", "2024-12-31") for n in range(3)]
+    staff += [leaver("E3", "2024-12-31", "2026-03-15"), employee("E4", "2025-12-31")]
+    folder = write_sources(tmp_path, {"hris_employees": staff})
+    mart = LiveMart.open(spark, folder)
+    measures = ["current_headcount", "average_tenure_years", "prior_headcount", "headcount_growth"]
+    assert rows_of(query_measures(mart, measures)) == [(5, 292 / 365.25, 4, 0.25)]
+    company = workforce.current_headcount(mart).where("department_name IS NULL")
+    assert rows_of(company, *measures[:2]) == [(5, 292 / 365.25)]
+    sheet = queries.department_kpi_sheet(spark, folder)
+    assert by_key(
+        sheet, "quarter_name", "current_headcount", "headcount_growth", "terminations"
+    ) == {
+        **dict.fromkeys(["2024-Q4", "2025-Q1", "2025-Q2", "2025-Q3"], (4, None, 0)),
+        "2025-Q4": (5, 0.25, 0),
+    }
+
+
+def test_open_requisitions_and_span_of_control_stand_beside_other_measures(spark):
+    managers_of = ["A", "A", "A", "B", None]
+    mart = mart_of(
+        spark,
+        employees=[employee(f"E{n}", manager_id=manager) for n, manager in enumerate(managers_of)],
+        requisitions=[
+            requisition("R1", "2024-01-01", status="Filled", closed_date="2024-04-30"),
+            requisition("R2", "2024-03-31", location="Office"),
+            requisition("R3", "2024-01-01", status="Cancelled"),
+        ],
+    )
+    measures = ["current_headcount", "managers", "span_of_control", "open_requisitions"]
+    half = {"quarter_name": ["2024-Q1", "2024-Q2"]}
+    assert rows_of(query_measures(mart, measures, ["quarter"], half)) == [
+        (1, 5, 2, 2.0, 2),
+        (2, 5, 2, 2.0, 1),
+    ]
+    remote = query_measures(mart, measures, filters={"location_name": "Remote"})
+    assert rows_of(remote) == [(5, 2, 2.0, 0)]
+
+
 def test_each_group_reports_its_own_latest_month(spark):
     gone = leaver("E2", "2024-01-01", "2024-03-05", department="Gone")
     mart = mart_of(spark, [employee("E1", "2025-01-01"), gone])

@@ -5,8 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from rosterlake.model.facts import FACTS
+from rosterlake.model.keyed_facts import keyed_rows
 from rosterlake.plans import trial
 from rosterlake.registry import QUERIES
+from rosterlake.settings import DEFAULTS
 from tests.comparing import assert_matches_statement, physical_plan
 
 
@@ -30,12 +33,33 @@ def test_versions_of_a_key_are_thinned_out_before_the_shuffle(spark, messy_dir):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+@pytest.mark.parametrize("name", ["engagement_vs_attrition", "measure_query"])
+def test_answers_are_summed_before_they_meet_many_employees(
+    spark, messy_dir, without_broadcasts, name
+):
+    plan = physical_plan(QUERIES[name](spark, messy_dir))
+    assert "HashAggregate(keys=[employee_id" in plan
+    assert plan.count("ReadSchema: struct<response_id") == 1 and "_hot_key" not in plan
+
+
 def test_a_date_filter_skips_the_other_years_of_a_stored_fact(spark, messy_dir):
     months = trial.gold_warehouse(spark, messy_dir).mart().monthly_workforce("department_name")
     plan = physical_plan(months.where(F.col("snapshot_date") >= "2025-10-01"))
     assert re.search(r"PartitionFilters: \[[^\]]*dynamicpruning", plan)
 
 
+def test_a_fact_and_the_rows_it_sets_aside_share_one_chain_of_joins(
+    spark, messy_dir, without_broadcasts
+):
+    warehouse = trial.gold_warehouse(spark, messy_dir)
+    gold = warehouse.gold()
+    for fact, lookups in zip(FACTS, (4, 3, 2), strict=True):
+        rows = keyed_rows(fact, warehouse.silver().read(fact.feed), gold.read, DEFAULTS)
+        assert physical_plan(rows).count("SortMergeJoin") == lookups
+        folders = [gold.sole_folder(name) for name in (fact.table, f"{fact.table}_excluded")]
+        assert len({folder.rpartition("/")[0] for folder in folders}) == 1
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -47,6 +71,10 @@ def test_a_date_filter_skips_the_other_years_of_a_stored_fact(spark, messy_dir):
         "load_exclusions",
         "silver_withdraw_files",
         "publish_views",
+        "engagement_vs_attrition",
+        "executive_scorecard",
+        "measure_query",
+        "engagement_before_exit",
     ],
 )
 def test_results_stay_the_same_when_lookups_are_salted(spark, messy_dir, with_salting, name):

@@ -1,8 +1,8 @@
 """Which recruiting sources bring people who stay and are engaged.
 
-No id ties a candidate to an employee, so the link is inferred: a hire is taken to be the next
-person who starts in the same kind of position. Where many people start in one position at once,
-a link is only a guess, and the result says for each source how well its hires were linked.
+No id ties a candidate to an employee, so the link is inferred: those who accept one kind of
+position are taken to start in the order in which they accepted. Where order cannot decide, a link
+is only a guess, and the result says for each source how well its hires were linked.
 """
 
 from __future__ import annotations
@@ -16,19 +16,23 @@ from rosterlake.measures.privacy import suppress_small_teams
 from rosterlake.model import snapshot
 from rosterlake.model.mart import Mart
 from rosterlake.operators.joins import lookup_join, union_all
-from rosterlake.operators.matching import match_to_latest_earlier
+from rosterlake.operators.matching import match_in_order
 from rosterlake.sources.scratch import materialize
 
+MAX_DAYS_TO_START = 90
+
 _POSITION = ("department_name", "location_name", "level_name")
 # A two-sided 95% interval reaches this many standard errors.
 _Z_95 = 1.96
 
 
-def link_hires(mart: Mart, max_days_to_start: int = 90) -> DataFrame:
+def link_hires(mart: Mart, max_days_to_start: int = MAX_DAYS_TO_START) -> DataFrame:
     """Each hired candidate with the employee that they most likely became, if any.
 
     No employee is linked twice. `link` is "position" where department, location and level all
-    agree, and "department" for the hires that could then only be linked by department.
+    agree, and "department" for the hires that could then only be linked by department. Those are
+    all `ambiguous`, as are the links that order did not decide. A hire has `expired` if nobody
+    started within `max_days_to_start`, and that time is over.
     """
     positions = mart.requisitions().select(
         "req_id",
@@ -48,38 +52,42 @@ def link_hires(mart: Mart, max_days_to_start: int = 90) -> DataFrame:
     events = materialize(union_all([hires, starts]), "hires-and-starts")
     hires, starts = events.where("source_name IS NOT NULL"), events.where("source_name IS NULL")
 
-    exact = match_to_latest_earlier(hires, starts, _POSITION, max_days_to_start)
+    exact = match_in_order(hires, starts, _POSITION, max_days_to_start)
     exact = materialize(exact, "position-links")
-    loose = match_to_latest_earlier(
+    loose = match_in_order(
         hires.join(exact, F.col("id") == F.col("earlier_id"), "left_anti"),
         starts.join(exact, F.col("id") == F.col("later_id"), "left_anti"),
         _POSITION[:1],
         max_days_to_start,
     )
     links = exact.withColumn("link", F.lit("position")).union(
-        loose.withColumn("link", F.lit("department"))
+        loose.withColumns({"ambiguous": F.lit(True), "link": F.lit("department")})
     )
+    is_overdue = F.date_add("day", max_days_to_start) <= mart.settings.as_of
     return hires.join(links, F.col("id") == F.col("earlier_id"), "left").select(
         F.col("id").alias("candidate_id"),
         "source_name",
         F.col("later_id").alias("employee_id"),
         "link",
         F.col("gap_days").alias("days_to_start"),
+        "ambiguous",
+        (F.isnull("link") & F.coalesce(is_overdue, F.lit(False))).alias("expired"),
     )
 
 
-def source_quality_of_hire(mart: Mart) -> DataFrame:
+def source_quality_of_hire(mart: Mart, max_days_to_start: int = MAX_DAYS_TO_START) -> DataFrame:
     """Retention, resignations and engagement of the employees linked to each source's hires.
 
     A retention rate counts only people who started long enough before the reporting date.
-    `retention_1y_floor` is the lower end of that rate's 95% interval: the figure to rank sources
-    by, since a few lucky hires cannot raise it. Sources with few linked hires show no outcomes.
+    `retention_1y_floor` is the lower end of a 95% interval over the unambiguous links alone, so
+    that neither guesses nor a few lucky hires can raise it. It is null where those links are too
+    few to show, and sources with few linked hires show no outcomes at all.
     """
     as_of = F.lit(mart.settings.as_of)
 
-    def retention(days: int) -> Ratio:
+    def retention(days: int, *, with_guesses: bool = True) -> Ratio:
         milestone = F.date_add("hire_date", days)
-        observed = milestone <= as_of
+        observed = (milestone <= as_of) & (F.lit(with_guesses) | ~F.col("ambiguous"))
         return Ratio(F.count_if(observed & snapshot.employed_on(milestone)), F.count_if(observed))
 
     scores = (
@@ -90,10 +98,12 @@ def source_quality_of_hire(mart: Mart) -> DataFrame:
     people = mart.employments().join(scores, "employee_id", "left")
     linked = F.count("link")
     resignations = F.count_if(snapshot.resigned() & (F.col("termination_date") <= as_of))
+    sure = retention(365, with_guesses=False)
+    is_telling = sure.denominator >= mart.settings.min_team_size
     outcomes = {
         "retention_90d": retention(90).value(),
         "retention_1y": retention(365).value(),
-        "retention_1y_floor": _wilson_lower_bound(retention(365)),
+        "retention_1y_floor": F.when(is_telling, _wilson_lower_bound(sure)),
         "resigned_share": Ratio(resignations, linked).value(),
         # Each person weighs the same, however often they answered.
         "avg_engagement": F.avg(Ratio.of_parts("engagement").value()),
@@ -108,6 +118,8 @@ def source_quality_of_hire(mart: Mart) -> DataFrame:
             F.count("*").alias("hires"),
             linked.alias("linked_hires"),
             F.count_if(F.col("link") == "position").alias("linked_by_position"),
+            F.count_if("ambiguous").alias("ambiguous_links"),
+            F.count_if("expired").alias("expired_links"),
             *(value.alias(name) for name, value in outcomes.items()),
         )
     )

@@ -7,7 +7,7 @@ always been different, is therefore no finding.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,16 +15,31 @@ from pyspark.sql import functions as F
 from rosterlake.functions.periods import end_of_quarter, quarter_name, quarter_number
 from rosterlake.functions.text import or_empty
 from rosterlake.measures import kpi
+from rosterlake.model.facts import SNAPSHOT
 from rosterlake.model.mart import Mart
-from rosterlake.operators.grouping import subsets
-from rosterlake.operators.joins import union_all
-from rosterlake.reports.workforce import months_to_date
+from rosterlake.operators.joins import lookup_join, union_all
+from rosterlake.reports.attrition import tenure_band
 from rosterlake.sources.scratch import materialize
 
 _BASELINE_QUARTERS = 4
 # Every metric is a mean: `total` over `size`, with `squares` summed alongside for its variance.
 _SUMS = ("size", "total", "squares")
 _PERIOD = ["metric", "quarter"]
+_STAFF_SLICES = {
+    "department": "department_name",
+    "location": "location_name",
+    "level": "level_name",
+    "gender": "gender",
+    "manager": "manager_id",
+    "job_title": "job_title",
+    "tenure": "tenure_band",
+}
+_HIRING_SLICES = {
+    "department": "department_name",
+    "location": "location",
+    "level": "level",
+    "source": "source_name",
+}
 
 
 def workforce_insights(
@@ -32,6 +47,9 @@ def workforce_insights(
 ) -> DataFrame:
     """The `top` segments per quarter for voluntary attrition, engagement and the hire rate.
 
+    Staff are sliced by every combination of department, location, level, gender, manager, job title
+    and tenure band, and applications by department, source and the position's location and level.
+
     Args:
         mart: Where the facts come from.
         top: How many findings to keep per metric and quarter.
@@ -44,9 +62,10 @@ def workforce_insights(
         remove; the `z_score`; and `beyond_chance`, whether that is more than the largest to be
         expected among so many segments if nothing had happened.
     """
-    cells = _metric_cells(mart).where(F.col("quarter") <= quarter_number(mart.settings.as_of))
-    cells = materialize(_with_baseline(cells), "segments")
-    scored = _scored(cells, max(min_size, mart.settings.min_team_size))
+    min_size = max(min_size, mart.settings.min_team_size)
+    cells = _metric_cells(mart, min_size)
+    cells = _with_baseline(cells.where(F.col("quarter") <= quarter_number(mart.settings.as_of)))
+    scored = _scored(materialize(cells.where(F.col("size") >= min_size), "segments"), min_size)
     searched = scored.groupBy(_PERIOD).agg(F.count("*").alias("searched"))
 
     strength = F.abs("z_score")
@@ -73,47 +92,114 @@ def workforce_insights(
     )
 
 
-def _metric_cells(mart: Mart) -> DataFrame:
-    department = {"department": "department_name"}
-    staff = {**department, "location": "location_name", "level": "level_name", "gender": "gender"}
-    exits, hired = F.col("voluntary_terminations"), F.col("hired_flag")
-    # One observation per person and survey keeps a shared login from passing for a trend.
-    forms = (
+def engagement_forms(mart: Mart) -> DataFrame:
+    """Each person's mean `score` and number of `answers` per survey, with their attributes.
+
+    One observation per person and survey keeps a shared login from passing for a trend.
+    """
+    score = kpi.avg_engagement()
+    people = mart.employees().drop("department").withColumnsRenamed(SNAPSHOT.label_names)
+    return (
         mart.answers("employee_id")
         .groupBy("employee_id", "survey_date", "department_name")
-        .agg(kpi.avg_engagement().value().alias("score"))
+        .agg(score.value().alias("score"), score.denominator.alias("answers"))
         .dropna(subset="score")
-        .join(mart.employments().drop("department_name"), "employee_id")
+        .join(people, "employee_id")
     )
-    months = months_to_date(mart, *staff.values())
-    channels = {**department, "source": "source_name"}
+
+
+def _metric_cells(mart: Mart, min_size: int) -> DataFrame:
+    def with_tenure(rows: DataFrame, day: str) -> DataFrame:
+        return rows.withColumn("tenure_band", tenure_band(F.trunc(day, "quarter"))[0])
+
+    exits, hired = F.col("voluntary_termination_flag"), F.col("hired_flag")
     score, one = F.col("score"), F.lit(1)
-    cells = {
-        "voluntary_attrition": _cube(
-            months, "snapshot_date", staff, size=F.col("headcount") / 3, total=exits, squares=exits
+    months = mart.snapshot("gender", "job_title", "manager_id", "hire_date")
+    months = months.where(F.col("snapshot_date") <= mart.settings.month_end)
+    openings = mart.requisitions().select("req_id", "location", "level")
+    applications = lookup_join(
+        mart.applications(), openings, "req_id", "left", spread_by="candidate_id"
+    )
+    observations = {
+        "voluntary_attrition": _finest(
+            with_tenure(months, "snapshot_date"),
+            "snapshot_date",
+            _STAFF_SLICES,
+            (F.col("headcount_flag") / 3, exits, exits),
         ),
-        "engagement": _cube(forms, "survey_date", staff, size=one, total=score, squares=score**2),
-        "hire_rate": _cube(
-            mart.applications(), "applied_date", channels, size=one, total=hired, squares=hired
+        "engagement": _finest(
+            with_tenure(engagement_forms(mart), "survey_date"),
+            "survey_date",
+            _STAFF_SLICES,
+            (one, score, score**2),
         ),
+        "hire_rate": _finest(applications, "applied_date", _HIRING_SLICES, (one, hired, hired)),
     }
-    return union_all(rows.withColumn("metric", F.lit(name)) for name, rows in cells.items())
+    finest = union_all(
+        rows.withColumn("metric", F.lit(name)) for name, rows in observations.items()
+    )
+    return _cube(materialize(finest, "finest-segments"), min_size)
 
 
-def _cube(rows: DataFrame, day: str, slices: Mapping[str, str], **sums: Column) -> DataFrame:
-    """The sums per quarter and segment. A segment is a list of conditions; the company has none."""
-    finest = rows.groupBy(quarter_number(day).alias("quarter"), *slices.values()).agg(
-        *(F.sum(value).cast("double").alias(name) for name, value in sums.items())
-    )
+def _finest(
+    rows: DataFrame, day: str, slices: Mapping[str, str], sums: Sequence[Column]
+) -> DataFrame:
+    """The sums per quarter and full list of `conditions`."""
     conditions = [F.concat(F.lit(f"{name}="), or_empty(column)) for name, column in slices.items()]
-    segments = [F.array(*chosen).cast("array<string>") for chosen in subsets(conditions)]
+    groups = rows.groupBy(quarter_number(day).alias("quarter"), *slices.values())
+    totals = groups.agg(
+        *(F.sum(value).cast("double").alias(name) for name, value in zip(_SUMS, sums))
+    )
+    return totals.select("quarter", F.array(*conditions).alias("conditions"), *_SUMS)
+
+
+def _cube(finest: DataFrame, min_size: int) -> DataFrame:
+    """The sums per quarter and segment. A segment is a list of conditions; the company has none.
+
+    A condition that never holds for `min_size` people, as most managers' do not, cannot be part of
+    a finding. Its people still count in every segment that does not name it.
+    """
+    each = finest.select(
+        F.struct("*").alias("cell"),
+        "metric",
+        F.posexplode("conditions").alias("place", "condition"),
+    ).withColumn("cell_hash", F.xxhash64("cell"))
+    large = (
+        each.groupBy("metric", "condition", "cell.quarter")
+        .agg(_whole(F.sum("cell.size")).alias("size"))
+        .where(F.col("size") >= min_size)
+        .select("metric", "condition", F.lit(True).alias("is_large"))
+        .distinct()
+    )
+    key = ["metric", "condition"]
+    named = F.collect_list(F.when(F.col("is_large"), F.struct("place", "condition")))
+    sums = [F.sum(name).alias(name) for name in _SUMS]
+    segments = F.aggregate(
+        "conditions",
+        F.array(F.array().cast("array<string>")),
+        lambda found, condition: F.concat(
+            found, F.transform(found, lambda segment: F.array_append(segment, condition))
+        ),
+    )
     return (
-        finest.withColumn("segment", F.explode(F.array(*segments)))
-        .groupBy("quarter", "segment")
-        .agg(*(F.sum(name).alias(name) for name in sums))
+        lookup_join(each, materialize(large, "conditions"), key, "left", spread_by="cell_hash")
+        .groupBy("cell")
+        .agg(F.sort_array(named)["condition"].alias("conditions"))
+        .select("conditions", *(f"cell.{name}" for name in (*_PERIOD, *_SUMS)))
+        .groupBy(*_PERIOD, "conditions")
+        .agg(*sums)
+        .withColumn("segment", F.explode(segments))
+        .groupBy(*_PERIOD, "segment")
+        .agg(*sums)
+        .withColumn("size", _whole(F.col("size")))
     )
 
 
+def _whole(size: Column) -> Column:
+    """Sizes are sums of thirds, whose rounding errors must not decide who is large enough."""
+    return F.round(size * 3) / 3
+
+
 def _with_baseline(cells: DataFrame) -> DataFrame:
     series = Window.partitionBy("metric", "segment").orderBy("quarter")
     year_before = series.rangeBetween(-_BASELINE_QUARTERS, -1)

@@ -4,54 +4,99 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlake.sources.scratch import materialize
+
 # The events of one block and day are numbered in this many pieces.
 _SHARDS = 512
 
 
-def match_to_latest_earlier(
+def match_in_order(
     earlier: DataFrame, later: DataFrame, block: Sequence[str], max_gap_days: int
 ) -> DataFrame:
-    """Pair each `later` event with the most recent unpaired `earlier` event of its block.
+    """Pair each `later` event with the longest-waiting unpaired `earlier` event of its block.
 
-    Both inputs have a unique `id`, a `day` and the `block` columns; rows with a null stay
-    unpaired. Events of the same day may pair, and pairs over `max_gap_days` apart do not count.
+    Both inputs have a unique `id`, a `day` and the `block` columns; rows with a null stay unpaired.
+    Events of the same day may pair, and an earlier event expires after `max_gap_days`.
 
-    Pairing works like matching brackets: earlier events open, later ones close, and two events
-    pair when they follow each other at the same nesting level. Levels come from running totals
-    over daily counts, so the calendar bounds every window even if one block holds most events.
+    It is a queue: earlier events draw tickets, and later ones call them. Which tickets each day
+    calls follows from daily counts, so the calendar bounds the work of a task even if one block
+    holds most events.
 
     Returns:
-        `earlier_id`, `later_id` and `gap_days`.
+        `earlier_id`, `later_id`, `gap_days`, and whether the pair is `ambiguous`. It is if order
+        cannot have decided it: one of its days has several events, or an event without a partner
+        may have moved the queue out of step since it was last idle.
     """
     events = (
-        earlier.select("id", "day", *block, F.lit(1).alias("step"))
-        .union(later.select("id", "day", *block, F.lit(-1)))
+        earlier.select("id", "day", *block, F.lit(True).alias("waits"))
+        .union(later.select("id", "day", *block, F.lit(False)))
         .dropna()
-        .withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(_SHARDS)))
+        .withColumns({"day": F.unix_date("day"), "shard": F.pmod(F.xxhash64("id"), F.lit(_SHARDS))})
+    )
+    cell = [*block, "day", "waits", "shard"]
+    cells = materialize(events.groupBy(cell).count(), "events-per-day")
+    same_day = Window.partitionBy(cell[:-1])
+    places = cells.withColumns(
+        {
+            "before": F.sum("count").over(same_day.orderBy("shard")) - F.col("count"),
+            "is_tied": F.sum("count").over(same_day) > 1,
+        }
+    ).join(_queue(cells, block, max_gap_days), [*block, "day"])
+
+    place = F.col("before") + F.row_number().over(Window.partitionBy(cell).orderBy("id"))
+    first = F.when(F.col("waits"), F.col("drawn") - F.col("came")).otherwise(F.col("skipped"))
+    tickets = (
+        events.join(places, cell)
+        .withColumn("ticket", first + place)
+        .where(F.col("waits") | (F.col("ticket") <= F.col("called")))
+    )
+    return (
+        tickets.groupBy(*block, "ticket")
+        .agg(
+            F.max(F.when(F.col("waits"), F.col("id"))).alias("earlier_id"),
+            F.max(F.when(~F.col("waits"), F.col("id"))).alias("later_id"),
+            (F.max("day") - F.min("day")).alias("gap_days"),
+            F.bool_or(F.col("is_tied") | F.col("out_of_step")).alias("ambiguous"),
+        )
+        .dropna(subset="later_id")
+        .drop(*block, "ticket")
     )
-    cell = [*block, "day", "step", "shard"]
-    in_time = ["day", F.desc("step"), "shard"]
-    so_far = F.sum("change").over(Window.partitionBy(*block).orderBy(*in_time))
-    depths = (
-        events.groupBy(cell)
-        .agg(F.sum("step").alias("change"))
-        .select(*cell, (so_far - F.col("change")).alias("depth_before"))
+
+
+def _queue(cells: DataFrame, block: Sequence[str], max_gap_days: int) -> DataFrame:
+    """Per block and day: the tickets `drawn` so far, and those after `skipped` up to `called`."""
+    in_time = Window.partitionBy(*block).orderBy("day")
+    too_long_ago = in_time.rangeBetween(Window.unboundedPreceding, -max_gap_days - 1)
+    came = F.sum(F.when(F.col("waits"), F.col("count")).otherwise(0))
+    is_idle = F.col("drawn") - F.col("came") == F.col("expired")
+    days = (
+        cells.groupBy(*block, "day")
+        .agg(came.alias("came"), (F.sum("count") - came).alias("callers"))
+        .withColumn("drawn", F.sum("came").over(in_time))
+        .withColumn("expired", F.coalesce(F.sum("came").over(too_long_ago), F.lit(0)))
+        .where("drawn > expired")
+        .withColumn("spell", F.count_if(is_idle).over(in_time))
+    )
+
+    def call(so_far: Column, day: Column) -> Column:
+        skipped = F.greatest(F.element_at(so_far, -1), day["expired"])
+        return F.array_append(so_far, F.least(skipped + day["callers"], day["drawn"]))
+
+    figures = F.struct("day", "came", "callers", "drawn", "expired")
+    spells = days.groupBy(*block, "spell").agg(
+        F.sort_array(F.collect_list(figures)).alias("days"),
+        F.greatest(F.sum("came"), F.sum("callers")).alias("events"),
     )
-    position = F.row_number().over(Window.partitionBy(cell).orderBy("id"))
-    level = F.col("depth_before") + F.when(F.col("step") == 1, position).otherwise(1 - position)
-    same_level = Window.partitionBy(*block, "level").orderBy(*in_time)
+    pairs = F.sum(F.col("called") - F.col("skipped")).over(Window.partitionBy(*block, "spell"))
     return (
-        events.join(depths, cell)
-        .withColumn("level", level)
-        .withColumn("opener", F.lag(F.struct("id", "day")).over(same_level))
-        .where("step = -1")
+        spells.withColumn("calls", F.aggregate("days", F.array(F.lit(0).cast("long")), call))
+        .select("*", F.posexplode_outer("days"))
+        .withColumn("skipped", F.greatest(F.get("calls", "pos"), "col.expired"))
+        .withColumn("called", F.get("calls", F.col("pos") + 1))
         .select(
-            F.col("opener.id").alias("earlier_id"),
-            F.col("id").alias("later_id"),
-            F.datediff("day", "opener.day").alias("gap_days"),
+            *block, "col.*", "skipped", "called", (pairs < F.col("events")).alias("out_of_step")
         )
-        .where(F.col("gap_days") <= max_gap_days)
     )

@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -194,6 +194,39 @@ def test_the_source_whose_hires_stay_comes_out_best(spark):
     }
 
 
+def _hires_every_ten_days(spark, notice_days, no_shows=()):
+    """Forty hires for one position. All from Referral stay, and all from Agency leave."""
+    staff, applications = [], []
+    for number in range(40):
+        accepted = date(2023, 1, 1) + timedelta(10 * number)
+        start, source = accepted + timedelta(notice_days), ("Referral", "Agency")[number % 2]
+        dates = {"applied_date": "2022-12-01", "furthest_stage_date": str(accepted)}
+        applications.append(candidate(f"C{number}", "Hired", source=source, **dates))
+        left = str(start + timedelta(200)) if source == "Agency" else None
+        if number not in no_shows:
+            staff.append(leaver(f"E{number}", str(start), left))
+    return mart_of(spark, staff, [requisition("R1")], applications)
+
+
+@pytest.mark.parametrize("notice_days", [14, 30, 60])
+def test_the_ranking_survives_overlapping_notice_periods(spark, notice_days):
+    quality = hires.source_quality_of_hire(_hires_every_ten_days(spark, notice_days))
+    columns = ["linked_hires", "ambiguous_links", "retention_1y", "retention_1y_floor"]
+    assert by_key(quality, "source_name", *columns) == {
+        "Referral": pytest.approx((20, 0, 1.0, 0.8389), abs=1e-4),
+        "Agency": pytest.approx((20, 0, 0.0, 0.0), abs=1e-4),
+    }
+
+
+def test_a_hire_who_never_starts_is_counted_and_makes_the_links_guesses(spark):
+    quality = hires.source_quality_of_hire(_hires_every_ten_days(spark, 30, no_shows=[5]))
+    columns = ["linked_hires", "ambiguous_links", "expired_links", "retention_1y_floor"]
+    assert by_key(quality, "source_name", *columns) == {
+        "Referral": (20, 20, 0, None),
+        "Agency": (19, 19, 1, None),
+    }
+
+
 def test_every_hire_is_counted_whether_linked_or_not(spark, any_dir):
     expected = run_sql(
         any_dir,
@@ -239,6 +272,37 @@ def test_insights_find_planted_changes_and_nothing_before_them(spark):
     ]
 
 
+def test_insights_find_one_bad_manager_and_one_place_that_stops_hiring(spark):
+    chance = random.Random(6)
+    places = ["North", "South", "Remote"]
+    staff, survey, applications = [], [], []
+    for number in range(600):
+        manager = f"M{number % 12 if number < 480 else number}"
+        staff.append(employee(f"E{number}", "2020-01-01", manager_id=manager))
+        for quarter in (1, 2, 3):
+            key, place = f"{number}-{quarter}", chance.choice(places)
+            score = chance.randint(3, 5) - 2 * ((quarter, manager) == (3, "M7"))
+            asked = {"employee_id": f"E{number}", "survey_quarter": f"2024-Q{quarter}"}
+            survey.append(answer(key, score, **asked))
+            hired = chance.random() < 0.4 and (quarter, place) != (3, "South")
+            applied = {"req_id": place, "applied_date": f"2024-{3 * quarter:02}-01"}
+            applications.append(candidate(key, "Hired" if hired else "Applied", **applied))
+    openings = [requisition(place, location=place) for place in places]
+    found = insights.workforce_insights(mart_of(spark, staff, openings, applications, survey))
+    assert rows_of(
+        found.where("beyond_chance AND finding_rank = 1"), "quarter_name", "segment"
+    ) == [
+        ("2024-Q3", "location=South"),
+        ("2024-Q3", "manager=M7"),
+    ]
+
+
+def test_insights_count_the_answers_of_people_outside_the_snapshot(spark, messy_dir):
+    expected = run_sql(messy_dir, f"SELECT count(engagement) FROM ({statement('scored_answers')})")
+    forms = insights.engagement_forms(LiveMart.open(spark, messy_dir))
+    assert rows_of(forms.agg(F.sum("answers"))) == expected
+
+
 def test_insights_never_single_out_a_few_people(spark, any_dir):
     for people, z_score in rows_of(queries.workforce_insights(spark, any_dir), "people", "z_score"):
         assert people >= 20 and abs(z_score) >= 2

@@ -45,6 +45,16 @@ def test_only_small_tables_count_as_fit_for_broadcast(spark):
     assert not joins.fits_broadcast(spark.range(10**9))
 
 
+def test_a_lookup_can_have_several_key_columns(spark, with_salting):
+    rows = _skewed(spark, 600).withColumn("kind", F.col("id") % 2)
+    lookup = rows.groupBy("key", "kind").count()
+    joined = joins.lookup_join(
+        rows, lookup, ["key", "kind"], "inner", spread_by="id", counted_in="count"
+    )
+    sizes = Counter(row[1:] for row in rows_of(rows))
+    assert rows_of(joined) == [(*row, sizes[row[1:]]) for row in rows_of(rows)]
+
+
 def test_side_by_side_matches_null_keys(spark):
     left = frame(spark, "key string, a int", [(None, 1), ("x", 2)])
     right = frame(spark, "key string, b int", [(None, 3), ("y", 4)])
@@ -142,23 +152,24 @@ def test_fits_per_group_equal_numpy_or_are_null(spark):
     assert set(fits.values()) == {(None,) * 5}
 
 
-def test_matching_pairs_the_same_days_as_a_stack_would(spark):
+def test_matching_pairs_the_same_days_as_a_queue_would(spark):
     chance = random.Random(11)
     events = {
-        number: (date(2024, 1, 1) + timedelta(chance.randrange(60)), chance.choice("aaab"))
+        number: (date(2024, 1, 1) + timedelta(chance.randrange(160)), chance.choice("aaab"))
         for number in range(400)
     }
     waiting, expected = defaultdict(list), Counter()
     for day, is_later, block in sorted((day, n % 2, block) for n, (day, block) in events.items()):
+        waiting[block] = [opened for opened in waiting[block] if (day - opened).days <= 5]
         if not is_later:
             waiting[block].append(day)
-        elif waiting[block] and (day - (opened := waiting[block].pop())).days <= 5:
-            expected[(opened, block), (day, block)] += 1
+        elif waiting[block]:
+            expected[(waiting[block].pop(0), block), (day, block)] += 1
 
     odd = [(1000, None, "a"), (1001, date(2024, 2, 1), None)]
     numbered = [(number, *event) for number, event in events.items()]
     rows = frame(spark, "id int, day date, block string", numbered + odd)
-    matched = matching.match_to_latest_earlier(
+    matched = matching.match_in_order(
         rows.where("id % 2 = 0"), rows.where("id % 2 = 1"), ["block"], max_gap_days=5
     )
     pairs = by_key(matched, "earlier_id", "later_id")

@@ -51,7 +51,10 @@ def remove_boilerplate(
     cleaned = F.when(unwanted.isNull(), text).otherwise(F.array_join(content, "\n"))
     joined = lookup_join(wrapped, boilerplate, "site_key", "left", spread_by="page_key")
     return joined.select(
-        *((cleaned if name == "text" else F.col("page")[name]).alias(name) for name in pages.columns)
+        *(
+            (cleaned if name == "text" else F.col("page")[name]).alias(name)
+            for name in pages.columns
+        )
     )
 
 

@@ -99,7 +99,7 @@ class CentroidGraph:
             centroid = np.concatenate([best.centroid, new_centroid])
             new_distance = self._distances(points, new_point, new_centroid)
             distance = np.concatenate([best.distance, new_distance])
-            # No distance between unit vectors is above 4, so this orders by point and then distance.
+            # No distance here is above 4, so this orders by point and then by distance.
             order = np.argsort(point * 8.0 + distance)
             place = np.arange(len(order)) - np.searchsorted(point[order], point[order])
             is_new = order >= len(best.point)
@@ -122,7 +122,9 @@ class CentroidGraph:
         for place in range(1, max_replicas):
             at = np.flatnonzero(found.place == place)
             for back in range(1, place + 1):
-                apart = self._distances(self.centroids, found.centroid[at - back], found.centroid[at])
+                apart = self._distances(
+                    self.centroids, found.centroid[at - back], found.centroid[at]
+                )
                 chosen[at] &= ~(chosen[at - back] & (apart < found.distance[at]))
         return found.where(chosen)
 
@@ -130,5 +132,7 @@ class CentroidGraph:
         cosine = np.empty(len(point))
         for first in range(0, len(point), _PAIRS_AT_ONCE):
             part = slice(first, first + _PAIRS_AT_ONCE)
-            cosine[part] = np.einsum("ij,ij->i", points[point[part]], self.centroids[centroid[part]])
+            cosine[part] = np.einsum(
+                "ij,ij->i", points[point[part]], self.centroids[centroid[part]]
+            )
         return np.maximum(2 - 2 * cosine, 0)

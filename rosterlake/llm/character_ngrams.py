@@ -1,7 +1,8 @@
 """Which character n-grams each text holds.
 
-N-grams are taken within words, after a space is put on either side: all of three to five characters,
-and the whole padded word. Words are runs of ASCII letters, digits and non-ASCII characters.
+N-grams are taken within words, after a space is put on either side: all of three to five
+characters, and the whole padded word. Words are runs of ASCII letters, digits and non-ASCII
+characters.
 """
 
 from __future__ import annotations

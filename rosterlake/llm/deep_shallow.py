@@ -42,7 +42,7 @@ def suffix_ranks(
 def _multikey_quicksort(
     data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, depth: int
 ) -> np.ndarray:
-    """Split every part three ways on one eight-byte word. Only the middle moves to the next word."""
+    """Split every part three ways on one eight-byte word. Only the middle moves to the next."""
     words = eight_bytes_at(data, ">u8").astype(np.uint64)
     random = np.random.default_rng(0)
     ranks, members = np.empty(len(starts), np.int64), np.arange(len(starts))
@@ -61,8 +61,12 @@ def _multikey_quicksort(
         pivot = np.repeat(word[heads + (random.random(len(sizes)) * sizes).astype(int)], sizes)
         below, above = word < pivot, word > pivot
         n_below, n_above = np.add.reduceat(below, heads), np.add.reduceat(above, heads)
-        members = np.concatenate([members.compress(side) for side in (below, below == above, above)])
-        first_rank = np.concatenate([first_rank, first_rank + n_below, first_rank + sizes - n_above])
+        members = np.concatenate(
+            [members.compress(side) for side in (below, below == above, above)]
+        )
+        first_rank = np.concatenate(
+            [first_rank, first_rank + n_below, first_rank + sizes - n_above]
+        )
         sizes = np.concatenate([n_below, sizes - n_below - n_above, n_above])
         known = np.concatenate([known, known + 8, known])
 
@@ -71,8 +75,8 @@ class _BlindTries:
     """One Patricia trie per group of strings. Nodes hold only the bit at which they branch.
 
     A string descends by those bits alone, is compared once with the leaf that it reaches, and so
-    learns where it branches off. A slot holds a node's number, or the complement of a leaf's. Node n
-    has the slots 2n and 2n + 1, and the roots' slots follow those of all nodes.
+    learns where it branches off. A slot holds a node's number, or the complement of a leaf's. Node
+    n has the slots 2n and 2n + 1, and the roots' slots follow those of all nodes.
     """
 
     def __init__(self, data: np.ndarray, starts: np.ndarray, groups: np.ndarray, length: int):

@@ -1,7 +1,7 @@
 """A keyed permutation of tuples of bounded integers, as a column expression.
 
-It is a Feistel network in the style of the FFX modes, with place-wise addition: the places with even
-and odd numbers are its halves, and each round shifts one half, modulo each place's range, by a
+It is a Feistel network in the style of the FFX modes, with place-wise addition: the places with
+even and odd numbers are its halves, and each round shifts one half, modulo each place's range, by a
 SHA-256 of the key and the other half. Any ranges will do, so no result has to be rejected and tried
 again. It is not a certified implementation of FF1 or FF3.
 """

@@ -76,10 +76,14 @@ def merge_best(found: DataFrame, k: int) -> DataFrame:
     Parts are merged in two levels, so that no task holds all of them for a query.
     """
     hits = F.zip_with(
-        "scores", "vec_ids", lambda score, id_: F.struct((-score).alias("loss"), id_.alias("vec_id"))
+        "scores",
+        "vec_ids",
+        lambda score, id_: F.struct((-score).alias("loss"), id_.alias("vec_id")),
     )
     merged = found.select(
-        "query_id", F.floor(F.col("part") / _PARTS_MERGED_AT_ONCE).alias("group"), hits.alias("hits")
+        "query_id",
+        F.floor(F.col("part") / _PARTS_MERGED_AT_ONCE).alias("group"),
+        hits.alias("hits"),
     )
     differs = F.filter("hits", lambda hit, at: ~hit.eqNullSafe(F.get("hits", at - 1)))
     for keys in (["query_id", "group"], ["query_id"]):
@@ -89,7 +93,10 @@ def merge_best(found: DataFrame, k: int) -> DataFrame:
             .withColumn("hits", F.slice(differs, 1, k))
         )
     return merged.select("query_id", F.posexplode("hits")).select(
-        "query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", (-F.col("col.loss")).alias("score")
+        "query_id",
+        (F.col("pos") + 1).alias("rank"),
+        "col.vec_id",
+        (-F.col("col.loss")).alias("score"),
     )
 
 

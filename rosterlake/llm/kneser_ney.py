@@ -1,13 +1,13 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998), kept in shards.
 
 The model predicts UTF-8 bytes. It therefore needs no tokenizer, has no unknown words in any script,
-and an n-gram is exactly one integer. Each text is padded with start marks and closed by an end mark,
-two values that UTF-8 never uses.
+and an n-gram is exactly one integer. Each text is padded with start marks and closed by an end
+mark, two values that UTF-8 never uses.
 
 Counts are gathered from all training text and stay a table; nothing is pruned, collected or
-broadcast. For scoring, the table is sharded by the last two bytes of the context, so one shard holds
-every order that an n-gram needs (Brants et al., 2007). Each block of documents sends its distinct
-n-grams to their shards, which makes the commonest n-gram no heavier than any other.
+broadcast. For scoring, the table is sharded by the last two bytes of the context, so one shard
+holds every order that an n-gram needs (Brants et al., 2007). Each block of documents sends its
+distinct n-grams to their shards, which makes the commonest n-gram no heavier than any other.
 """
 
 from __future__ import annotations
@@ -67,7 +67,9 @@ def train_language_model(trusted: DataFrame, order: int = ORDER) -> LanguageMode
         raise ValueError("order must be between 3 and 7")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (np.unique(_grams(each, order), return_counts=True) for each in text_chunks(batches))
+        found = (
+            np.unique(_grams(each, order), return_counts=True) for each in text_chunks(batches)
+        )
         return summed_by_key(pa.table({"gram": grams, "count": n}) for grams, n in found)
 
     texts = trusted.select(as_bytes(F.col("text"))).where(F.octet_length("text") > 0)
@@ -93,7 +95,7 @@ def train_language_model(trusted: DataFrame, order: int = ORDER) -> LanguageMode
 
 
 def modified_discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
-    """The discounts for counts of 1, 2, and 3 or more, from the numbers of n-grams seen 1 to 4 times.
+    """The discounts for counts of 1, 2 and more, from the numbers of n-grams seen 1 to 4 times.
 
     Where too little text gives no estimate between 0 and the count, half the count is used.
     """
@@ -215,7 +217,9 @@ def _sharded(contexts: DataFrame, shards: int, copies: int) -> DataFrame:
 def _probabilities(contexts: pa.Table, grams: np.ndarray, order: int) -> np.ndarray:
     """Interpolate from the uniform distribution up. An unseen context changes nothing."""
 
-    def looked_up(keys: pa.Array, values: pa.Array, wanted: np.ndarray, absent: float) -> np.ndarray:
+    def looked_up(
+        keys: pa.Array, values: pa.Array, wanted: np.ndarray, absent: float
+    ) -> np.ndarray:
         return np.append(values.to_numpy(), absent)[pd.Index(keys.to_numpy()).get_indexer(wanted)]
 
     probability = np.full(len(grams), 1 / _SYMBOLS)
@@ -243,5 +247,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _unpacked(block: pa.Table) -> Iterator[Texts]:
-    rows = pa.concat_tables(pa.ipc.open_stream(each.as_buffer()).read_all() for each in block["rows"])
+    rows = pa.concat_tables(
+        pa.ipc.open_stream(each.as_buffer()).read_all() for each in block["rows"]
+    )
     return text_chunks(rows.combine_chunks().to_batches())

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from rosterlake.llm.expressions import gram_hashes, indexes, plain_words
 from rosterlake.llm.license_notices import NOTICES
-from rosterlake.llm.literals import literal_table
 from rosterlake.operators.joins import union_all
+from rosterlake.sources.literals import literal_table
 
 SHINGLE_WORDS = 3
 MIN_CONTAINMENT = 0.8
@@ -104,7 +104,9 @@ def license_matches(
         .groupBy("doc_id", "license")
         .agg(F.max(F.struct("containment", (-F.col("start")).alias("earliness"))).alias("best"))
         .where(F.col("best.containment") >= min_containment)
-        .select("doc_id", "license", "best.containment", (-F.col("best.earliness")).alias("near_word"))
+        .select(
+            "doc_id", "license", "best.containment", (-F.col("best.earliness")).alias("near_word")
+        )
     )
 
 

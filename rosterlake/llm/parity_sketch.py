@@ -1,12 +1,12 @@
 """Parity sketches of shingle sets.
 
-Each shingle flips the one bit of the sketch that its hash picks. Shingles that two sets share cancel
-out, so the Hamming distance of two sketches is at most the sets' symmetric difference. For sets that
-are similar enough, that difference is at most some d which follows from their size. Cut both sketches
-into segments, and all but d of them are equal.
+Each shingle flips the one bit of the sketch that its hash picks. Shingles that two sets share
+cancel out, so the Hamming distance of two sketches is at most the sets' symmetric difference. For
+sets that are similar enough, that difference is at most some d which follows from their size. Cut
+both sketches into segments, and all but d of them are equal.
 
-A segment has 2^32 bits, of which a few are set, and travels as a 64-bit digest. To measure distances,
-a sketch is folded down to a few bits per shingle, which keeps the bound.
+A segment has 2^32 bits, of which a few are set, and travels as a 64-bit digest. To measure
+distances, a sketch is folded down to a few bits per shingle, which keeps the bound.
 """
 
 from __future__ import annotations
@@ -118,7 +118,9 @@ def folded_sketches(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sketches of some sets, folded to one length, as rows of 64-bit words."""
     sizes = np.diff(offsets)
     words = int(sizes.max()) * _FOLDED_BITS_PER_SHINGLE // 64 + 1
-    cell = np.repeat(np.arange(len(sizes)) * words, sizes) + ((hashes >> 6) % words).astype(np.int64)
+    cell = np.repeat(np.arange(len(sizes)) * words, sizes) + (
+        (hashes >> 6) % words
+    ).astype(np.int64)
     sketches = np.zeros(len(sizes) * words, np.uint64)
     np.bitwise_xor.at(sketches, cell, np.uint64(1) << (hashes & 63))
     return sketches.reshape(-1, words)

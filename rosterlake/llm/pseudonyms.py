@@ -29,7 +29,9 @@ from rosterlake.llm.personal_formats import NUMERIC_FORMATS, WORDED_FORMATS
 _WORDED = "|".join(each.pattern for each in WORDED_FORMATS)
 _NUMERIC = "|".join(each.pattern for each in NUMERIC_FORMATS)
 # A number counts only if it is not part of a word or of a longer dotted or dashed number.
-_CANDIDATE = rf"(?<!\w)(?:{_WORDED}|(?=[\d+(])(?<!\d[.-])(?:{_NUMERIC})(?!\w|[.-]\d))"
+# The time of day that may follow a date does not make it one.
+_NUMBER_ENDS = r"(?:(?=T\d\d:)|(?!\w|[.-]\d))"
+_CANDIDATE = rf"(?<!\w)(?:{_WORDED}|(?=[\d+(])(?<!\d[.-])(?:{_NUMERIC}){_NUMBER_ENDS})"
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:

@@ -6,9 +6,9 @@ range. Unlike a fixed percentile, such a fence rejects next to nothing in a clea
 that under a quarter of a language's documents are junk; for dirtier corpora pass lower quantiles.
 
 Odd rows: a null or empty text has no perplexity and is rejected. Null is a language of its own.
-Texts are scored whole at any length. A document exactly at the limit is kept. Repeated rows are each
-scored and counted. Rows with a null id are neither reported nor removed. Without trusted text all
-other documents are kept. Other columns are ignored, and an empty table gives an empty one.
+Texts are scored whole at any length. A document exactly at the limit is kept. Repeated rows are
+each scored and counted. Rows with a null id are neither reported nor removed. Without trusted text
+all other documents are kept. Other columns are ignored, and an empty table gives an empty one.
 """
 
 from __future__ import annotations

@@ -116,7 +116,7 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_span_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, how much goes with the 200-byte strings that repeat, and a digest of the rest."""
+    """Per document, how much goes with repeated 200-byte strings, and a digest of the rest."""
     return kept_bytes(read_table(spark, sf_dir, "documents"), min_bytes=200).select(
         "doc_id",
         "n_bytes",

@@ -137,7 +137,8 @@ def _collapse(fragments: DataFrame) -> DataFrame:
 def _covered(suspects: DataFrame, unique: DataFrame, min_bytes: int) -> DataFrame:
     """The bytes under the suspect windows that did not turn out to be unique.
 
-    A unique range is a hole in a suspect one: its begin ends a repeated range, and its end begins one.
+    A unique range is a hole in a suspect one: its begin ends a repeated range, and its end begins
+    one.
     """
     holes = unique.select("doc_id", F.col("ends").alias("begins"), F.col("begins").alias("ends"))
     edges = [F.sort_array(F.flatten(F.collect_list(f"{e}s"))).alias(e) for e in ("begin", "end")]

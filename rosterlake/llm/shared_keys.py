@@ -38,11 +38,12 @@ def summarize_shared_keys(
 ) -> DataFrame:
     """Summarize, by document, the entries whose keys occur elsewhere too.
 
-    Every such entry is reported, and by chance about one in a few thousand of the others. A key that
-    repeats within a task is sent to its shard only once, so frequent keys cause no skew.
+    Every such entry is reported, and by chance about one in a few thousand of the others. A key
+    that repeats within a task is sent to its shard only once, so frequent keys cause no skew.
 
     Args:
-        texts: `doc_id` and the binary `text`.
+        texts: `doc_id` and the binary `text`. A task that is run again must get its rows in the
+            same order, as it does from stored files.
         entries_of: Gives the entries of some texts.
         summarize: Gets the ids and tags of all reported entries of some documents, sorted by both.
         schema: The columns that `summarize` returns.

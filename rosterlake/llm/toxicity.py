@@ -2,15 +2,16 @@
 
 A feature says whether a text holds a character n-gram, and is scaled by the log of the ratio of the
 n-gram's frequencies in toxic and in other texts. Those frequencies are counted over all labelled
-texts. The n-grams that tell the classes apart most surely become the features, and their weights are
-fitted on a sample of bounded size under an elastic-net penalty, which the scaling makes cheap for
-telling n-grams and dear for the others. Both classes weigh the same, so that a score of one half is
-the border between them however rare toxic texts are. A score depends on the text alone.
+texts. The n-grams that tell the classes apart most surely become the features, and their weights
+are fitted on a sample of bounded size under an elastic-net penalty, which the scaling makes cheap
+for telling n-grams and dear for the others. Both classes weigh the same, so that a score of one
+half is the border between them however rare toxic texts are. A score depends on the text alone.
 
 Odd rows: a null or empty text gets the score of a text without features. Rows whose label is not 0
 or 1 are not learned from, and without any labels every score is one half. Texts are scored whole at
 any length. Every row is scored by itself, whatever its id, so repeated rows stay repeated. Equally
-telling n-grams are ordered by hash. Other columns are ignored, and an empty table gives an empty one.
+telling n-grams are ordered by hash. Other columns are ignored, and an empty table gives an empty
+one.
 """
 
 from __future__ import annotations

@@ -1,18 +1,19 @@
 """Approximate nearest neighbours by inner product, over balanced posting lists (Chen et al., 2021).
 
-Centroids of equally large clusters are fitted on a bounded sample and linked into a graph that every
-task holds in memory. Each vector is posted to its nearest list and, if it lies near a boundary, to
-several more. A query probes the lists whose centroids are within a ratio of the distance to its
-nearest one. That ratio is set by measuring recall against brute force on a sample of the queries.
-
-To make the largest inner product the least distance, vectors get one more component that brings them
-all to the same length. That only routes them: scores are exact, from the original vectors. A list
-that outgrows a task, or that very many queries probe, is split and searched whole.
-
-Odd rows: vectors that are null, zero, hold a null or non-finite component, have a null id, or differ
-from the commonest length take no part, as queries or as candidates. Rows that repeat a `vec_id` count
-once. Equal scores go to the smaller id. Other columns are ignored, and without vectors or queries the
-result is empty.
+Centroids of equally large clusters are fitted on a bounded sample and linked into a graph that
+every task holds in memory. Each vector is posted to its nearest list and, if it lies near a
+boundary, to several more. A query probes the lists whose centroids are within a ratio of the
+distance to its nearest one. That ratio is set by measuring recall against brute force on a sample
+of the queries.
+
+To make the largest inner product the least distance, vectors get one more component that brings
+them all to the same length. That only routes them: scores are exact, from the original vectors. A
+list that outgrows a task, or that very many queries probe, is split and searched whole.
+
+Odd rows: vectors that are null, zero, hold a null or non-finite component, have a null id, or
+differ from the commonest length take no part, as queries or as candidates. Rows that repeat a
+`vec_id` count once. Equal scores go to the smaller id. Other columns are ignored, and without
+vectors or queries the result is empty.
 """
 
 from __future__ import annotations
@@ -36,8 +37,8 @@ from rosterlake.llm.inner_products import (
     merge_best,
     usable_vectors,
 )
-from rosterlake.llm.literals import literal_table
 from rosterlake.llm.sampling import bounded_sample, roughly
+from rosterlake.sources.literals import literal_table
 from rosterlake.sources.scratch import materialize
 
 TARGET_RECALL = 0.96
@@ -129,7 +130,9 @@ def build_index(
     graph = CentroidGraph.over(balanced_centroids(points, lists))
 
     def closure(matrix: np.ndarray) -> Matches:
-        return graph.closure(_lifted(matrix / max_norm), settings.closure_ratio, settings.max_replicas)
+        return graph.closure(
+            _lifted(matrix / max_norm), settings.closure_ratio, settings.max_replicas
+        )
 
     posted = materialize(_with_lists(usable, dimension, graph.batch_size, closure), "postings")
     sizes, home_sizes = _rows_per_list(posted, len(graph.centroids))
@@ -139,7 +142,7 @@ def build_index(
 def tune_ratio(
     index: VectorIndex, queries: DataFrame, k: int, target_recall: float = TARGET_RECALL
 ) -> tuple[float, float]:
-    """The least ratio tried that reaches the target on a sample of queries, and its recall there."""
+    """The least ratio tried that reaches the target on a sample of queries, and that recall."""
     if not 0 < target_recall <= 1:
         raise ValueError("target_recall must be above 0 and at most 1")
     asked = _one_per_id(usable_vectors(queries), index.dimension)
@@ -151,7 +154,9 @@ def tune_ratio(
         probe = _prober(index.graph, index.home_sizes, k, 1 + slack)
         probed = {
             row["vec_id"]: set(row["lists"])
-            for batch in _listed(sample.to_batches(), index.dimension, index.graph.batch_size, probe)
+            for batch in _listed(
+                sample.to_batches(), index.dimension, index.graph.batch_size, probe
+            )
             for row in batch.select(["vec_id", "lists"]).to_pylist()
         }
         missed = sum(probed[query_id].isdisjoint(lists) for query_id, lists in truth)
@@ -260,7 +265,11 @@ def _layout(index: VectorIndex, probes: DataFrame) -> DataFrame:
     """One row per list: into how many `segments` its postings go, and its queries into `blocks`."""
     segments = -(-index.list_sizes // SEGMENT_VECTORS)
     blocks = -(-_rows_per_list(probes, len(segments))[0] // BLOCK_QUERIES)
-    columns = np.column_stack([np.arange(len(segments)), segments, blocks, offsets_of(segments)[:-1]])
-    rows = (dict(zip(("list", "segments", "blocks", "first_part"), row)) for row in columns.tolist())
+    columns = np.column_stack(
+        [np.arange(len(segments)), segments, blocks, offsets_of(segments)[:-1]]
+    )
+    rows = (
+        dict(zip(("list", "segments", "blocks", "first_part"), row)) for row in columns.tolist()
+    )
     schema = "list: int, segments: int, blocks: int, first_part: long"
     return literal_table(probes.sparkSession, rows, schema)

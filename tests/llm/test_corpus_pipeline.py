@@ -19,7 +19,9 @@ PLANTED = {
 
 
 def write_tables(spark, folder, texts):
-    rows = [(doc_id, text, "xx", ["a", "b", None][at % 3]) for at, (doc_id, text) in enumerate(texts)]
+    rows = [
+        (doc_id, text, "xx", ["a", "b", None][at % 3]) for at, (doc_id, text) in enumerate(texts)
+    ]
     tables = {
         "documents": with_clashing_columns(
             documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")

@@ -6,7 +6,14 @@ import pytest
 from rosterlake.llm import licenses, queries
 from rosterlake.llm.license_notices import NOTICES
 from rosterlake.llm.licenses import Banding, license_matches, licenses_by_document
-from tests.llm.corpus import by_id, documents, prose, runs_no_python, sentence, with_clashing_columns
+from tests.llm.corpus import (
+    by_id,
+    documents,
+    prose,
+    runs_no_python,
+    sentence,
+    with_clashing_columns,
+)
 
 
 def shingles(text):
@@ -43,7 +50,9 @@ def test_every_known_notice_is_found_at_every_offset_and_only_as_itself(spark):
         f"{sentence(at, at % 5)}\n{text.upper()}\n{sentence(-at, at % 3)}"
         for at, (_, text) in enumerate(planted)
     ]
-    assert matches(spark, texts, NOTICES) == {(at, name): 1.0 for at, (name, _) in enumerate(planted)}
+    assert matches(spark, texts, NOTICES) == {
+        (at, name): 1.0 for at, (name, _) in enumerate(planted)
+    }
 
 
 def test_edited_notices_agree_with_brute_force(spark, monkeypatch):
@@ -79,6 +88,8 @@ def test_the_query_agrees_with_brute_force(spark, sample_dir):
     docs = queries.read_table(spark, sample_dir, "documents").orderBy("doc_id").collect()
     expected = brute_force([row.text for row in docs], NOTICES)
     result = queries.document_licenses(spark, sample_dir)
-    found = {(id_, name) for id_, names in by_id(result, "licenses").items() for name in names.split(",")}
+    found = {
+        (id_, name) for id_, names in by_id(result, "licenses").items() for name in names.split(",")
+    }
     assert {pair for pair in found if pair[1]} == {(docs[at].doc_id, name) for at, name in expected}
     assert expected and runs_no_python(result)

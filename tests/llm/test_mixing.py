@@ -22,7 +22,9 @@ def pieces(spark):
 
 def test_the_excess_of_capped_sources_is_shared_again():
     caps = {"a": 20, "b": 1000, "c": 110, "d": 50}
-    assert capped_targets(200, {"a": 3, "b": 1, "c": 2}, caps) == {"a": 20, "b": 70, "c": 110, "d": 0}
+    assert capped_targets(200, {"a": 3, "b": 1, "c": 2}, caps) == {
+        "a": 20, "b": 70, "c": 110, "d": 0
+    }
     assert capped_targets(60, {"b": 1, "c": 2}, caps) == {"a": 0, "b": 20, "c": 40, "d": 0}
     assert capped_targets(500, {"a": 1, "d": 1}, caps) == {"a": 20, "b": 0, "c": 0, "d": 50}
 
@@ -78,7 +80,9 @@ def test_odd_rows(spark):
         3: (3, 3, 6, 6),
         4: (50_000, 50_000, 74_998.5, 74_998),
     }
-    assert [row.text for row in mixed_texts(docs, mix).where("doc_id = 3").collect()] == ["a b c"] * 2
+    assert [
+        row.text for row in mixed_texts(docs, mix).where("doc_id = 3").collect()
+    ] == ["a b c"] * 2
     nothing = documents(spark, [])
     assert mixed_texts(nothing, queries.standard_mix(nothing)).count() == 0
 

@@ -56,7 +56,9 @@ def test_discounts_follow_the_counts_of_counts():
 @pytest.mark.parametrize("context", [b" w12", b"\xff" * 4, b"zz w", b"????"])
 def test_the_plain_model_is_a_distribution(context):
     plain = PlainModel(TRUSTED, 5)
-    assert sum(plain.probability(context + bytes([byte])) for byte in range(256)) == pytest.approx(1)
+    assert sum(
+        plain.probability(context + bytes([byte])) for byte in range(256)
+    ) == pytest.approx(1)
 
 
 @pytest.mark.parametrize("order, shards", [(5, 32), (3, 3), (7, 2)])
@@ -97,7 +99,11 @@ def test_without_trusted_text_all_bytes_are_alike(spark):
 def test_held_out_junk_goes_and_held_out_prose_stays(spark, large_sample_dir):
     docs = queries.read_table(spark, large_sample_dir, "documents")
     labels = queries.read_table(spark, large_sample_dir, "labels")
-    model = train_language_model(docs.join(labels, "doc_id").where("quality = 1 AND doc_id % 2 = 0"))
+    model = train_language_model(
+        docs.join(labels, "doc_id").where("quality = 1 AND doc_id % 2 = 0")
+    )
     held_out = judge_quality(docs, model).join(labels, "doc_id").where("doc_id % 2 = 1")
-    kept = dict(held_out.selectExpr("quality", "int(keep)").groupBy("quality").avg("keep").collect())
+    kept = dict(
+        held_out.selectExpr("quality", "int(keep)").groupBy("quality").avg("keep").collect()
+    )
     assert kept[1] > 0.99 and kept[0] < 0.1

@@ -17,7 +17,9 @@ from tests.llm.corpus import by_id, documents, sentence, with_clashing_columns
 def brute_force(texts, length):
     """For each text, its removed spans and its remaining bytes."""
     encoded = [(text or "").encode() for text in texts]
-    seen = Counter(data[at : at + length] for data in encoded for at in range(len(data) - length + 1))
+    seen = Counter(
+        data[at : at + length] for data in encoded for at in range(len(data) - length + 1)
+    )
     for data in encoded:
         covered = bytearray(len(data))
         for at in range(len(data) - length + 1):
@@ -28,7 +30,7 @@ def brute_force(texts, length):
 
 
 def patchwork():
-    """Cuts of one passage in other text, copies, periodic text, and repeats of borderline length."""
+    """Cuts of one passage in other text, copies, periodic text, and borderline repeats."""
     draw, passage = random.Random(2), sentence(0, 150).replace("w1", "é")
     texts = []
     for n in range(1, 60):
@@ -86,9 +88,9 @@ def test_tables_without_a_whole_window(spark, texts):
 
 def test_the_query_agrees_with_brute_force(spark, sample_dir):
     texts = by_id(queries.read_table(spark, sample_dir, "documents"), "text")
-    expected = {
-        doc_id: (size := len(text.encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for (doc_id, text), (spans, kept) in zip(texts.items(), brute_force(texts.values(), 200))
-    }
+    expected = {}
+    for (doc_id, text), (spans, kept) in zip(texts.items(), brute_force(texts.values(), 200)):
+        size = len(text.encode())
+        expected[doc_id] = (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
     found = queries.repeated_span_removal(spark, sample_dir)
     assert by_id(found, "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected

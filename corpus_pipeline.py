@@ -1,11 +1,12 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder that holds
-the tables `documents`, `labels` and `benchmark`. All but the last return the columns of `documents`.
+the tables `documents`, `labels` and `benchmark`. All but the last return the columns of
+`documents`.
 
 Odd rows are treated as each operator's module says. In short: null and empty texts go in the first
-stage, rows with a null id pass every filter but never enter the mix, rows that repeat an id are mixed
-once, further columns pass through, and no documents give an empty mix.
+stage, rows with a null id pass every filter but never enter the mix, rows that repeat an id are
+mixed once, further columns pass through, and no documents give an empty mix.
 """
 
 from __future__ import annotations

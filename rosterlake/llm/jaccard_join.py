@@ -16,9 +16,9 @@ Words are runs of anything but ASCII white space, compared with A-Z in lower cas
 words than a shingle has that sequence as its only shingle. Shingles are compared by 64-bit hashes.
 
 Odd rows: a null or wordless text has an empty set and links to nothing, not even to its copies.
-Texts are read whole at any length. A pair exactly at the threshold links. Rows that repeat a `doc_id`
-are one document, and rows with a null id are neither reported nor removed. Other columns are
-ignored, and an empty table gives an empty one.
+Texts are read whole at any length. A pair exactly at the threshold links. Rows that repeat a
+`doc_id` are one document, and rows with a null id are neither reported nor removed. Other columns
+are ignored, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from rosterlake.llm import jaccard_tasks
 from rosterlake.llm.arrays import identified_bytes
 from rosterlake.llm.components import connected_components
+from rosterlake.llm.expressions import indexes
 from rosterlake.llm.jaccard_tasks import JoinTasks
 from rosterlake.llm.parity_sketch import Similarity
 from rosterlake.llm.shared_keys import summarize_shared_keys
@@ -71,7 +72,8 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
     """Per document: `n_shingles`, and as `component_id` the least id that links lead to."""
     index = _build_index(docs, similarity)
     around_leaders = connected_components(_links_to_leaders(index))
-    further_links = _links_in_tiles(index, _labelled(index.spokes, around_leaders), False)
+    spokes = _labelled(index.spokes, around_leaders)
+    further_links = _links_in_tiles(index, spokes, every_link=False)
     components = connected_components(
         further_links.select("doc_id", "other_id").union(around_leaders)
     ).withColumnRenamed("doc_id", "representative")
@@ -84,7 +86,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Sim
     """All links between different sets. Their number is quadratic in a group of near copies."""
     index = _build_index(docs, similarity)
     spokes = index.spokes.withColumns({"component_id": F.col("doc_id"), "is_open": F.lit(True)})
-    return SimilarPairs(index.members, _links_in_tiles(index, spokes, True))
+    return SimilarPairs(index.members, _links_in_tiles(index, spokes, every_link=True).distinct())
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -183,51 +185,51 @@ def _labelled(spokes: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _in_blocks(spokes: DataFrame) -> DataFrame:
-    """Put each set in a `block` of bounded size, with others under its largest bucket's leader.
+    """Deal the spokes of each leader that has open ones into blocks of bounded size.
 
-    Sets that are connected to that leader get blocks of their own, which need not meet each other.
+    All members of a bucket are under its leader. Blocks of open spokes come first and must meet
+    every block. The others are connected already, so they only meet the first `meets` blocks.
     """
-    home = F.max(F.struct("crowd", "leader", "is_open"))
-    weight = F.greatest(F.max("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_SETS))
-    sets = materialize(
-        spokes.groupBy("doc_id", "component_id").agg(
-            F.xxhash64(home["leader"], home["is_open"]).alias("cell"),
-            weight.alias("weight"),
-            F.flatten(F.collect_list("keys")).alias("keys"),
-            F.flatten(F.collect_list(F.when(F.col("is_open"), F.col("keys")))).alias("open_keys"),
-        ),
-        "cells",
+    is_open = F.col("is_open")
+    weight = F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_SETS))
+    closed_blocks = F.ceil(F.sum(F.when(~is_open, weight)))
+    unsettled = materialize(
+        spokes.groupBy("leader")
+        .agg(
+            F.count("*").alias("spokes"),
+            F.ceil(F.sum(F.when(is_open, weight))).alias("open_blocks"),
+            F.when(F.sum(weight) > 1, closed_blocks).alias("closed_blocks"),
+        )
+        .dropna(subset="open_blocks"),
+        "unsettled-leaders",
+    )
+    draw, first_closed = F.xxhash64("doc_id"), F.col("open_blocks")
+    closed_block = F.when(~is_open, first_closed + F.pmod(draw, "closed_blocks"))
+    further_blocks = F.coalesce(F.when(is_open, F.col("closed_blocks")), F.lit(0))
+    return (
+        lookup_join(spokes, unsettled, "leader", "inner", spread_by="doc_id", counted_in="spokes")
+        .withColumn("block", F.coalesce(closed_block, F.pmod(draw, "open_blocks")))
+        .withColumn("meets", first_closed + further_blocks)
     )
-    split = sets.groupBy("cell").agg(F.ceil(F.sum("weight")).alias("blocks"), F.count("*").alias("n"))
-    large_cells = materialize(split.where("blocks > 1"), "large-cells")
-    part = F.pmod(F.xxhash64("doc_id"), F.coalesce("blocks", F.lit(1)))
-    sized = lookup_join(sets, large_cells, "cell", "left", spread_by="doc_id", counted_in="n")
-    return sized.withColumn("block", F.xxhash64("cell", part))
 
 
 def _links_in_tiles(index: _Index, spokes: DataFrame, every_link: bool) -> DataFrame:
-    """Compare each block that is open in a bucket with the blocks that are in that bucket."""
-    sets = _in_blocks(spokes)
-    present = sets.select(F.explode("keys").alias("key"), "block").distinct()
-    asking = sets.select(F.explode("open_keys").alias("key"), F.col("block").alias("asking"))
-    tiles = (
-        asking.distinct()
-        .join(present, "key")
-        .select(F.least("asking", "block").alias("low"), F.greatest("asking", "block").alias("high"))
-        .distinct()
-        .withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
-        .groupBy("block")
-        .agg(F.collect_list(F.struct("low", "high")).alias("tiles"))
+    """Search each pair of blocks that must meet. A link may be found under several leaders."""
+    places = (
+        _in_blocks(spokes)
+        .groupBy("doc_id", "component_id")
+        .agg(F.collect_list(F.struct("leader", "block", "meets", "keys")).alias("places"))
     )
-    placed = sets.join(tiles, "block").select("doc_id", "component_id", "block", "keys", "tiles")
     tasks = index.tasks
 
     def compare(tile: pa.Table) -> pa.Table:
         return tasks.links_in_tile(tile, every_link)
 
     return (
-        index.sets.join(side_table(placed, "tiles"), "doc_id")
-        .select("doc_id", "component_id", "block", "keys", "shingles", F.inline("tiles"))
-        .groupBy("low", "high")
+        index.sets.join(places, "doc_id")
+        .select("doc_id", "component_id", "shingles", F.inline("places"))
+        .withColumn("other", F.explode(indexes(F.col("meets"))))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .groupBy("leader", "low", "high")
         .applyInArrow(compare, jaccard_tasks.LINK_COLUMNS)
     )

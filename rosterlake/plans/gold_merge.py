@@ -106,8 +106,7 @@ def _merge_names(gold: Store, changes: Mapping[Feed, Change]) -> DataFrame:
     gold.replace_all(
         {each.table: dimensions.name_dimension(after, each) for each in NAME_DIMENSIONS}
     )
-    report = _differences(None, before.drop("uses"), after.drop("uses"), member[::-1])
-    return report.withColumn("table_name", F.col("dimension"))
+    return _differences(F.col("dimension"), before.drop("uses"), after.drop("uses"), member[::-1])
 
 
 def _merge_employees(gold: Store, employees: Change) -> Change:
@@ -156,7 +155,7 @@ def _merge_fact(
 
 
 def _differences(
-    table: str | None, before: DataFrame, after: DataFrame, key: Sequence[str]
+    table: Column | str, before: DataFrame, after: DataFrame, key: Sequence[str]
 ) -> DataFrame:
     """The keys whose rows differ. The first key column becomes the `record_key`."""
     compared = [name for name in before.columns if name != _UNREPORTED]

@@ -126,8 +126,10 @@ class Store:
         named = rows.withColumn(_PART, table_name)
         folder = self._write(next(iter(columns)), named, [_PART, *partition_by])
         for name, own in columns.items():
-            part = [each for each in self._subfolders(folder) if each.endswith(f"={name}")]
-            self._tables[name] = _Table(rows.select(*own).schema.jsonValue(), part)
+            part, no_rows = f"{folder}/{_PART}={name}", rows.select(*own).where(F.lit(False))
+            if not Location(self.spark, part).exists():
+                no_rows.write.parquet(part)
+            self._tables[name] = _Table(no_rows.schema.jsonValue(), [part])
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table that is neither partitioned nor upserted into."""

@@ -41,6 +41,8 @@ def test_files_are_loaded_reported_and_withdrawn(run, tmp_path, capsys):
     run(*nightly)
     slices = ["--by", "department_name", "--where", "gender=Female", "year=2024"]
     assert run("measures", *warehouse, "headcount", *slices) == [("Sales", 6)]
+    visuals = run("dashboard", *warehouse, "--period", "2024-Q2", "--location", "Remote")
+    assert ("headcount_distribution", "department:Sales", 1.0) in visuals
     assert len(run("validate", *warehouse)) == 17
 
     capsys.readouterr()

@@ -168,8 +168,14 @@ class _Request:
             people = self._staff_in_surveyed_quarters(staff, scan, team)
         else:
             people = self._covered(staff, scan)
-        teams = people.groupBy(team).agg(F.count_distinct("employee_id").alias("people"))
-        smallest = teams.groupBy(*self.by).agg(F.min("people").alias("_team_size"))
+        # A state at the period's end is about the people of its last month alone.
+        month = (F.col(WORKFORCE.date) if scan.to_date else F.lit(True)).alias("_month")
+        smallest = (
+            people.groupBy(*team, month)
+            .agg(F.count_distinct("employee_id").alias("people"))
+            .groupBy(*self.by)
+            .agg(F.max_by("people", F.struct("_month", -F.col("people"))).alias("_team_size"))
+        )
         sized = side_by_side([measured.withColumn("_measured", F.lit(True)), smallest], self.by)
         metrics = measured.columns[len(self.by) :]
         hidden = suppress_small_teams(sized, "_team_size", metrics, self.mart.settings)

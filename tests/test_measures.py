@@ -120,6 +120,14 @@ def test_a_team_is_sized_in_the_period_that_a_measure_covers(spark, tmp_path, st
     concurrently(spark, check, cases)
 
 
+def test_a_closing_figure_is_hidden_once_the_team_has_shrunk(spark):
+    staff = [employee("E0"), *(leaver(f"E{n}", "2024-01-01", "2024-06-01") for n in range(1, 6))]
+    result = query_measures(
+        mart_of(spark, staff), ["terminations", "average_tenure_years"], ["manager_id"]
+    )
+    assert rows_of(result) == [("M1", 5, None, 1)]
+
+
 def test_current_means_the_reporting_month_although_someone_leaves_later(spark, tmp_path):
     staff = [employee(f"E{n}", "2024-12-31") for n in range(3)]
     staff += [leaver("E3", "2024-12-31", "2026-03-15"), employee("E4", "2025-12-31")]

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.llm.kneser_ney import LanguageModel, score_documents
@@ -23,7 +23,7 @@ from rosterlake.llm.side_tables import without_documents
 from rosterlake.operators.joins import lookup_join
 from rosterlake.sources.scratch import materialize
 
-# Quantiles come from a complete histogram with this many bins per nat, so no language is sorted.
+# Spark counts distinct values for a quantile, so rounding bounds what it holds of a language.
 _BINS_PER_NAT = 1_000
 
 
@@ -79,18 +79,7 @@ def keep_quality(docs: DataFrame, model: LanguageModel, fence: Fence = Fence())
 
 
 def _fences(scores: DataFrame, fence: Fence) -> DataFrame:
-    language = Window.partitionBy("lang_key")
-    share_so_far = F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language)
-
-    def quantile(share: float) -> Column:
-        return F.min(F.when(F.col("share_so_far") >= share, F.col("bin"))) / _BINS_PER_NAT
-
-    lower, upper = quantile(fence.lower_quantile), quantile(fence.upper_quantile)
-    return (
-        scores.dropna(subset="entropy")
-        .groupBy("lang_key", F.ceil(F.col("entropy") * _BINS_PER_NAT).alias("bin"))
-        .count()
-        .withColumn("share_so_far", share_so_far)
-        .groupBy("lang_key")
-        .agg((upper + fence.spreads * (upper - lower)).alias("fence"))
-    )
+    binned = F.ceil(F.col("entropy") * _BINS_PER_NAT) / _BINS_PER_NAT
+    quantiles = F.percentile(binned, [float(fence.lower_quantile), float(fence.upper_quantile)])
+    lower, upper = quantiles[0], quantiles[1]
+    return scores.groupBy("lang_key").agg((upper + fence.spreads * (upper - lower)).alias("fence"))

@@ -12,11 +12,13 @@ from rosterlake.functions.periods import date_key, month_number
 from rosterlake.model import facts, history, snapshot
 from rosterlake.model.dimensions import DIM_EMPLOYEE
 from rosterlake.model.facts import Fact
-from rosterlake.operators.joins import lookup_join
+from rosterlake.operators.joins import estimated_bytes, lookup_join
 from rosterlake.settings import Settings
 
 ARRIVES = "arrives"
 REQUISITIONS_TABLE = "requisitions"
+# An employee turns into dozens of monthly rows, so little input is enough to keep a task busy.
+_EMPLOYEE_BYTES_PER_TASK = 256 << 10
 
 GoldReader = Callable[[str], DataFrame]
 
@@ -30,7 +32,7 @@ def keyed_rows(
     """
     rows = silver_rows.withColumn(ARRIVES, F.coalesce(fact.admits(settings), F.lit(False)))
     if fact is facts.SNAPSHOT:
-        rows = _keyed_employments(rows, gold(DIM_EMPLOYEE), settings)
+        rows = _keyed_employments(_spread(rows), gold(DIM_EMPLOYEE), settings)
     elif fact is facts.SURVEY:
         rows = _keyed_answers(rows, gold(DIM_EMPLOYEE), settings)
     else:
@@ -57,6 +59,13 @@ def keyed_rows(
     )
 
 
+def _spread(employees: DataFrame) -> DataFrame:
+    """Deal employees out by id, as the join to a large dimension would have to in any case."""
+    partitions = int(employees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(partitions, estimated_bytes(employees) // _EMPLOYEE_BYTES_PER_TASK)
+    return employees.repartition(tasks, "employee_id") if tasks > 1 else employees
+
+
 def _keyed_employments(employees: DataFrame, dimension: DataFrame, settings: Settings) -> DataFrame:
     """Employments with their `employee_sk`. With history, each is cut along its versions."""
     employments = snapshot.with_month_span(employees, settings)

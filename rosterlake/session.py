@@ -21,6 +21,8 @@ _OPTIONS = {
     "spark.sql.sources.fileCompressionFactor": "5",
     # Sketches are small, so many groups of them can stay in memory before Spark turns to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A fact has few partitions, so a task can write them side by side instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Reports share most of their steps, so generated code is worth keeping and reusing.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.codegen.useIdInClassName": "false",

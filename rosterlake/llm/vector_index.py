@@ -121,10 +121,10 @@ def build_index(
     )
     if shape is None:
         return None
-    dimension, rows, max_norm = shape
+    dimension, _, max_norm = shape
     usable = _one_per_id(usable, dimension)
-    thinned = roughly(usable, "vec_id", 2 * settings.max_sample + 100, rows)
-    sample = bounded_sample(thinned, "vec_id", settings.max_sample).toArrow()
+    rows = usable.count()
+    sample = _sample(usable, settings.max_sample, rows)
     lists = min(-(-rows // settings.list_size), settings.max_lists)
     points = _lifted(matrix_of(sample, dimension) / max_norm)
     graph = CentroidGraph.over(balanced_centroids(points, lists))
@@ -146,7 +146,7 @@ def tune_ratio(
     if not 0 < target_recall <= 1:
         raise ValueError("target_recall must be above 0 and at most 1")
     asked = _one_per_id(usable_vectors(queries), index.dimension)
-    sample = bounded_sample(asked, "vec_id", MEASURED_QUERIES).toArrow()
+    sample = _sample(asked, MEASURED_QUERIES, asked.count())
     exact = exact_neighbours(index.vectors.drop("lists"), sample, index.dimension, k)
     truth = index.vectors.join(F.broadcast(exact), "vec_id").select("query_id", "lists").collect()
     slack = 0.01
@@ -204,6 +204,12 @@ def _one_per_id(usable: DataFrame, dimension: int) -> DataFrame:
     return fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
+def _sample(vectors: DataFrame, limit: int, total: int) -> pa.Table:
+    """Thinning leaves a wide margin, so that the sample is full, or else holds every vector."""
+    thinned = roughly(vectors, "vec_id", 2 * limit + 100, total)
+    return bounded_sample(thinned, "vec_id", limit).toArrow()
+
+
 def _lifted(scaled: np.ndarray) -> np.ndarray:
     """Vectors of length at most one, with a further component that makes it exactly one."""
     rest = np.sqrt(np.maximum(1 - np.square(scaled).sum(axis=1), 0))

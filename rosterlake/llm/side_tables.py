@@ -9,8 +9,8 @@ from rosterlake.operators.joins import estimated_bytes
 from rosterlake.sources.scratch import materialize
 
 # Broadcasting a side table saves a shuffle of every text, so it has bounds of its own.
-MAX_BROADCAST_BYTES = 32 << 20
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 16 << 20
+MAX_BROADCAST_ROWS = 500_000
 
 
 def is_small(stored: DataFrame) -> bool:

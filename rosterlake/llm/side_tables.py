@@ -1,9 +1,20 @@
-"""Joining narrow side tables, such as verdicts or fingerprints, to the wide table of texts."""
+"""Joining narrow side tables, such as verdicts or fingerprints, to the wide table of texts.
+
+There are three ways, which give the same rows. The first that is within the bounds is taken.
+
+1. The side table is broadcast.
+2. Its ids are broadcast as an exact bitmap, 64 neighbouring ids to a row. A filter then moves no
+   text, and a join moves only the texts that have a partner. Ids that were given out in sequence
+   pack best; random ones gain nothing.
+3. Both tables are shuffled by id, which has no skew. Texts that are stored in buckets by `doc_id`
+   stay where they are.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from rosterlake.operators.joins import estimated_bytes
 from rosterlake.sources.scratch import materialize
@@ -18,17 +29,20 @@ def is_small(stored: DataFrame) -> bool:
     return estimated_bytes(stored) <= MAX_BROADCAST_BYTES and stored.count() <= MAX_BROADCAST_ROWS
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a table that was read from files for a broadcast, if it is within the bounds."""
-    return F.broadcast(stored) if is_small(stored) else stored
-
-
-def side_table(table: DataFrame, label: str) -> DataFrame:
-    """Store a table that has one row per document, ready to be joined on `doc_id`.
-
-    It is broadcast if it turns out small. Otherwise the join shuffles by id, which has no skew.
-    """
-    return broadcast_if_small(materialize(table, label))
+def join_documents(docs: DataFrame, stored: DataFrame, how: str = "inner") -> DataFrame:
+    """The "inner" or "left" join on `doc_id` to a side table that was read from files."""
+    if how not in ("inner", "left"):
+        raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
+    if is_small(stored):
+        return docs.join(F.broadcast(stored), "doc_id", how)
+    bitmap = _small_bitmap(docs, stored)
+    if bitmap is None:
+        return docs.join(stored, "doc_id", how)
+    joined = _filter_by_bitmap(docs, bitmap, "left_semi").join(stored, "doc_id")
+    if how == "inner":
+        return joined
+    unlisted = _filter_by_bitmap(docs, bitmap, "left_anti")
+    return joined.unionByName(unlisted, allowMissingColumns=True)
 
 
 def only_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -42,5 +56,47 @@ def without_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _filter_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    listed = side_table(ids.select("doc_id"), "ids")
-    return docs.join(listed, docs["doc_id"] == listed["doc_id"], how)
+    listed = materialize(ids.select("doc_id"), "ids")
+    same_id = docs["doc_id"] == listed["doc_id"]
+    if is_small(listed):
+        return docs.join(F.broadcast(listed), same_id, how)
+    bitmap = _small_bitmap(docs, listed)
+    if bitmap is None:
+        return docs.join(listed, same_id, how)
+    return _filter_by_bitmap(docs, bitmap, how)
+
+
+def _small_bitmap(docs: DataFrame, stored: DataFrame) -> DataFrame | None:
+    """The ids of `stored` as the `bits` of each `word`, if they are integers and that is small."""
+    if not all(isinstance(each.schema["doc_id"].dataType, IntegralType) for each in (docs, stored)):
+        return None
+    word, bit = _place_in_bitmap(stored["doc_id"])
+    packed = stored.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    bitmap = materialize(packed, "id-bitmap")
+    return bitmap if is_small(bitmap) else None
+
+
+def _filter_by_bitmap(docs: DataFrame, bitmap: DataFrame, how: str) -> DataFrame:
+    word, bit = _place_in_bitmap(docs["doc_id"])
+    is_set = (bitmap["word"] == word) & (bitmap["bits"].bitwiseAND(bit) != 0)
+    return docs.join(F.broadcast(bitmap), is_set, how)
+
+
+def _place_in_bitmap(doc_id: Column) -> tuple[Column, Column]:
+    """The number of the 64-bit word that holds an id, and the mask of its bit there."""
+    number = doc_id.cast("long")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, 64).cast("int"))
+    return F.shiftright(number, 6), mask
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a table that was read from files for a broadcast, if it is within the bounds."""
+    return F.broadcast(stored) if is_small(stored) else stored
+
+
+def side_table(table: DataFrame, label: str) -> DataFrame:
+    """Store a table that has one row per document, ready to be joined on `doc_id`.
+
+    It is broadcast if it turns out small. Otherwise the join shuffles by id, which has no skew.
+    """
+    return broadcast_if_small(materialize(table, label))

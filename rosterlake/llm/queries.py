@@ -19,8 +19,8 @@ from rosterlake.llm.parity_sketch import Similarity
 from rosterlake.llm.pseudonyms import substituted
 from rosterlake.llm.quality import judge_quality
 from rosterlake.llm.repeated_spans import kept_bytes
-from rosterlake.llm.side_tables import only_documents, side_table
-from rosterlake.llm.toxicity import score_toxicity, train_toxicity
+from rosterlake.llm.side_tables import only_documents
+from rosterlake.llm.toxicity import labelled_documents, score_toxicity, train_toxicity
 from rosterlake.llm.vector_index import nearest_neighbours
 from rosterlake.llm.web_pages import host_of, visible_text
 
@@ -141,7 +141,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, its toxicity under a model that never saw the labels of a held-out fifth."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, sf_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    model = train_toxicity(docs.join(side_table(labels, "labels"), "doc_id"))
+    labels = read_table(spark, sf_dir, "labels").where(~held_out)
+    model = train_toxicity(labelled_documents(docs, labels))
     scores = score_toxicity(docs, model)
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")

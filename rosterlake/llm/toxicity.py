@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from rosterlake.llm.arrays import Texts, as_bytes, summed_by_key, text_chunks, to_binary
 from rosterlake.llm.character_ngrams import ngram_presence
 from rosterlake.llm.sampling import bounded_sample, roughly
+from rosterlake.llm.side_tables import only_documents
+from rosterlake.operators.joins import union_all
 
 MAX_FEATURES = 4_096
 MAX_FITTED_ROWS = 50_000
@@ -47,6 +49,19 @@ class ToxicityModel:
     bias: float
 
 
+def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """`doc_id`, `text` and `toxic` of the documents that a table of labels marks with 0 or 1.
+
+    Each class is a filter by id, which unlike a join need not move the texts. A label that is given
+    twice counts once, and a document with both labels is an example of both classes.
+    """
+    texts, label = docs.select("doc_id", "text"), F.col("toxic").cast("int")
+    return union_all(
+        only_documents(texts, labels.where(label == value)).withColumn("toxic", F.lit(value))
+        for value in (0, 1)
+    )
+
+
 def train_toxicity(
     labelled: DataFrame,
     max_features: int = MAX_FEATURES,

@@ -8,7 +8,7 @@ import pytest
 from rosterlake.llm import queries
 from rosterlake.llm.arrays import Texts
 from rosterlake.llm.character_ngrams import ngram_presence
-from rosterlake.llm.toxicity import score_toxicity, train_toxicity
+from rosterlake.llm.toxicity import labelled_documents, score_toxicity, train_toxicity
 from tests.llm.corpus import by_id, documents, sentence, with_clashing_columns
 
 EXAMPLES = [
@@ -45,6 +45,14 @@ def test_ngrams_are_those_of_characters_within_words():
     assert len(set(found[0]) & set(found[3])) == len(expected[0] & expected[3])
 
 
+def test_a_document_is_an_example_once_for_each_of_its_labels(spark):
+    docs = with_clashing_columns(documents(spark, ["a", "b", "c", "d", "e", (None, "f")]))
+    marks = [(0, 1), (0, 1), (1, 0), (1, 1), (2, None), (3, 7), (None, 1), (9, 0)]
+    labels = spark.createDataFrame(marks, "doc_id long, toxic int")
+    examples = labelled_documents(docs.withColumnRenamed("lang", "toxic"), labels)
+    assert sorted(examples.collect()) == [(0, "a", 1), (1, "b", 0), (1, "b", 1)]
+
+
 def test_features_are_scaled_by_log_count_ratios(model):
     assert model.ratios[0] == pytest.approx(math.log((61 / 62) / (1 / 242)))
 

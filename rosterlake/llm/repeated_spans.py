@@ -29,7 +29,7 @@ from rosterlake.llm.anchors import MAX_WINDOW_BYTES
 from rosterlake.llm.arrays import as_bytes, identified_bytes
 from rosterlake.llm.expressions import bind
 from rosterlake.llm.shared_keys import summarize_shared_keys
-from rosterlake.llm.side_tables import broadcast_if_small, side_table
+from rosterlake.llm.side_tables import join_documents
 from rosterlake.llm.suffix_tasks import FRAGMENT_COLUMNS, RANGE_COLUMNS, SuffixTasks
 from rosterlake.operators.joins import lookup_join, union_all
 from rosterlake.sources.scratch import materialize
@@ -66,8 +66,9 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 def kept_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """For each row: `doc_id`, `n_bytes`, the removed `spans`, and exactly the bytes `kept`."""
     rows = docs.select("doc_id", as_bytes(F.col("text")))
+    found = materialize(repeated_spans(docs, min_bytes), "spans")
     spans = F.coalesce("spans", F.array())
-    return rows.join(side_table(repeated_spans(docs, min_bytes), "spans"), "doc_id", "left").select(
+    return join_documents(rows, found, "left").select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         spans.alias("spans"),
@@ -77,8 +78,8 @@ def kept_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
 def remove_repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """The same rows and columns, with the spans cut out. A character that a cut splits goes too."""
-    found = side_table(repeated_spans(docs, min_bytes), "spans")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(found, "doc_id", "left")
+    found = materialize(repeated_spans(docs, min_bytes), "spans")
+    rows = join_documents(docs.select("doc_id", F.struct("*").alias("row")), found, "left")
     pieces = F.transform(
         _between(as_bytes(F.col("row.text")), F.col("spans")),
         lambda piece: F.btrim(F.make_valid_utf8(piece), F.lit("\N{REPLACEMENT CHARACTER}")),
@@ -91,7 +92,7 @@ def _stretches(texts: DataFrame, suspects: DataFrame, min_bytes: int) -> DataFra
     """The text under each range of suspect window starts."""
     begin, end = F.col("begins"), F.col("ends")
     return (
-        texts.join(broadcast_if_small(suspects), "doc_id")
+        join_documents(texts, suspects)
         .select("doc_id", "text", F.inline(F.arrays_zip("begins", "ends")))
         .select(
             "doc_id",

@@ -36,7 +36,7 @@ from rosterlake.llm.expressions import indexes
 from rosterlake.llm.jaccard_tasks import JoinTasks
 from rosterlake.llm.parity_sketch import Similarity
 from rosterlake.llm.shared_keys import summarize_shared_keys
-from rosterlake.llm.side_tables import broadcast_if_small, side_table, without_documents
+from rosterlake.llm.side_tables import join_documents, only_documents, without_documents
 from rosterlake.operators.joins import lookup_join
 from rosterlake.sources.scratch import materialize
 
@@ -105,13 +105,13 @@ def _build_index(docs: DataFrame, similarity: Similarity) -> _Index:
     rarity = F.shiftleft((F.col("lone_share") * 1000).cast("long"), 52)
     seniority = rarity + F.shiftrightunsigned(F.xxhash64("doc_id"), 12)
     suspects = profiles.dropna(subset="lone_share").select("doc_id", seniority.alias("seniority"))
-    suspect_texts = texts.join(side_table(suspects, "suspects"), "doc_id")
+    suspect_texts = join_documents(texts, materialize(suspects, "suspects"))
     sets = materialize(suspect_texts.mapInArrow(tasks.sets, jaccard_tasks.SET_COLUMNS), "sets")
 
     first_copy = [F.min("doc_id").alias("representative"), F.count("*").alias("copies")]
     distinct_sets = materialize(sets.groupBy("digest").agg(*first_copy), "distinct-sets")
-    representatives = broadcast_if_small(distinct_sets).selectExpr("representative AS doc_id")
-    own_sets = sets.join(representatives, "doc_id", "left_semi").drop("digest")
+    representatives = distinct_sets.selectExpr("representative AS doc_id")
+    own_sets = only_documents(sets, representatives).drop("digest")
     segments = own_sets.mapInArrow(tasks.segments, jaccard_tasks.SEGMENT_COLUMNS)
     return _Index(
         tasks,
@@ -163,10 +163,11 @@ def _spokes(segments: DataFrame) -> DataFrame:
 def _links_to_leaders(index: _Index) -> DataFrame:
     pairs = index.spokes.where(F.col("doc_id") != F.col("leader"))
     leaders = pairs.groupBy("doc_id").agg(F.collect_list("leader").alias("leaders"))
-    followers = index.sets.join(side_table(leaders, "leaders"), "doc_id").select(
+    followers = join_documents(index.sets, materialize(leaders, "leaders")).select(
         "doc_id", "shingles", F.explode("leaders").alias("leader")
     )
-    leader_sets = index.sets.toDF("leader", "leader_shingles")
+    leading = pairs.selectExpr("leader AS doc_id").distinct()
+    leader_sets = only_documents(index.sets, leading).toDF("leader", "leader_shingles")
     paired = lookup_join(
         followers, leader_sets, "leader", "inner", spread_by="doc_id", keys_like=pairs
     )
@@ -226,7 +227,7 @@ def _links_in_tiles(index: _Index, spokes: DataFrame, every_link: bool) -> DataF
         return tasks.links_in_tile(tile, every_link)
 
     return (
-        index.sets.join(places, "doc_id")
+        join_documents(index.sets, materialize(places, "places"))
         .select("doc_id", "component_id", "shingles", F.inline("places"))
         .withColumn("other", F.explode(indexes(F.col("meets"))))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.llm.expressions import indexes
-from rosterlake.llm.side_tables import side_table
+from rosterlake.llm.side_tables import join_documents
 from rosterlake.sources.literals import literal_table
 from rosterlake.sources.scratch import materialize
 
@@ -135,7 +135,7 @@ def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
     tokens = F.regexp_extract_all("text", F.lit(_TOKEN_AND_SPACE), 0)
     chosen = F.slice("tokens", F.col("first_token").cast("int") + 1, F.col("n_tokens").cast("int"))
     return (
-        texts.join(side_table(wanted, "pieces"), "doc_id")
+        join_documents(texts, materialize(wanted, "pieces"))
         .select("doc_id", "pieces", tokens.alias("tokens"))
         .select("doc_id", "tokens", F.inline("pieces"))
         .select(*mix.pieces.columns, F.array_join(chosen, "").alias("text"))

@@ -87,16 +87,3 @@ def _place_in_bitmap(doc_id: Column) -> tuple[Column, Column]:
     number = doc_id.cast("long")
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, 64).cast("int"))
     return F.shiftright(number, 6), mask
-
-
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a table that was read from files for a broadcast, if it is within the bounds."""
-    return F.broadcast(stored) if is_small(stored) else stored
-
-
-def side_table(table: DataFrame, label: str) -> DataFrame:
-    """Store a table that has one row per document, ready to be joined on `doc_id`.
-
-    It is broadcast if it turns out small. Otherwise the join shuffles by id, which has no skew.
-    """
-    return broadcast_if_small(materialize(table, label))

@@ -46,7 +46,8 @@ def ingest(warehouse: Warehouse, lines: DataFrame) -> None:
     that landed under its name, and it is not an earlier delivery that is being offered again.
 
     The list of landed files is committed together with their rows, so a run that fails at any
-    point can be repeated without doubling or losing a file.
+    point can be repeated without doubling or losing a file. The same commit compacts deliveries
+    that Silver has taken in, so the number of folders does not grow with the number of nights.
     """
     bronze = warehouse.bronze()
     lines = lines.withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
@@ -57,7 +58,11 @@ def ingest(warehouse: Warehouse, lines: DataFrame) -> None:
         lines = lookup_join(lines, new_files, _FILE, "left_semi", spread_by="line_no")
     lines = deliveries.archive(lines, f"{warehouse.folder}/landing/{uuid.uuid4().hex}")
     files = _files(lines).withColumn("bronze_version", F.lit(bronze.version + 1))
-    bronze.append_all({**split_lines(lines), LANDED_FILES: files})
+    tables = {**split_lines(lines), LANDED_FILES: files}
+    bronze.append_all(tables)
+    taken_in = warehouse.bronze(warehouse.silver().store.notes.get("bronze_version"))
+    for name in tables:
+        bronze.compact(name, up_to=taken_in)
     bronze.commit()
 
 

@@ -40,13 +40,18 @@ _IS_NEW = "_is_new"
 
 @dataclass(frozen=True)
 class _Table:
-    """Where a table's rows lie. Keys that occur in `patches` take their rows from there."""
+    """Where a table's rows lie.
+
+    Keys that occur in `patches` take their rows from there. For each folder that a compaction made,
+    `compacted` names a version of the store that already had all its rows.
+    """
 
     schema: dict[str, Any]
     folders: list[str]
     patches: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     buckets: int = 1
+    compacted: dict[str, int] = field(default_factory=dict)
 
     def bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets))
@@ -101,9 +106,10 @@ class Store:
 
     def read_appended(self, name: str, since: Store) -> DataFrame:
         """The rows that were appended or attached to a table after an earlier version."""
-        earlier = set(since._folders(name))
-        added = [folder for folder in self._folders(name) if folder not in earlier]
-        return self._scan(self._table(name), added)
+        table = self._table(name)
+        rewritten = (each for each, version in table.compacted.items() if version <= since.version)
+        earlier = {*since._folders(name), *rewritten}
+        return self._scan(table, [folder for folder in table.folders if folder not in earlier])
 
     def sole_folder(self, name: str) -> str | None:
         """The folder that holds exactly a table's rows, if there is one."""
@@ -133,26 +139,31 @@ class Store:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table that is neither partitioned nor upserted into."""
-        folders = [*self._folders(name), self._write(name, rows)]
-        self._tables[name] = _Table(rows.schema.jsonValue(), folders)
+        self._add_folder(name, rows.schema, self._write(name, rows))
 
-    def compact(self, name: str) -> None:
+    def compact(self, name: str, up_to: Store | None = None) -> None:
         """Merge the smaller half of an appended table's folders, once they are too many.
 
-        `read_appended` would then see the merged rows as new.
+        Attached data stays where it lies. So do rows that came after the version `up_to`, which
+        keeps `read_appended` exact from that version on. From earlier ones it may repeat rows.
         """
-        table = self._table(name)
-        if len(table.folders) > MAX_APPENDED_FOLDERS:
-            by_size = sorted(table.folders, key=lambda folder: self._size([folder]))
-            half = len(by_size) // 2 + 1
-            merged = self._write(name, self._scan(table, by_size[:half]).hint("rebalance"))
-            self._tables[name] = replace(table, folders=[*by_size[half:], merged])
+        table, settled = self._table(name), set((up_to or self)._folders(name))
+        own = [each for each in table.folders if each.startswith(f"{self._root}/{name}/")]
+        eligible = [folder for folder in own if folder in settled]
+        if len(eligible) <= MAX_APPENDED_FOLDERS:
+            return
+        small = sorted(eligible, key=lambda folder: self._size([folder]))[: len(eligible) // 2 + 1]
+        merged = self._write(name, self._scan(table, small).hint("rebalance"))
+        versions = {**table.compacted, merged: up_to.version if up_to else self.version + 1}
+        folders = [folder for folder in (*table.folders, merged) if folder not in small]
+        compacted = {folder: versions[folder] for folder in folders if folder in versions}
+        self._tables[name] = replace(table, folders=folders, compacted=compacted)
 
     def attach(self, name: str, path: str, schema: str) -> None:
         """Add existing Parquet data to a table without copying it, unless it is already there."""
-        folders, folder = self._folders(name), str(Location(self.spark, path))
-        if folder not in folders:
-            self._tables[name] = _Table(StructType.fromDDL(schema).jsonValue(), [*folders, folder])
+        folder = str(Location(self.spark, path))
+        if folder not in self._folders(name):
+            self._add_folder(name, StructType.fromDDL(schema), folder)
 
     def upsert(self, name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Give the distinct `keys` the new `rows`, and return those as stored.
@@ -216,6 +227,11 @@ class Store:
     def _folders(self, name: str) -> list[str]:
         return self._tables[name].folders if name in self else []
 
+    def _add_folder(self, name: str, schema: StructType, folder: str) -> None:
+        compacted = self._tables[name].compacted if name in self else {}
+        folders = [*self._folders(name), folder]
+        self._tables[name] = _Table(schema.jsonValue(), folders, compacted=compacted)
+
     def _rows(self, table: _Table) -> DataFrame:
         rows = self._scan(table, table.folders)
         if not table.patches:

@@ -5,8 +5,10 @@ import random
 from datetime import datetime, timezone
 
 from rosterlake.plans import bronze
+from rosterlake.plans.incremental import merge_deliveries
+from rosterlake.plans.silver import load_silver
 from rosterlake.plans.warehouse import Warehouse
-from rosterlake.sources import deliveries
+from rosterlake.sources import deliveries, store
 from rosterlake.sources.feeds import SURVEY
 from tests.builders import delivered_file, raw_frame
 from tests.comparing import by_key, in_order, rows_of
@@ -105,6 +107,29 @@ def test_a_changed_file_lands_under_its_old_name_and_an_identical_one_does_not(s
     assert [rows_after(*night) for night in nights] == [1, 1, 2, 2, 3]
 
 
+def test_old_deliveries_are_compacted_and_not_merged_again(spark, tmp_path, messy_dir, monkeypatch):
+    monkeypatch.setattr(store, "MAX_APPENDED_FOLDERS", 1)
+    warehouse = Warehouse(spark, tmp_path)
+
+    def land(*nights):
+        for night in nights:
+            bronze.attach_history(warehouse, messy_dir)
+            file = delivered_file(f"{night}.csv", SURVEY.name, [_GOOD.replace("S1", night)])
+            bronze.ingest(warehouse, _lines(spark, file))
+
+    land("mon", "tue")
+    load_silver(warehouse)
+    rows_before = warehouse.bronze().read(SURVEY.name).count()
+    land("wed", "thu")
+
+    stored = warehouse.bronze().read(SURVEY.name)
+    assert stored.count() == rows_before + 2
+    own_folders = {os.path.dirname(file) for file in stored.inputFiles() if tmp_path.name in file}
+    assert len(own_folders) == 3
+    merged = rows_of(merge_deliveries(warehouse), "record_key", "merge_action")
+    assert merged == [("thu", "insert"), ("wed", "insert")]
+
+
 def test_no_line_and_no_file_is_passed_over_unrecorded(spark, tmp_path):
     folder = tmp_path / "input" / SURVEY.name
     (folder / "late").mkdir(parents=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 2_000_000
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Odd multipliers with well-spread bits: the golden ratio, and those of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -21,9 +24,21 @@ def as_bytes(text: Column) -> Column:
     return F.coalesce(text.cast("binary"), F.lit(b"")).alias("text")
 
 
+def in_small_batches(table: DataFrame) -> DataFrame:
+    """Have the table's session hand rows to Python in small batches, unless it has set a size.
+
+    The JVM and the Python worker each hold several copies of a batch outside the heap. At Spark's
+    default size that is hundreds of megabytes per core. The setting stays, because plans run later.
+    """
+    settings = table.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return table
+
+
 def identified_bytes(docs: DataFrame, *more: Column | str) -> DataFrame:
     """The `doc_id` and the bytes of each document whose id is not null."""
-    rows = docs.where(F.col("doc_id").isNotNull())
+    rows = in_small_batches(docs).where(F.col("doc_id").isNotNull())
     return rows.select(F.col("doc_id").cast("long"), as_bytes(F.col("text")), *more)
 
 
@@ -69,6 +84,18 @@ def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES)
             first = last
 
 
+def chunk_groups(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[Iterator[Texts]]:
+    """Chunks in groups of about `size` bytes, however large the batches. Read them in turn."""
+    bytes_read = 0
+
+    def group_of(chunk: Texts) -> int:
+        nonlocal bytes_read
+        bytes_read += chunk.rows.nbytes
+        return bytes_read // size
+
+    return (group for _, group in groupby(text_chunks(batches, min(size, CHUNK_BYTES)), group_of))
+
+
 def from_binary(
     column: pa.Array | pa.ChunkedArray, dtype: type = np.uint8
 ) -> tuple[np.ndarray, np.ndarray]:

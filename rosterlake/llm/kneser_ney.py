@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from rosterlake.llm.arrays import (
     Texts,
     as_bytes,
+    chunk_groups,
     eight_bytes_at,
     from_binary,
     identified_bytes,
+    in_small_batches,
     offsets_of,
     sorted_distinct,
     spans,
@@ -73,7 +75,7 @@ def train_language_model(trusted: DataFrame, order: int = ORDER) -> LanguageMode
         return summed_by_key(pa.table({"gram": grams, "count": n}) for grams, n in found)
 
     texts = trusted.select(as_bytes(F.col("text"))).where(F.octet_length("text") > 0)
-    partial = texts.mapInArrow(count, "gram long, count long")
+    partial = in_small_batches(texts).mapInArrow(count, "gram long, count long")
     longest = materialize(partial.groupBy("gram").agg(F.sum("count").alias("count")), "n-grams")
     counts = materialize(
         _continuation_counts(longest, order).unionByName(longest.withColumn("level", F.lit(order))),
@@ -235,9 +237,10 @@ def _probabilities(contexts: pa.Table, grams: np.ndarray, order: int) -> np.ndar
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compress the rows bound for each block, to half of what the shuffle's own codec leaves."""
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
-    for unit in text_chunks(batches, TEXT_BYTES_PER_BLOCK):
-        order, blocks, offsets = by_shard(unit["block"])
-        rows, packed = unit.rows.drop_columns("block"), []
+    for chunks in chunk_groups(batches, TEXT_BYTES_PER_BLOCK):
+        unit = pa.concat_batches([chunk.rows for chunk in chunks])
+        order, blocks, offsets = by_shard(unit["block"].to_numpy())
+        rows, packed = unit.drop_columns("block"), []
         for members in np.split(order, offsets[1:-1]):
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:

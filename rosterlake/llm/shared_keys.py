@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rosterlake.llm.arrays import Texts, from_binary, text_chunks
+from rosterlake.llm.arrays import Texts, chunk_groups, from_binary
 from rosterlake.llm.parcels import parcels, shard_count, shard_of
 
 TEXT_BYTES_PER_SHARD = 16 << 20
@@ -51,8 +51,8 @@ def summarize_shared_keys(
     shards = shard_count(texts, TEXT_BYTES_PER_SHARD)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for unit in text_chunks(batches, TEXT_BYTES_PER_SHARD):
-            parts = zip(*map(entries_of, text_chunks([unit.rows])))
+        for chunks in chunk_groups(batches, TEXT_BYTES_PER_SHARD):
+            parts = zip(*map(entries_of, chunks))
             key, doc_id, tag, reported = map(np.concatenate, parts)
             has_earlier, has_later = _repeats(key)
             shard = shard_of(np.where(has_earlier, doc_id.view(np.uint64), key), shards)

@@ -25,7 +25,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.llm.arrays import Texts, as_bytes, summed_by_key, text_chunks, to_binary
+from rosterlake.llm.arrays import (
+    Texts,
+    as_bytes,
+    in_small_batches,
+    summed_by_key,
+    text_chunks,
+    to_binary,
+)
 from rosterlake.llm.character_ngrams import ngram_presence
 from rosterlake.llm.sampling import bounded_sample, roughly
 from rosterlake.llm.side_tables import only_documents
@@ -80,7 +87,7 @@ def train_toxicity(
         l2_penalty: The cost of half its square. It spreads weight over all n-grams that tell the
             same, instead of the fewest that explain the examples.
     """
-    examples = labelled.where(F.col("toxic").cast("int").isin(0, 1)).select(
+    examples = in_small_batches(labelled).where(F.col("toxic").cast("int").isin(0, 1)).select(
         F.col("doc_id").cast("long"), _lowered_text(), F.col("toxic").cast("boolean")
     )
     n_rows, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
@@ -119,7 +126,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.record_batch({"doc_id": texts.rows["doc_id"], "score": _logistic(log_odds)})
 
     return (
-        docs.select(F.col("doc_id").cast("long"), _lowered_text())
+        in_small_batches(docs)
+        .select(F.col("doc_id").cast("long"), _lowered_text())
         .mapInArrow(score, "doc_id long, score double")
         .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
     )

@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 from rosterlake.llm.boilerplate import remove_boilerplate
 from rosterlake.llm.decontamination import decontaminate
 from rosterlake.llm.jaccard_join import drop_near_duplicates
+from rosterlake.llm.kneser_ney import train_language_model
 from rosterlake.llm.mixing import mixed_texts
-from rosterlake.llm.quality import keep_quality
-from rosterlake.llm.queries import read_table, standard_mix, trusted_text_model
+from rosterlake.llm.quality import held_out_scores, keep_quality
+from rosterlake.llm.queries import read_table, standard_mix, trusted_documents
 from rosterlake.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose perplexity is unusually high for their language."""
-    return keep_quality(docs, trusted_text_model(spark, sf_dir))
+    trusted = trusted_documents(spark, sf_dir)
+    return keep_quality(docs, train_language_model(trusted), held_out=held_out_scores(trusted))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -112,9 +112,14 @@ def modified_discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
 
 
 def score_documents(model: LanguageModel, docs: DataFrame) -> DataFrame:
-    """For each row with an id: `doc_id`, `lang`, `n_bytes`, and the text's `surprisal` in nats."""
+    """For each row with an id: `doc_id`, `lang`, `n_bytes`, and the text's `surprisal` in nats.
+
+    Copies of a text share their `text_key`, a 64-bit hash.
+    """
     order = model.order
-    texts = identified_bytes(docs, F.col("lang").cast("string"))
+    texts = identified_bytes(
+        docs, F.col("lang").cast("string"), F.xxhash64("text").alias("text_key")
+    )
     blocks = shard_count(texts, TEXT_BYTES_PER_BLOCK)
     shards = max(MIN_SHARDS, -(-model.contexts.count() // CONTEXTS_PER_SHARD))
 
@@ -165,7 +170,9 @@ def score_documents(model: LanguageModel, docs: DataFrame) -> DataFrame:
     return (
         packed.groupBy("block")
         .cogroup(answers.repartition(blocks, "asker").groupBy("asker"))
-        .applyInArrow(score, "doc_id long, lang string, n_bytes long, surprisal double")
+        .applyInArrow(
+            score, "doc_id long, lang string, text_key long, n_bytes long, surprisal double"
+        )
     )
 
 

@@ -1,30 +1,37 @@
 """Judging documents by their perplexity under a language model of trusted text.
 
 Perplexities differ between languages, so each language gets its own limit, from the quartiles of
-log perplexity over all its documents: the upper quartile plus a multiple of the interquartile
-range. Unlike a fixed percentile, such a fence rejects next to nothing in a clean corpus. It assumes
-that under a quarter of a language's documents are junk; for dirtier corpora pass lower quantiles.
+log perplexity over distinct texts: the upper quartile plus a multiple of the interquartile range.
+Unlike a fixed percentile, such a fence rejects next to nothing in a clean corpus.
+
+The quartiles are those of held-out trusted texts, so no amount of junk moves them. A language with
+too few of those falls back on all its distinct texts. That assumes that under a quarter of them are
+junk or near copies of one text; for dirtier corpora, trust more texts or pass lower quantiles.
 
 Odd rows: a null or empty text has no perplexity and is rejected. Null is a language of its own.
-Texts are scored whole at any length. A document exactly at the limit is kept. Repeated rows are
-each scored and counted. Rows with a null id are neither reported nor removed. Without trusted text
-all other documents are kept. Other columns are ignored, and an empty table gives an empty one.
+Texts are scored whole at any length. A document exactly at the limit is kept. Copies of a text are
+each judged, but count once towards the limit. Rows with a null id are neither reported nor removed.
+Without trusted text all other documents are kept. Other columns are ignored, and an empty table
+gives an empty one.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.llm.kneser_ney import LanguageModel, score_documents
+from rosterlake.llm.kneser_ney import ORDER, LanguageModel, score_documents, train_language_model
 from rosterlake.llm.side_tables import without_documents
-from rosterlake.operators.joins import lookup_join
+from rosterlake.operators.joins import lookup_join, union_all
 from rosterlake.sources.scratch import materialize
 
 # Spark counts distinct values for a quantile, so rounding bounds what it holds of a language.
 _BINS_PER_NAT = 1_000
+_HOLD_OUT_ONE_IN = 5
+# The quartiles of fewer texts than this are mostly chance.
+_MIN_HELD_OUT_TEXTS = 20
 
 
 @dataclass(frozen=True)
@@ -49,20 +56,32 @@ class Fence:
             raise ValueError("the quantiles must be in order, between 0 and 1")
 
 
-def judge_quality(docs: DataFrame, model: LanguageModel, fence: Fence = Fence()) -> DataFrame:
+def held_out_scores(trusted: DataFrame, order: int = ORDER) -> DataFrame:
+    """The scores of a fifth of the trusted texts under a model of the rest.
+
+    A model finds its own training text too familiar to set a limit by. The split is by text, so no
+    copy of a held-out text is trained on.
+    """
+    is_held_out = F.pmod(F.xxhash64("text"), F.lit(_HOLD_OUT_ONE_IN)) == 0
+    model = train_language_model(trusted.where(~is_held_out), order)
+    held_out = trusted.where(is_held_out).select("doc_id", "text", "lang")
+    return score_documents(model, materialize(held_out, "held-out"))
+
+
+def judge_quality(
+    docs: DataFrame, model: LanguageModel, fence: Fence = Fence(), held_out: DataFrame | None = None
+) -> DataFrame:
     """Per document: `lang`, `n_bytes`, `perplexity`, the `max_perplexity` allowed, and `keep`.
 
     Args:
         docs: `doc_id`, `text` and `lang`.
         model: A model of trusted text.
         fence: How the limits follow from each language's quantiles.
+        held_out: The `held_out_scores` of the trusted text. Without them, `docs` set all limits.
     """
-    predicted = F.when(F.col("n_bytes") > 0, F.col("n_bytes") + 1)
-    scores = materialize(score_documents(model, docs), "perplexities").withColumns(
-        {"entropy": F.col("surprisal") / predicted, "lang_key": F.xxhash64("lang")}
-    )
-    fences = materialize(_fences(scores, fence), "fences")
-    limit = F.col("fence") + fence.allowance / predicted
+    scores = _with_entropy(materialize(score_documents(model, docs), "perplexities"))
+    fences = materialize(_fences(scores, held_out, fence), "fences")
+    limit = F.col("fence") + fence.allowance / _predicted_bytes()
     return lookup_join(scores, fences, "lang_key", "left", spread_by="doc_id").select(
         "doc_id",
         "lang",
@@ -73,13 +92,40 @@ def judge_quality(docs: DataFrame, model: LanguageModel, fence: Fence = Fence())
     )
 
 
-def keep_quality(docs: DataFrame, model: LanguageModel, fence: Fence = Fence()) -> DataFrame:
+def keep_quality(
+    docs: DataFrame, model: LanguageModel, fence: Fence = Fence(), held_out: DataFrame | None = None
+) -> DataFrame:
     """The rows of `docs` that are not rejected, with all their columns."""
-    return without_documents(docs, judge_quality(docs, model, fence).where(~F.col("keep")))
+    verdicts = judge_quality(docs, model, fence, held_out)
+    return without_documents(docs, verdicts.where(~F.col("keep")))
+
 
+def _predicted_bytes() -> Column:
+    return F.when(F.col("n_bytes") > 0, F.col("n_bytes") + 1)
 
-def _fences(scores: DataFrame, fence: Fence) -> DataFrame:
+
+def _with_entropy(scores: DataFrame) -> DataFrame:
+    return scores.withColumns(
+        {"entropy": F.col("surprisal") / _predicted_bytes(), "lang_key": F.xxhash64("lang")}
+    )
+
+
+def _fences(scores: DataFrame, held_out: DataFrame | None, fence: Fence) -> DataFrame:
+    def above(values: Column) -> Column:
+        quantiles = F.percentile(values, [float(fence.lower_quantile), float(fence.upper_quantile)])
+        lower, upper = quantiles[0], quantiles[1]
+        return upper + fence.spreads * (upper - lower)
+
+    tables = [scores.withColumn("is_held_out", F.lit(False))]
+    if held_out is not None:
+        tables.append(_with_entropy(held_out).withColumn("is_held_out", F.lit(True)))
     binned = F.ceil(F.col("entropy") * _BINS_PER_NAT) / _BINS_PER_NAT
-    quantiles = F.percentile(binned, [float(fence.lower_quantile), float(fence.upper_quantile)])
-    lower, upper = quantiles[0], quantiles[1]
-    return scores.groupBy("lang_key").agg((upper + fence.spreads * (upper - lower)).alias("fence"))
+    trusted, judged = F.when(F.col("is_held_out"), binned), F.when(~F.col("is_held_out"), binned)
+    limit = F.when(F.count(trusted) >= _MIN_HELD_OUT_TEXTS, above(trusted)).otherwise(above(judged))
+    return (
+        union_all(tables)
+        .groupBy("lang_key", "is_held_out", "text_key")
+        .agg(F.min("entropy").alias("entropy"))
+        .groupBy("lang_key")
+        .agg(limit.alias("fence"))
+    )

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from rosterlake.llm.boilerplate import remove_boilerplate
 from rosterlake.llm.decontamination import contamination
 from rosterlake.llm.jaccard_join import similarity_components
-from rosterlake.llm.kneser_ney import LanguageModel, train_language_model
+from rosterlake.llm.kneser_ney import train_language_model
 from rosterlake.llm.licenses import license_matches, licenses_by_document
 from rosterlake.llm.mixing import Mix, Source, mix_sources, tokens_taken
 from rosterlake.llm.parity_sketch import Similarity
 from rosterlake.llm.pseudonyms import substituted
-from rosterlake.llm.quality import judge_quality
+from rosterlake.llm.quality import held_out_scores, judge_quality
 from rosterlake.llm.repeated_spans import kept_bytes
 from rosterlake.llm.side_tables import only_documents
 from rosterlake.llm.toxicity import labelled_documents, score_toxicity, train_toxicity
@@ -34,10 +34,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def trusted_text_model(spark: SparkSession, folder: str) -> LanguageModel:
-    """A language model of all documents that are labelled as good."""
+def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents that are labelled as good."""
     good = read_table(spark, folder, "labels").where("quality = 1")
-    return train_language_model(only_documents(read_table(spark, folder, "documents"), good))
+    return only_documents(read_table(spark, folder, "documents"), good)
 
 
 def standard_mix(docs: DataFrame) -> Mix:
@@ -67,7 +67,8 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def perplexity_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, its perplexity under a model of trusted text, and whether to keep it."""
-    return judge_quality(read_table(spark, sf_dir, "documents"), trusted_text_model(spark, sf_dir))
+    docs, trusted = read_table(spark, sf_dir, "documents"), trusted_documents(spark, sf_dir)
+    return judge_quality(docs, train_language_model(trusted), held_out=held_out_scores(trusted))
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:

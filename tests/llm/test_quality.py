@@ -80,6 +80,32 @@ def test_each_language_has_its_own_limit(spark, model, either_join):
     assert [doc_id for doc_id, keep in verdicts.items() if not keep] == [20]
 
 
+# The spam is made up for the tests.
+JUNK = "BUY!! NOW!! " * 80
+VARIED = [sentence(200 + n, 400, vocabulary=300 + n % 40) for n in range(200)]
+
+
+@pytest.mark.parametrize("copied", [JUNK, VARIED[0]], ids=["junk", "clean"])
+def test_copies_that_hold_a_third_of_the_rows_move_no_limit(spark, model, copied):
+    rows = [(n, text, "rare" if n < 20 else "common") for n, text in enumerate([JUNK, *VARIED])]
+    copies = [(1000 + n, copied, "rare") for n in range(101)]
+    alone, crowded = (
+        by_id(judge_quality(documents(spark, each), model), "keep", "max_perplexity")
+        for each in (rows, rows + copies)
+    )
+    assert {n: crowded[n] for n in alone} == alone
+    assert all(crowded[n][0] == (text != JUNK) for n, text, _ in rows + copies)
+
+
+def test_junk_goes_even_if_it_holds_a_third_of_the_distinct_texts(spark, tmp_path):
+    docs = documents(spark, VARIED + [f"{JUNK}{n}" for n in range(100)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.range(160).selectExpr("id AS doc_id", "1 AS quality")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    verdicts = queries.perplexity_quality(spark, str(tmp_path))
+    assert ids(verdicts.where("keep")) == list(range(200))
+
+
 def test_odd_rows(spark, model):
     text = sentence(500, 100, vocabulary=300)
     rows = [(1, None), (2, ""), (3, text), (3, text), (None, "###"), (4, "w1")]

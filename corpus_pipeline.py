@@ -23,6 +23,11 @@ from rosterlake.llm.quality import held_out_scores, keep_quality
 from rosterlake.llm.queries import read_table, standard_mix, trusted_documents
 from rosterlake.sources.scratch import materialize
 
+# A source holds many sites, so a site's footer is on a far smaller share of it than of that site.
+# Lines are therefore also counted over the whole corpus, where a small share is no accident.
+CORPUS_LINE_RATIO = 0.001
+CORPUS_LINE_MIN_DOCUMENTS = 50
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose perplexity is unusually high for their language."""
@@ -31,7 +36,17 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that are frequent in a document's source, and count characters anew."""
+    """Take out the lines that are frequent in the corpus or a source, and count characters anew.
+
+    A document whose every line is frequent in the corpus is taken for one of many copies. That
+    count leaves it whole, so that the next stage can keep one of them.
+    """
+    pages = docs.select(F.struct("*").alias("doc"), "text", F.lit(0).alias("corpus"))
+    stripped = remove_boilerplate(pages, "corpus", CORPUS_LINE_RATIO, CORPUS_LINE_MIN_DOCUMENTS)
+    text = F.when(F.col("text").rlike(r"\S"), F.col("text")).otherwise(F.col("doc.text"))
+    docs = stripped.select(
+        *((text if name == "text" else F.col("doc")[name]).alias(name) for name in docs.columns)
+    )
     return remove_boilerplate(docs, site="source").withColumn(
         "n_chars", F.length("text").cast("long")
     )

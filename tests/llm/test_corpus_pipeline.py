@@ -2,7 +2,7 @@ import pytest
 
 import corpus_pipeline
 from rosterlake.sources.scratch import materialize
-from tests.llm.corpus import documents, ids, sentence, with_clashing_columns
+from tests.llm.corpus import by_id, documents, ids, sentence, with_clashing_columns
 
 FOOTER = sentence(900, 6, vocabulary=300)
 LEAK = sentence(901, 15, vocabulary=300)
@@ -54,6 +54,17 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path):
     assert sum(len(piece.text.split()) for piece in pieces) == pytest.approx(1.5 * 90 * 200, abs=2)
 
 
+def test_a_line_spread_thinly_over_all_sources_goes_and_copies_stay_whole(spark):
+    bodies = [sentence(n, 8) for n in range(1_940)] + [f"{LEAK}\n{CLEAN[0]}"] * 60
+    bodies[100:110] = [f"{body}\n{CLEAN[1]}" for body in bodies[100:110]]
+    rows = [
+        (n, f"{body}\n{FOOTER}" if n < 60 else body, "xx", f"source {n % 20}")
+        for n, body in enumerate(bodies)
+    ]
+    stripped = corpus_pipeline.strip_boilerplate(spark, documents(spark, rows), "")
+    assert by_id(stripped, "text") == dict(enumerate(bodies))
+
+
 def test_no_documents_give_an_empty_mix(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -36,10 +36,12 @@ class Feistel:
 
     def __call__(self, places: Column) -> Column:
         """Map an array of places to the array of their new values."""
-        return bind(places, self._permute)
+        # Unbound, the radices would be gathered anew for each place, which is quadratic.
+        return bind(
+            places, lambda held: bind(held["radix"], lambda radices: self._permute(held, radices))
+        )
 
-    def _permute(self, places: Column) -> Column:
-        radices = places["radix"]
+    def _permute(self, places: Column, radices: Column) -> Column:
         direction = -1 if self.inverse else 1
 
         def one_round(digits: Column, number: Column) -> Column:

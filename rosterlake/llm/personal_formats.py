@@ -34,6 +34,10 @@ _MONTH = (
     "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 )
 _CREDENTIAL_LABEL = r"""(?:AKIA|(?i:password|passwd|secret|token|api_?key) ?[=:] ?["']?)"""
+_EMAIL = r"[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}"
+# Twelve or more characters, with dots only inside. An address is left to its own format, which also
+# covers its domain.
+_TOKEN = rf"(?!{_EMAIL})(?=[\w+/.-]{{11}}\.*+[\w+/-])[\w+/-]++(?:\.++[\w+/-]++)*+"
 _UNASSIGNED_AREA = 666
 
 
@@ -173,7 +177,7 @@ NUMERIC_FORMATS = (
     Format("date", rf"[1-9]\d? {_MONTH} \d{{4}}", partial(_date, "d MMMM yyyy")),
 )
 WORDED_FORMATS = (
-    Format("email", r"[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
-    Format("credential", _CREDENTIAL_LABEL + r"[\w+/-]{12,512}", _credential),
+    Format("email", _EMAIL, _email),
+    Format("credential", _CREDENTIAL_LABEL + _TOKEN, _credential),
     Format("date", rf"{_MONTH} [1-9]\d?, \d{{4}}(?!\d)", partial(_date, "MMMM d, yyyy")),
 )

@@ -2,19 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.operators.joins import lookup_join
 from rosterlake.sources.scratch import materialize
 
-# The graph is contracted until it has no more links than this, which one task then finishes.
-LINKS_PER_TASK = 1_000_000
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `doc_id` that a link (`doc_id`, `other_id`) names, with its least reachable id.
@@ -25,13 +18,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = materialize(links.select("doc_id", "other_id"), "links")
     rounds = []
-    while edges.count() > LINKS_PER_TASK:
+    while not edges.isEmpty():
         rounds.append(materialize(_parents(edges, seed=len(rounds)), "parents"))
         edges = materialize(_contracted(edges, rounds[-1]), "links")
-    labels = edges.coalesce(1).mapInArrow(_label_in_memory, "doc_id long, component_id long")
-    labels = materialize(labels, "components")
     if not rounds:
-        return labels
+        return edges.withColumnRenamed("other_id", "component_id")
+    labels = rounds.pop().withColumnRenamed("parent", "component_id")
     for parents in reversed(rounds):
         of_parent = labels.withColumnRenamed("doc_id", "parent")
         inherited = lookup_join(parents, of_parent, "parent", "left", spread_by="doc_id")
@@ -70,18 +62,3 @@ def _contracted(edges: DataFrame, parents: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-
-
-def _label_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not ends:
-        return
-    nodes, numbered = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
-    root, open_links = np.arange(len(nodes)), numbered.reshape(2, -1)
-    while open_links.size:
-        np.minimum.at(root, open_links.max(axis=0), open_links.min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-        open_links = root[open_links]
-        open_links = open_links[:, open_links[0] != open_links[1]]
-    yield pa.record_batch({"doc_id": nodes, "component_id": nodes[root]})

@@ -113,8 +113,21 @@ def test_tables_without_words(spark, texts):
     assert by_id(found, "n_shingles", "component_id") == {at: (0, at) for at in range(len(texts))}
 
 
-def test_large_graphs_are_contracted_before_they_are_finished(spark, monkeypatch):
-    monkeypatch.setattr(components, "LINKS_PER_TASK", 40)
+def test_no_graph_is_gathered_in_one_task(spark, monkeypatch):
+    plans, materialize = [], components.materialize
+
+    def recorded(table, label):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return materialize(table, label)
+
+    monkeypatch.setattr(components, "materialize", recorded)
+    links = spark.createDataFrame([(3, 2), (2, 1), (1, 2), (7, 7)], "doc_id long, other_id long")
+    assert by_id(connected_components(links), "component_id") == {1: 1, 2: 1, 3: 1, 7: 7}
+    assert not any("Coalesce 1" in plan or "SinglePartition" in plan for plan in plans)
+    assert by_id(connected_components(links.limit(0)), "component_id") == {}
+
+
+def test_chains_and_hubs_are_contracted_to_their_least_id(spark):
     chain = random.Random(1).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 700)), (-1, 1000)]
     found = connected_components(spark.createDataFrame(links, "doc_id long, other_id long"))

@@ -26,6 +26,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def single_bit(position: Column) -> Column:
+    """The bigint in which only the bit at a position from 0 to 63 is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+
+
 def exact(count: Column) -> Column:
     """The count in a type whose products neither overflow nor lose digits."""
     return count.cast("decimal(38, 0)")

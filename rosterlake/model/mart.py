@@ -123,7 +123,7 @@ class LiveMart(Mart):
         self, ratios: Mapping[str, Ratio], columns: Sequence[str]
     ) -> tuple[DataFrame, Mapping[str, Ratio]]:
         attributes = [name for name in columns if name in EMPLOYEE_ATTRIBUTES]
-        employees = self.silver(EMPLOYEES).select("employee_id", *attributes)
+        employees = self.silver(EMPLOYEES).select(*dict.fromkeys(("employee_id", *attributes)))
         if fits_broadcast(employees):
             return super().answers_for(ratios, columns)
         # Summing first leaves the join a row per form, not per answer, and no hot shared login.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterlake import vocabulary as words
 from rosterlake.operators import cleaning
-from rosterlake.operators.dedup import keep_first
+from rosterlake.operators.dedup import keep_first_in_place
 from rosterlake.sources.feeds import CANDIDATES, EMPLOYEES, LOAD_DATE, REQUISITIONS, SURVEY, Feed
 
 RECORD_KEY = "record_key"
@@ -43,7 +43,7 @@ def record_keys(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def dedup_latest(raw: DataFrame, feed: Feed) -> DataFrame:
     """The winning raw row of each key, still unchanged."""
-    return keep_first(with_record_key(raw, feed), [RECORD_KEY], newest_first(feed))
+    return keep_first_in_place(with_record_key(raw, feed), [RECORD_KEY], newest_first(feed))
 
 
 def score_bounds(category: Column) -> tuple[Column, Column]:

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlake.operators.sieve import is_worth_sieving, sieve
+from rosterlake.sources.scratch import materialize
+
 _HEATS_PER_TASK = 16
 
 
@@ -20,6 +23,22 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
+def keep_first_in_place(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The rows of `keep_first`. In a large table, those that are alone in their key do not move.
+
+    Only the keys are shuffled to find the repeated ones, which happens right away. If those hold
+    most of the rows, all rows are shuffled, which leaves them partitioned by key.
+    """
+    if not is_worth_sieving(rows):
+        return keep_first(rows, keys, order)
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    repeated = materialize(counts.where("_rows > 1"), "repeated-keys")
+    if 2 * (repeated.agg(F.sum("_rows")).first()[0] or 0) > rows.count():
+        return keep_first(rows, keys, order)
+    rivals, alone = sieve(rows, repeated.select(*keys))
+    return alone.unionByName(keep_first(rivals, keys, order))
+
+
 def mark_first(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str, *, spread_by: str
 ) -> DataFrame:

@@ -9,12 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlake.sources.files import Location
 
 
+def has_scratch_space(spark: SparkSession) -> bool:
+    """Whether there is a folder that all executors can reach."""
+    return bool(_configured_folder(spark)) or spark.sparkContext.master.startswith("local")
+
+
+def _configured_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = _configured_folder(spark)
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not has_scratch_space(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rosterlake-"))
     return context.getCheckpointDir()

@@ -12,8 +12,11 @@ from rosterlake.functions.periods import date_key, month_number
 from rosterlake.model import facts, history, snapshot
 from rosterlake.model.dimensions import DIM_EMPLOYEE
 from rosterlake.model.facts import Fact
-from rosterlake.operators.joins import estimated_bytes, lookup_join
+from rosterlake.operators.joins import estimated_bytes, fits_broadcast, lookup_join
+from rosterlake.operators.keys import likely_surrogate_key
+from rosterlake.operators.sieve import is_worth_sieving, sieve
 from rosterlake.settings import Settings
+from rosterlake.sources.scratch import materialize
 
 ARRIVES = "arrives"
 REQUISITIONS_TABLE = "requisitions"
@@ -26,7 +29,7 @@ GoldReader = Callable[[str], DataFrame]
 def keyed_rows(
     fact: Fact, silver_rows: DataFrame, gold: GoldReader, settings: Settings
 ) -> DataFrame:
-    """The fact's rows and the Silver rows that give none, from one pass over `silver_rows`.
+    """The fact's rows and the Silver rows that give none, from one chain of joins.
 
     Where `arrives` is true a row has the fact's stored columns, and otherwise those of its feed.
     """
@@ -93,17 +96,31 @@ def _keyed_employments(employees: DataFrame, dimension: DataFrame, settings: Set
 
 
 def _keyed_answers(survey: DataFrame, dimension: DataFrame, settings: Settings) -> DataFrame:
-    """Dated answers with their `employee_sk`. With history, that of the version valid then."""
+    """Dated answers with their `employee_sk`. With history, that of the version valid then.
 
-    def joined(employees: DataFrame) -> DataFrame:
-        dated = survey.withColumn("survey_date", facts.survey_date(settings))
-        return lookup_join(dated, employees, "employee_id", "left", spread_by="response_id")
-
-    if not settings.history:
-        return joined(dimension.select("employee_id", "employee_sk"))
-    month = month_number("survey_date")
-    valid = F.filter(
-        "versions", lambda each: month.between(each["valid_from"], each["valid_until"])
-    )
-    answers = joined(history.versions_by_month(dimension, settings))
-    return answers.withColumn("employee_sk", F.get(valid, 0)["employee_sk"])
+    Most keys follow from the employee's id. So where a join would shuffle all answers, only the
+    distinct respondents are looked up, and then the answers of those with another key or none.
+    """
+    dated = survey.withColumn("survey_date", facts.survey_date(settings))
+    if settings.history:
+        employees = history.versions_by_month(dimension, settings)
+        month = month_number("survey_date")
+        valid = F.filter(
+            "versions", lambda each: month.between(each["valid_from"], each["valid_until"])
+        )
+        respondent, key = ["employee_id", "survey_date"], F.get(valid, 0)["employee_sk"]
+    else:
+        employees = dimension.select("employee_id", "employee_sk")
+        respondent, key = ["employee_id"], F.col("employee_sk")
+
+    def looked_up(answers: DataFrame) -> DataFrame:
+        joined = lookup_join(answers, employees, "employee_id", "left", spread_by="response_id")
+        return joined.select(*dated.columns, key.alias("employee_sk"))
+
+    if not is_worth_sieving(survey) or fits_broadcast(employees):
+        return looked_up(dated)
+    likely = likely_surrogate_key(["employee_id"])
+    respondents = dated.select(respondent).distinct().join(employees, "employee_id", "left")
+    exceptions = respondents.where(~key.eqNullSafe(likely)).select(respondent)
+    doubtful, confirmed = sieve(dated, materialize(exceptions, "respondents"))
+    return confirmed.withColumn("employee_sk", likely).unionByName(looked_up(doubtful))

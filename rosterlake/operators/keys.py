@@ -27,19 +27,27 @@ def assign_surrogate_keys(
     """
     if not 0 <= generation < 2**_GENERATION_BITS:
         raise ValueError(f"generation must be from 0 to {2**_GENERATION_BITS - 1}")
-    bucket = F.shiftrightunsigned(F.xxhash64(*natural_key), 64 - _BUCKET_BITS)
     rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(*natural_key))
     key = F.when(
         F.col("_rank") < 2**_RANK_BITS,
         F.shiftleft(F.col("_bucket") + (generation << _BUCKET_BITS), _RANK_BITS) + F.col("_rank"),
     ).otherwise(F.raise_error(f"too many rows share a bucket of {name}"))
     return (
-        rows.withColumn("_bucket", bucket)
+        rows.withColumn("_bucket", _bucket(natural_key))
         .withColumn("_rank", rank)
         .select(key.alias(name), *rows.columns)
     )
 
 
+def likely_surrogate_key(natural_key: Sequence[str]) -> Column:
+    """The key of a row that comes first in its bucket in generation 0, as nearly all do."""
+    return F.shiftleft(_bucket(natural_key), _RANK_BITS) + 1
+
+
+def _bucket(natural_key: Sequence[str]) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*natural_key), 64 - _BUCKET_BITS)
+
+
 def keep_surrogate_keys(
     rows: DataFrame, earlier: DataFrame, natural_key: Sequence[str], name: str
 ) -> DataFrame:

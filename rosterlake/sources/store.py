@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from rosterlake.operators.joins import union_all
 from rosterlake.session import concurrently
 from rosterlake.sources.files import Location
+from rosterlake.sources.parquet import write_parquet
 
 # Buckets are made this large, and are made anew once they have grown several times as large.
 BUCKET_BYTES = 64 << 20
@@ -258,7 +259,7 @@ class Store:
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"{self._root}/{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+        write_parquet(rows, folder, partition_by)
         return folder
 
     def _write_buckets(self, name: str, layout: _Table, rows: DataFrame) -> list[str]:

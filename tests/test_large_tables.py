@@ -9,8 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterlake.analytics import insights
+from rosterlake.model import dimensions, facts, silver
+from rosterlake.model.keyed_facts import keyed_rows
+from rosterlake.operators import keys as surrogate_keys
 from rosterlake.operators import sieve
 from rosterlake.registry import QUERIES
+from rosterlake.settings import Settings
+from rosterlake.sources import feeds
+from rosterlake.sources.parquet import write_parquet
+from rosterlake.sources.scratch import materialize
 from tests import builders, messy_company
 from tests.comparing import assert_matches_statement, rows_of
 from tests.traffic import shuffled
@@ -75,3 +82,46 @@ def test_the_search_does_not_copy_a_cell_for_each_of_its_conditions(spark, tmp_p
     with shuffled(spark, tmp_path) as moved:
         assert rows_of(insights.workforce_insights(builders.mart_of(spark, staff))) == []
     assert moved["rows"] < 6 * len(staff)
+
+
+def test_a_restarted_refresh_leaves_the_answers_in_place(run_in_place, bulky_dir):
+    assert_matches_statement(run_in_place("refresh_restart"), bulky_dir, "refresh_restart")
+
+
+def _stored(spark, feed, rows):
+    return materialize(silver.typed(builders.raw_frame(spark, feed.name, rows), feed), "rows")
+
+
+def _names(spark, dimension, name):
+    return builders.frame(spark, f"{dimension.key} long, {dimension.label} string", [(1, name)])
+
+
+def _keyed_answers(spark, folder, employees, settings):
+    """The employee key of an answer from each of E0, E1 and so on, found without moving many."""
+    rows = [builders.answer(_noise(n), n, employee_id=f"E{n}") for n in range(BULKY_ANSWERS)]
+    survey = _stored(spark, feeds.SURVEY, rows)
+    departments = _names(spark, dimensions.DEPARTMENT, "Sales")
+    gold = {"dim_employee": employees, "dim_department": departments}
+    with shuffled(spark, folder) as moved:
+        keyed = keyed_rows(facts.SURVEY, survey, gold.get, settings)
+        found = rows_of(keyed, "score", "employee_sk")
+    assert moved["bytes"] < BULK_BYTES / 2 and len(found) == BULKY_ANSWERS
+    return {f"E{n}": key for n, key in found if key is not None}
+
+
+def test_only_answers_with_unusual_employee_keys_move(spark, tmp_path, with_sieves, monkeypatch):
+    monkeypatch.setattr(surrogate_keys, "_BUCKET_BITS", 14)
+    staff = _stored(spark, feeds.EMPLOYEES, [builders.employee(f"E{n}") for n in range(2_400)])
+    late = F.col("employee_id").endswith("00")
+    first = dimensions.dim_employee(staff.where(~late))
+    employees = materialize(first.union(dimensions.dim_employee(staff.where(late), None, 1)), "dim")
+    expected = dict(rows_of(employees, "employee_id", "employee_sk"))
+    assert _keyed_answers(spark, tmp_path, employees, Settings()) == expected
+
+
+def test_a_partitioned_write_leaves_the_session_as_it_was(spark, tmp_path):
+    session, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    session.conf.unset(setting)
+    write_parquet(session.range(9).withColumn("part", F.col("id") % 3), f"{tmp_path}/t", ["part"])
+    assert session.conf.get(setting, None) is None
+    assert rows_of(spark.read.parquet(f"{tmp_path}/t")) == [(n, n % 3) for n in range(9)]

@@ -20,10 +20,12 @@ from rosterlake.model.dimensions import (
     SOURCE,
     NameDimension,
 )
-from rosterlake.operators.joins import lookup_join
+from rosterlake.operators.joins import fits_broadcast, lookup_join
+from rosterlake.operators.sieve import is_worth_sieving, sieve
 from rosterlake.settings import Settings
 from rosterlake.sources import feeds
 from rosterlake.sources.feeds import Feed
+from rosterlake.sources.scratch import materialize
 
 # The flag that says an application got at least as far as each stage after the first.
 STAGE_FLAGS = {
@@ -229,3 +231,17 @@ def answers(
     return lookup_join(
         dated, employees, "employee_id", "inner", spread_by="response_id", keys_like=keys_like
     )
+
+
+def known_answers(survey: DataFrame, employees: DataFrame, settings: Settings) -> DataFrame:
+    """The rows of `answers` for a stored survey table, without attributes of the employees.
+
+    Where a join would shuffle all answers, only the distinct respondents are looked up, and then
+    the answers that may come from an unknown one.
+    """
+    ids = employees.select("employee_id")
+    if not is_worth_sieving(survey) or fits_broadcast(ids):
+        return answers(survey, ids, settings)
+    unknown = survey.select("employee_id").distinct().join(ids, "employee_id", "left_anti")
+    doubtful, known = sieve(survey, materialize(unknown, "respondents"))
+    return answers(doubtful, ids, settings).unionByName(dated_answers(known, settings))

@@ -74,7 +74,8 @@ class SilverTables:
             self.rebuild(feed, raw)
             first_rows = self.read(feed)
             return Change(keys, first_rows.where(F.lit(False)), first_rows)
-        # Setting the touched rows aside means that their buckets are read only once.
+        # Setting the keys and their rows aside means that each is worked out only once.
+        keys = self.store.replace(f"{feed.name}_merged_keys", keys)
         stored = self.store.read_keys(feed.name, keys)
         held = self.store.replace(f"{feed.name}_before_merge", stored)
         arrived = self._not_withdrawn(feed, raw).select(*feed.columns, LOAD_DATE)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterlake.operators.joins import union_all
+from rosterlake.operators.sieve import with_keys, without_keys
 from rosterlake.session import concurrently
 from rosterlake.sources.files import Location
 from rosterlake.sources.parquet import write_parquet
@@ -102,8 +103,7 @@ class Store:
     def read_keys(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows of some keys, from their buckets alone. Upserts must use the same key."""
         touched, _ = self._table(name).split(keys)
-        rows = self._rows(touched)
-        return rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+        return with_keys(self._rows(touched), keys)
 
     def read_appended(self, name: str, since: Store) -> DataFrame:
         """The rows that were appended or attached to a table after an earlier version."""
@@ -177,14 +177,14 @@ class Store:
         touched, others = self._split_into_small_buckets(name, keys)
         new = rows.withColumn(_IS_NEW, F.lit(True))
         if self._size(touched.patches) > _MAX_PATCH_SHARE * self._size(touched.folders):
-            staying = self._rows(touched).join(keys, touched.key, "left_anti")
+            staying = without_keys(self._rows(touched), keys)
             written = self._write_buckets(name, touched, union_all([new, staying]))
             self._tables[name] = replace(others, folders=others.folders + written)
         else:
             parts = [new, keys.withColumn(_IS_KEY_ROW, F.lit(True))]
             if touched.patches:
                 earlier = self._scan(touched, touched.patches, _IS_KEY_ROW)
-                parts.append(earlier.join(keys, touched.key, "left_anti"))
+                parts.append(without_keys(earlier, keys))
             written = self._write_buckets(name, touched, union_all(parts))
             folders = others.folders + touched.folders
             self._tables[name] = replace(others, folders=folders, patches=others.patches + written)
@@ -238,7 +238,7 @@ class Store:
         if not table.patches:
             return rows
         patch = self._scan(table, table.patches, _IS_KEY_ROW)
-        untouched = rows.join(patch.where(_IS_KEY_ROW), table.key, "left_anti")
+        untouched = without_keys(rows, patch.where(_IS_KEY_ROW).select(table.key))
         return union_all([untouched, patch.where(F.isnull(_IS_KEY_ROW))]).select(rows.columns)
 
     def _scan(self, table: _Table, folders: Sequence[str], marker: str | None = None) -> DataFrame:

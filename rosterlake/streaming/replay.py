@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rosterlake.session import concurrently
 from rosterlake.sources.feeds import table_path
 from rosterlake.sources.files import Location
+from rosterlake.sources.parquet import write_parquet
 from rosterlake.sources.scratch import scratch_folder
 from rosterlake.sources.store import Store
 from rosterlake.streaming.runner import StreamJob
@@ -25,7 +26,7 @@ def replay(spark: SparkSession, job: StreamJob, data_dir: str, batches: int = 3)
     def deal(name: str) -> None:
         rows = spark.read.schema(job.inputs[name]).parquet(table_path(data_dir, name))
         dealt = rows.withColumn("batch", F.pmod(F.xxhash64(*rows.columns), F.lit(batches)))
-        dealt.write.partitionBy("batch").parquet(f"{waiting}/{name}")
+        write_parquet(dealt, f"{waiting}/{name}", ["batch"])
         if not Location(spark, f"{waiting}/{name}/batch=0").exists():
             # An empty first batch still makes the job create its tables.
             rows.where(F.lit(False)).write.parquet(f"{waiting}/{name}/batch=0")

@@ -32,10 +32,9 @@ _FUNNEL_GRAIN = ("quarter_name", "department_name")
 
 def engagement_alerts(employees: DataFrame, settings: Settings = DEFAULTS) -> StreamJob:
     """Keep each department's engagement and alert current, for fixed Silver `employees`."""
-    known = employees.select("employee_id")
 
     def totals(survey: DataFrame) -> DataFrame:
-        return engagement.engagement_totals(facts.answers(survey, known, settings))
+        return engagement.engagement_totals(facts.known_answers(survey, employees, settings))
 
     def update(store: Store, rows: DataFrame) -> None:
         change = SilverTables(store).merge(SURVEY, rows)

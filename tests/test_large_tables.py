@@ -125,3 +125,8 @@ def test_a_partitioned_write_leaves_the_session_as_it_was(spark, tmp_path):
     write_parquet(session.range(9).withColumn("part", F.col("id") % 3), f"{tmp_path}/t", ["part"])
     assert session.conf.get(setting, None) is None
     assert rows_of(spark.read.parquet(f"{tmp_path}/t")) == [(n, n % 3) for n in range(9)]
+
+
+def test_streamed_answers_stay_in_place(run_in_place, bulky_dir, with_sieves, without_broadcasts):
+    name = "stream_engagement_alerts"
+    assert_matches_statement(run_in_place(name), bulky_dir, name)

@@ -12,8 +12,9 @@ from rosterlake.model.dimensions import DIM_EMPLOYEE, NAME_DIMENSIONS
 from rosterlake.model.facts import FACTS, Fact
 from rosterlake.model.keyed_facts import ARRIVES, keyed_rows
 from rosterlake.operators.grouping import adjusted
-from rosterlake.operators.joins import lookup_join, side_by_side, union_all
+from rosterlake.operators.joins import fits_broadcast, lookup_join, side_by_side, union_all
 from rosterlake.operators.keys import keep_surrogate_keys
+from rosterlake.operators.sieve import is_large, sieve
 from rosterlake.plans.gold import NAME_MEMBERS, excluded_table
 from rosterlake.plans.silver_tables import Change, SilverTables
 from rosterlake.plans.stored_mart import SILVER_COPIES
@@ -85,7 +86,8 @@ def merge_gold(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame
 def _change(warehouse: Warehouse, feed: Feed, old: SilverTables, new: SilverTables) -> Change:
     """The delivered keys whose cleaned rows differ between two versions of Silver."""
     then, now = (warehouse.bronze(each.store.notes["bronze_version"]) for each in (old, new))
-    keys = silver.record_keys(now.read_appended(feed.name, since=then), feed)
+    landed = now.read_appended(feed.name, since=then)
+    keys = materialize(silver.record_keys(landed, feed), "delivered-keys")
     pairs = Change(keys, old.read_keys(feed, keys), new.read_keys(feed, keys)).per_key()
     changed = materialize(pairs.where(~F.col("before").eqNullSafe(F.col("after"))), "changed")
     sides = (changed.where(F.isnotnull(side)).select(f"{side}.*") for side in ("before", "after"))
@@ -130,6 +132,8 @@ def _affected(fact: Fact, changes: Mapping[Feed, Change], tables: SilverTables)
     before, after = (rows.select(parent.key, *matters) for rows in (change.before, change.after))
     parents = before.exceptAll(after).union(after.exceptAll(before)).select(parent.key)
     parents = materialize(parents, "changed-parents")
+    if is_large(dependents) and not fits_broadcast(parents):
+        dependents, _ = sieve(dependents, parents)
     indirect = lookup_join(dependents, parents, parent.key, "left_semi", spread_by=fact.feed.key)
     return direct.union(indirect.select(fact.feed.key)).distinct()
 
@@ -145,6 +149,7 @@ def _merge_fact(
         return _differences(fact.table, before, after, [fact.feed.key])
 
     ids = people.before.union(people.after).select("employee_sk", "employee_id").distinct()
+    ids = materialize(ids, "changed-employees")
     keys = ids.select("employee_sk")
     day = F.to_date(F.col(fact.date_key).cast("string"), "yyyyMMdd")
     before, after = (

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterlake.operators.joins import union_all
-from rosterlake.operators.sieve import with_keys, without_keys
+from rosterlake.operators.sieve import is_large, with_keys, without_keys
 from rosterlake.session import concurrently
 from rosterlake.sources.files import Location
-from rosterlake.sources.parquet import write_parquet
+from rosterlake.sources.parquet import MAX_OPEN_FILES, write_parquet
 
 # Buckets are made this large, and are made anew once they have grown several times as large.
 BUCKET_BYTES = 64 << 20
@@ -185,7 +185,7 @@ class Store:
             if touched.patches:
                 earlier = self._scan(touched, touched.patches, _IS_KEY_ROW)
                 parts.append(without_keys(earlier, keys))
-            written = self._write_buckets(name, touched, union_all(parts))
+            written = self._write_buckets(name, touched, union_all(parts), like=keys)
             folders = others.folders + touched.folders
             self._tables[name] = replace(others, folders=folders, patches=others.patches + written)
         return self._scan(touched, written, _IS_NEW).where(_IS_NEW).drop(_IS_NEW)
@@ -262,10 +262,19 @@ class Store:
         write_parquet(rows, folder, partition_by)
         return folder
 
-    def _write_buckets(self, name: str, layout: _Table, rows: DataFrame) -> list[str]:
+    def _write_buckets(
+        self, name: str, layout: _Table, rows: DataFrame, like: DataFrame | None = None
+    ) -> list[str]:
+        """Write about as many rows as `like` has, or else as the buckets hold so far.
+
+        Many rows in few buckets need no shuffle, as each task has enough for a file in each.
+        """
         if layout.buckets == 1:
             return [self._write(name, rows)]
-        bucketed = rows.withColumn(_BUCKET, layout.bucket()).hint("rebalance", _BUCKET)
+        bucketed = rows.withColumn(_BUCKET, layout.bucket())
+        like = self._scan(layout, layout.folders) if like is None else like
+        if layout.buckets > MAX_OPEN_FILES or not is_large(like):
+            bucketed = bucketed.hint("rebalance", _BUCKET)
         return self._subfolders(self._write(name, bucketed, [_BUCKET]))
 
     def _subfolders(self, folder: str) -> list[str]:

@@ -16,6 +16,7 @@ from rosterlake.operators import sieve
 from rosterlake.registry import QUERIES
 from rosterlake.settings import Settings
 from rosterlake.sources import feeds
+from rosterlake.sources import store as store_module
 from rosterlake.sources.parquet import write_parquet
 from rosterlake.sources.scratch import materialize
 from tests import builders, messy_company
@@ -130,3 +131,22 @@ def test_a_partitioned_write_leaves_the_session_as_it_was(spark, tmp_path):
 def test_streamed_answers_stay_in_place(run_in_place, bulky_dir, with_sieves, without_broadcasts):
     name = "stream_engagement_alerts"
     assert_matches_statement(run_in_place(name), bulky_dir, name)
+
+
+def test_a_gold_merge_leaves_other_answers_in_place(run_in_place, bulky_dir, with_sieves):
+    name = "gold_incremental_merge"
+    assert_matches_statement(run_in_place(name), bulky_dir, name)
+
+
+def test_a_first_upsert_makes_buckets_without_a_shuffle(spark, tmp_path, with_sieves, monkeypatch):
+    monkeypatch.setattr(store_module, "BUCKET_BYTES", 40_000)
+    store = store_module.Store(spark, tmp_path)
+    store.replace("table", spark.range(40_000).withColumn("value", F.xxhash64("id")))
+    keys = spark.range(39_500, 40_500)
+    with shuffled(spark, tmp_path) as moved:
+        store.upsert("table", keys, keys.withColumn("value", F.col("id")))
+        rows = rows_of(store.read("table"))
+    assert [key for key, _ in rows] == list(range(40_500))
+    assert [key for key, value in rows if key == value] == list(range(39_500, 40_500))
+    assert all("key_bucket=" in file for file in store.read("table").inputFiles())
+    assert moved["rows"] < 4_000

@@ -131,7 +131,8 @@ def dim_employee(
 ) -> DataFrame:
     """The keyed `versions`, or else one current version of each employee from the hire date on."""
     if versions is not None:
-        natural_key = ["employee_id", "effective_from"]
+        # The current version has no end, so its key follows from the id as it does without history.
+        natural_key = ["employee_id", "effective_to"]
         return assign_surrogate_keys(versions, natural_key, "employee_sk", generation)
     current = employees.select(
         *EMPLOYEE_ATTRIBUTES,

@@ -77,17 +77,20 @@ def attrition_with_versions(spark: SparkSession, database: str) -> DataFrame:
     prefix = _quoted(database)
     return spark.sql(
         f"""
-        WITH present AS (
-            SELECT DISTINCT quarter_name, department_sk, employee_sk
-            FROM {prefix}.fact_employee_snapshot JOIN {prefix}.dim_date USING (date_sk)
-        ), answered AS (
-            SELECT quarter_name, employee_sk, count(*) AS answers
-            FROM {prefix}.fact_survey JOIN {prefix}.dim_date ON survey_date_sk = date_sk
+        WITH referring AS (
+            SELECT date_sk, employee_sk, department_sk, 0 AS answers
+            FROM {prefix}.fact_employee_snapshot
+            UNION ALL
+            SELECT survey_date_sk, employee_sk, NULL, 1 FROM {prefix}.fact_survey
+        ), per_version AS (
+            -- All snapshot rows of a version have the same department.
+            SELECT quarter_name, employee_sk, max(department_sk) AS department_sk,
+                sum(answers) AS answers
+            FROM referring JOIN {prefix}.dim_date USING (date_sk)
             GROUP BY ALL
         ), behind AS (
-            SELECT quarter_name, department_sk, count(*) AS versions,
-                coalesce(sum(answers), 0) AS answers
-            FROM present LEFT JOIN answered USING (quarter_name, employee_sk)
+            SELECT quarter_name, department_sk, count(*) AS versions, sum(answers) AS answers
+            FROM per_version
             GROUP BY ALL
         )
         SELECT report.*, versions, answers

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.analytics import insights
 from rosterlake.model import dimensions, facts, silver
+from rosterlake.model.history import cleaned, employee_versions
 from rosterlake.model.keyed_facts import keyed_rows
 from rosterlake.operators import keys as surrogate_keys
 from rosterlake.operators import sieve
@@ -150,3 +151,16 @@ def test_a_first_upsert_makes_buckets_without_a_shuffle(spark, tmp_path, with_si
     assert [key for key, value in rows if key == value] == list(range(39_500, 40_500))
     assert all("key_bucket=" in file for file in store.read("table").inputFiles())
     assert moved["rows"] < 4_000
+
+
+def test_answers_of_current_versions_stay_in_place(spark, tmp_path, with_sieves):
+    ids = [f"E{n}" for n in range(2_400)]
+    staff = _stored(spark, feeds.EMPLOYEES, map(builders.employee, ids))
+    moves = [builders.assignment(each, "2024-01-15", "Sales") for each in ids]
+    moves += [builders.assignment(each, "2024-06-01", "Legal") for each in ids[:200]]
+    assignments = cleaned(builders.raw_frame(spark, "hris_assignments", moves))
+    versions = employee_versions(staff, assignments)
+    employees = materialize(dimensions.dim_employee(staff, versions), "dim")
+    valid = employees.where("effective_from = '2024-01-15'")
+    expected = dict(rows_of(valid, "employee_id", "employee_sk"))
+    assert _keyed_answers(spark, tmp_path, employees, Settings(history=True)) == expected

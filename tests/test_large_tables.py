@@ -164,3 +164,8 @@ def test_answers_of_current_versions_stay_in_place(spark, tmp_path, with_sieves)
     valid = employees.where("effective_from = '2024-01-15'")
     expected = dict(rows_of(valid, "employee_id", "employee_sk"))
     assert _keyed_answers(spark, tmp_path, employees, Settings(history=True)) == expected
+
+
+def test_a_silver_merge_leaves_other_answers_in_place(run_in_place, bulky_dir, with_sieves):
+    name = "silver_incremental_merge"
+    assert_matches_statement(run_in_place(name), bulky_dir, name)

@@ -169,3 +169,8 @@ def test_answers_of_current_versions_stay_in_place(spark, tmp_path, with_sieves)
 def test_a_silver_merge_leaves_other_answers_in_place(run_in_place, bulky_dir, with_sieves):
     name = "silver_incremental_merge"
     assert_matches_statement(run_in_place(name), bulky_dir, name)
+
+
+def test_the_nightly_refresh_leaves_the_answers_in_place(run_in_place, bulky_dir):
+    name = "warehouse_daily_refresh"
+    assert_matches_statement(run_in_place(name), bulky_dir, name)

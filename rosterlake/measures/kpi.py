@@ -88,12 +88,21 @@ def voluntary_attrition() -> Ratio:
     return attrition(voluntary_terminations())
 
 
+def is_team() -> Column:
+    """Whether a row of monthly totals per manager stands for people who report to someone."""
+    return F.isnotnull("manager_id") & (F.col("headcount") > 0)
+
+
+def direct_reports() -> Column:
+    """One month-end's staff who have a manager, from its totals per manager."""
+    return F.sum(F.when(is_team(), F.col("headcount")).otherwise(0))
+
+
 def team_counts() -> list[Column]:
     """One month-end's `direct_reports` and distinct `managers`, from its totals per manager."""
-    is_team = F.isnotnull("manager_id") & (F.col("headcount") > 0)
     return [
-        F.sum(F.when(is_team, F.col("headcount")).otherwise(0)).alias("direct_reports"),
-        F.count_distinct(F.when(is_team, F.col("manager_id"))).alias("managers"),
+        direct_reports().alias("direct_reports"),
+        F.count_distinct(F.when(is_team(), F.col("manager_id"))).alias("managers"),
     ]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions import periods
-from rosterlake.functions.arithmetic import growth
+from rosterlake.functions.arithmetic import growth, single_bit
 from rosterlake.functions.text import or_empty
 from rosterlake.measures import kpi
 from rosterlake.measures.query import query_measures
@@ -16,8 +16,8 @@ from rosterlake.measures.slicing import Between, Filters, selected, selects_peri
 from rosterlake.model import positions, snapshot
 from rosterlake.model.dimensions import calendar_columns
 from rosterlake.model.mart import Mart
-from rosterlake.operators.grouping import cube_within, rollup_within, with_share
-from rosterlake.operators.joins import union_all
+from rosterlake.operators.grouping import cube_within, rollup_within, subsets, with_share
+from rosterlake.operators.joins import side_by_side, union_all
 from rosterlake.settings import Settings
 
 DISTRIBUTION_LABELS = {
@@ -26,6 +26,8 @@ DISTRIBUTION_LABELS = {
     "job_level": "level_name",
 }
 _MONTHS_PER_GRAIN = {"month": 1, "quarter": 3}
+# So many months are held as the bits of one number.
+_MONTHS_PER_STRETCH = 60
 
 
 def months_to_date(mart: Mart, *by: str) -> DataFrame:
@@ -68,15 +70,45 @@ def workforce_planning_measures(mart: Mart) -> DataFrame:
     labels = list(positions.LABEL_NAMES.values())
     staff = months_to_date(mart, *labels, "manager_id").where("headcount > 0")
     openings = positions.monthly_openings(mart.requisitions(), mart.settings)
-    rows = union_all([staff, openings.where("open_requisitions > 0")])
-    groups = cube_within(rows, "snapshot_date", *labels).agg(
-        F.coalesce(kpi.employee_months(), F.lit(0)).alias("headcount"),
-        kpi.open_position_count(),
-        *kpi.team_counts(),
+    headcount = F.coalesce(kpi.employee_months(), F.lit(0)).alias("headcount")
+    totals = staff.groupBy("snapshot_date", *labels).agg(
+        headcount, kpi.direct_reports().alias("direct_reports")
     )
+    rows = union_all([totals, openings.where("open_requisitions > 0")])
+    sums = cube_within(rows, "snapshot_date", *labels).agg(
+        headcount, kpi.open_position_count(), F.sum("direct_reports").alias("direct_reports")
+    )
+    managers = _manager_counts(staff.where(kpi.is_team()), labels, mart.settings)
+    groups = side_by_side([sums, managers], ["snapshot_date", *labels])
+    groups = groups.fillna(0, ["direct_reports", "managers"])
     return groups.withColumn("avg_span", kpi.span_of_control().value())
 
 
+def _manager_counts(teams: DataFrame, labels: Sequence[str], settings: Settings) -> DataFrame:
+    """The distinct `managers` per month-end and subset of the labels.
+
+    A team's months are packed into bits first, so that subtotals take a row per manager instead of
+    one per manager and month.
+    """
+    start = periods.month_number(settings.calendar_start)
+    month = periods.month_number("snapshot_date")
+    position = F.pmod(month - start, F.lit(_MONTHS_PER_STRETCH))
+    packed = teams.groupBy(*labels, "manager_id", (month - position).alias("stretch")).agg(
+        F.bit_or(single_bit(position)).alias("months")
+    )
+    fixed = ["manager_id", "stretch"]
+    sets = [[*fixed, *chosen] for chosen in subsets(labels)]
+    managers = packed.groupingSets(sets, *fixed, *labels).agg(F.bit_or("months").alias("months"))
+    per_month = [F.sum(F.getbit("months", F.lit(each))) for each in range(_MONTHS_PER_STRETCH)]
+    counts = managers.groupBy("stretch", *labels).agg(F.array(*per_month).alias("counts"))
+    day = periods.end_of_month(F.col("stretch") + F.col("position"))
+    return (
+        counts.select("stretch", *labels, F.posexplode("counts").alias("position", "managers"))
+        .where("managers > 0")
+        .select(day.alias("snapshot_date"), *labels, "managers")
+    )
+
+
 def current_headcount(mart: Mart) -> DataFrame:
     """Headcount and mean tenure by department and location, with subtotals.
 

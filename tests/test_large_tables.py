@@ -15,6 +15,7 @@ from rosterlake.model.keyed_facts import keyed_rows
 from rosterlake.operators import keys as surrogate_keys
 from rosterlake.operators import sieve
 from rosterlake.registry import QUERIES
+from rosterlake.reports import workforce
 from rosterlake.settings import Settings
 from rosterlake.sources import feeds
 from rosterlake.sources import store as store_module
@@ -174,3 +175,11 @@ def test_a_silver_merge_leaves_other_answers_in_place(run_in_place, bulky_dir, w
 def test_the_nightly_refresh_leaves_the_answers_in_place(run_in_place, bulky_dir):
     name = "warehouse_daily_refresh"
     assert_matches_statement(run_in_place(name), bulky_dir, name)
+
+
+def test_managers_are_not_shuffled_once_per_month_and_subtotal(spark, tmp_path):
+    staff = [builders.employee(f"E{n}", "2021-01-01", manager_id=f"M{n}") for n in range(500)]
+    with shuffled(spark, tmp_path) as moved:
+        report = workforce.workforce_planning_measures(builders.mart_of(spark, staff))
+        assert rows_of(report, "managers", "avg_span") == [(500, 1.0)] * 48 * 8
+    assert moved["rows"] < 48 * len(staff)

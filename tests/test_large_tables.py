@@ -183,3 +183,8 @@ def test_managers_are_not_shuffled_once_per_month_and_subtotal(spark, tmp_path):
         report = workforce.workforce_planning_measures(builders.mart_of(spark, staff))
         assert rows_of(report, "managers", "avg_span") == [(500, 1.0)] * 48 * 8
     assert moved["rows"] < 48 * len(staff)
+
+
+def test_validation_leaves_the_answers_in_place(run_in_place):
+    statuses = dict(rows_of(run_in_place("validation_report"), "check_id", "status"))
+    assert len(statuses) == 17 and {statuses[check] for check in (5, 6, 7)} == {"PASS"}

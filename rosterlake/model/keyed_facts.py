@@ -14,7 +14,7 @@ from rosterlake.model.dimensions import DIM_EMPLOYEE
 from rosterlake.model.facts import Fact
 from rosterlake.operators.joins import estimated_bytes, fits_broadcast, lookup_join
 from rosterlake.operators.keys import likely_surrogate_key
-from rosterlake.operators.sieve import is_worth_sieving, sieve
+from rosterlake.operators.sieve import is_large, is_worth_sieving, sieve
 from rosterlake.settings import Settings
 from rosterlake.sources.scratch import materialize
 
@@ -39,7 +39,7 @@ def keyed_rows(
     elif fact is facts.SURVEY:
         rows = _keyed_answers(rows, gold(DIM_EMPLOYEE), settings)
     else:
-        rows = facts.with_time_to_fill(facts.with_funnel(rows), gold(REQUISITIONS_TABLE))
+        rows = _timed_applications(facts.with_funnel(rows), gold(REQUISITIONS_TABLE))
     for dimension in fact.dimensions:
         label = dimension.sources[fact.feed]
         names = gold(dimension.table).withColumnRenamed(dimension.label, label)
@@ -95,6 +95,15 @@ def _keyed_employments(employees: DataFrame, dimension: DataFrame, settings: Set
     )
 
 
+def _timed_applications(applications: DataFrame, requisitions: DataFrame) -> DataFrame:
+    """Only hires have a time to fill, so the rest of a large table stays out of the join."""
+    if not is_large(applications):
+        return facts.with_time_to_fill(applications, requisitions)
+    is_hire = F.col("hired_flag") == 1
+    hires = facts.with_time_to_fill(applications.where(is_hire), requisitions)
+    return hires.unionByName(applications.where(~is_hire), allowMissingColumns=True)
+
+
 def _keyed_answers(survey: DataFrame, dimension: DataFrame, settings: Settings) -> DataFrame:
     """Dated answers with their `employee_sk`. With history, that of the version valid then.
 

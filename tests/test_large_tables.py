@@ -188,3 +188,21 @@ def test_managers_are_not_shuffled_once_per_month_and_subtotal(spark, tmp_path):
 def test_validation_leaves_the_answers_in_place(run_in_place):
     statuses = dict(rows_of(run_in_place("validation_report"), "check_id", "status"))
     assert len(statuses) == 17 and {statuses[check] for check in (5, 6, 7)} == {"PASS"}
+
+
+def test_only_hires_move_to_their_requisitions(spark, tmp_path, with_sieves):
+    stages = ["Hired", *["Applied"] * 9] * (BULKY_ANSWERS // 10)
+    rows = [builders.candidate(_noise(n), stage, req_id=f"R{n}") for n, stage in enumerate(stages)]
+    openings = [builders.requisition(f"R{n}", closed_date="2024-01-31") for n in range(len(rows))]
+    candidates = _stored(spark, feeds.CANDIDATES, rows)
+    gold = {
+        "requisitions": _stored(spark, feeds.REQUISITIONS, openings),
+        "dim_department": _names(spark, dimensions.DEPARTMENT, "Sales"),
+        "dim_recruitment_source": _names(spark, dimensions.SOURCE, "Job Board"),
+    }
+    with shuffled(spark, tmp_path) as moved:
+        keyed = keyed_rows(facts.RECRUITMENT, candidates, gold.get, Settings())
+        found = rows_of(keyed, "candidate_id", "time_to_fill_days")
+    days = [30 if stage == "Hired" else None for stage in stages]
+    assert found == sorted((_noise(n), each) for n, each in enumerate(days))
+    assert moved["bytes"] < BULK_BYTES / 2

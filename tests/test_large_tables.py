@@ -206,3 +206,8 @@ def test_only_hires_move_to_their_requisitions(spark, tmp_path, with_sieves):
     days = [30 if stage == "Hired" else None for stage in stages]
     assert found == sorted((_noise(n), each) for n, each in enumerate(days))
     assert moved["bytes"] < BULK_BYTES / 2
+
+
+def test_checking_foreign_keys_leaves_the_answers_in_place(run_in_place):
+    report = run_in_place("foreign_key_violations")
+    assert rows_of(report, "unmatched_rows", "ambiguous_rows") == [(0, 0)] * 11

@@ -211,3 +211,7 @@ def test_only_hires_move_to_their_requisitions(spark, tmp_path, with_sieves):
 def test_checking_foreign_keys_leaves_the_answers_in_place(run_in_place):
     report = run_in_place("foreign_key_violations")
     assert rows_of(report, "unmatched_rows", "ambiguous_rows") == [(0, 0)] * 11
+
+
+def test_publishing_views_leaves_the_answers_in_place(run_in_place, bulky_dir):
+    assert_matches_statement(run_in_place("publish_views"), bulky_dir, "publish_views")

@@ -7,10 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlake.operators.sieve import is_worth_sieving, sieve
+from rosterlake.operators.sieve import is_large, is_worth_sieving, sieve
 from rosterlake.sources.scratch import materialize
 
 _HEATS_PER_TASK = 16
+# A task can count this many keys in memory.
+KEYS_PER_TASK = 1_000_000
+# Hot keys are looked for in a sample of this share of that number, which bounds their list too.
+_SAMPLE_SHARE = 0.1
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -23,6 +27,40 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
+def repeated_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> DataFrame:
+    """The keys that have several rows, each with their exact `count`. Nulls match each other.
+
+    Spark sizes tasks by compressed bytes, and ids compress so well that a task would get more than
+    it can count without spilling. So a large table's keys are dealt out by their number, which is
+    counted right away unless given as `row_count`.
+    """
+    if row_count is None and is_large(rows):
+        row_count = rows.count()
+    if row_count is None or row_count <= KEYS_PER_TASK:
+        return rows.groupBy(*keys).count().where("count > 1")
+    pieces = (
+        _with_hot_keys_split(rows.select(*keys), row_count)
+        .repartition(row_count // KEYS_PER_TASK + 1, *keys, "_piece")
+        .groupBy(*keys, "_piece")
+        .count()
+        .where("count > 1 OR _piece IS NOT NULL")
+    )
+    return pieces.groupBy(*keys).agg(F.sum("count").alias("count")).where("count > 1")
+
+
+def _with_hot_keys_split(keys: DataFrame, row_count: int) -> DataFrame:
+    """Add a `_piece` per input partition to the keys that repeat in a sample, and null to others.
+
+    The sample can affect the balance, but never a count.
+    """
+    digest = F.xxhash64(*keys.columns)
+    sample = keys.sample(_SAMPLE_SHARE * KEYS_PER_TASK / row_count, seed=0)
+    hot = sample.groupBy(digest.alias("_hot")).count().where("count > 1").select("_hot")
+    piece = F.when(F.isnotnull("_hot"), F.spark_partition_id())
+    marked = keys.join(F.broadcast(hot), digest == F.col("_hot"), "left")
+    return marked.select(*keys.columns, piece.alias("_piece"))
+
+
 def keep_first_in_place(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The rows of `keep_first`. In a large table, those that are alone in their key do not move.
 
@@ -31,9 +69,9 @@ def keep_first_in_place(rows: DataFrame, keys: Sequence[str], order: Sequence[Co
     """
     if not is_worth_sieving(rows):
         return keep_first(rows, keys, order)
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    repeated = materialize(counts.where("_rows > 1"), "repeated-keys")
-    if 2 * (repeated.agg(F.sum("_rows")).first()[0] or 0) > rows.count():
+    row_count = rows.count()
+    repeated = materialize(repeated_keys(rows, keys, row_count), "repeated-keys")
+    if 2 * (repeated.agg(F.sum("count")).first()[0] or 0) > row_count:
         return keep_first(rows, keys, order)
     rivals, alone = sieve(rows, repeated.select(*keys))
     return alone.unionByName(keep_first(rivals, keys, order))

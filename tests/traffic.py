@@ -7,7 +7,10 @@ from contextlib import contextmanager
 
 @contextmanager
 def shuffled(spark, folder):
-    """After the block, holds the `rows` and `bytes` that its jobs shuffled."""
+    """After the block, holds the `rows` and `bytes` that its jobs shuffled.
+
+    `largest_task` is the highest number of those rows that one task received.
+    """
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     options = context.getConf()
     for name in ("compress", "rolling.enabled"):
@@ -31,6 +34,9 @@ def shuffled(spark, folder):
     with open(folder / "events") as lines:
         for line in lines:
             if line.startswith('{"Event":"SparkListenerTaskEnd"') and "Task Metrics" in line:
-                written = json.loads(line)["Task Metrics"]["Shuffle Write Metrics"]
+                metrics = json.loads(line)["Task Metrics"]
+                written = metrics["Shuffle Write Metrics"]
                 totals["rows"] += written["Shuffle Records Written"]
                 totals["bytes"] += written["Shuffle Bytes Written"]
+                received = metrics["Shuffle Read Metrics"]["Total Records Read"]
+                totals["largest_task"] = max(totals["largest_task"], received)

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from rosterlake.functions.arithmetic import all_of, any_of
 from rosterlake.model import facts
 from rosterlake.model.silver import ROW_ID, with_row_id
+from rosterlake.operators.dedup import repeated_keys
 from rosterlake.operators.joins import lookup_join, union_all
+from rosterlake.operators.sieve import is_worth_sieving
 from rosterlake.quality.rules import with_broken_rules
 from rosterlake.settings import Settings
 from rosterlake.sources.feeds import CANDIDATES, EMPLOYEES, SURVEY, Feed
+from rosterlake.sources.scratch import materialize
 
 RULES = ("too_long", "null_required", "repeated_key", "date_not_in_calendar")
 
@@ -27,7 +30,9 @@ def offenders(silver: Callable[[Feed], DataFrame], feed: Feed, settings: Setting
     }
     found = [with_broken_rules(rows, row_rules)]
     # Looking at the keys first spares a sound table a shuffle of all its columns.
-    repeated = rows.groupBy(feed.key).count().where("count > 1").select(feed.key)
+    repeated = repeated_keys(rows, [feed.key]).select(feed.key)
+    if is_worth_sieving(rows):
+        repeated = materialize(repeated, "repeated-keys")
     if not repeated.isEmpty():
         sharing = lookup_join(with_row_id(rows), repeated, feed.key, "left_semi", spread_by=ROW_ID)
         found.append(_breaking(sharing.drop(ROW_ID), "repeated_key"))

@@ -70,3 +70,18 @@ def test_a_hot_key_is_counted_in_pieces(spark, tmp_path):
 def test_a_silver_merge_counts_keys_in_small_tasks(run_in_small_tasks, many_keys_dir):
     name = "silver_incremental_merge"
     assert_matches_statement(run_in_small_tasks(name), many_keys_dir, name)
+
+
+def test_the_nightly_refresh_counts_keys_in_small_tasks(run_in_small_tasks, many_keys_dir):
+    name = "warehouse_daily_refresh"
+    assert_matches_statement(run_in_small_tasks(name), many_keys_dir, name)
+
+
+def test_constraints_find_a_repeated_key_in_small_tasks(spark, tmp_path):
+    openings = [builders.requisition(f"R{n}") for n in (*range(KEYS), 7)]
+    folder = builders.write_sources(tmp_path / "sources", {"ats_requisitions": openings})
+    rows = feeds.read_feed(spark, folder, feeds.REQUISITIONS)
+    with shuffled(spark, tmp_path) as moved:
+        found = constraints.offenders(lambda _: rows, feeds.REQUISITIONS, DEFAULTS)
+        assert rows_of(found, "req_id", "rule_name") == [("R7", "repeated_key")] * 2
+    assert moved["largest_task"] < 2 * KEYS_PER_TASK

@@ -85,3 +85,9 @@ def test_constraints_find_a_repeated_key_in_small_tasks(spark, tmp_path):
         found = constraints.offenders(lambda _: rows, feeds.REQUISITIONS, DEFAULTS)
         assert rows_of(found, "req_id", "rule_name") == [("R7", "repeated_key")] * 2
     assert moved["largest_task"] < 2 * KEYS_PER_TASK
+
+
+def test_validation_counts_keys_in_small_tasks(run_in_small_tasks):
+    checks = by_key(run_in_small_tasks("validation_report"), "check_id", "status", "actual")
+    assert checks.pop(4) == ("WARN", str(KEYS))
+    assert [status for status, _ in checks.values()] == ["PASS"] * 16

@@ -91,3 +91,9 @@ def test_validation_counts_keys_in_small_tasks(run_in_small_tasks):
     checks = by_key(run_in_small_tasks("validation_report"), "check_id", "status", "actual")
     assert checks.pop(4) == ("WARN", str(KEYS))
     assert [status for status, _ in checks.values()] == ["PASS"] * 16
+
+
+def test_checking_foreign_keys_counts_keys_in_small_tasks(run_in_small_tasks):
+    report = run_in_small_tasks("foreign_key_violations")
+    assert rows_of(report, "unmatched_rows", "ambiguous_rows") == [(0, 0)] * 11
+    assert rows_of(report.where("fact_table = 'fact_survey'"), "fact_rows") == [(KEYS,)] * 3

@@ -97,3 +97,7 @@ def test_checking_foreign_keys_counts_keys_in_small_tasks(run_in_small_tasks):
     report = run_in_small_tasks("foreign_key_violations")
     assert rows_of(report, "unmatched_rows", "ambiguous_rows") == [(0, 0)] * 11
     assert rows_of(report.where("fact_table = 'fact_survey'"), "fact_rows") == [(KEYS,)] * 3
+
+
+def test_publishing_views_counts_keys_in_small_tasks(run_in_small_tasks, many_keys_dir):
+    assert_matches_statement(run_in_small_tasks("publish_views"), many_keys_dir, "publish_views")

refresh_restart: resume at Gold instead of rebuilding Silver

Symptom: Restarting a refresh that broke off in Gold rebuilt all four Silver tables and checked their constraints again, although Bronze had not changed.
Evidence: In the event log of the profiler on the small input, the restart repeated the stopped run's survey load (730k rows, 29.6 MB shuffled) and its three constraint scans.
Fix: A refresh notes in storage that Silver is built and checked. A rerun goes on from there only if Bronze, Silver, Gold and the options are unchanged, so the run after a finished refresh still rebuilds Silver.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4281 -> 3833 s, shuffle 5.40 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 9.26 -> 6.74 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 24598 -> 14763 s, shuffle 37.88 -> 25.39 GB, spill 6.36 -> 3.28 GB, read 60.72 -> 40.73 GB, longest task 110 -> 103 s, peak JVM execution memory of a task 1845 -> 1845 MB; with hot keys, at 1 GB of input CPU 5158 -> 3758 s, shuffle 5.46 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 9.57 -> 6.91 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,8 +54,9 @@ def refresh(
 ) -> DataFrame:
     """Land new files, rebuild Silver and Gold, publish the views and validate.
 
-    After a failure, just run it again. Files that have landed are skipped. Until Gold is
-    complete, readers keep the last one.
+    After a failure, just run it again. Files that have landed are skipped. A run that broke off
+    in Gold goes on from there, unless Bronze, Silver or the options have changed since. Until Gold
+    is complete, readers keep the last one.
 
     Args:
         spark: The session.
@@ -76,15 +78,20 @@ def refresh(
     """
     settings = replace(settings, as_of=as_of)
     warehouse = Warehouse(spark, warehouse_dir)
+    options = {"settings": settings.to_dict(), "strict": strict, "incremental": incremental}
     with _stage("bronze"):
         attach_history(warehouse, input_dir)
         ingest(warehouse, read_delivery(spark, input_dir))
     with _stage("silver"):
-        _update_silver(warehouse, incremental)
-        if settings.history:
-            load_assignments(warehouse)
+        resumes = _broke_off_in_gold(warehouse, options)
+        if not resumes:
+            _update_silver(warehouse, incremental)
+            if settings.history:
+                load_assignments(warehouse)
     with _stage("constraints"):
-        validation.check_constraints(warehouse, settings, strict=strict)
+        if not resumes:
+            validation.check_constraints(warehouse, settings, strict=strict)
+            warehouse.findings().commit(ready_for_gold=_progress(warehouse, options))
     with _stage("gold"):
         if incremental and can_merge_gold(warehouse, settings):
             merge_gold(warehouse, settings)
@@ -101,6 +108,18 @@ def refresh(
     return _manifest(warehouse)
 
 
+def _progress(warehouse: Warehouse, options: Mapping[str, Any]) -> dict[str, Any]:
+    """Where a run with these options stands. Any commit to Silver or Gold changes it."""
+    silver, gold = warehouse.silver().store, warehouse.gold()
+    return {"silver_version": silver.version, "gold_version": gold.version, **options}
+
+
+def _broke_off_in_gold(warehouse: Warehouse, options: Mapping[str, Any]) -> bool:
+    """Whether the same run has built and checked Silver before, but never published Gold."""
+    reached = warehouse.findings().notes.get("ready_for_gold")
+    return reached == _progress(warehouse, options) and silver_is_current(warehouse)
+
+
 def _update_silver(warehouse: Warehouse, incremental: bool) -> None:
     if not (incremental and can_merge(warehouse)):
         load_silver(warehouse)

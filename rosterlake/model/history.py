@@ -53,11 +53,28 @@ def employee_versions(employees: DataFrame, assignments: DataFrame) -> DataFrame
     The dates before an employee's first assignment, or all if there is none, share a fallback
     version. It has no `effective_from`, and the department and manager of today.
     """
-    recorded = versions(assignments)
-    first = recorded.groupBy("employee_id").agg(F.min("effective_from").alias("effective_to"))
-    fallbacks = employees.join(first, "employee_id", "left")
-    past = recorded.join(employees.drop("department", "manager_id"), "employee_id")
-    return past.unionByName(fallbacks, allowMissingColumns=True).select(
+    timeline = Window.partitionBy("employee_id").orderBy("effective_from")
+    recorded = (
+        versions(assignments)
+        .withColumn("position", F.row_number().over(timeline))
+        .withColumnsRenamed({"department": "past_department", "manager_id": "past_manager_id"})
+    )
+    # The row of an employee's first version also gives the fallback, so one join is enough.
+    is_fallback = (
+        F.when(F.isnull("position"), F.lit([True]))
+        .when(F.col("position") == 1, F.lit([True, False]))
+        .otherwise(F.lit([False]))
+    )
+    joined = employees.join(recorded, "employee_id", "left")
+    covering = joined.withColumn("is_fallback", F.explode(is_fallback)).withColumns(
+        {
+            "department": F.expr("if(is_fallback, department, past_department)"),
+            "manager_id": F.expr("if(is_fallback, manager_id, past_manager_id)"),
+            "effective_from": F.expr("if(is_fallback, NULL, effective_from)"),
+            "effective_to": F.expr("if(is_fallback, effective_from, effective_to)"),
+        }
+    )
+    return covering.select(
         *EMPLOYEE_ATTRIBUTES,
         "department",
         "effective_from",

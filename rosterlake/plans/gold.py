@@ -72,14 +72,17 @@ def load_gold(
     if settings.history:
         assignments = apply_optional_rules(silver.assignments(), ASSIGNMENTS, settings)
         versions = history.employee_versions(read_silver(EMPLOYEES), assignments)
-    write_all(
-        {
-            DIM_DATE: dimensions.dim_date(spark, settings),
-            DIM_EMPLOYEE: dimensions.dim_employee(read_silver(EMPLOYEES), versions),
-            NAME_MEMBERS: dimensions.keyed_names(dimensions.name_uses(read_silver, versions)),
-            **{table: read_silver(feed) for feed, table in SILVER_COPIES.items()},
-        }
-    )
+    tables = {
+        DIM_DATE: dimensions.dim_date(spark, settings),
+        DIM_EMPLOYEE: dimensions.dim_employee(read_silver(EMPLOYEES), versions),
+        **{table: read_silver(feed) for feed, table in SILVER_COPIES.items()},
+    }
+    if settings.history:
+        # The names need the versions too, and reading them back is cheaper than deriving them.
+        write_all({DIM_EMPLOYEE: tables.pop(DIM_EMPLOYEE)})
+        versions = gold.read(DIM_EMPLOYEE)
+    tables[NAME_MEMBERS] = dimensions.keyed_names(dimensions.name_uses(read_silver, versions))
+    write_all(tables)
     members = gold.read(NAME_MEMBERS)
     write_all({each.table: dimensions.name_dimension(members, each) for each in NAME_DIMENSIONS})
     concurrently(spark, write_fact, FACTS)

@@ -3,19 +3,37 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rosterlake.model.snapshot import FLAG_TOTALS
 from rosterlake.plans.gold import GOLD_TABLES
+from rosterlake.plans.stored_mart import StoredMart
 from rosterlake.plans.warehouse import Warehouse
 from rosterlake.reports.views import VIEWS
 from rosterlake.sources.files import Location
 from rosterlake.sources.store import Store
 
+_TREND = "headcount_trend"
+
+
+class _RolledUpMart(StoredMart):
+    """Sums the monthly counts from the stored headcount trend, which has them by every label."""
+
+    def __init__(self, gold: Store, trend: DataFrame) -> None:
+        super().__init__(gold)
+        self._trend = trend
+
+    def monthly_workforce(self, *by: str) -> DataFrame:
+        counts = [F.sum(name).alias(name) for name in FLAG_TOTALS.values()]
+        return self._trend.groupBy(*by, "snapshot_date").agg(*counts)
+
 
 def precompute_views(warehouse: Warehouse) -> None:
     """Store the rows of the views, so that dashboards need not scan the facts for every visual."""
     version, store = warehouse.gold().version, warehouse.precomputed_views()
-    mart = warehouse.mart(version)
-    store.replace_all({name: view.build(mart) for name, view in VIEWS.items()})
+    trend = store.replace(_TREND, VIEWS[_TREND].build(warehouse.mart(version)))
+    mart = _RolledUpMart(warehouse.gold(version), trend)
+    store.replace_all({name: view.build(mart) for name, view in VIEWS.items() if name != _TREND})
     store.commit(gold_version=version)
 
 

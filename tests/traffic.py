@@ -9,7 +9,8 @@ from contextlib import contextmanager
 def shuffled(spark, folder):
     """After the block, holds the `rows` and `bytes` that its jobs shuffled.
 
-    `largest_task` is the highest number of those rows that one task received.
+    `largest_task` is the highest number of those rows that one task received. `rows_read` counts
+    the rows that the jobs read from files.
     """
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     options = context.getConf()
@@ -38,5 +39,6 @@ def shuffled(spark, folder):
                 written = metrics["Shuffle Write Metrics"]
                 totals["rows"] += written["Shuffle Records Written"]
                 totals["bytes"] += written["Shuffle Bytes Written"]
+                totals["rows_read"] += metrics["Input Metrics"]["Records Read"]
                 received = metrics["Shuffle Read Metrics"]["Total Records Read"]
                 totals["largest_task"] = max(totals["largest_task"], received)

warehouse_daily_refresh: share scans of the stored tables

Symptom: The nightly refresh read the same stored tables again and again to check constraints, key the answers, validate and count rows for the manifest.
Evidence: In the event log of the profiler on the small input, the manifest read 5.6M rows, largely to recount tables that validation had just read. Validation scanned fact_survey twice, and the row constraints scanned the Silver survey twice.
Fix: The manifest takes its row counts from validation's scans, answers and orphans are counted in one pass, and all row constraints share one scan. A large survey takes unusual employee keys and their answer counts from the respondents it has already looked up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2912 -> 2768 s, shuffle 2.16 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 4.84 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 11862 -> 7568 s, shuffle 15.69 -> 15.29 GB, spill 3.31 -> 3.06 GB, read 33.18 -> 28.90 GB, longest task 109 -> 80 s, peak JVM execution memory of a task 1845 -> 2080 MB; with hot keys, at 1 GB of input CPU 2862 -> 1845 s, shuffle 2.18 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 5.30 -> 4.96 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -108,7 +108,8 @@ def _keyed_answers(survey: DataFrame, dimension: DataFrame, settings: Settings)
     """Dated answers with their `employee_sk`. With history, that of the version valid then.
 
     Most keys follow from the employee's id. So where a join would shuffle all answers, only the
-    distinct respondents are looked up, and then the answers of those with another key or none.
+    distinct respondents are looked up. Those with another key or none are set aside with that key
+    and their number of answers, which is all that the join to the answers needs.
     """
     dated = survey.withColumn("survey_date", facts.survey_date(settings))
     if settings.history:
@@ -122,14 +123,22 @@ def _keyed_answers(survey: DataFrame, dimension: DataFrame, settings: Settings)
         employees = dimension.select("employee_id", "employee_sk")
         respondent, key = ["employee_id"], F.col("employee_sk")
 
-    def looked_up(answers: DataFrame) -> DataFrame:
-        joined = lookup_join(answers, employees, "employee_id", "left", spread_by="response_id")
+    if not is_worth_sieving(survey) or fits_broadcast(employees):
+        joined = lookup_join(dated, employees, "employee_id", "left", spread_by="response_id")
         return joined.select(*dated.columns, key.alias("employee_sk"))
+    likely = likely_surrogate_key(["employee_id"])
+    respondents = dated.groupBy(respondent).count().join(employees, "employee_id", "left")
+    unusual = respondents.where(~key.eqNullSafe(likely))
+    exceptions = materialize(unusual.select(*respondent, "count", key.alias("key")), "respondents")
 
-    if not is_worth_sieving(survey) or fits_broadcast(employees):
+    def looked_up(answers: DataFrame) -> DataFrame:
+        joined = lookup_join(
+            answers, exceptions, respondent, "left", spread_by="response_id", counted_in="count"
+        )
+        found = F.when(F.isnull("count"), likely).otherwise(F.col("key"))
+        return joined.select(*dated.columns, found.alias("employee_sk"))
+
+    if fits_broadcast(exceptions):
         return looked_up(dated)
-    likely = likely_surrogate_key(["employee_id"])
-    respondents = dated.select(respondent).distinct().join(employees, "employee_id", "left")
-    exceptions = respondents.where(~key.eqNullSafe(likely)).select(respondent)
-    doubtful, confirmed = sieve(dated, materialize(exceptions, "respondents"))
+    doubtful, confirmed = sieve(dated, exceptions.select(respondent))
     return confirmed.withColumn("employee_sk", likely).unionByName(looked_up(doubtful))

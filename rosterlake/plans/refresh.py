@@ -23,6 +23,7 @@ from rosterlake.plans.incremental import can_merge, merge_deliveries
 from rosterlake.plans.publish import precompute_views, publish_to_catalog, publish_views
 from rosterlake.plans.silver import load_assignments, load_silver, silver_is_current
 from rosterlake.plans.warehouse import Warehouse
+from rosterlake.quality.checks import table_sizes
 from rosterlake.reports.views import VIEWS
 from rosterlake.settings import DEFAULTS, Settings
 from rosterlake.sources.deliveries import read_delivery
@@ -138,6 +139,7 @@ def _stage(name: str) -> Iterator[None]:
 
 
 def _manifest(warehouse: Warehouse) -> DataFrame:
+    """Validation has just counted the large tables, so only the other objects are read here."""
     layers = warehouse.published_layers()
     objects = {
         "bronze": {feed.name: layers.bronze(feed) for feed in FEEDS},
@@ -145,9 +147,16 @@ def _manifest(warehouse: Warehouse) -> DataFrame:
         "gold": {name: layers.gold(name) for name in GOLD_TABLES},
         "view": {name: warehouse.spark.table(name) for name in VIEWS},
     }
-    counts = {layer: row_counts(tables, "row_count") for layer, tables in objects.items()}
+    counted, counts = table_sizes(layers), {}
+    for layer, tables in objects.items():
+        if rest := {name: rows for name, rows in tables.items() if (layer, name) not in counted}:
+            counts[layer] = row_counts(rest, "row_count")
     counts["validation"] = warehouse.findings().read(validation.SUMMARY)
-    return union_all(
+    others = union_all(
         rows.select(F.lit(layer), "*").toDF("layer", "object_name", "row_count")
         for layer, rows in counts.items()
     )
+    layer_order = F.array_position(F.lit([*objects, "validation"]), F.col("layer"))
+    manifest = validation.counted_rows(warehouse).unionByName(others)
+    # One row per object, however large the warehouse is.
+    return manifest.repartition(1).sortWithinPartitions(layer_order, "object_name")

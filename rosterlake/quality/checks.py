@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from rosterlake.model.dimensions import DIM_DATE, DIM_EMPLOYEE
 from rosterlake.model.mart import LiveMart
 from rosterlake.operators.joins import side_by_side
 from rosterlake.settings import Settings
-from rosterlake.sources.feeds import CANDIDATES, EMPLOYEES, REQUISITIONS, SURVEY, Feed
+from rosterlake.sources.feeds import CANDIDATES, EMPLOYEES, FEEDS, REQUISITIONS, SURVEY, Feed
 
 
 class Layers:
@@ -46,6 +46,17 @@ class Layers:
         }
         return cls(mart.bronze, mart.silver, lambda name: gold[name](), mart.settings)
 
+    @cached_property
+    def respondents(self) -> DataFrame:
+        """The `count` of survey facts per employee key, and whether that key `is_known`.
+
+        Counting per employee first keeps a shared login from becoming a hot key in the join.
+        """
+        answered = self.gold(facts.SURVEY.table).groupBy("employee_sk").count().alias("answered")
+        known = self.gold(DIM_EMPLOYEE).alias("known")
+        matches = known.where(F.col("known.employee_sk") == F.col("answered.employee_sk").outer())
+        return answered.withColumn("is_known", matches.exists())
+
 
 @dataclass(frozen=True)
 class Figure:
@@ -79,6 +90,31 @@ def _repeated(table: DataFrame, key: str) -> Figure:
     return _rows(table.groupBy(key).count(), F.col("count") > 1)
 
 
+def _answers(layers: Layers, where: Column | None = None) -> Figure:
+    """The survey facts of the respondents who meet a condition, or of all."""
+    count = F.col("count") if where is None else F.when(where, F.col("count"))
+    return Figure(layers.respondents, F.coalesce(F.sum(count), F.lit(0)))
+
+
+def _gold_rows(layers: Layers, name: str) -> Figure:
+    """Keyed answers are counted by the scan that looks for orphans. A preview has no keys."""
+    table = layers.gold(name)
+    if name == facts.SURVEY.table and "employee_sk" in table.columns:
+        return _answers(layers)
+    return _rows(table)
+
+
+def table_sizes(layers: Layers) -> dict[tuple[str, str], Figure]:
+    """The row counts of the tables that the checks read in any case, by layer and name."""
+    raw_feeds = (EMPLOYEES, CANDIDATES, SURVEY)
+    gold_tables = (DIM_DATE, DIM_EMPLOYEE, *(fact.table for fact in facts.FACTS))
+    return {
+        **{("bronze", feed.name): _rows(layers.bronze(feed)) for feed in raw_feeds},
+        **{("silver", feed.name): _rows(layers.silver(feed)) for feed in FEEDS},
+        **{("gold", name): _gold_rows(layers, name) for name in gold_tables},
+    }
+
+
 def _row_counts(layers: Layers) -> list[Check]:
     employees = _rows(layers.silver(EMPLOYEES))
     return [
@@ -109,7 +145,7 @@ def _row_counts(layers: Layers) -> list[Check]:
             4,
             "Raw survey answers reach their fact",
             "Older versions and rows without known employee, labels or quarter are left behind.",
-            actual=_rows(layers.gold(facts.SURVEY.table)),
+            actual=_gold_rows(layers, facts.SURVEY.table),
             expected=_rows(layers.bronze(SURVEY)),
             tolerant=True,
         ),
@@ -118,9 +154,6 @@ def _row_counts(layers: Layers) -> list[Check]:
 
 def _key_integrity(layers: Layers) -> list[Check]:
     employees = layers.gold(DIM_EMPLOYEE)
-    # Counting per employee first keeps a shared login from becoming a hot key in the join.
-    answered = layers.gold(facts.SURVEY.table).groupBy("employee_sk").count()
-    orphans = answered.join(employees, "employee_sk", "left_anti")
     return [
         Check(
             5,
@@ -138,7 +171,7 @@ def _key_integrity(layers: Layers) -> list[Check]:
             7,
             "Every answer belongs to an employee",
             "Counts survey facts whose employee key is not in the dimension.",
-            Figure(orphans, F.coalesce(F.sum("count"), F.lit(0))),
+            _answers(layers, ~F.col("is_known")),
         ),
     ]
 
@@ -253,21 +286,25 @@ def run_checks(layers: Layers, groups: Sequence[str] = tuple(GROUPS)) -> DataFra
     return _outcomes(layers, groups).select(F.inline("outcomes"))
 
 
-def report(layers: Layers) -> DataFrame:
-    """All checks, numbered with the worst first, each with the count of checks of its status."""
+def report(layers: Layers, *, with_sizes: bool = False) -> DataFrame:
+    """All checks, numbered with the worst first, each with the count of checks of its status.
+
+    `with_sizes` adds the `table_sizes` to each row, as the array `sizes`. They cost no extra scan.
+    """
 
     def ranked(outcome: Column) -> Column:
         severity = F.array_position(F.lit(list(words.CHECK_STATUSES)), outcome["status"])
         return F.struct(severity, outcome.alias("check"))
 
-    rows = _outcomes(layers, list(GROUPS)).select(
-        "outcomes", F.posexplode(F.sort_array(F.transform("outcomes", ranked))["check"])
+    rows = _outcomes(layers, list(GROUPS), with_sizes).select(
+        "*", F.posexplode(F.sort_array(F.transform("outcomes", ranked))["check"])
     )
     same_status = F.filter("outcomes", lambda other: other["status"] == F.col("col.status"))
     return rows.select(
         "col.*",
         (F.col("pos") + 1).alias("report_position"),
         F.size(same_status).cast("bigint").alias("status_checks"),
+        *(["sizes"] if with_sizes else []),
     )
 
 
@@ -277,7 +314,7 @@ def summary(results: DataFrame) -> DataFrame:
     return results.agg(*counts).unpivot([], None, "status", "checks")
 
 
-def _outcomes(layers: Layers, groups: Sequence[str]) -> DataFrame:
+def _outcomes(layers: Layers, groups: Sequence[str], with_sizes: bool = False) -> DataFrame:
     """One row with the array of all `outcomes`. Figures on the same table share its scan."""
     figures: dict[DataFrame, list[Column]] = defaultdict(list)
 
@@ -301,6 +338,17 @@ def _outcomes(layers: Layers, groups: Sequence[str]) -> DataFrame:
             F.lit(check.details).alias("details"),
         )
 
+    def size(layer: str, name: str, rows: Figure) -> Column:
+        return F.struct(
+            F.lit(layer).alias("layer"),
+            F.lit(name).alias("object_name"),
+            measured(rows, f"{layer}_{name}").alias("row_count"),
+        )
+
     outcomes = [outcome(check, group) for group in groups for check in GROUPS[group](layers)]
+    columns = [F.array(*outcomes).alias("outcomes")]
+    if with_sizes:
+        sizes = [size(*table, rows) for table, rows in table_sizes(layers).items()]
+        columns.append(F.array(*sizes).alias("sizes"))
     all_figures = side_by_side([table.agg(*values) for table, values in figures.items()], keys=[])
-    return all_figures.select(F.array(*outcomes).alias("outcomes"))
+    return all_figures.select(columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rosterlake.functions.arithmetic import all_of, any_of
@@ -16,9 +16,10 @@ from rosterlake.operators.sieve import is_worth_sieving
 from rosterlake.quality.rules import with_broken_rules
 from rosterlake.settings import Settings
 from rosterlake.sources.feeds import CANDIDATES, EMPLOYEES, SURVEY, Feed
-from rosterlake.sources.scratch import materialize
+from rosterlake.sources.scratch import has_scratch_space, materialize
 
 RULES = ("too_long", "null_required", "repeated_key", "date_not_in_calendar")
+_DATED_FACTS = {CANDIDATES: facts.RECRUITMENT, SURVEY: facts.SURVEY}
 
 
 def offenders(silver: Callable[[Feed], DataFrame], feed: Feed, settings: Settings) -> DataFrame:
@@ -28,25 +29,43 @@ def offenders(silver: Callable[[Feed], DataFrame], feed: Feed, settings: Setting
         "too_long": any_of(F.length(name) > width for name, width in feed.widths.items()),
         "null_required": any_of(map(F.isnull, (feed.key, feed.essential, *feed.required))),
     }
-    found = [with_broken_rules(rows, row_rules)]
+    if feed in _DATED_FACTS:
+        row_rules["date_not_in_calendar"] = _misses_calendar(_DATED_FACTS[feed], settings)
+    if feed is SURVEY:
+        broken, row_count = _broken_answers(rows, row_rules, silver(EMPLOYEES))
+    else:
+        broken, row_count = with_broken_rules(rows, row_rules), None
+    found = [broken]
     # Looking at the keys first spares a sound table a shuffle of all its columns.
-    repeated = repeated_keys(rows, [feed.key]).select(feed.key)
+    repeated = repeated_keys(rows, [feed.key], row_count).select(feed.key)
     if is_worth_sieving(rows):
         repeated = materialize(repeated, "repeated-keys")
     if not repeated.isEmpty():
         sharing = lookup_join(with_row_id(rows), repeated, feed.key, "left_semi", spread_by=ROW_ID)
         found.append(_breaking(sharing.drop(ROW_ID), "repeated_key"))
-    if feed is CANDIDATES:
-        undated = rows.where(_misses_calendar(facts.RECRUITMENT, settings))
-        found.append(_breaking(undated, "date_not_in_calendar"))
-    if feed is SURVEY:
-        undated = rows.where(_misses_calendar(facts.SURVEY, settings))
-        employees = silver(EMPLOYEES).select("employee_id")
-        known = lookup_join(undated, employees, "employee_id", "left_semi", spread_by=feed.key)
-        found.append(_breaking(known, "date_not_in_calendar"))
     return union_all(found)
 
 
+def _broken_answers(
+    survey: DataFrame, row_rules: Mapping[str, Column], employees: DataFrame
+) -> tuple[DataFrame, int | None]:
+    """From one scan, the answers that break a row rule and, if the survey is large, its row count.
+
+    A date only matters for known employees. Looking them up reads the broken rows several times,
+    so those are set aside first.
+    """
+    scanned = Observation() if is_worth_sieving(survey) else None
+    if scanned:
+        survey = survey.observe(scanned, F.count("*").alias("rows"))
+    broken = with_broken_rules(survey, row_rules)
+    if has_scratch_space(survey.sparkSession):
+        broken = materialize(broken, "broken-answers")
+    is_undated, ids = F.col("rule_name") == "date_not_in_calendar", employees.select("employee_id")
+    undated = broken.where(is_undated)
+    known = lookup_join(undated, ids, "employee_id", "left_semi", spread_by=SURVEY.key)
+    return broken.where(~is_undated).unionByName(known), scanned.get["rows"] if scanned else None
+
+
 def _breaking(rows: DataFrame, rule: str) -> DataFrame:
     return rows.withColumn("rule_name", F.lit(rule))
 
